@@ -1,0 +1,332 @@
+"""Choosing among models: cross-validation, searches over settings, and sweeps over rows and inputs."""
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial, reduce
+from itertools import product
+from statistics import fmean
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from promotide.domain import (
+    AFTER_PROMOTION,
+    DECAY_RATES,
+    DEFAULT_BACKTEST,
+    EMBEDDINGS,
+    LINE_SCHEMA,
+    PROMOTION,
+    SHOP,
+    TRAIN,
+    Backtest,
+    decayed_name,
+)
+from promotide.models.folds import DEFAULT_FOLDS
+from promotide.models.forecaster import PROMOTION_MODEL, Forecaster, ModelSpec
+from promotide.models.inputs import Encoder, Inputs
+from promotide.models.linear import HuberRegression, compare_input_sets
+from promotide.models.noise import NoiseSweep, choose_cut
+from promotide.models.validation import CrossValidation, propose_settings
+from promotide.operators.errors import compare_predictors
+from promotide.operators.ordering import rank_within
+from promotide.plans.experiment import Experiment, errors_by_shop, returns
+from promotide.sources.tables import Tables
+from promotide.sources.workspace import checkpoint, local_table
+from promotide.tasks import run_together
+
+Ranges = Mapping[str, tuple[float, float]]
+
+# The ranges that the searches try, and their seed.
+TREE_RANGES = {
+    "learning_rate": (0.001, 0.1),
+    "iterations": (200, 600),
+    "depth": (6, 8),
+    "column_share": (0.5, 1.0),
+    "row_share": (0.1, 1.0),
+}
+DELTA_RANGE = (1.0, 20.0)
+SEARCH_SEED = 123
+
+# Greatest gap between a shop's test and train RMSE, as a multiple of the former, that a cut may leave.
+OVERFIT_LIMIT = 15
+
+HUBER_MODEL = replace(PROMOTION_MODEL, name="promo_huber", learner=HuberRegression())
+# Smaller models for comparisons that need many fits.
+COMPARISON_MODEL = PROMOTION_MODEL.with_settings(iterations=90, depth=5, learning_rate=0.06)
+SCREENING_MODEL = PROMOTION_MODEL.with_settings(iterations=20, depth=5, learning_rate=0.1, trees_per_stage=10)
+
+# For each swept feature, its column at a decay rate; and the inputs that every combination has.
+_DECAYED_INPUTS = {
+    "sales_decay": partial(decayed_name, PROMOTION.mean_sales),
+    "price_decay": PROMOTION.price_gap,
+    "nl_decay": partial(decayed_name, AFTER_PROMOTION.mean_sales),
+    "daily_decay": partial(decayed_name, "daily_sales"),
+}
+_STEADY_INPUTS = Inputs(
+    categorical=(
+        "promotion_medium_type",
+        "brand_type_cd",
+        "tv_fg",
+        "wt_avg_based_on",
+        "wt_avg_promo_type",
+        "nl_avg_based_on",
+    ),
+    numeric=("sell_off_horizon", *EMBEDDINGS, "store_sales_wt"),
+)
+
+_FOLD_SCHEMA = """
+    fold int, n_fit bigint, n_validate bigint, last_fit_plan int, first_validate_plan int,
+    mean_target double, mae double, rmse double, score double"""
+_TUNING_SCHEMA = """
+    trial int, n_train bigint, learning_rate double, iterations int, depth int, l2_leaf_reg double,
+    column_share double, row_share double, fold_scores array<double>, loss double, best boolean"""
+_DELTA_SCHEMA = "trial int, n_train bigint, delta double, fold_scores array<double>, loss double, best boolean"
+_STEP_SCHEMA = """
+    step int, wshop_cd string, dropped_rows bigint, n_test bigint, train_rmse double, test_rmse double,
+    pooled_test_rmse double, chosen boolean"""
+_BATCH_SIZE_SCHEMA = """
+    batch_size int, n_train bigint, n_test bigint, dropped_rows bigint, rmse_before double,
+    test_mae double, test_rmse double, best boolean"""
+_RATES_SCHEMA = ", ".join(f"{name} int" for name in _DECAYED_INPUTS)
+
+
+@returns(_FOLD_SCHEMA)
+def time_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folds: int = DEFAULT_FOLDS,
+    spec: ModelSpec = PROMOTION_MODEL,
+    backtest: Backtest = DEFAULT_BACKTEST,
+) -> DataFrame:
+    """Estimate a model's error on future plans by fitting and validating it on expanding time folds."""
+    validation = CrossValidation(Experiment(Tables(spark, data_dir), spec, backtest).train, spec, folds)
+    [errors] = validation.errors([{}])
+    rows = [
+        {**fold.asDict(), **error.asDict(), "score": error.blend}
+        for fold, error in zip(validation.folds, errors, strict=True)
+    ]
+    return local_table(spark, rows, _FOLD_SCHEMA)
+
+
+def _search(experiment: Experiment, proposals: list[dict], folds: int, metric: str, schema: str) -> DataFrame:
+    """Cross-validate each proposal, record all trials, and release the best settings as a tuned model."""
+    errors = CrossValidation(experiment.train, experiment.spec, folds).errors(proposals)
+    scores = [[fold[metric] for fold in trial] for trial in errors]
+    best = min(range(len(proposals)), key=lambda index: fmean(scores[index]))
+    trials = [
+        {
+            **settings,
+            "trial": index + 1,
+            "n_train": experiment.n_train,
+            "fold_scores": scores[index],
+            "loss": fmean(scores[index]),
+            "best": index == best,
+        }
+        for index, settings in enumerate(proposals)
+    ]
+    stored = experiment.report("trials", local_table(experiment.spark, trials, schema))
+    model = Forecaster.fit(experiment.train, experiment.spec.with_settings(**proposals[best]), uncertainty=True)
+    experiment.release(model, errors_by_shop(model.with_prediction(experiment.rows)), tuned=True)
+    return stored
+
+
+@returns(_TUNING_SCHEMA)
+def promo_model_tune(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trials: int = 2,
+    ranges: Ranges = TREE_RANGES,
+    folds: int = DEFAULT_FOLDS,
+    metric: str = "blend",
+    seed: int = SEARCH_SEED,
+    spec: ModelSpec = PROMOTION_MODEL,
+    backtest: Backtest = DEFAULT_BACKTEST,
+    store_path: str | None = None,
+) -> DataFrame:
+    """Search the trees' settings by time-ordered cross-validation, then fit and store the best model.
+
+    A trial costs one fit per fold; a thorough search takes about 70. A fold's score is by default
+    the average of MAE and RMSE in units. ``l2_leaf_reg`` is null: Spark ML has no leaf penalty.
+    """
+    experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
+    return _search(experiment, propose_settings(ranges, trials, seed), folds, metric, _TUNING_SCHEMA)
+
+
+@returns(_DELTA_SCHEMA)
+def huber_delta_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trials: int = 5,
+    deltas: tuple[float, float] = DELTA_RANGE,
+    folds: int = DEFAULT_FOLDS,
+    metric: str = "blend",
+    seed: int = SEARCH_SEED,
+    spec: ModelSpec = HUBER_MODEL,
+    backtest: Backtest = DEFAULT_BACKTEST,
+    store_path: str | None = None,
+) -> DataFrame:
+    """Search the Huber threshold at which a linear model best withstands outliers, then fit and store it."""
+    experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
+    proposals = propose_settings({"delta": tuple(map(float, deltas))}, trials, seed)
+    return _search(experiment, proposals, folds, metric, _DELTA_SCHEMA)
+
+
+@returns(_STEP_SCHEMA)
+def noisy_row_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_size: int = 250,
+    max_batches: int | None = 3,
+    overfit_limit: float = OVERFIT_LIMIT,
+    spec: ModelSpec = PROMOTION_MODEL,
+    backtest: Backtest = DEFAULT_BACKTEST,
+    store_path: str | None = None,
+) -> DataFrame:
+    """Drop growing batches of harmful training lines, refit, and store the model of the best cut.
+
+    Each step is a full fit; ``max_batches=None`` goes on through all harmful lines. Harm and cut are
+    both judged on the test plans, so the stored test errors are optimistic.
+    """
+    experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
+    experiment.require_test_rows()
+    sweep = NoiseSweep(experiment.rows, spec)
+    cuts = list(sweep.refit(sweep.steps(batch_size, max_batches)).values())
+    chosen = choose_cut(cuts, overfit_limit)
+
+    kept = sweep.kept(chosen.dropped_rows)
+    model = chosen.model.fit_uncertainty(kept.where(F.col("split") == TRAIN))
+    experiment.report("dropped_lines", sweep.dropped(chosen.dropped_rows))
+    experiment.release(model, errors_by_shop(model.with_prediction(kept)), filtered=chosen.dropped_rows > 0)
+
+    steps = [
+        {
+            "step": step,
+            SHOP: shop,
+            "dropped_rows": cut.dropped_rows,
+            "n_test": test.n,
+            "train_rmse": cut.train_errors[shop].rmse if shop in cut.train_errors else None,
+            "test_rmse": test.rmse,
+            "pooled_test_rmse": cut.test_rmse,
+            "chosen": cut is chosen,
+        }
+        for step, cut in enumerate(cuts)
+        for shop, test in cut.test_errors.items()
+    ]
+    return local_table(spark, steps, _STEP_SCHEMA)
+
+
+@returns(_BATCH_SIZE_SCHEMA)
+def noise_batch_size_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    batch_sizes: Sequence[int] = range(20, 340, 20),
+    max_batches: int | None = 2,
+    overfit_limit: float = OVERFIT_LIMIT,
+    spec: ModelSpec = SCREENING_MODEL,
+    backtest: Backtest = DEFAULT_BACKTEST,
+) -> DataFrame:
+    """Compare batch sizes for dropping harmful lines by the test error of the cut that each leads to.
+
+    All sizes share one order of harm, so a number of dropped lines that several reach is fitted once.
+    """
+    experiment = Experiment(Tables(spark, data_dir), spec, backtest)
+    experiment.require_test_rows()
+    sweep = NoiseSweep(experiment.rows, spec)
+    steps = {size: sweep.steps(size, max_batches) for size in sorted(batch_sizes)}
+    cuts = sweep.refit(count for counts in steps.values() for count in counts)
+    chosen = {size: choose_cut([cuts[count] for count in counts], overfit_limit) for size, counts in steps.items()}
+    best = min(chosen, key=lambda size: chosen[size].test_rmse)
+    rows = [
+        {
+            "batch_size": size,
+            "n_train": experiment.n_train,
+            "n_test": experiment.n_test,
+            "dropped_rows": cut.dropped_rows,
+            "rmse_before": cuts[0].test_rmse,
+            "test_mae": cut.test_mae,
+            "test_rmse": cut.test_rmse,
+            "best": size == best,
+        }
+        for size, cut in chosen.items()
+    ]
+    return local_table(spark, rows, _BATCH_SIZE_SCHEMA)
+
+
+@returns(f"{LINE_SCHEMA}, target double, n_shop_train bigint, pooled_prediction double, shop_prediction double")
+def shop_vs_pooled_models(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spec: ModelSpec = COMPARISON_MODEL,
+    backtest: Backtest = DEFAULT_BACKTEST,
+    store_path: str | None = None,
+) -> DataFrame:
+    """Score each test line with a model of all shops and with its own shop's, and store the errors of both."""
+    experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
+    sizes = dict(experiment.train.where(F.col(SHOP).isin(*backtest.shops)).groupBy(SHOP).count().collect())
+    shop_spec = replace(spec, inputs=spec.inputs.without(SHOP))
+
+    def score_alone(shop: str) -> DataFrame:
+        train, test = (rows.where(F.col(SHOP) == shop) for rows in (experiment.train, experiment.test))
+        test = test.withColumn("n_shop_train", F.lit(sizes.get(shop, 0)).cast("long"))
+        if shop not in sizes:
+            return test.withColumn("shop_prediction", F.lit(None).cast("double"))
+        return Forecaster.fit(train, shop_spec).with_prediction(test, "shop_prediction")
+
+    pooled, *by_shop = run_together(spark, [experiment.fit, *(partial(score_alone, shop) for shop in backtest.shops)])
+    scored = checkpoint(pooled.with_prediction(reduce(DataFrame.unionByName, by_shop), "pooled_prediction"))
+    side_by_side = [
+        F.expr(f"max({metric}) FILTER (WHERE predictor = '{model}_prediction') AS {model}_{metric}")
+        for metric in ("mae", "rmse")
+        for model in ("pooled", "shop")
+    ]
+    errors = compare_predictors(scored, [SHOP], ["pooled_prediction", "shop_prediction"])
+    experiment.report("shop_vs_pooled", errors.groupBy(SHOP).agg(*side_by_side))
+    return scored
+
+
+@returns(f"{_RATES_SCHEMA}, n_train bigint, n_test bigint, test_mae double, test_rmse double, position int")
+def decay_variant_sweep(
+    spark: SparkSession, data_dir: str, *, backtest: Backtest = DEFAULT_BACKTEST, store_path: str | None = None
+) -> DataFrame:
+    """Fit a linear model for every combination of four features' decay rates, and rank them by test error.
+
+    Each combination is logged as a run with its inputs and errors.
+    """
+    variants = [column(rate) for column in _DECAYED_INPUTS.values() for rate in DECAY_RATES]
+    inputs = replace(_STEADY_INPUTS, numeric=(*_STEADY_INPUTS.numeric, *variants))
+    experiment = Experiment(Tables(spark, data_dir), ModelSpec("decay_sweep", PROMOTION, inputs), backtest, store_path)
+    experiment.require_test_rows()
+
+    combinations = [dict(zip(_DECAYED_INPUTS, rates, strict=True)) for rates in product(DECAY_RATES, repeat=4)]
+    input_sets = [
+        [*_STEADY_INPUTS.names, *(_DECAYED_INPUTS[name](rate) for name, rate in rates.items())]
+        for rates in combinations
+    ]
+    described = [
+        {**rates, "input_set": index, "params_json": json.dumps({**rates, "inputs": input_sets[index]})}
+        for index, rates in enumerate(combinations)
+    ]
+    errors = compare_input_sets(experiment.train, experiment.test, Encoder.fit(experiment.train, inputs), input_sets)
+    results = checkpoint(
+        errors.join(local_table(spark, described, f"input_set int, {_RATES_SCHEMA}, params_json string"), "input_set")
+    )
+    runs = results.selectExpr(
+        f"{experiment.run_id}L + input_set AS run_id",
+        "params_json",
+        "map('model.test_mae', test_mae, 'model.test_rmse', test_rmse) AS metrics",
+    )
+    experiment.store.log_runs(runs, experiment.spec.name, experiment.tags)
+    return results.withColumns(
+        {
+            "n_train": F.lit(experiment.n_train).cast("long"),
+            "n_test": F.lit(experiment.n_test).cast("long"),
+            "position": rank_within([], F.expr("(test_mae + test_rmse) / 2"), *_DECAYED_INPUTS),
+        }
+    )
