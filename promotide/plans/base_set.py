@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from promotide.domain import ITEM, LINE, LINE_SCHEMA, SHOP, VERSION
 from promotide.functions.codes import own_brand_flag, promotion_number
-from promotide.plans.sales import LINE_TALLY_SCHEMA, store_sales_means, summarise_lines, tally_lines
+from promotide.plans.sales import LINE_TALLY_SCHEMA, add_up_tallies, store_sales_means, summarise_lines, tally_lines
 from promotide.sources import files, lookups
 from promotide.sources.batches import BatchTable
 from promotide.sources.sinks import store_partitioned
@@ -120,7 +120,7 @@ class BaseSet:
     def _merged_with(self, tables: Tables, name: str) -> DataFrame:
         """The stored rows of the shops that a delivery touches, with its lines recomputed."""
         touched = self.delivered_rows(name).select(*LINE)
-        fresh = _web_sales(self._tallies.read().join(touched, LINE, "left_semi"), tables)
+        fresh = _web_sales(add_up_tallies(self._tallies.read().join(touched, LINE, "left_semi")), tables)
         return (
             self.read()
             .join(touched.select(SHOP).distinct(), SHOP, "left_semi")

@@ -48,6 +48,11 @@ def tally_lines(sales: DataFrame) -> DataFrame:
     return sales.where(F.col(PLAN).isNotNull()).groupBy(*LINE, price).agg(*_aggregates(_TALLIES))
 
 
+def add_up_tallies(tallies: DataFrame) -> DataFrame:
+    """Combine the tallies of several deliveries into one per line and price."""
+    return tallies.groupBy(*LINE, "price").agg(*[F.sum(name).alias(name) for name in _TALLIES])
+
+
 def summarise_lines(tallies: DataFrame) -> DataFrame:
     """Give each line's ``n_rows``, ``daily_sales``, ``daily_sales_nl`` and ``nl_price`` from its tallies."""
     return tallies.groupBy(*LINE).agg(*_aggregates(_MEANS), _usual_price())

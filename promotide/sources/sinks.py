@@ -24,7 +24,7 @@ FILE_TYPES = tuple(_FILE_OPTIONS)
 _SHOP_FOLDER = "shop"
 
 
-def file_options(file_type: str) -> dict[str, str | bool]:
+def _file_options(file_type: str) -> dict[str, str | bool]:
     """Return the reader and writer options of a supported file type."""
     if file_type not in _FILE_OPTIONS:
         raise ValueError(f"Unsupported file type {file_type!r}; choose one of {', '.join(FILE_TYPES)}")
@@ -45,7 +45,7 @@ def store_new(rows: DataFrame, path: str) -> DataFrame:
 
 def export_by_shop(rows: DataFrame, path: str, file_type: str) -> None:
     """Write one folder per shop for readers outside Spark; the files keep all their columns."""
-    options = file_options(file_type)
+    options = _file_options(file_type)
     (
         rows.withColumn(_SHOP_FOLDER, F.url_encode(SHOP))
         .hint("rebalance", _SHOP_FOLDER)
@@ -59,5 +59,6 @@ def export_by_shop(rows: DataFrame, path: str, file_type: str) -> None:
 
 def read_export(spark: SparkSession, path: str, file_type: str, schema: str) -> DataFrame:
     """Read back what ``export_by_shop`` wrote."""
-    options = file_options(file_type)
-    return spark.read.format(file_type).options(**options).schema(schema).load(path).drop(_SHOP_FOLDER)
+    # An empty CSV field is null under any null marker; a non-empty marker keeps quoted empty text apart.
+    reader = spark.read.format(file_type).options(**_file_options(file_type), nullValue="\0")
+    return reader.schema(schema).load(path).drop(_SHOP_FOLDER)
