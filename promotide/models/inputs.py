@@ -76,6 +76,11 @@ AFTER_PROMOTION_INPUTS = Inputs(
 )
 
 
+def _number(name: str) -> str:
+    """Tables that came from pandas mark a missing number as NaN."""
+    return f"nanvl(double({name}), NULL)"
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Inputs with the category values seen in training. Categories compare as text; null is one of them."""
@@ -98,7 +103,7 @@ class Encoder:
 
     def codes(self) -> Column:
         """One number per input, for trees: a category's place from 1 (0 if unknown), or the value itself."""
-        numbers = [F.expr(f"coalesce(double({name}), {_MISSING_NUMBER})") for name in self.inputs.numeric]
+        numbers = [F.expr(f"coalesce({_number(name)}, {_MISSING_NUMBER})") for name in self.inputs.numeric]
         return F.array(*[self._code(name).cast("double") for name in self.inputs.categorical], *numbers)
 
     def vector(self, name: str) -> Column:
@@ -113,15 +118,18 @@ class Encoder:
     def linear_terms(self) -> dict[str, list[Column]]:
         """Each input's terms in a linear model.
 
-        A category gets one indicator per value. A number gets an indicator of being missing and its
-        inverse hyperbolic sine, which acts like a logarithm but allows zero and negative values.
+        A category gets one indicator per value. A number gets an indicator of being missing and a
+        signed logarithm, which allows zero and negative values.
         """
         indicators = {
             name: [(self._code(name) == code).cast("double") for code in range(1, len(values) + 1)]
             for name, values in self.categories.items()
         }
         numbers = {
-            name: [F.expr(f"double({name} IS NULL)"), F.expr(f"coalesce(sign({name}) * asinh(abs(double({name}))), 0)")]
+            name: [
+                F.expr(f"double({_number(name)} IS NULL)"),
+                F.expr(f"coalesce(sign({name}) * log1p(abs({_number(name)})), 0)"),
+            ]
             for name in self.inputs.numeric
         }
         return {**indicators, **numbers}

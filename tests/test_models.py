@@ -26,7 +26,7 @@ INPUTS = Inputs(categorical=("medium",), numeric=("past", "price", "constant"))
 SPEC = ModelSpec("toy", PROMOTION, INPUTS, BoostedTrees(iterations=16, depth=3, learning_rate=0.3, column_share=0.75))
 
 
-def toy_lines(count, seed):
+def toy_lines(spark, count, seed):
     """Past sales add on their own, price matters only on TV, and lines without past sales are noisier."""
     rng = np.random.default_rng(seed)
     past = np.where(rng.random(count) < 0.2, np.nan, rng.lognormal(4, 1, count))
@@ -34,17 +34,18 @@ def toy_lines(count, seed):
     signal = np.nan_to_num(np.log(past), nan=6) + (medium == "tv") * (price < 0.5)
     sales = np.exp(signal + rng.normal(0, np.where(np.isnan(past), 0.6, 0.15)))
     keys = {"wshop_cd": "DE", "item_ian": np.arange(count), "range_plan_cd": 2001 + seed}
-    return pd.DataFrame({**keys, "medium": medium, "past": past, "price": price, "constant": 1, "target": sales})
+    lines = pd.DataFrame({**keys, "medium": medium, "past": past, "price": price, "constant": 1, "target": sales})
+    return checkpoint(spark.createDataFrame(lines).replace(math.nan, None))
 
 
 @pytest.fixture(scope="module")
 def train(spark):
-    return checkpoint(spark.createDataFrame(toy_lines(3500, seed=0)))
+    return toy_lines(spark, 3500, seed=0)
 
 
 @pytest.fixture(scope="module")
 def held_out(spark):
-    return checkpoint(spark.createDataFrame(toy_lines(1000, seed=1)))
+    return toy_lines(spark, 1000, seed=1)
 
 
 @pytest.fixture(scope="module")
@@ -84,7 +85,7 @@ def test_uncertainty_is_calibrated_and_finds_the_noisy_lines(model, held_out):
 
 def test_forecast_takes_nulls_unseen_categories_and_extra_columns(spark, model):
     rows = spark.createDataFrame(
-        [("mine", None, None, None, None), ("mine", 7, -1e9, 1e300, "radio")],
+        [("mine", None, math.nan, None, None), ("mine", 7, -1e9, 1e300, "radio")],
         "width string, constant int, price double, past double, medium string",
     )
     forecasts = model.forecast(rows, cuts=(0, 1e9)).collect()
