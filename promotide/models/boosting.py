@@ -23,9 +23,8 @@ from promotide.models.training_data import FEATURES, LABEL, TreeData
 from promotide.sources.workspace import checkpoint
 
 # The learning rates of a stage add up to one step on its residuals, which converges if below 2.
-_MAX_STAGE_STEP = 1.5
-# Spark ML keeps one sampling weight per row and tree of a stage.
-_MAX_TREES_PER_STAGE = 50
+# Early trees all find the same strong effects, so the first steps are short; the last one repeats.
+_STAGE_STEPS = (0.75, 1.0, 1.25, 1.5)
 _STAGES_PER_CHECKPOINT = 5
 
 
@@ -52,8 +51,8 @@ class TreeEnsemble:
 class BoostedTrees:
     """Settings of the boosted trees; the defaults are those of the production model.
 
-    ``trees_per_stage`` is by default the most that the learning rate allows; 1 boosts strictly tree
-    by tree with Spark ML's own booster.
+    A stage has as many trees as the learning rate allows, up to ``max_trees_per_stage``. Setting that
+    to 1 boosts strictly tree by tree, with Spark ML's own booster.
     """
 
     iterations: int = 311
@@ -62,13 +61,13 @@ class BoostedTrees:
     column_share: float = 0.45
     row_share: float = 1.0
     min_leaf_rows: int = 20
-    trees_per_stage: int | None = None
+    max_trees_per_stage: int = 50
     seed: int = 123
 
     def fit(self, rows: DataFrame, encoder: Encoder) -> TreeEnsemble:
         """Fit the trees to the label column of ``rows``."""
         data = TreeData.prepare(rows, encoder)
-        trees = self._fit_one_by_one(data.rows) if self.trees_per_stage == 1 else self._fit_in_stages(data.rows)
+        trees = self._fit_one_by_one(data.rows) if self.max_trees_per_stage == 1 else self._fit_in_stages(data.rows)
         return TreeEnsemble(data.mean, trees.setFeaturesCol(FEATURES).setPredictionCol("_tree_total"))
 
     def load(self, path: str, saved: dict) -> TreeEnsemble:
@@ -77,9 +76,11 @@ class BoostedTrees:
 
     def stage_sizes(self) -> list[int]:
         """The number of trees in each stage."""
-        stable = min(max(math.floor(_MAX_STAGE_STEP / self.learning_rate), 1), _MAX_TREES_PER_STAGE)
-        size = self.trees_per_stage or stable
-        return [min(size, self.iterations - grown) for grown in range(0, self.iterations, size)]
+        sizes = []
+        while remaining := self.iterations - sum(sizes):
+            step = _STAGE_STEPS[min(len(sizes), len(_STAGE_STEPS) - 1)]
+            sizes.append(min(max(math.floor(step / self.learning_rate), 1), self.max_trees_per_stage, remaining))
+        return sizes
 
     def _tree_settings(self) -> dict:
         return {

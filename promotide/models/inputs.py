@@ -106,11 +106,12 @@ class Encoder:
         numbers = [F.expr(f"coalesce({_number(name)}, {_MISSING_NUMBER})") for name in self.inputs.numeric]
         return F.array(*[self._code(name).cast("double") for name in self.inputs.categorical], *numbers)
 
-    def vector(self, name: str) -> Column:
-        """The ``codes`` as a Spark ML vector that marks its categorical slots."""
+    def vector(self, name: str, max_codes: int = MAX_CATEGORIES + 1) -> Column:
+        """The ``codes`` as a Spark ML vector that marks as categorical the slots with up to ``max_codes``."""
         nominal = [
             {"idx": index, "name": category, "num_vals": len(self.categories[category]) + 1}
             for index, category in enumerate(self.inputs.categorical)
+            if len(self.categories[category]) < max_codes
         ]
         attributes = {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(self.inputs.names)}
         return array_to_vector(self.codes()).alias(name, metadata={"ml_attr": attributes})

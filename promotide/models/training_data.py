@@ -44,6 +44,7 @@ class TreeData:
         laid_out = (
             rows.repartition(task_count(rows.sparkSession, count), *LINE)
             .sortWithinPartitions(*LINE)
-            .select(encoder.vector(FEATURES), (F.col(LABEL) - mean).alias(LABEL))
+            # Spark ML refuses a category with more codes than there are rows.
+            .select(encoder.vector(FEATURES, max_codes=count), (F.col(LABEL) - mean).alias(LABEL))
         )
         return cls(checkpoint(laid_out), mean)

@@ -54,7 +54,7 @@ OVERFIT_LIMIT = 15
 HUBER_MODEL = replace(PROMOTION_MODEL, name="promo_huber", learner=HuberRegression())
 # Smaller models for comparisons that need many fits.
 COMPARISON_MODEL = PROMOTION_MODEL.with_settings(iterations=90, depth=5, learning_rate=0.06)
-SCREENING_MODEL = PROMOTION_MODEL.with_settings(iterations=20, depth=5, learning_rate=0.1, trees_per_stage=10)
+SCREENING_MODEL = PROMOTION_MODEL.with_settings(iterations=17, depth=5, learning_rate=0.1)
 
 # For each swept feature, its column at a decay rate; and the inputs that every combination has.
 _DECAYED_INPUTS = {

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promotide.domain import SHOP
+from promotide.sources import files
 from promotide.sources.schemas import COPY_KEYS, SCHEMAS
 
 Shops = str | Sequence[str] | None
@@ -41,6 +42,8 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of its files, with its declared schema."""
+        if not files.exists(self.spark, self._path(name)):
+            raise FileNotFoundError(f"There is no table at {self._path(name)}")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

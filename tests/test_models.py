@@ -65,7 +65,7 @@ def test_stages_hold_exactly_the_trees_asked_for(model):
 
 
 def test_staged_boosting_is_as_accurate_as_tree_by_tree(model, train, held_out):
-    one_by_one = Forecaster.fit(train, SPEC.with_settings(trees_per_stage=1))
+    one_by_one = Forecaster.fit(train, SPEC.with_settings(max_trees_per_stage=1))
     noise = math.sqrt(0.2 * 0.6**2 + 0.8 * 0.15**2)
     assert log_rmse(model, held_out) < min(1.35 * noise, 1.1 * log_rmse(one_by_one, held_out))
 

@@ -35,6 +35,11 @@ def test_shop_filter_takes_one_shop_or_several(spark, make_tables, shops, expect
     assert [shop for (shop,) in values(lines, "wshop_cd")] == expected
 
 
+def test_streaming_a_missing_table_fails_instead_of_staying_empty(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="run_logs.parquet"):
+        Tables(spark, str(tmp_path)).stream("run_logs")
+
+
 def test_partitions_are_replaced_one_by_one(spark, tmp_path):
     def store(*rows):
         return values(store_partitioned(spark.createDataFrame(rows, "wshop_cd string, x int"), str(tmp_path)))
