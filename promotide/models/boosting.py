@@ -1,4 +1,4 @@
-"""Gradient-boosted trees under squared loss, grown by Spark ML several at a time.
+"""Gradient-boosted trees, grown by Spark ML several at a time.
 
 Spark ML needs one pass over the data per tree level, whether the pass grows one tree or many.
 Boosting tree by tree therefore costs thousands of cluster-wide barriers. Here each *stage* grows a
@@ -9,12 +9,7 @@ learning rate, and only then updates the residuals.
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +21,8 @@ from promotide.sources.workspace import checkpoint
 # Early trees all find the same strong effects, so the first steps are short; the last one repeats.
 _STAGE_STEPS = (0.75, 1.0, 1.25, 1.5)
 _STAGES_PER_CHECKPOINT = 5
+# Spark ML adds the partition number to a seed, so the stages' seeds must lie far apart.
+_SEED_STRIDE = 1_000_003
 
 
 @dataclass(frozen=True)
@@ -41,18 +38,14 @@ class TreeEnsemble:
         total = self.trees.getPredictionCol()
         return scored.withColumn(name, F.col(total) + self.intercept).drop(FEATURES, total)
 
-    def save(self, path: str) -> dict:
-        """Write the trees to ``path`` and return what else ``BoostedTrees.load`` needs."""
-        self.trees.save(path)
-        return {"intercept": self.intercept}
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """Settings of the boosted trees; the defaults are those of the production model.
 
-    A stage has as many trees as the learning rate allows, up to ``max_trees_per_stage``. Setting that
-    to 1 boosts strictly tree by tree, with Spark ML's own booster.
+    The loss is squared, or with a ``delta`` Huber's: quadratic for residuals up to it, linear beyond.
+    A stage has as many trees as the learning rate allows, up to ``max_trees_per_stage``; setting that
+    to 1 boosts strictly tree by tree.
     """
 
     iterations: int = 311
@@ -61,18 +54,13 @@ class BoostedTrees:
     column_share: float = 0.45
     row_share: float = 1.0
     min_leaf_rows: int = 20
+    delta: float | None = None
     max_trees_per_stage: int = 50
     seed: int = 123
 
-    def fit(self, rows: DataFrame, encoder: Encoder) -> TreeEnsemble:
-        """Fit the trees to the label column of ``rows``."""
-        data = TreeData.prepare(rows, encoder)
-        trees = self._fit_one_by_one(data.rows) if self.max_trees_per_stage == 1 else self._fit_in_stages(data.rows)
-        return TreeEnsemble(data.mean, trees.setFeaturesCol(FEATURES).setPredictionCol("_tree_total"))
-
-    def load(self, path: str, saved: dict) -> TreeEnsemble:
-        """Restore what ``TreeEnsemble.save`` wrote."""
-        return TreeEnsemble(saved["intercept"], GBTRegressionModel.load(path))
+    def __post_init__(self) -> None:
+        if min(self.iterations, self.max_trees_per_stage) < 1 or not 0 < self.learning_rate <= 1:
+            raise ValueError(f"Boosting needs at least one tree and a learning rate in (0, 1]: {self}")
 
     def stage_sizes(self) -> list[int]:
         """The number of trees in each stage."""
@@ -82,49 +70,51 @@ class BoostedTrees:
             sizes.append(min(max(math.floor(step / self.learning_rate), 1), self.max_trees_per_stage, remaining))
         return sizes
 
-    def _tree_settings(self) -> dict:
-        return {
-            "featuresCol": FEATURES,
-            "labelCol": LABEL,
-            "maxDepth": self.depth,
-            "maxBins": MAX_CATEGORIES + 1,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "featureSubsetStrategy": str(float(self.column_share)),
-            "subsamplingRate": self.row_share,
-        }
-
-    def _fit_one_by_one(self, rows: DataFrame) -> GBTRegressionModel:
-        # The gradient of Spark ML's squared loss is twice the residual, hence half the step.
-        step = self.learning_rate / 2
-        return GBTRegressor(maxIter=self.iterations, stepSize=step, seed=self.seed, **self._tree_settings()).fit(rows)
-
-    def _fit_in_stages(self, residuals: DataFrame) -> GBTRegressionModel:
-        grower = RandomForestRegressor(bootstrap=False, **self._tree_settings())
-        forests, cached = [], []
+    def fit(self, data: TreeData) -> TreeEnsemble:
+        """Fit the trees. Residuals are cached between stages and checkpointed every few."""
+        residuals, forests, cached = data.rows, [], []
         try:
             for stage, size in enumerate(self.stage_sizes()):
                 if stage % _STAGES_PER_CHECKPOINT:
                     cached.append(residuals.persist())
                 elif stage:
                     residuals = checkpoint(residuals)
-                forests.append(grower.setNumTrees(size).setSeed(self.seed + stage * 1_000_003).fit(residuals))
+                forests.append(self._grow(residuals, size, self.seed + stage * _SEED_STRIDE))
                 while len(cached) > 1:
                     cached.pop(0).unpersist()
-                explained = f"{size * self.learning_rate}D * prediction"
-                residuals = forests[-1].transform(residuals).selectExpr(FEATURES, f"{LABEL} - {explained} AS {LABEL}")
+                remainder = f"{LABEL} - {size * self.learning_rate}D * prediction AS {LABEL}"
+                residuals = forests[-1].transform(residuals).selectExpr(FEATURES, remainder)
         finally:
             for rows in cached:
                 rows.unpersist()
-        return _add_up(residuals.sparkSession, forests, self.learning_rate)
+        return TreeEnsemble(data.mean, _add_up(residuals.sparkSession, forests, self.learning_rate))
+
+    def _grow(self, residuals: DataFrame, size: int, seed: int) -> RandomForestRegressionModel:
+        """Grow one stage's trees on the negative gradient of the loss."""
+        if self.delta is not None:
+            residuals = residuals.withColumn(LABEL, F.expr(f"greatest(-{self.delta}D, least({self.delta}D, {LABEL}))"))
+        forest = RandomForestRegressor(
+            featuresCol=FEATURES,
+            labelCol=LABEL,
+            numTrees=size,
+            maxDepth=self.depth,
+            maxBins=MAX_CATEGORIES + 1,
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy=str(float(self.column_share)),
+            subsamplingRate=self.row_share,
+            bootstrap=False,
+            seed=seed,
+        )
+        return forest.fit(residuals)
 
 
 def _add_up(spark: SparkSession, forests: list[RandomForestRegressionModel], weight: float) -> GBTRegressionModel:
     """Make one Spark ML boosted model of all the forests' trees; only the JVM API has that constructor."""
-    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
-    regression = jvm.org.apache.spark.ml.regression
+    regression, new_array = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway.new_array
     grown = [tree for forest in forests for tree in forest._java_obj.trees()]
-    trees, weights = new_array(regression.DecisionTreeRegressionModel, len(grown)), new_array(jvm.double, len(grown))
+    trees = new_array(regression.DecisionTreeRegressionModel, len(grown))
+    weights = new_array(spark._jvm.double, len(grown))
     for index, tree in enumerate(grown):
         trees[index], weights[index] = tree, float(weight)
     model = GBTRegressionModel(regression.GBTRegressionModel(forests[0].uid, trees, weights, forests[0].numFeatures))
-    return model._resetUid(forests[0].uid)
+    return model.setFeaturesCol(FEATURES).setPredictionCol("_tree_total")

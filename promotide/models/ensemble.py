@@ -41,11 +41,6 @@ class MemberEnsemble:
             *rows.columns, F.expr(f"array({means}) AS member_means"), F.expr(f"array({variances}) AS member_vars")
         )
 
-    def save(self, path: str) -> dict:
-        """Write the members to ``path`` and return what else ``BaggedTrees.load`` needs."""
-        self.forest.save(path)
-        return {"intercept": self.intercept}
-
 
 @dataclass(frozen=True)
 class BaggedTrees:
@@ -57,9 +52,8 @@ class BaggedTrees:
     min_leaf_rows: int = 25
     seed: int = 123
 
-    def fit(self, rows: DataFrame, encoder: Encoder) -> MemberEnsemble:
-        """Fit all members to the label column of ``rows``, in the same passes."""
-        data = TreeData.prepare(rows, encoder)
+    def fit(self, data: TreeData) -> MemberEnsemble:
+        """Fit all members in the same passes over the data."""
         forest = RandomForestRegressor(
             featuresCol=FEATURES,
             labelCol=LABEL,
@@ -71,7 +65,3 @@ class BaggedTrees:
             seed=self.seed,
         )
         return MemberEnsemble(data.mean, forest.fit(data.rows))
-
-    def load(self, path: str, saved: dict) -> MemberEnsemble:
-        """Restore what ``MemberEnsemble.save`` wrote."""
-        return MemberEnsemble(saved["intercept"], RandomForestRegressionModel.load(path))

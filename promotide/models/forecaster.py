@@ -1,6 +1,6 @@
 """A sales model as a whole: its inputs, its point model and its uncertainty model."""
 
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -10,13 +10,10 @@ from promotide.domain import AFTER_PROMOTION, CONFIDENCE, PROMOTION, WIDTH_CUTS,
 from promotide.models.boosting import BoostedTrees, TreeEnsemble
 from promotide.models.ensemble import BaggedTrees, MemberEnsemble
 from promotide.models.inputs import AFTER_PROMOTION_INPUTS, PROMOTION_INPUTS, Encoder, Inputs
-from promotide.models.linear import HuberRegression, LinearModel
-from promotide.models.training_data import LABEL
+from promotide.models.training_data import TreeData
 from promotide.operators import intervals
 from promotide.tasks import run_together
 
-_LEARNERS = {learner.__name__: learner for learner in (BoostedTrees, HuberRegression)}
-
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -25,7 +22,7 @@ class ModelSpec:
     name: str
     kind: SalesKind
     inputs: Inputs
-    learner: BoostedTrees | HuberRegression = BoostedTrees()
+    learner: BoostedTrees = BoostedTrees()
     uncertainty: BaggedTrees = BaggedTrees()
     log_target: bool = True
     confidence: float = CONFIDENCE
@@ -42,18 +39,14 @@ class ModelSpec:
         """The same model with some settings of its learner changed."""
         return replace(self, learner=replace(self.learner, **settings))
 
-    def to_dict(self) -> dict:
-        """Describe the model in plain values that JSON can hold."""
-        return {**asdict(self), "learner_type": type(self.learner).__name__}
-
     @classmethod
     def from_dict(cls, described: dict) -> "ModelSpec":
-        """The inverse of ``to_dict``."""
+        """The inverse of ``dataclasses.asdict``, also after a trip through JSON."""
         return cls(
             name=described["name"],
             kind=SalesKind(**described["kind"]),
             inputs=Inputs(**{group: tuple(names) for group, names in described["inputs"].items()}),
-            learner=_LEARNERS[described["learner_type"]](**described["learner"]),
+            learner=BoostedTrees(**described["learner"]),
             uncertainty=BaggedTrees(**described["uncertainty"]),
             log_target=described["log_target"],
             confidence=described["confidence"],
@@ -72,7 +65,7 @@ class Forecaster:
 
     spec: ModelSpec
     encoder: Encoder
-    point_model: TreeEnsemble | LinearModel
+    point_model: TreeEnsemble
     ensemble: MemberEnsemble | None = None
 
     @classmethod
@@ -81,15 +74,15 @@ class Forecaster:
     ) -> "Forecaster":
         """Fit to lines with inputs and ``target``. They are scanned repeatedly, so should be checkpointed."""
         encoder = encoder or Encoder.fit(rows, spec.inputs)
-        labelled = rows.withColumn(LABEL, spec.label())
+        data = TreeData.prepare(rows, encoder, spec.label())
         learners = [spec.learner, spec.uncertainty] if uncertainty else [spec.learner]
-        fits = [partial(learner.fit, labelled, encoder) for learner in learners]
+        fits = [partial(learner.fit, data) for learner in learners]
         return cls(spec, encoder, *run_together(rows.sparkSession, fits))
 
     def fit_uncertainty(self, rows: DataFrame) -> "Forecaster":
         """The same point model with an uncertainty model fitted to ``rows``."""
-        labelled = rows.withColumn(LABEL, self.spec.label())
-        return replace(self, ensemble=self.spec.uncertainty.fit(labelled, self.encoder))
+        data = TreeData.prepare(rows, self.encoder, self.spec.label())
+        return replace(self, ensemble=self.spec.uncertainty.fit(data))
 
     def with_output(self, rows: DataFrame, name: str = "output") -> DataFrame:
         """Add the point model's output, on the scale of the label."""

@@ -1,11 +1,10 @@
-"""Linear models from normal equations.
+"""Linear stand-ins for the trees, where a question needs hundreds of fits or one per line.
 
 One pass of Spark gives the matrix of all products of the terms and the label. Its size depends on
 the terms alone, and any model on a subset of them follows from it without another pass.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
 
 import numpy as np
 import pandas as pd
@@ -15,15 +14,10 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promotide.functions.arrays import dot_product
 from promotide.models.inputs import Encoder
-from promotide.models.training_data import LABEL, NotEnoughRows
-from promotide.sources.workspace import checkpoint
 
 # A slight ridge penalty, which makes the equations solvable when terms are constant or collinear.
 _RIDGE = 1.0
-_MAX_REWEIGHTINGS = 30
-_COEFFICIENT_TOLERANCE = 1e-4
 
 
 class Design:
@@ -34,12 +28,9 @@ class Design:
         self.owners = [None, *(name for name, terms in by_input.items() for _ in terms)]
         self.terms = F.array(F.lit(1.0), *(term for terms in by_input.values() for term in terms))
 
-    def products(self, rows: DataFrame, terms: Column | None = None, weight: Column | None = None) -> np.ndarray:
+    def products(self, rows: DataFrame, label: Column) -> np.ndarray:
         """Sum, over the rows, the outer product of the terms followed by the label."""
-        values = F.array_append(self.terms if terms is None else terms, F.col(LABEL))
-        if weight is not None:
-            roots = F.array_repeat(F.sqrt(weight), len(self.owners) + 1)
-            values = F.zip_with(values, roots, lambda value, root: value * root)
+        values = F.array_append(self.terms, label)
         vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector(values).alias("values")))
         return RowMatrix(vectors, numCols=len(self.owners) + 1).computeGramianMatrix().toArray()
 
@@ -55,60 +46,6 @@ class Design:
         return solution
 
 
-def label_range(rows: DataFrame) -> tuple[float, float]:
-    """The least and greatest label. Linear outputs are held inside it, so that no input makes them absurd."""
-    low, high = rows.agg(F.min(LABEL), F.max(LABEL)).first()
-    if low is None:
-        raise NotEnoughRows("There are no training rows")
-    return low, high
-
-
-@dataclass(frozen=True)
-class LinearModel:
-    """Fitted coefficients, with the range that outputs are held to."""
-
-    coefficients: list[float]
-    low: float
-    high: float
-
-    def with_output(self, rows: DataFrame, encoder: Encoder, name: str) -> DataFrame:
-        """Add the model's output as the column ``name``."""
-        output = dot_product(Design(encoder).terms, F.lit(np.array(self.coefficients)))
-        return rows.withColumn(name, F.greatest(F.lit(self.low), F.least(F.lit(self.high), output)))
-
-    def save(self, path: str) -> dict:
-        """Return all that ``HuberRegression.load`` needs; nothing is large enough to go to ``path``."""
-        return asdict(self)
-
-
-@dataclass(frozen=True)
-class HuberRegression:
-    """A linear model whose loss is quadratic for residuals up to ``delta`` and linear beyond.
-
-    ``delta`` is in the label's units. Spark ML's Huber regression measures it in a fitted scale instead.
-    """
-
-    delta: float = 9.57
-
-    def fit(self, rows: DataFrame, encoder: Encoder) -> LinearModel:
-        """Fit by iteratively reweighted least squares, one pass per iteration."""
-        design, terms = Design(encoder), F.col("terms")
-        data = checkpoint(rows.select(design.terms.alias("terms"), LABEL))
-        low, high = label_range(data)
-        coefficients = design.solve(design.products(data, terms))
-        for _ in range(_MAX_REWEIGHTINGS):
-            miss = F.abs(F.col(LABEL) - dot_product(terms, F.lit(coefficients)))
-            weight = self.delta / F.greatest(miss, F.lit(self.delta))
-            previous, coefficients = coefficients, design.solve(design.products(data, terms, weight))
-            if np.abs(coefficients - previous).max() < _COEFFICIENT_TOLERANCE:
-                break
-        return LinearModel(coefficients.tolist(), low, high)
-
-    def load(self, path: str, saved: dict) -> LinearModel:
-        """Restore what ``LinearModel.save`` returned."""
-        return LinearModel(**saved)
-
-
 def compare_input_sets(
     train: DataFrame, test: DataFrame, encoder: Encoder, input_sets: Sequence[Sequence[str]]
 ) -> DataFrame:
@@ -116,9 +53,10 @@ def compare_input_sets(
 
     The number of passes doesn't depend on the number of sets. ``input_set`` counts them from 0.
     """
-    design, train = Design(encoder), train.withColumn(LABEL, F.log("target"))
-    low, high = label_range(train)
-    products = design.products(train)
+    design, label = Design(encoder), F.log("target")
+    # Outputs are held to the range of the training labels, so that no input can make them absurd.
+    low, high = train.agg(F.min(label), F.max(label)).first()
+    products = design.products(train, label)
     coefficients = np.column_stack([design.solve(products, inputs=names) for names in input_sets])
 
     def sum_errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promotide.models.boosting import TreeEnsemble
-from promotide.models.inputs import MAX_CATEGORIES, Encoder
+from promotide.models.forecaster import Forecaster
+from promotide.models.inputs import MAX_CATEGORIES
 from promotide.sources.workspace import new_folder
 from promotide.tasks import ship_with_tasks
 
@@ -107,16 +108,15 @@ def _pattern_counts(trees: list[list[_Node]], background: DataFrame) -> list[np.
     return list(totals.toArrow().sort_by("tree")["counts"].to_numpy())
 
 
-def with_contributions(
-    model: TreeEnsemble, depth: int, encoder: Encoder, rows: DataFrame, background: DataFrame
-) -> DataFrame:
+def with_contributions(model: Forecaster, rows: DataFrame, background: DataFrame) -> DataFrame:
     """Add ``contributions``, one per input, that sum to the row's output less the background's mean output.
 
     What travels to the tasks is the model and its pattern counts, whose size the settings bound.
     """
+    depth, encoder = model.spec.learner.depth, model.encoder
     if depth > _MAX_DEPTH:
         raise ValueError(f"Attributions need trees of depth {_MAX_DEPTH} at most, not {depth}")
-    trees = _read_trees(rows.sparkSession, model)
+    trees = _read_trees(rows.sparkSession, model.point_model)
     counts = _pattern_counts(trees, background.select(encoder.codes().alias("codes")))
     shares = [_leaf_shares(inputs) for inputs in range(depth + 1)]
 

@@ -8,12 +8,16 @@
 import json
 import secrets
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
 
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promotide.domain import SHOP
+from promotide.models.boosting import TreeEnsemble
+from promotide.models.ensemble import MemberEnsemble
 from promotide.models.forecaster import Forecaster, ModelSpec
 from promotide.models.inputs import Encoder
 from promotide.sources import files
@@ -67,18 +71,15 @@ class ModelStore:
         begun = [int(folder.rsplit("/", 1)[1]) for folder in files.glob(self.spark, f"{home}/[0-9]*")]
         version = max(begun, default=0) + 1
         folder, ensemble = f"{home}/{version}", forecaster.ensemble
-        point_model, saved_ensemble = run_together(
-            self.spark,
-            [
-                lambda: forecaster.point_model.save(f"{folder}/point_model"),
-                lambda: ensemble and ensemble.save(f"{folder}/ensemble"),
-            ],
-        )
+        saves = [partial(forecaster.point_model.trees.save, f"{folder}/point_model")]
+        if ensemble:
+            saves.append(partial(ensemble.forest.save, f"{folder}/ensemble"))
+        run_together(self.spark, saves)
         manifest = {
-            "spec": forecaster.spec.to_dict(),
+            "spec": asdict(forecaster.spec),
             "categories": forecaster.encoder.categories,
-            "point_model": point_model,
-            "ensemble": saved_ensemble,
+            "point_intercept": forecaster.point_model.intercept,
+            "ensemble_intercept": ensemble.intercept if ensemble else None,
         }
         files.create_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest, indent=2))
         return version
@@ -91,15 +92,12 @@ class ModelStore:
             raise FileNotFoundError(f"No {wanted} {name!r} is stored at {self.path}")
         folder = f"{self.path}/models/{name}/{version or versions[-1]}"
         manifest = json.loads(files.read_text(self.spark, f"{folder}/{_MANIFEST}"))
-        spec, saved_ensemble = ModelSpec.from_dict(manifest["spec"]), manifest["ensemble"]
-        models = run_together(
-            self.spark,
-            [
-                lambda: spec.learner.load(f"{folder}/point_model", manifest["point_model"]),
-                lambda: saved_ensemble and spec.uncertainty.load(f"{folder}/ensemble", saved_ensemble),
-            ],
-        )
-        return Forecaster(spec, Encoder(spec.inputs, manifest["categories"]), *models)
+        spec, ensemble = ModelSpec.from_dict(manifest["spec"]), None
+        point_model = TreeEnsemble(manifest["point_intercept"], GBTRegressionModel.load(f"{folder}/point_model"))
+        if manifest["ensemble_intercept"] is not None:
+            forest = RandomForestRegressionModel.load(f"{folder}/ensemble")
+            ensemble = MemberEnsemble(manifest["ensemble_intercept"], forest)
+        return Forecaster(spec, Encoder(spec.inputs, manifest["categories"]), point_model, ensemble)
 
     def write_report(self, run_id: int, name: str, rows: DataFrame) -> DataFrame:
         """Store one of a run's tables, by shop if it has shops, and return it as stored."""

@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promotide.domain import LINE
@@ -36,15 +36,15 @@ class TreeData:
     mean: float
 
     @classmethod
-    def prepare(cls, rows: DataFrame, encoder: Encoder) -> "TreeData":
+    def prepare(cls, rows: DataFrame, encoder: Encoder, label: Column) -> "TreeData":
         """Spread the lines evenly and sort them, so that a seeded fit doesn't depend on their arrival order."""
-        count, mean = rows.agg(F.count("*"), F.round(F.avg(LABEL), 6)).first()
+        count, mean = rows.agg(F.count("*"), F.round(F.avg(label), 6)).first()
         if not count:
             raise NotEnoughRows("There are no training rows")
         laid_out = (
             rows.repartition(task_count(rows.sparkSession, count), *LINE)
             .sortWithinPartitions(*LINE)
             # Spark ML refuses a category with more codes than there are rows.
-            .select(encoder.vector(FEATURES, max_codes=count), (F.col(LABEL) - mean).alias(LABEL))
+            .select(encoder.vector(FEATURES, max_codes=count), (label - mean).alias(LABEL))
         )
         return cls(checkpoint(laid_out), mean)

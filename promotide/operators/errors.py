@@ -9,24 +9,23 @@ from pyspark.sql import functions as F
 ERROR_METRICS = ["mae", "rmse", "blend", "mape", "mae_perc", "rmse_perc"]
 
 
-def error_report(
-    rows: DataFrame, keys: Sequence[str], prediction: str = "prediction", target: str = "target"
-) -> DataFrame:
-    """Count as ``n`` and score each group's rows that have both a prediction and a target.
+def error_report(rows: DataFrame, keys: Sequence[str], *further_aggregates: Column) -> DataFrame:
+    """Count as ``n`` and score each group's rows that have both a ``prediction`` and a ``target``.
 
     ``blend`` is the average of ``mae`` and ``rmse``; ``mae_perc`` and ``rmse_perc`` divide them by
     the mean target. ``mape`` is a fraction, and a zero target makes it huge rather than undefined.
     """
-    miss = f"abs({prediction} - {target})"
+    miss = "abs(prediction - target)"
     return (
-        rows.where(f"{prediction} IS NOT NULL AND {target} IS NOT NULL")
+        rows.where("prediction IS NOT NULL AND target IS NOT NULL")
         .groupBy(*keys)
         .agg(
             F.expr("count(*) AS n"),
-            F.expr(f"avg({target}) AS mean_target"),
+            F.expr("avg(target) AS mean_target"),
             F.expr(f"avg({miss}) AS mae"),
             F.expr(f"sqrt(avg({miss} * {miss})) AS rmse"),
-            F.expr(f"avg({miss} / greatest(abs({target}), {sys.float_info.epsilon})) AS mape"),
+            F.expr(f"avg({miss} / greatest(abs(target), {sys.float_info.epsilon})) AS mape"),
+            *further_aggregates,
         )
         .selectExpr(
             "*",

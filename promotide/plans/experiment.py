@@ -3,7 +3,7 @@
 import functools
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,7 +98,7 @@ class Experiment:
             self.spark, [lambda: self.store.save(model), lambda: self.report("metrics", errors)]
         )
         params = {
-            **model.spec.to_dict(),
+            **asdict(model.spec),
             "version": version,
             "test_plans": [self._backtest.first_test_plan, self._backtest.last_test_plan],
         }

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from promotide.domain import DEFAULT_BACKTEST, LINE, LINE_SCHEMA, PROMOTION_NUMBERS, SHOP, Backtest
 from promotide.models import what_if
-from promotide.models.boosting import TreeEnsemble
-from promotide.models.forecaster import PROMOTION_MODEL, Forecaster, ModelSpec
+from promotide.models.forecaster import PROMOTION_MODEL, ModelSpec
 from promotide.models.shapley import with_contributions
 from promotide.models.training_data import task_count
 from promotide.operators.ordering import rank_within, top_per_group
@@ -23,12 +22,6 @@ from promotide.tasks import run_together
 SHUFFLE_SEED = 42
 
 
-def _trees_of(model: Forecaster) -> TreeEnsemble:
-    if not isinstance(model.point_model, TreeEnsemble):
-        raise TypeError(f"This explanation needs boosted trees, which the model {model.spec.name!r} is not")
-    return model.point_model
-
-
 @returns(f"{LINE_SCHEMA}, target double, prediction_tv double, prediction_no_tv double, uplift double")
 def tv_ablation(
     spark: SparkSession,
@@ -71,7 +64,7 @@ def feature_model_importance(
     """Give each input's share, in percent, of the squared change that the model's splits make to its output."""
     experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
     model = experiment.saved_or_fitted()
-    shares = zip(model.spec.inputs.names, 100 * _trees_of(model).trees.featureImportances.toArray(), strict=True)
+    shares = zip(model.spec.inputs.names, 100 * model.point_model.trees.featureImportances.toArray(), strict=True)
     rows = [
         {"feature": name, "n_train": experiment.n_train, "importance": share, "position": position}
         for position, (name, share) in enumerate(sorted(shares, key=lambda pair: (-pair[1], pair[0])), start=1)
@@ -136,7 +129,7 @@ def forecast_attributions(
         spark,
         [
             lambda: model.with_output(train).agg(F.avg("output")).first()[0],
-            lambda: with_contributions(_trees_of(model), model.spec.learner.depth, model.encoder, test, train),
+            lambda: with_contributions(model, test, train),
         ],
     )
     explained = checkpoint(model.with_output(explained, "log_prediction"))

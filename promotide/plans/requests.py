@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +12,10 @@ from promotide.operators.ladder import Ladder
 from promotide.operators.recency import decayed_mean, with_recency_weights
 from promotide.plans.base_set import open_base_set, past_lines
 from promotide.sources import lookups
+from promotide.sources.schemas import SCHEMAS
 from promotide.sources.sinks import store_new
 from promotide.sources.tables import Tables
-from promotide.sources.workspace import checkpoint, new_folder
+from promotide.sources.workspace import checkpoint, local_table, new_folder
 
 REQUEST = "request_id"
 
@@ -38,6 +40,13 @@ _PER_TYPE: dict[str, Callable[[str], str]] = {
 _TYPE_CONDITIONS = {code.lower(): f"wt_promo_type = {number}" for code, number in PROMOTION_NUMBERS.items()}
 
 
+def as_requests(spark: SparkSession, asked: pd.DataFrame) -> DataFrame:
+    """Turn a front end's few in-memory requests into rows of the declared schema, numbered if they aren't."""
+    cells = asked.astype(object).where(asked.notna(), None).to_dict("records")
+    rows = [{REQUEST: number, **row} for number, row in enumerate(cells, start=1)]
+    return local_table(spark, rows, SCHEMAS["forecast_requests"])
+
+
 def _distinct_pairs() -> Column:
     """The complete (item, plan) pairs of both sides. Lists are zipped first, so pairs stay together."""
     sides = [

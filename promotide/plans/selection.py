@@ -7,7 +7,7 @@ from functools import partial, reduce
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promotide.domain import (
@@ -25,7 +25,7 @@ from promotide.domain import (
 from promotide.models.folds import DEFAULT_FOLDS
 from promotide.models.forecaster import PROMOTION_MODEL, Forecaster, ModelSpec
 from promotide.models.inputs import Encoder, Inputs
-from promotide.models.linear import HuberRegression, compare_input_sets
+from promotide.models.linear import compare_input_sets
 from promotide.models.noise import NoiseSweep, choose_cut
 from promotide.models.validation import CrossValidation, propose_settings
 from promotide.operators.errors import compare_predictors
@@ -51,9 +51,9 @@ SEARCH_SEED = 123
 # Greatest gap between a shop's test and train RMSE, as a multiple of the former, that a cut may leave.
 OVERFIT_LIMIT = 15
 
-HUBER_MODEL = replace(PROMOTION_MODEL, name="promo_huber", learner=HuberRegression())
 # Smaller models for comparisons that need many fits.
-COMPARISON_MODEL = PROMOTION_MODEL.with_settings(iterations=90, depth=5, learning_rate=0.06)
+COMPARISON_MODEL = PROMOTION_MODEL.with_settings(iterations=44, depth=5, learning_rate=0.1)
+HUBER_MODEL = replace(COMPARISON_MODEL, name="promo_huber")
 SCREENING_MODEL = PROMOTION_MODEL.with_settings(iterations=17, depth=5, learning_rate=0.1)
 
 # For each swept feature, its column at a decay rate; and the inputs that every combination has.
@@ -103,17 +103,14 @@ def time_cross_validation(
     """Estimate a model's error on future plans by fitting and validating it on expanding time folds."""
     validation = CrossValidation(Experiment(Tables(spark, data_dir), spec, backtest).train, spec, folds)
     [errors] = validation.errors([{}])
-    rows = [
-        {**fold.asDict(), **error.asDict(), "score": error.blend}
-        for fold, error in zip(validation.folds, errors, strict=True)
-    ]
+    rows = [fold.asDict() | error.asDict() for fold, error in zip(validation.folds, errors, strict=True)]
     return local_table(spark, rows, _FOLD_SCHEMA)
 
 
-def _search(experiment: Experiment, proposals: list[dict], folds: int, metric: str, schema: str) -> DataFrame:
+def _search(experiment: Experiment, proposals: list[dict], folds: int, score: Column | None, schema: str) -> DataFrame:
     """Cross-validate each proposal, record all trials, and release the best settings as a tuned model."""
-    errors = CrossValidation(experiment.train, experiment.spec, folds).errors(proposals)
-    scores = [[fold[metric] for fold in trial] for trial in errors]
+    errors = CrossValidation(experiment.train, experiment.spec, folds).errors(proposals, score)
+    scores = [[fold.score for fold in trial] for trial in errors]
     best = min(range(len(proposals)), key=lambda index: fmean(scores[index]))
     trials = [
         {
@@ -140,7 +137,7 @@ def promo_model_tune(
     trials: int = 2,
     ranges: Ranges = TREE_RANGES,
     folds: int = DEFAULT_FOLDS,
-    metric: str = "blend",
+    score: Column | None = None,
     seed: int = SEARCH_SEED,
     spec: ModelSpec = PROMOTION_MODEL,
     backtest: Backtest = DEFAULT_BACKTEST,
@@ -148,11 +145,12 @@ def promo_model_tune(
 ) -> DataFrame:
     """Search the trees' settings by time-ordered cross-validation, then fit and store the best model.
 
-    A trial costs one fit per fold; a thorough search takes about 70. A fold's score is by default
-    the average of MAE and RMSE in units. ``l2_leaf_reg`` is null: Spark ML has no leaf penalty.
+    A trial costs one fit per fold; a thorough search takes about 70. A fold's ``score`` may be any
+    aggregate of ``prediction`` and ``target``; by default it is the average of MAE and RMSE in units.
+    ``l2_leaf_reg`` is null: Spark ML has no leaf penalty.
     """
     experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
-    return _search(experiment, propose_settings(ranges, trials, seed), folds, metric, _TUNING_SCHEMA)
+    return _search(experiment, propose_settings(ranges, trials, seed), folds, score, _TUNING_SCHEMA)
 
 
 @returns(_DELTA_SCHEMA)
@@ -160,19 +158,19 @@ def huber_delta_search(
     spark: SparkSession,
     data_dir: str,
     *,
-    trials: int = 5,
+    trials: int = 4,
     deltas: tuple[float, float] = DELTA_RANGE,
     folds: int = DEFAULT_FOLDS,
-    metric: str = "blend",
+    score: Column | None = None,
     seed: int = SEARCH_SEED,
     spec: ModelSpec = HUBER_MODEL,
     backtest: Backtest = DEFAULT_BACKTEST,
     store_path: str | None = None,
 ) -> DataFrame:
-    """Search the Huber threshold at which a linear model best withstands outliers, then fit and store it."""
+    """Search the Huber threshold at which the trees best withstand outliers, then fit and store that model."""
     experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
     proposals = propose_settings({"delta": tuple(map(float, deltas))}, trials, seed)
-    return _search(experiment, proposals, folds, metric, _DELTA_SCHEMA)
+    return _search(experiment, proposals, folds, score, _DELTA_SCHEMA)
 
 
 @returns(_STEP_SCHEMA)

@@ -9,7 +9,7 @@ from promotide.domain import DEFAULT_BACKTEST, LINE_SCHEMA, PLAN, SHOP, TEST, WI
 from promotide.models.forecaster import AFTER_PROMOTION_MODEL, PROMOTION_MODEL, Forecaster, ModelSpec
 from promotide.models.inputs import Encoder
 from promotide.models.store import ModelStore
-from promotide.models.training_data import LABEL
+from promotide.models.training_data import TreeData
 from promotide.operators import intervals
 from promotide.operators.errors import relative_error
 from promotide.operators.intervals import WidthCuts
@@ -123,7 +123,7 @@ def uncertainty_model(
     """Learn how uncertain the logarithm of each test line's sales is: from lack of knowledge, and from noise."""
     experiment = Experiment(Tables(spark, data_dir), spec, backtest)
     encoder = Encoder.fit(experiment.train, spec.inputs)
-    ensemble = spec.uncertainty.fit(experiment.train.withColumn(LABEL, F.log("target")), encoder)
+    ensemble = spec.uncertainty.fit(TreeData.prepare(experiment.train, encoder, F.log("target")))
     moments = intervals.with_ensemble_moments(ensemble.with_members(experiment.test, encoder))
     return moments.withColumns({"log_mean": F.col("output_mean"), "total_sd": F.sqrt("total_var")})
 
@@ -152,6 +152,11 @@ def saved_model_scoring(
     return model.forecast(rows.where(F.col(PLAN) >= backtest.first_test_plan), cuts)
 
 
+def forecast_requests(model: Forecaster, features: DataFrame, cuts: WidthCuts = WIDTH_CUTS) -> DataFrame:
+    """Add a model's forecasts to request features."""
+    return model.forecast(features.withColumnsRenamed(_REQUEST_INPUTS), cuts)
+
+
 @returns(f"request_id bigint, wshop_cd string, item_ian bigint, range_plan_cd_predict int, {_forecast_schema('wt')}")
 def request_forecast(
     spark: SparkSession,
@@ -175,4 +180,4 @@ def request_forecast(
             lambda: request_features(spark, data_dir, shop=shop, base_set_path=base_set_path),
         ],
     )
-    return model.forecast(features.withColumnsRenamed(_REQUEST_INPUTS), cuts)
+    return forecast_requests(model, features, cuts)

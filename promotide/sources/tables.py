@@ -1,10 +1,15 @@
-"""Access to the input tables: one Parquet file or folder ``<name>.parquet`` each."""
+"""Access to the input tables.
+
+A ``data_dir`` is a folder with one Parquet file or folder ``<name>.parquet`` per table, or
+``catalog:<database>`` for tables of those names in Spark's catalog.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from promotide.domain import SHOP
 from promotide.sources import files
@@ -12,6 +17,8 @@ from promotide.sources.schemas import COPY_KEYS, SCHEMAS
 
 Shops = str | Sequence[str] | None
 
+_CATALOG = "catalog:"
+
 
 def only_shops(rows: DataFrame, shops: Shops) -> DataFrame:
     """Keep the rows of one shop or of a list of shops; ``None`` keeps all."""
@@ -20,6 +27,10 @@ def only_shops(rows: DataFrame, shops: Shops) -> DataFrame:
     return rows.where(F.col(SHOP).isin([shops] if isinstance(shops, str) else list(shops)))
 
 
+def _as_declared(rows: DataFrame, name: str) -> DataFrame:
+    return rows.to(StructType.fromDDL(SCHEMAS[name]))
+
+
 @dataclass(frozen=True)
 class Tables:
     """The tables in ``data_dir``. With ``shops``, every table that has a shop is filtered at its scan."""
@@ -30,7 +41,10 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared schema."""
-        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        if self._in_catalog:
+            rows = _as_declared(self.spark.table(self._location(name)), name)
+        else:
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name))
         return only_shops(rows, self.shops) if SHOP in rows.columns else rows
 
     def read_once(self, name: str, where: Column | None = None) -> DataFrame:
@@ -42,22 +56,37 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of its files, with its declared schema."""
-        if not files.exists(self.spark, self._path(name)):
-            raise FileNotFoundError(f"There is no table at {self._path(name)}")
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self._in_catalog:
+            return _as_declared(reader.table(self._location(name)), name)
+        if not files.exists(self.spark, self._location(name)):
+            raise FileNotFoundError(f"There is no table at {self._location(name)}")
         # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-        return reader.parquet(self._path(f"{{{name}}}"))
+        return reader.schema(SCHEMAS[name]).parquet(self._location(f"{{{name}}}"))
+
+    def register_views(self) -> None:
+        """Make every table a temporary view under its name, for ad hoc SQL."""
+        for name in SCHEMAS:
+            self.read(name).createOrReplaceTempView(name)
 
     def schema_problems(self, name: str) -> list[str]:
-        """Describe declared columns that the files lack, and Spark would read as null, or store otherwise."""
-        stored = dict(self.spark.read.parquet(self._path(name)).dtypes)
+        """Describe declared columns that are stored with another type, or are missing and would read as null."""
+        read_as_stored = self.spark.table if self._in_catalog else self.spark.read.parquet
+        stored = dict(read_as_stored(self._location(name)).dtypes)
+        declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
         return [
-            f"{name}.{column}: expected {declared}, found {stored.get(column, 'no such column')}"
-            for column, declared in self.read(name).dtypes
-            if stored.get(column) != declared
+            f"{name}.{column}: expected {data_type}, found {stored.get(column, 'no such column')}"
+            for column, data_type in declared.items()
+            if stored.get(column) != data_type
         ]
 
-    def _path(self, name: str) -> str:
+    @property
+    def _in_catalog(self) -> bool:
+        return str(self.data_dir).startswith(_CATALOG)
+
+    def _location(self, name: str) -> str:
+        if self._in_catalog:
+            return f"{self.data_dir.removeprefix(_CATALOG)}.{name}"
         return f"{self.data_dir}/{name}.parquet"

@@ -1,5 +1,6 @@
 """Storing the base set, keeping it current, and answering requests from it."""
 
+import pandas as pd
 import pytest
 
 from promotide.plans import base_set, requests
@@ -90,6 +91,21 @@ def test_recency_is_ranked_across_or_within_requests(spark, make_tables, rank_pe
     assert answers[2].decay_50_wt_avg_sum_sales is None
 
 
+def test_requests_can_come_from_memory(spark, make_tables):
+    asked = pd.DataFrame(
+        {
+            "wshop_cd": ["DE", "PL"],
+            "item_ian_used_wt": [[1, 3], None],
+            "range_plan_cd_wt": [[1901, 2101.0], None],
+            "tv_fg": [1, None],
+            "price": [12, 3],
+        }
+    )
+    stored = base_set.base_set_export(spark, history(make_tables, 100.0))
+    answers = requests.features_of(requests.as_requests(spark, asked), stored)
+    assert values(answers, "request_id", "tv_fg", "price", "decay_50_wt_avg_sum_sales") == [(1, 1, 12, 233)]
+
+
 def test_faulty_requests_are_quarantined_with_their_first_fault(spark, make_tables, tmp_path):
     asked = [
         request(1, wt=[(1, 1901)]),

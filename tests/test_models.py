@@ -7,17 +7,19 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from promotide.domain import PROMOTION
 from promotide.models import what_if
-from promotide.models.boosting import BoostedTrees
+from promotide.models.boosting import BoostedTrees, TreeEnsemble
 from promotide.models.forecaster import Forecaster, ModelSpec
 from promotide.models.inputs import MAX_CATEGORIES, Encoder, Inputs
-from promotide.models.linear import Design, HuberRegression, compare_input_sets
+from promotide.models.linear import Design, compare_input_sets
 from promotide.models.noise import NoiseSweep
 from promotide.models.shapley import with_contributions
 from promotide.models.store import ModelStore
+from promotide.models.training_data import FEATURES, LABEL, TreeData
 from promotide.models.validation import CrossValidation, propose_settings
 from promotide.sources.workspace import checkpoint
 from tests.support.compare import assert_same_rows, by_key, values
@@ -65,7 +67,11 @@ def test_stages_hold_exactly_the_trees_asked_for(model):
 
 
 def test_staged_boosting_is_as_accurate_as_tree_by_tree(model, train, held_out):
-    one_by_one = Forecaster.fit(train, SPEC.with_settings(max_trees_per_stage=1))
+    data = TreeData.prepare(train, model.encoder, SPEC.label())
+    # The gradient of Spark ML's squared loss is twice the residual, hence half the learning rate.
+    booster = GBTRegressor(maxIter=16, maxDepth=3, stepSize=0.15, minInstancesPerNode=20, featureSubsetStrategy="0.75")
+    trees = booster.setFeaturesCol(FEATURES).setLabelCol(LABEL).setSeed(123).fit(data.rows)
+    one_by_one = replace(model, point_model=TreeEnsemble(data.mean, trees))
     noise = math.sqrt(0.2 * 0.6**2 + 0.8 * 0.15**2)
     assert log_rmse(model, held_out) < min(1.35 * noise, 1.1 * log_rmse(one_by_one, held_out))
 
@@ -135,16 +141,10 @@ def test_rare_categories_share_the_code_of_unseen_ones(spark):
     assert (codes[None], codes[""], codes["99"]) == (1, 2, 0)
 
 
-def test_huber_loss_withstands_outliers_and_is_stored(spark, tmp_path, train, held_out):
+def test_huber_loss_withstands_outliers(train, held_out):
     spoiled = train.withColumn("target", F.expr("if(item_ian % 10 = 0, target * 1e6, target)"))
-    robust, squared = (Forecaster.fit(spoiled, replace(SPEC, learner=HuberRegression(delta))) for delta in (1.0, 20.0))
+    robust, squared = (Forecaster.fit(spoiled, SPEC.with_settings(delta=delta)) for delta in (1.0, None))
     assert log_rmse(robust, held_out) < 0.5 < 1.3 < log_rmse(squared, held_out)
-    pull = robust.with_output(spoiled).selectExpr("avg(greatest(-1, least(1, ln(target) - output)))").first()[0]
-    assert pull == pytest.approx(0, abs=1e-3)
-
-    store = ModelStore(spark, str(tmp_path))
-    store.save(robust)
-    assert_same_rows(store.load("toy").with_prediction(held_out), robust.with_prediction(held_out))
 
 
 def test_input_sets_are_judged_as_separate_ridge_fits_would_be(train, held_out):
@@ -173,7 +173,7 @@ def test_spoiled_lines_are_ranked_most_harmful(train, held_out):
 
 def test_a_fold_learns_nothing_from_later_lines(train):
     def first_fold(rows):
-        [[fold, _]] = CrossValidation(rows, SPEC, folds=2).errors([{"iterations": 4}])
+        [[fold, _]] = CrossValidation(rows, SPEC, folds=2).errors([{"iterations": 4}], score=F.max("prediction"))
         return fold
 
     later = "item_ian >= 2334"
@@ -204,7 +204,7 @@ def test_contributions_equal_shapley_values_by_enumeration(spark, model, train,
     worth = model.with_output(spark.createDataFrame(pd.concat(mixes))).groupBy("line", "coalition").avg("output")
     worth = {(line, coalitions[number]): mean for line, number, mean in worth.collect()}
 
-    computed = with_contributions(model.point_model, SPEC.learner.depth, model.encoder, explained, background)
+    computed = with_contributions(model, explained, background)
     for line, contributions in values(computed, "item_ian", "contributions"):
         expected = [
             sum(

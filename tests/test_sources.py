@@ -40,6 +40,22 @@ def test_streaming_a_missing_table_fails_instead_of_staying_empty(spark, tmp_pat
         Tables(spark, str(tmp_path)).stream("run_logs")
 
 
+def test_tables_can_come_from_the_catalog(spark, messy_dir):
+    files = Tables(spark, messy_dir)
+    spark.sql("CREATE DATABASE planning")
+    files.read("shop_sales").selectExpr("1 AS unrelated", "*").write.saveAsTable("planning.shop_sales")
+    catalog = Tables(spark, "catalog:planning")
+    assert catalog.schema_problems("shop_sales") == []
+    assert_same_rows(catalog.read("shop_sales"), files.read("shop_sales"))
+    assert catalog.stream("shop_sales").dtypes == files.stream("shop_sales").dtypes
+
+
+def test_views_serve_ad_hoc_sql(spark, messy_dir):
+    session = spark.newSession()
+    Tables(session, messy_dir, "PL").register_views()
+    assert values(session.sql("SELECT DISTINCT client_id FROM plan_items JOIN shops ON client_cd = wshop_cd")) == [(2,)]
+
+
 def test_partitions_are_replaced_one_by_one(spark, tmp_path):
     def store(*rows):
         return values(store_partitioned(spark.createDataFrame(rows, "wshop_cd string, x int"), str(tmp_path)))
