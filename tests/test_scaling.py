@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from promotide.plans import baselines, evaluation, features, monitoring, requests, sales, uncertainty
-from tests.support.tables import SHOPS, link, planned, request, sale, target
+from tests.support.tables import SHOPS, add_file, link, planned, request, sale, target
 
 HOT_ITEM = 0
 
@@ -42,9 +42,8 @@ def skewed_dir(make_tables):
         return HOT_ITEM if item % 2 else item
 
     items, known = range(6000), {"promo_sale_start_dt": date(2019, 1, 1), "sum_from_n_days": 7}
-    return make_tables(
+    data_dir = make_tables(
         shops=SHOPS,
-        item_master=[{"mdm_item_sid": item, "item_ian": hot(item), "range_plan_cd": 2101} for item in items],
         plan_items=[
             planned(item, src_familygrp_cd=f"F{hot(item)}", mdm_item_sid=hot(item) or None, cutoff_time=date.max)
             for item in items
@@ -55,6 +54,11 @@ def skewed_dir(make_tables):
         predecessors=[link(item, hot(item)) for item in items],
         forecast_requests=[request(item, wt=[(hot(item), 2001)]) for item in items],
     )
+    # A hot key is split along the tasks that produced it, so a table joined as scanned needs several files.
+    versions = [{"mdm_item_sid": item, "item_ian": hot(item), "range_plan_cd": 2101} for item in items]
+    for part in range(3):
+        add_file(data_dir, "item_master", versions[part::3])
+    return data_dir
 
 
 @pytest.mark.parametrize(
