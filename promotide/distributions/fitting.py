@@ -31,7 +31,7 @@ _LOG_MARGINS = (-16.0, 14.0)
 
 _POPULATION = 40
 _MAX_GENERATIONS = 1_500
-_LOSS_TOLERANCE = 1e-7
+_LOSS_TOLERANCE = 1e-8
 
 # Fits that follow from a sample's moments: loc, scale, shape, log_norm and the mean kernel.
 _CLOSED_FORMS = {
@@ -83,7 +83,8 @@ def _minimise(loss: Callable[[np.ndarray], np.ndarray], ranges: Sequence[tuple[f
         trial_losses = loss(trials)
         better = trial_losses <= losses
         population[better], losses[better] = trials[better], trial_losses[better]
-        if np.ptp(losses) < _LOSS_TOLERANCE:
+        # A few candidates may stay in a poorer local minimum for good, so the better half decides.
+        if np.median(losses) - losses.min() < _LOSS_TOLERANCE:
             break
     return population[losses.argmin()]
 
@@ -167,7 +168,8 @@ class Samples:
         def fit_group(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
             return pd.DataFrame([{**dict(zip(group, key, strict=True)), **_fit_cells(key[-1], cells)}])
 
-        schema = f"{cells.select(*group).schema.toDDL()}, loc double, scale double, shapes array<double>, log_norm double"
+        parameters = "loc double, scale double, shapes array<double>, log_norm double"
+        schema = f"{cells.select(*group).schema.toDDL()}, {parameters}"
         # The cells are tiny but each search takes a moment; a fixed count keeps them from sharing one task.
         tasks = cells.sparkSession.sparkContext.defaultParallelism
         return checkpoint(cells.repartition(tasks, *group).groupBy(*group).applyInPandas(fit_group, schema))

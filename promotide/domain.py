@@ -32,6 +32,9 @@ PROMOTION_WEEKS = 3
 FORECAST_SHOPS = ("DE", "CZ", "PL", "NL", "BE")
 WEB_CLIENTS = ("WSDE", "WSNL", "WSCZ", "WSPL", "WSBE", "WSSK")
 
+# Stands for a shop in results that pool all shops.
+ALL_SHOPS = "ALL"
+
 COMING_PLAN = 2307
 
 # Weight in percent that a plan keeps against the next newer one; 100 gives the plain mean.

@@ -1,46 +1,39 @@
-"""Tail probabilities of Student's t, for the few rows that a significance test aggregates to."""
+"""Tail probabilities of Student's t, which Spark SQL lacks."""
 
-import math
-
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promotide.tasks import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 _FRACTION_TERMS = 300
-# Beyond this many degrees of freedom the normal tail is closer than log-gamma differences can resolve.
-_NORMAL_LIMIT = 1e9
-
-
-def _incomplete_beta(a: float, b: float, x: float, rest: float) -> float:
-    """Regularised incomplete beta function at ``x`` = 1 - ``rest``, by the fraction of DLMF 8.17.22."""
-    if x == 0:
-        return 0.0
-    fraction = 1.0
-    for m in range(_FRACTION_TERMS, -1, -1):
-        fraction = 1 - (a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)) / fraction
-        if m:
-            fraction = 1 + m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)) / fraction
-    log_beta = math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.exp(a * math.log(x) + b * math.log(rest) - log_beta) / (a * fraction)
-
-
-def _upper_tail(t: float | None, df: float | None) -> float | None:
-    if t is None or df is None:
-        return None
-    if df > _NORMAL_LIMIT:
-        return math.erfc(t / math.sqrt(2)) / 2
-    x, rest = df / (df + t * t), t * t / (df + t * t)
-    # The fraction converges quickly on one side of the mean; the other side follows by symmetry.
-    if x < (df + 2) / (df + 5):
-        both_tails = _incomplete_beta(df / 2, 0.5, x, rest)
-    else:
-        both_tails = 1 - _incomplete_beta(0.5, df / 2, rest, x)
-    return both_tails / 2 if t > 0 else 1 - both_tails / 2
-
-
-def student_upper_tail(t: Column, df: Column) -> Column:
-    """Probability that Student's t with ``df`` degrees of freedom exceeds ``t``."""
-    return F.udf(_upper_tail, "double", useArrow=True)(t, df)
+# Stirling's series is applied this far up, where it is exact to double precision, and stepped back down.
+_STIRLING_SHIFT = 30
+# More degrees of freedom change the tail by less than they would cost in rounding errors.
+_MAX_DF = 1e9
+
+
+def _log_gamma_ratio(a: str) -> str:
+    """ln(Gamma(a + 1/2) / Gamma(a))."""
+    far = f"({a} + {_STIRLING_SHIFT})"
+    stirling = f"ln{far} / 2 - 1 / (8 * {far}) + 1 / (192 * pow({far}, 3)) - 1 / (640 * pow({far}, 5))"
+    return f"aggregate(sequence(0, {_STIRLING_SHIFT - 1}), {stirling}, (total, k) -> total - log1p(0.5D / ({a} + k)))"
+
+
+def _beta_fraction(a: str, b: str, x: str) -> str:
+    """The continued fraction K of DLMF 8.17.22, for which I_x(a, b) = x^a (1 - x)^b / (a B(a, b) K)."""
+    odd = f"({a} + m) * ({a} + {b} + m) * {x} / (({a} + 2 * m) * ({a} + 2 * m + 1))"
+    even = f"(m + 1) * ({b} - m - 1) * {x} / (({a} + 2 * m + 1) * ({a} + 2 * m + 2))"
+    return f"aggregate(sequence({_FRACTION_TERMS}, 0), 1D, (deeper, m) -> 1 - {odd} / (1 + {even} / deeper))"
+
+
+def with_student_tail(rows: DataFrame, t: str, df: str, name: str) -> DataFrame:
+    """Add as ``name`` the probability that Student's t with ``df`` degrees of freedom exceeds ``t``."""
+    df = f"if({df} > {_MAX_DF}D, {_MAX_DF}D, {df})"
+    half, x, rest = f"({df} / 2)", f"({df} / ({df} + {t} * {t}))", f"({t} * {t} / ({df} + {t} * {t}))"
+    front = f"exp({_log_gamma_ratio(half)} - {half} * log1p({t} * {t} / {df})) * sqrt({rest} / pi())"
+    # The fraction converges quickly on one side of the beta distribution's mean; the other follows by symmetry.
+    both_tails = f"""if(
+        {t} * {t} * ({df} + 2) > 3 * {df},
+        {front} / ({half} * {_beta_fraction(half, "0.5D", x)}),
+        1 - {front} / (0.5D * {_beta_fraction("0.5D", half, rest)})
+    )"""
+    outer_tail = rows.withColumn(name, F.expr(both_tails) / 2)
+    return outer_tail.withColumn(name, F.expr(f"if({t} > 0, {name}, 1 - {name})"))

@@ -74,12 +74,11 @@ def _leaf_shares(inputs: int) -> np.ndarray:
     and none that the explained row fails.
     """
     shares = np.zeros((inputs, 2**inputs, 2**inputs))
-    for own, other in np.ndindex(shares.shape[1:]):
-        if own & other == 0:
+    for slot, own, other in np.ndindex(shares.shape):
+        if own & other == 0 and (own | other) >> slot & 1:
             needed, barred = other.bit_count(), own.bit_count()
-            for slot in range(inputs):
-                if (own | other) >> slot & 1:
-                    shares[slot, own, other] = 1 / comb(needed + barred, needed) / (needed if other >> slot & 1 else -barred)
+            sharers = needed if other >> slot & 1 else -barred
+            shares[slot, own, other] = 1 / (comb(needed + barred, needed) * sharers)
     return shares
 
 
@@ -95,7 +94,8 @@ def _pattern_counts(trees: list[list[_Node]], background: DataFrame) -> list[np.
         for batch in batches:
             columns = _as_columns(batch["codes"])
             for index, tree in enumerate(trees):
-                counts = [np.bincount(failed, minlength=2 ** len(tested)) for _, tested, failed in _leaves(tree, columns)]
+                leaves = _leaves(tree, columns)
+                counts = [np.bincount(failed, minlength=2 ** len(tested)) for _, tested, failed in leaves]
                 totals[index] = totals.get(index, 0.0) + np.concatenate(counts)
         if totals:
             yield pd.DataFrame({"tree": list(totals), "counts": list(totals.values())})

@@ -30,7 +30,8 @@ def _score_with_swaps(model: Forecaster, rows: DataFrame, swaps: Sequence[Sequen
     lines = (
         rows.withColumn("swap_group", F.pmod(seeded_hash(seed, *LINE), math.ceil(count / _LINES_PER_SWAP_GROUP) or 1))
         .repartition(task_count(rows.sparkSession, count * len(swaps)), "swap_group")
-        .withColumns({"donor": F.coalesce(F.lead(inputs).over(ring), F.first(inputs).over(ring)), "line": F.struct(*LINE)})
+        .withColumn("donor", F.coalesce(F.lead(inputs).over(ring), F.first(inputs).over(ring)))
+        .withColumn("line", F.struct(*LINE))
     )
 
     def swapped_value(name: str) -> str:

@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promotide.functions.normal import normal_cdf
-from promotide.functions.student import student_upper_tail
+from promotide.functions.student import with_student_tail
 from promotide.operators.ordering import with_running_total
 
+# Smaller p-values are reported as 0.
 SMALLEST_P_VALUE = 1e-12
 
 
-def _with_p_value(statistics: DataFrame, tail: Column) -> DataFrame:
-    reported = F.when(F.col("p_value") < SMALLEST_P_VALUE, 0.0).otherwise(F.col("p_value"))
-    return statistics.withColumn("p_value", tail).withColumn("p_value", reported)
+def _as_reported(tests: DataFrame) -> DataFrame:
+    return tests.withColumn("p_value", F.expr(f"if(p_value < {SMALLEST_P_VALUE}, 0D, p_value)"))
 
 
 def welch_test(rows: DataFrame, keys: Sequence[str], a: str = "a", b: str = "b") -> DataFrame:
@@ -44,7 +44,7 @@ def welch_test(rows: DataFrame, keys: Sequence[str], a: str = "a", b: str = "b")
                 ) AS df""",
         )
     )
-    return _with_p_value(statistics, student_upper_tail(F.col("t"), F.col("df")))
+    return _as_reported(with_student_tail(statistics, "t", "df", "p_value"))
 
 
 def rank_sum_test(rows: DataFrame, keys: Sequence[str], a: str = "a", b: str = "b") -> DataFrame:
@@ -80,4 +80,4 @@ def rank_sum_test(rows: DataFrame, keys: Sequence[str], a: str = "a", b: str = "
             f"CASE WHEN varies THEN try_divide(u - {pairings} / 2 - 0.5, sqrt({variance})) END AS z",
         )
     )
-    return _with_p_value(statistics, normal_cdf(-F.col("z")))
+    return _as_reported(statistics.withColumn("p_value", normal_cdf(-F.col("z"))))

@@ -63,25 +63,26 @@ class Experiment:
         rows = model_rows(tables, spec, backtest, extra_columns)
         self.rows = checkpoint(with_baselines(rows, tables, [spec.kind], backtest) if baselines else rows)
         self.train, self.test = (self.rows.where(F.col("split") == split) for split in (TRAIN, TEST))
-        sizes = dict(self.rows.groupBy("split").count().collect())
-        self.n_train, self.n_test = sizes.get(TRAIN, 0), sizes.get(TEST, 0)
-        if not self.n_train:
-            raise NotEnoughRows("There are no training rows")
+        self._sizes = dict(self.rows.groupBy("split").count().collect())
+        self.n_train, self.n_test = self._sizes.get(TRAIN, 0), self._sizes.get(TEST, 0)
         self.store, self.run_id = ModelStore(self.spark, store_path), new_run_id()
         self.tags = RunTags(backtest.shops, spec.log_target)
         self._backtest = backtest
 
-    def require_test_rows(self) -> None:
-        """Stop a job that can only judge by test errors if there are no test rows."""
-        if not self.n_test:
-            raise NotEnoughRows("There are no test rows")
+    def require(self, *splits: str) -> None:
+        """Stop the job unless each of these splits has rows."""
+        for split in splits:
+            if split not in self._sizes:
+                raise NotEnoughRows(f"There are no {split} rows")
 
     def fit(self, uncertainty: bool = False) -> Forecaster:
         """Fit the model to the training rows."""
+        self.require(TRAIN)
         return Forecaster.fit(self.train, self.spec, uncertainty)
 
     def saved_or_fitted(self) -> Forecaster:
         """The store's latest model of this name if there is one, else a newly fitted one."""
+        self.require(TRAIN)
         return self.store.load(self.spec.name) if self.store.versions(self.spec.name) else self.fit()
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:

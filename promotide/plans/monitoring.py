@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promotide.domain import DEFAULT_BACKTEST, FORECAST_SHOPS, ITEM, LINE, PLAN, SHOP, Backtest
+from promotide.domain import ALL_SHOPS, DEFAULT_BACKTEST, FORECAST_SHOPS, ITEM, LINE, PLAN, SHOP, Backtest
 from promotide.operators.density import kernel_density
 from promotide.operators.errors import ERROR_METRICS, error_report, relative_error
 from promotide.operators.ordering import top_per_group
@@ -15,7 +15,6 @@ from promotide.sources.workspace import checkpoint
 
 MODEL = "model_name"
 PRODUCTION = "production"
-ALL_SHOPS = "ALL"
 
 # The (model, scenario) of side a and of side b in each comparison.
 _COMPARISONS = {
@@ -115,7 +114,7 @@ def forecast_value_added(
 
 
 def _advertised_forecasts(spark: SparkSession, data_dir: str, backtest: Backtest) -> DataFrame:
-    """All logged forecasts, in units, for the test lines that had a leaflet promotion backed by TV."""
+    """All logged forecasts, in units, for the test lines that had an HHZ promotion backed by TV."""
     tables = Tables(spark, data_dir, backtest.shops)
     tested = F.col(PLAN).between(backtest.first_test_plan, backtest.last_test_plan)
     lines = tables.read_once("plan_items", tested & F.expr("tv_fg = 1 AND sale_promo_type_cd = 'HHZ'"))

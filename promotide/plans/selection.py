@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from promotide.domain import (
     AFTER_PROMOTION,
+    ALL_SHOPS,
     DECAY_RATES,
     DEFAULT_BACKTEST,
     EMBEDDINGS,
     LINE_SCHEMA,
     PROMOTION,
     SHOP,
+    TEST,
     TRAIN,
     Backtest,
     decayed_name,
@@ -191,7 +193,7 @@ def noisy_row_sweep(
     both judged on the test plans, so the stored test errors are optimistic.
     """
     experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
-    experiment.require_test_rows()
+    experiment.require(TRAIN, TEST)
     sweep = NoiseSweep(experiment.rows, spec)
     cuts = list(sweep.refit(sweep.steps(batch_size, max_batches)).values())
     chosen = choose_cut(cuts, overfit_limit)
@@ -234,7 +236,7 @@ def noise_batch_size_sweep(
     All sizes share one order of harm, so a number of dropped lines that several reach is fitted once.
     """
     experiment = Experiment(Tables(spark, data_dir), spec, backtest)
-    experiment.require_test_rows()
+    experiment.require(TRAIN, TEST)
     sweep = NoiseSweep(experiment.rows, spec)
     steps = {size: sweep.steps(size, max_batches) for size in sorted(batch_sizes)}
     cuts = sweep.refit(count for counts in steps.values() for count in counts)
@@ -270,15 +272,23 @@ def shop_vs_pooled_models(
     sizes = dict(experiment.train.where(F.col(SHOP).isin(*backtest.shops)).groupBy(SHOP).count().collect())
     shop_spec = replace(spec, inputs=spec.inputs.without(SHOP))
 
-    def score_alone(shop: str) -> DataFrame:
-        train, test = (rows.where(F.col(SHOP) == shop) for rows in (experiment.train, experiment.test))
-        test = test.withColumn("n_shop_train", F.lit(sizes.get(shop, 0)).cast("long"))
-        if shop not in sizes:
-            return test.withColumn("shop_prediction", F.lit(None).cast("double"))
-        return Forecaster.fit(train, shop_spec).with_prediction(test, "shop_prediction")
-
-    pooled, *by_shop = run_together(spark, [experiment.fit, *(partial(score_alone, shop) for shop in backtest.shops)])
-    scored = checkpoint(pooled.with_prediction(reduce(DataFrame.unionByName, by_shop), "pooled_prediction"))
+    def own(rows: DataFrame, shop: str) -> DataFrame:
+        return rows.where(F.col(SHOP) == shop)
+
+    def score(model: Forecaster | None, rows: DataFrame, name: str) -> DataFrame:
+        return model.with_prediction(rows, name) if model else rows.withColumn(name, F.lit(None).cast("double"))
+
+    fits = {shop: partial(Forecaster.fit, own(experiment.train, shop), shop_spec) for shop in sizes}
+    if experiment.n_train:
+        fits[ALL_SHOPS] = experiment.fit
+    models = dict(zip(fits, run_together(spark, fits.values()), strict=True))
+    by_shop = [
+        score(models.get(shop), own(experiment.test, shop), "shop_prediction").withColumn(
+            "n_shop_train", F.lit(sizes.get(shop, 0)).cast("long")
+        )
+        for shop in backtest.shops
+    ]
+    scored = checkpoint(score(models.get(ALL_SHOPS), reduce(DataFrame.unionByName, by_shop), "pooled_prediction"))
     side_by_side = [
         F.expr(f"max({metric}) FILTER (WHERE predictor = '{model}_prediction') AS {model}_{metric}")
         for metric in ("mae", "rmse")
@@ -300,7 +310,7 @@ def decay_variant_sweep(
     variants = [column(rate) for column in _DECAYED_INPUTS.values() for rate in DECAY_RATES]
     inputs = replace(_STEADY_INPUTS, numeric=(*_STEADY_INPUTS.numeric, *variants))
     experiment = Experiment(Tables(spark, data_dir), ModelSpec("decay_sweep", PROMOTION, inputs), backtest, store_path)
-    experiment.require_test_rows()
+    experiment.require(TRAIN, TEST)
 
     combinations = [dict(zip(_DECAYED_INPUTS, rates, strict=True)) for rates in product(DECAY_RATES, repeat=4)]
     input_sets = [

@@ -114,8 +114,8 @@ def test_faulty_requests_are_quarantined_with_their_first_fault(spark, make_tabl
         request(4, wt=[(None, 1901)]),
         request(5, wt=[(1, 1901.5)]),
     ]
-    path = str(tmp_path / "quarantine")
-    checked = requests.request_validation(spark, history(make_tables, 1.0, forecast_requests=asked), quarantine_path=path)
+    data_dir, path = history(make_tables, 1.0, forecast_requests=asked), str(tmp_path / "quarantine")
+    checked = requests.request_validation(spark, data_dir, quarantine_path=path)
     faulty = [(2, "unknown_shop"), (3, "unequal_lists"), (4, "no_pairs"), (5, "no_history")]
     assert values(checked, "request_id", "status") == [(1, "ok"), *faulty]
     assert values(spark.read.parquet(path), "request_id", "status") == faulty

@@ -56,8 +56,9 @@ def test_prediction_sees_the_same_statistics_as_training(spark, ladder_dir):
 
 
 def test_predict_sets_of_other_plans_and_shops_stay_stored(spark, ladder_dir, tmp_path):
+    options = {"first_plan": 1901, "last_plan": 2001, "path": str(tmp_path)}
     for shop in ("DE", "PL", "DE"):
-        built = features.predict_set_build(spark, ladder_dir, first_plan=1901, last_plan=2001, shop=shop, path=str(tmp_path))
+        built = features.predict_set_build(spark, ladder_dir, shop=shop, **options)
         assert values(built.groupBy("wshop_cd").count()) == [(shop, 5)]
     assert spark.read.parquet(f"{tmp_path}/range_plan_cd=2001").count() == 10
 
@@ -69,7 +70,9 @@ def test_exclusions_account_for_every_line(spark, messy_dir):
     assert lines["kept"] == features.training_spine(spark, messy_dir).count()
 
 
-@pytest.mark.parametrize("job", [features.training_set_by_level, features.predict_set_by_level, features.lines_to_predict])
+@pytest.mark.parametrize(
+    "job", [features.training_set_by_level, features.predict_set_by_level, features.lines_to_predict]
+)
 def test_one_shop_gives_that_shops_rows(spark, messy_dir, job):
     assert_same_rows(job(spark, messy_dir, shop="PL"), job(spark, messy_dir).where("wshop_cd = 'PL'"))
 

@@ -10,7 +10,7 @@ from promotide.functions.codes import own_brand_flag, promotion_number
 from promotide.functions.hashing import seeded_uniform
 from promotide.functions.json_leaves import numeric_leaves
 from promotide.functions.normal import NUMPY, normal_cdf, normal_crps, normal_log_cdf
-from promotide.functions.student import student_upper_tail
+from promotide.functions.student import with_student_tail
 
 
 @pytest.fixture
@@ -81,17 +81,18 @@ def test_ranked_probability_score_is_its_defining_integral(outcome):
     assert normal_crps(np.array(outcome), NUMPY) == pytest.approx(integral)
 
 
-def test_student_tail_matches_closed_forms(evaluate):
+def test_student_tail_matches_closed_forms(spark):
     ts = [-4.0, 0.0, 0.3, 1.7, 1.8, 6.0]
 
-    def tails(df):
-        return evaluate(student_upper_tail(F.col("x"), F.lit(df)), "double", ts)
+    def tails(df, ts=ts):
+        rows = spark.createDataFrame([(t, df) for t in ts], "t double, df double")
+        return [row.p for row in with_student_tail(rows, "t", "df", "p").collect()]
 
-    assert tails(1.0) == pytest.approx([0.5 - math.atan(t) / math.pi for t in ts])
-    assert tails(2.0) == pytest.approx([0.5 - t / 2 / math.sqrt(2 + t * t) for t in ts])
+    assert tails(1.0) == pytest.approx([0.5 - math.atan(t) / math.pi for t in ts], rel=1e-12)
+    assert tails(2.0) == pytest.approx([0.5 - t / 2 / math.sqrt(2 + t * t) for t in ts], rel=1e-12)
     for huge in (1e8, 1e12):
         assert tails(huge) == pytest.approx([math.erfc(t / math.sqrt(2)) / 2 for t in ts], rel=1e-5)
-    assert evaluate(student_upper_tail(F.col("x"), F.lit(3.0)), "double", [None, 0.0]) == [None, 0.5]
+    assert tails(3.0, [None, 0.0]) == [None, 0.5]
 
 
 def test_seeded_numbers_are_uniform_and_unrelated(spark):

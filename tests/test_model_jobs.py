@@ -237,6 +237,13 @@ def test_shop_models_see_only_their_own_shop(spark, make_tables, messy_dir, tmp_
     assert report(spark, tmp_path, "shop_vs_pooled").dropna().count() == 2
 
 
+def test_lines_stay_without_predictions_if_no_shop_has_training_rows(spark, make_tables):
+    rows = messy_rows(seed=1)
+    rows["plan_items"] = [row for row in rows["plan_items"] if row["range_plan_cd"] > 2100]
+    scored = selection.shop_vs_pooled_models(spark, make_tables(**rows))
+    assert set(values(scored, "n_shop_train", "pooled_prediction", "shop_prediction")) == {(0, None, None)}
+
+
 def test_decay_sweep_ranks_and_logs_all_combinations(spark, sample_dir, tmp_path):
     rows = selection.decay_variant_sweep(spark, sample_dir, store_path=str(tmp_path)).toPandas().sort_values("position")
     assert len(rows.filter(like="_decay").drop_duplicates()) == rows["test_mae"].nunique() == 256

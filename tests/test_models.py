@@ -177,7 +177,9 @@ def test_a_fold_learns_nothing_from_later_lines(train):
         return fold
 
     later = "item_ian >= 2334"
-    changed = train.withColumns({"medium": F.expr(f"if({later}, 'new', medium)"), "target": F.expr(f"if({later}, 1, target)")})
+    changed = train.withColumns(
+        {"medium": F.expr(f"if({later}, 'new', medium)"), "target": F.expr(f"if({later}, 1, target)")}
+    )
     assert first_fold(changed) == pytest.approx(first_fold(train))
 
 

@@ -82,7 +82,11 @@ def test_ladder_reads_value_level_and_companion(spark):
         [(1, 1, None, 8, 3), (2, None, 7, 8, 3), (3, None, 7, 8, None)], "id int, a int, n_a int, n_b int, c int"
     )
     read = rows.selectExpr("id", ladder.value("x"), ladder.level("x"), ladder.companion("x", "n"), ladder.as_list("x"))
-    assert values(read) == [(1, 1, 1, None, [1, None, 3]), (2, 3, 3, None, [None, None, 3]), (3, None, 0, None, [None] * 3)]
+    assert values(read) == [
+        (1, 1, 1, None, [1, None, 3]),
+        (2, 3, 3, None, [None, None, 3]),
+        (3, None, 0, None, [None, None, None]),
+    ]
     long_form = rows.where("id = 2").selectExpr(ladder.as_rows(["x", "n"], "level"))
     assert values(long_form) == [(1, None, 7), (2, None, 8), (3, 3, None)]
     with pytest.raises(KeyError, match="typo"):
