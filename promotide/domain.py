@@ -72,6 +72,10 @@ class SalesKind:
     def based_on(self) -> str:
         return f"{self.name}_avg_based_on"
 
+    @property
+    def baseline(self) -> str:
+        return f"baseline_{self.name}"
+
     @property
     def price(self) -> str:
         return f"{self.name}_price"
@@ -94,11 +98,15 @@ TEST = "TEST"
 
 @dataclass(frozen=True)
 class Backtest:
-    """A split by time: earlier plans of all shops train, the test plans of ``shops`` test."""
+    """A split by time: earlier plans of all shops train, the test plans of ``shops`` test.
+
+    The lines come from the training set stored at ``training_set_path``, or are built from the tables.
+    """
 
     first_test_plan: int = 2101
     last_test_plan: int = 2110
     shops: tuple[str, ...] = FORECAST_SHOPS
+    training_set_path: str | None = None
 
 
 DEFAULT_BACKTEST = Backtest()

@@ -1,5 +1,7 @@
 """The planning calendar. No expression here depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,9 +27,11 @@ def next_possible_cutoff(day: Column) -> Column:
     """Earliest date on or after ``day`` that is the selection cutoff of some plan and item class.
 
     Days that share this date lie on the same side of every cutoff, so they can be summed up first.
+    A missing day lies after all cutoffs.
     """
     leads = (NEW_ITEM_LEAD_DAYS, REPEAT_ITEM_LEAD_DAYS)
-    return F.least(*[F.date_sub(F.last_day(F.date_add(day, lead - 1)), lead - 1) for lead in leads])
+    cutoffs = [F.date_sub(F.last_day(F.date_add(day, lead - 1)), lead - 1) for lead in leads]
+    return F.least(*cutoffs, F.lit(date.max))
 
 
 def utc_month(moment: Column) -> Column:

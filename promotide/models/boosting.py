@@ -20,7 +20,7 @@ from promotide.sources.workspace import checkpoint
 # The learning rates of a stage add up to one step on its residuals, which converges if below 2.
 # Early trees all find the same strong effects, so the first steps are short; the last one repeats.
 _STAGE_STEPS = (0.75, 1.0, 1.25, 1.5)
-_STAGES_PER_CHECKPOINT = 5
+_STAGES_PER_CHECKPOINT = 10
 # Spark ML adds the partition number to a seed, so the stages' seeds must lie far apart.
 _SEED_STRIDE = 1_000_003
 

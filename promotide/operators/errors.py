@@ -15,18 +15,19 @@ def error_report(rows: DataFrame, keys: Sequence[str], *further_aggregates: Colu
     ``blend`` is the average of ``mae`` and ``rmse``; ``mae_perc`` and ``rmse_perc`` divide them by
     the mean target. ``mape`` is a fraction, and a zero target makes it huge rather than undefined.
     """
-    miss = "abs(prediction - target)"
+    # No filter comes first: Spark would push it down and evaluate a model's prediction twice.
     return (
-        rows.where("prediction IS NOT NULL AND target IS NOT NULL")
+        rows.withColumn("miss", F.expr("abs(prediction - target)"))
         .groupBy(*keys)
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(target) AS mean_target"),
-            F.expr(f"avg({miss}) AS mae"),
-            F.expr(f"sqrt(avg({miss} * {miss})) AS rmse"),
-            F.expr(f"avg({miss} / greatest(abs(target), {sys.float_info.epsilon})) AS mape"),
+            F.expr("count(miss) AS n"),
+            F.expr("avg(target) FILTER (WHERE miss IS NOT NULL) AS mean_target"),
+            F.expr("avg(miss) AS mae"),
+            F.expr("sqrt(avg(miss * miss)) AS rmse"),
+            F.expr(f"avg(miss / greatest(abs(target), {sys.float_info.epsilon})) AS mape"),
             *further_aggregates,
         )
+        .where("n > 0")
         .selectExpr(
             "*",
             "(mae + rmse) / 2 AS blend",

@@ -46,11 +46,11 @@ def predecessor_history(spark: SparkSession, data_dir: str, *, shops: Shops = No
     )
 
 
-def _results_by_day(tables: Tables) -> DataFrame:
-    """Reduce each item's links to the best ``result`` per rank and day on which one became known.
+def _candidates(tables: Tables) -> DataFrame:
+    """Reduce each item's links to ``candidates``: the best ``result`` per rank and day it became known.
 
     The least ``result`` is the best: latest start, then greatest plan, then smallest item. However
-    many links an item has, it keeps no more rows than the calendar has days.
+    many links an item has, its list is no longer than the calendar has days for each rank.
     """
     links = (
         tables.read("predecessors")
@@ -61,8 +61,46 @@ def _results_by_day(tables: Tables) -> DataFrame:
     result = "struct(-unix_date(promo_sale_start_dt), -bigint(pre_range_plan_cd), pre_item_ian, target_sales)"
     return (
         links.join(results, _PREDECESSOR, "left")
-        .groupBy(SHOP, ITEM, "rank", F.expr("if(rank IS NULL, NULL, known_on) AS usable_from"))
-        .agg(F.expr(f"min({result}) AS result"), F.expr("min(pre_item_ian) AS smallest_item"))
+        .groupBy(SHOP, ITEM, "rank", F.expr("if(rank IS NULL, NULL, known_on) AS known"))
+        .agg(F.expr(f"min({result}) AS result"), F.expr("min(pre_item_ian) AS smallest"))
+        .groupBy(SHOP, ITEM)
+        .agg(
+            F.expr("collect_list(struct(result, rank, known)) FILTER (WHERE known IS NOT NULL) AS candidates"),
+            *[F.expr(f"min(smallest) FILTER (WHERE rank = {rank}) AS smallest_{rank}") for rank in _RANKS],
+        )
+    )
+
+
+def with_promo_baseline(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``baseline_wt`` and its predecessors to lines that have a cutoff and family statistics."""
+    best = {
+        f"best_{rank}": F.expr(f"array_min(filter(candidates, c -> c.rank = {rank} AND c.known <= cutoff_time)).result")
+        for rank in _RANKS
+    }
+    rules = [*(f"{result}.target_sales" for result in best), "brand.wt_all_sum_sales", "family.wt_all_sum_sales"]
+    return (
+        lines.join(_candidates(tables), [SHOP, ITEM], "left")
+        .withColumns(best)
+        .selectExpr(
+            "*",
+            *[f"coalesce(best_{rank}.pre_item_ian, smallest_{rank}) AS pred{rank}_item_ian" for rank in _RANKS],
+            f"coalesce({', '.join(rules)}) AS baseline_wt",
+        )
+    )
+
+
+def with_after_promo_baseline(lines: DataFrame, tables: Tables) -> DataFrame:
+    """Add ``baseline_nl`` and its predecessor to lines that have family statistics."""
+    closest = (
+        tables.read("predecessors")
+        .where("mean_sales IS NOT NULL")
+        .groupBy(SHOP, ITEM)
+        .agg(F.expr("min(struct(predecessor_x IS NULL, predecessor_x, pre_item_ian, mean_sales)) AS closest"))
+    )
+    return lines.join(closest, [SHOP, ITEM], "left").selectExpr(
+        "*",
+        "closest.pre_item_ian AS pred_item_ian",
+        "coalesce(closest.mean_sales, brand.nl_avg_weekly_sales, family.nl_avg_weekly_sales) AS baseline_nl",
     )
 
 
@@ -74,29 +112,10 @@ def promo_baseline(spark: SparkSession, data_dir: str, *, shops: Shops = FORECAS
     the family.
     """
     tables = Tables(spark, data_dir, shops)
-    per_rank = [
-        F.expr(aggregate)
-        for rank in _RANKS
-        for aggregate in (
-            f"min(result) FILTER (WHERE rank = {rank} AND usable_from <= cutoff_time) AS best_{rank}",
-            f"min(smallest_item) FILTER (WHERE rank = {rank}) AS smallest_{rank}",
-        )
-    ]
-    lines = (
-        tables.read_once("plan_items")
-        .join(_results_by_day(tables), [SHOP, ITEM], "left")
-        .groupBy(*LINE, "src_familygrp_cd", "brand_sid")
-        .agg(F.expr("int(count(smallest_item) > 0) AS has_predecessors"), *per_rank)
-    )
-    own_results = ", ".join(f"best_{rank}.target_sales" for rank in _RANKS)
     return (
-        lookups.with_family_statistics(lines, tables)
-        .selectExpr(
-            *LINE,
-            "has_predecessors",
-            *[f"coalesce(best_{rank}.pre_item_ian, smallest_{rank}) AS pred{rank}_item_ian" for rank in _RANKS],
-            f"coalesce({own_results}, brand.wt_all_sum_sales, family.wt_all_sum_sales) AS baseline_wt",
-        )
+        with_promo_baseline(lookups.with_family_statistics(tables.read_once("plan_items"), tables), tables)
+        .withColumn("has_predecessors", F.expr("int(candidates IS NOT NULL)"))
+        .select(*LINE, "has_predecessors", "pred1_item_ian", "pred2_item_ian", "baseline_wt")
         .where("baseline_wt IS NOT NULL")
     )
 
@@ -109,22 +128,11 @@ def after_promo_baseline(spark: SparkSession, data_dir: str, *, shops: Shops = F
     """
     tables = Tables(spark, data_dir, shops)
     linked_anywhere = Tables(spark, data_dir).read("predecessors").selectExpr(ITEM, "1 AS linked").distinct()
-    closest = (
-        tables.read("predecessors")
-        .where("mean_sales IS NOT NULL")
-        .groupBy(SHOP, ITEM)
-        .agg(F.expr("min(struct(predecessor_x IS NULL, predecessor_x, pre_item_ian, mean_sales)) AS closest"))
-    )
-    lines = tables.read_once("plan_items").join(linked_anywhere, ITEM, "left").join(closest, [SHOP, ITEM], "left")
     return (
-        lookups.with_family_statistics(lines, tables)
-        .selectExpr(
-            *LINE,
-            "coalesce(linked, 0) AS has_predecessors",
-            "closest.pre_item_ian AS pred_item_ian",
-            "coalesce(closest.mean_sales, brand.nl_avg_weekly_sales, family.nl_avg_weekly_sales) AS baseline_nl",
-        )
+        with_after_promo_baseline(lookups.with_family_statistics(tables.read_once("plan_items"), tables), tables)
         .where("baseline_nl IS NOT NULL")
+        .join(linked_anywhere, ITEM, "left")
+        .selectExpr(*LINE, "coalesce(linked, 0) AS has_predecessors", "pred_item_ian", "baseline_nl")
     )
 
 

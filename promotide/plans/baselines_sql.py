@@ -1,6 +1,6 @@
 """The rule baselines and predecessor lookups in DuckDB SQL."""
 
-from promotide.plans.features_sql import LINE
+from promotide.plans.features_sql import LINE, TRAINING_SET
 
 FORECAST_SHOPS = "('DE', 'CZ', 'PL', 'NL', 'BE')"
 
@@ -28,7 +28,7 @@ JOIN sales_targets t ON t.wshop_cd = p.wshop_cd AND t.item_ian = pre_item_ian AN
 WHERE promo_sale_start_dt + sum_from_n_days <= cutoff_time
 """
 
-PROMO_BASELINE = f"""
+_PROMO_BASELINE_OF_ALL_SHOPS = f"""
 WITH chosen AS (
     SELECT h.*
     FROM ({PREDECESSOR_HISTORY}) h
@@ -47,14 +47,14 @@ SELECT * FROM (
            coalesce(two.pre_item_ian, (SELECT min(l.pre_item_ian) FROM {_OWN_LINKS} AND l.predecessor_x = 2))
                AS pred2_item_ian,
            coalesce(one.target_sales, two.target_sales, {_family_means("wt_all_sum_sales")}) AS baseline_wt
-    FROM (SELECT DISTINCT * FROM plan_items WHERE wshop_cd IN {FORECAST_SHOPS}) p
+    FROM (SELECT DISTINCT * FROM plan_items) p
     LEFT JOIN (FROM chosen WHERE predecessor_x = 1) one USING ({LINE})
     LEFT JOIN (FROM chosen WHERE predecessor_x = 2) two USING ({LINE})
 )
 WHERE baseline_wt IS NOT NULL
 """
 
-AFTER_PROMO_BASELINE = f"""
+_AFTER_PROMO_BASELINE_OF_ALL_SHOPS = f"""
 WITH closest AS (
     FROM predecessors WHERE mean_sales IS NOT NULL
     QUALIFY row_number() OVER (
@@ -65,12 +65,23 @@ SELECT * FROM (
     SELECT {LINE}, (item_ian IN (SELECT item_ian FROM predecessors))::INT AS has_predecessors,
            pre_item_ian AS pred_item_ian,
            coalesce(mean_sales, {_family_means("nl_avg_weekly_sales")}) AS baseline_nl
-    FROM (SELECT DISTINCT * FROM plan_items WHERE wshop_cd IN {FORECAST_SHOPS}) p
+    FROM (SELECT DISTINCT * FROM plan_items) p
     LEFT JOIN closest USING (wshop_cd, item_ian)
 )
 WHERE baseline_nl IS NOT NULL
 """
 
+PROMO_BASELINE = f"SELECT * FROM ({_PROMO_BASELINE_OF_ALL_SHOPS}) WHERE wshop_cd IN {FORECAST_SHOPS}"
+
+AFTER_PROMO_BASELINE = f"SELECT * FROM ({_AFTER_PROMO_BASELINE_OF_ALL_SHOPS}) WHERE wshop_cd IN {FORECAST_SHOPS}"
+
+TRAINING_SET_WITH_BASELINES = f"""
+SELECT features.*, baseline_wt, baseline_nl
+FROM ({TRAINING_SET}) features
+LEFT JOIN ({_PROMO_BASELINE_OF_ALL_SHOPS}) USING ({LINE})
+LEFT JOIN ({_AFTER_PROMO_BASELINE_OF_ALL_SHOPS}) USING ({LINE})
+"""
+
 PREDECESSOR_CHAIN_SALES = """
 WITH RECURSIVE
 links AS (SELECT DISTINCT wshop_cd, item_ian, pre_item_ian FROM predecessors WHERE predecessor_x = 1),

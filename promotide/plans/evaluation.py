@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from promotide.domain import (
     DECAY_RATES,
     DEFAULT_BACKTEST,
+    EMBEDDINGS,
     LINE,
     NO_DECAY,
     PLAN,
@@ -27,10 +28,9 @@ from promotide.operators.errors import compare_predictors, share_within
 from promotide.operators.joins import Summary
 from promotide.operators.profile import column_profile, numeric_columns
 from promotide.operators.quantiles import estimated_quantiles, exact_quantiles
-from promotide.plans.baselines import after_promo_baseline, promo_baseline
 from promotide.plans.features import training_features
 from promotide.sources.sinks import store_partitioned
-from promotide.sources.tables import Tables
+from promotide.sources.tables import Tables, only_shops
 from promotide.sources.workspace import checkpoint, new_folder
 
 # Quantiles of the past sales level below which an item is least sold, and above which most sold.
@@ -41,7 +41,6 @@ _MANAGER = {
     "wt": "double(promo_qty)",
     "nl": f"try_divide(after_promo_qty, double(sell_off_horizon) - {PROMOTION_WEEKS})",
 }
-_BASELINE = {"wt": promo_baseline, "nl": after_promo_baseline}
 _PART = ["kind", "split"]
 
 
@@ -55,9 +54,16 @@ def _one_row_per_kind(kinds: Sequence[SalesKind], columns: Callable[[SalesKind],
 
 
 def labelled_rows(
-    features: DataFrame, kinds: Sequence[SalesKind], backtest: Backtest, keep: Sequence[str] = ()
+    tables: Tables, kinds: Sequence[SalesKind], backtest: Backtest, keep: Sequence[str] = (), baselines: bool = False
 ) -> DataFrame:
-    """Turn training features into one row per kind and usable line, with its ``split`` and ``target``."""
+    """One row per kind and usable training line, with its ``split``, ``target`` and the features ``keep``.
+
+    With ``baselines``, the lines of the tested shops also get their rule ``baseline``.
+    """
+    if backtest.training_set_path:
+        features = only_shops(tables.spark.read.parquet(backtest.training_set_path), tables.shops)
+    else:
+        features = training_features(tables, embeddings=not set(EMBEDDINGS).isdisjoint(keep), baselines=baselines)
 
     def labels(kind: SalesKind) -> dict[str, str]:
         return {
@@ -65,28 +71,20 @@ def labelled_rows(
             "target": kind.target,
             "based_on": kind.based_on,
             "sales_level": kind.mean_sales,
+            **({"baseline": f"if(in_tested_shop, {kind.baseline}, NULL)"} if baselines else {}),
             "manager": _MANAGER[kind.name],
         }
 
-    trains = F.col(PLAN) < backtest.first_test_plan
+    split = F.when(F.col(PLAN) < backtest.first_test_plan, TRAIN).otherwise(TEST)
     return (
-        features.where((F.col(PLAN) <= backtest.last_test_plan) & (trains | F.col(SHOP).isin(*backtest.shops)))
-        .withColumn("split", F.when(trains, TRAIN).otherwise(TEST))
+        features.withColumns({"split": split, "in_tested_shop": F.col(SHOP).isin(*backtest.shops)})
+        .where(f"{PLAN} <= {backtest.last_test_plan} AND ({PLAN} < {backtest.first_test_plan} OR in_tested_shop)")
         .selectExpr(*dict.fromkeys([*LINE, "split", *keep]), _one_row_per_kind(kinds, labels))
         .where("usable")
         .drop("usable")
     )
 
 
-def with_baselines(rows: DataFrame, tables: Tables, kinds: Sequence[SalesKind], backtest: Backtest) -> DataFrame:
-    """Add the rule ``baseline`` of each labelled row's kind, null where no rule applies."""
-    for kind in kinds:
-        baselines = _BASELINE[kind.name](tables.spark, tables.data_dir, shops=backtest.shops)
-        rows = rows.join(baselines.select(*LINE, f"baseline_{kind.name}"), LINE, "left")
-    cases = " ".join(f"WHEN '{kind.name}' THEN baseline_{kind.name}" for kind in kinds)
-    return rows.selectExpr("*", f"CASE kind {cases} END AS baseline")
-
-
 def with_segments(rows: DataFrame) -> DataFrame:
     """Repeat each labelled row for every ``segment`` it belongs to; ``rows`` is scanned twice."""
     cuts = Summary(exact_quantiles(rows, _PART, "sales_level", SEGMENT_CUTS), _PART)
@@ -122,23 +120,20 @@ def modelling_rows(spark: SparkSession, data_dir: str, *, backtest: Backtest = D
 
     The manager's after-promotion quantity is spread over the weeks of the sell-off, as the target is.
     """
-    tables = Tables(spark, data_dir)
-    rows = labelled_rows(training_features(tables), SALES_KINDS, backtest)
-    return with_baselines(rows, tables, SALES_KINDS, backtest).select(
-        "kind", *LINE, "split", "target", "based_on", "sales_level", "baseline", "manager"
-    )
+    rows = labelled_rows(Tables(spark, data_dir), SALES_KINDS, backtest, baselines=True)
+    return rows.select("kind", *LINE, "split", "target", "based_on", "sales_level", "baseline", "manager")
 
 
 def evaluation_segments(spark: SparkSession, data_dir: str, *, backtest: Backtest = DEFAULT_BACKTEST) -> DataFrame:
     """Assign modelling rows to the report segments: all, with or without predecessor, most and least sold."""
-    rows = labelled_rows(training_features(Tables(spark, data_dir)), SALES_KINDS, backtest)
+    rows = labelled_rows(Tables(spark, data_dir), SALES_KINDS, backtest)
     segmented = with_segments(checkpoint(rows.drop("target", "manager")))
     return segmented.select("kind", *LINE, "segment", "split", "sales_level")
 
 
 def approx_segment_cuts(spark: SparkSession, data_dir: str, *, backtest: Backtest = DEFAULT_BACKTEST) -> DataFrame:
     """Estimate the sales levels that mark least and most sold items without sorting, and count those items."""
-    rows = labelled_rows(training_features(Tables(spark, data_dir)), SALES_KINDS, backtest)
+    rows = labelled_rows(Tables(spark, data_dir), SALES_KINDS, backtest)
     levels = checkpoint(rows.where("sales_level IS NOT NULL").select(*_PART, "sales_level"))
     cuts = Summary(levels.groupBy(*_PART).agg(*estimated_quantiles("sales_level", SEGMENT_CUTS)), _PART)
     return (
@@ -167,7 +162,7 @@ def reference_predictor_report(
 
 
 def _promotion_training_rows(tables: Tables, backtest: Backtest, keep: Sequence[str] = ()) -> DataFrame:
-    rows = labelled_rows(training_features(tables), [PROMOTION], backtest, keep)
+    rows = labelled_rows(tables, [PROMOTION], backtest, keep)
     return rows.where(F.col(PLAN) < backtest.first_test_plan)
 
 

@@ -8,13 +8,12 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promotide.domain import EMBEDDINGS, SHOP, TEST, TRAIN, Backtest
+from promotide.domain import SHOP, TEST, TRAIN, Backtest
 from promotide.models.forecaster import Forecaster, ModelSpec
 from promotide.models.store import ModelStore, RunTags, new_run_id
 from promotide.models.training_data import NotEnoughRows
 from promotide.operators.errors import ERROR_METRICS, compare_predictors
-from promotide.plans.evaluation import labelled_rows, with_baselines
-from promotide.plans.features import training_features
+from promotide.plans.evaluation import labelled_rows
 from promotide.sources.tables import Tables
 from promotide.sources.workspace import checkpoint
 from promotide.tasks import run_together
@@ -39,14 +38,6 @@ def returns(schema: str) -> Callable[[Job], Job]:
     return decorate
 
 
-def model_rows(tables: Tables, spec: ModelSpec, backtest: Backtest, extra_columns: Sequence[str] = ()) -> DataFrame:
-    """The labelled rows of a model's kind, with its inputs."""
-    columns = [*spec.inputs.names, *extra_columns]
-    features = training_features(tables, embeddings=not set(EMBEDDINGS).isdisjoint(columns))
-    spec.inputs.require(features)
-    return labelled_rows(features, [spec.kind], backtest, columns)
-
-
 class Experiment:
     """The labelled rows of one model, checkpointed, and a new run in a model store."""
 
@@ -60,8 +51,8 @@ class Experiment:
         extra_columns: Sequence[str] = (),
     ):
         self.spark, self.spec = tables.spark, spec
-        rows = model_rows(tables, spec, backtest, extra_columns)
-        self.rows = checkpoint(with_baselines(rows, tables, [spec.kind], backtest) if baselines else rows)
+        columns = [*spec.inputs.names, *extra_columns]
+        self.rows = checkpoint(labelled_rows(tables, [spec.kind], backtest, columns, baselines))
         self.train, self.test = (self.rows.where(F.col("split") == split) for split in (TRAIN, TEST))
         self._sizes = dict(self.rows.groupBy("split").count().collect())
         self.n_train, self.n_test = self._sizes.get(TRAIN, 0), self._sizes.get(TEST, 0)

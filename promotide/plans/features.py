@@ -24,6 +24,7 @@ from promotide.domain import (
 from promotide.functions.arrays import array_difference
 from promotide.functions.codes import own_brand_flag, promotion_number
 from promotide.operators.ladder import Ladder
+from promotide.plans.baselines import with_after_promo_baseline, with_promo_baseline
 from promotide.plans.sales import usual_item_prices
 from promotide.sources import lookups
 from promotide.sources.schemas import SHARED_STATISTICS
@@ -85,7 +86,7 @@ def _with_levels(spine: DataFrame, tables: Tables) -> DataFrame:
     return lookups.with_item_statistics(lookups.with_family_statistics(spine, tables), tables)
 
 
-def _with_fallback(spine: DataFrame, tables: Tables, keep: list[str]) -> DataFrame:
+def _with_fallback(levels: DataFrame, keep: list[str]) -> DataFrame:
     """Give each statistic its first non-null value over the levels, and say which level that was."""
 
     def values(*names: str) -> list[str]:
@@ -98,20 +99,17 @@ def _with_fallback(spine: DataFrame, tables: Tables, keep: list[str]) -> DataFra
         items_used = f"{kind.name}_items_used"
         counts.append(f"{LADDER.companion(kind.mean_sales, items_used)} AS {items_used}")
     codes = ["wt_single_promo_type", "wt_avg_promo_type"]
-    return (
-        _with_levels(spine, tables)
-        .selectExpr(
-            *keep,
-            *values(*_MEASURES),
-            *[f"try_cast({LADDER.value(name)} AS int) AS {name}" for name in ("num_promo", "num_promo_all")],
-            *values("promo_date"),
-            *origins,
-            *counts,
-            *values("wt_avg_wt_price_in_items_used", "nl_avg_sales_price_in_items_used"),
-            *values("wt_single_item_ian", "nl_single_item_ian", *codes),
-        )
-        .withColumns({name: promotion_number(name).cast("string") for name in codes})
+    filled = levels.selectExpr(
+        *keep,
+        *values(*_MEASURES),
+        *[f"try_cast({LADDER.value(name)} AS int) AS {name}" for name in ("num_promo", "num_promo_all")],
+        *values("promo_date"),
+        *origins,
+        *counts,
+        *values("wt_avg_wt_price_in_items_used", "nl_avg_sales_price_in_items_used"),
+        *values("wt_single_item_ian", "nl_single_item_ian", *codes),
     )
+    return filled.withColumns({name: promotion_number(name).cast("string") for name in codes})
 
 
 def _by_level(spine: DataFrame, tables: Tables) -> DataFrame:
@@ -157,6 +155,7 @@ def _training_lines(tables: Tables) -> DataFrame:
             "after_promo_qty",
             "target_wt",
             "target_nl",
+            "cutoff_time",
         )
     )
 
@@ -177,12 +176,18 @@ def _orderable_versions(tables: Tables, plans: Column) -> DataFrame:
     )
 
 
-def training_features(tables: Tables, embeddings: bool = False) -> DataFrame:
-    """The training set. Name embeddings cost a join with the item master, so they come on request."""
-    spine, keep = _training_lines(tables), [*LINE, *_LINE_FACTS]
+def training_features(tables: Tables, embeddings: bool = False, baselines: bool = False) -> DataFrame:
+    """The training set. Name embeddings and the rule baselines cost further joins, so they come on request."""
+    rows = _training_lines(tables)
     if embeddings:
-        spine, keep = lookups.with_embeddings(spine, tables), [*keep, *EMBEDDINGS]
-    return _with_fallback(spine, tables, keep).selectExpr("*", *_PRICE_GAPS)
+        rows = lookups.with_embeddings(rows, tables)
+    rows = lookups.with_family_statistics(rows, tables)
+    if baselines:
+        rows = with_after_promo_baseline(with_promo_baseline(rows, tables), tables)
+    facts = [*LINE, *_LINE_FACTS, *(EMBEDDINGS if embeddings else [])]
+    rules = [kind.baseline for kind in SALES_KINDS] if baselines else []
+    features = _with_fallback(lookups.with_item_statistics(rows, tables), [*facts, *rules])
+    return features.selectExpr(*[name for name in features.columns if name not in rules], *_PRICE_GAPS, *rules)
 
 
 def training_spine(spark: SparkSession, data_dir: str, *, shop: str | None = None) -> DataFrame:
@@ -191,7 +196,7 @@ def training_spine(spark: SparkSession, data_dir: str, *, shop: str | None = Non
     A line needs a known shop and promotion code, a positive target of either kind, and
     after-promotion sales of its item in that shop.
     """
-    return _training_lines(Tables(spark, data_dir, shop))
+    return _training_lines(Tables(spark, data_dir, shop)).drop("cutoff_time")
 
 
 def training_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +231,17 @@ def training_set_build(spark: SparkSession, data_dir: str, *, shop: str | None =
     return training_features(Tables(spark, data_dir, shop), embeddings=True)
 
 
+def training_set_export(
+    spark: SparkSession, data_dir: str, *, shop: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Store the training set by shop, with both rule baselines, and return the rows as stored.
+
+    A back-test that names the ``path`` reads it, which spares every model job the pass over all sales.
+    """
+    features = training_features(Tables(spark, data_dir, shop), embeddings=True, baselines=True)
+    return only_shops(store_partitioned(features, path or new_folder(spark, "training_set")), shop)
+
+
 def training_set_by_level(spark: SparkSession, data_dir: str, *, shop: str | None = None) -> DataFrame:
     """Build the training set in long form: four rows per line, each with one level's own statistics."""
     tables = Tables(spark, data_dir, shop)
@@ -279,7 +295,7 @@ def predict_set_build(
     """
     tables = Tables(spark, data_dir, shop)
     versions = _orderable_versions(tables, _in_plans(first_plan, last_plan))
-    features = _with_fallback(versions, tables, [*LINE, VERSION, "brand_type_cd", *EMBEDDINGS])
+    features = _with_fallback(_with_levels(versions, tables), [*LINE, VERSION, "brand_type_cd", *EMBEDDINGS])
     stored = store_partitioned(features, path or new_folder(spark, "predict_set"), by=[PLAN, SHOP])
     return only_shops(stored.where(_in_plans(first_plan, last_plan)), shop)
 

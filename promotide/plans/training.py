@@ -14,8 +14,8 @@ from promotide.operators import intervals
 from promotide.operators.errors import relative_error
 from promotide.operators.intervals import WidthCuts
 from promotide.operators.profile import column_profile, numeric_columns
-from promotide.plans.evaluation import predictor_errors
-from promotide.plans.experiment import Experiment, errors_by_shop, model_rows, returns
+from promotide.plans.evaluation import labelled_rows, predictor_errors
+from promotide.plans.experiment import Experiment, errors_by_shop, returns
 from promotide.plans.monitoring import bias_densities
 from promotide.plans.requests import request_features
 from promotide.sources.tables import Tables
@@ -148,7 +148,7 @@ def saved_model_scoring(
 ) -> DataFrame:
     """Score the test lines with the stored promotion model: point forecast, interval and uncertainty class."""
     model = _stored_model(Tables(spark, data_dir), spec, backtest, store_path)
-    rows = model_rows(Tables(spark, data_dir, backtest.shops), model.spec, backtest)
+    rows = labelled_rows(Tables(spark, data_dir, backtest.shops), [spec.kind], backtest, model.spec.inputs.names)
     return model.forecast(rows.where(F.col(PLAN) >= backtest.first_test_plan), cuts)
 
 

@@ -53,6 +53,13 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
+def _restrict(rows: DataFrame, within: DataFrame) -> DataFrame:
+    """Semi-join, after a range filter on the first column that lets Parquet skip the files outside it."""
+    leading = F.col(within.columns[0])
+    low, high = within.agg(F.min(leading), F.max(leading)).first()
+    return rows.where(leading.between(low, high)).join(within, within.columns, "left_semi").select(*rows.columns)
+
+
 class KeyedTable:
     """A table with one current row per key, changed by numbered upserts.
 
@@ -99,7 +106,7 @@ class KeyedTable:
         if snapshot is not None:
             rows = rows.unionByName(self._snapshots.read([snapshot]))
         if within is not None:
-            rows = rows.join(within, within.columns, "left_semi").select(*rows.columns)
+            rows = _restrict(rows, within)
         if len(recent) + (snapshot is not None) <= 1:
             return rows
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))

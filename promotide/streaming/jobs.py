@@ -7,7 +7,7 @@ late and copies may be resent at any time, and all of them must be handled exact
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from promotide.domain import CONFIDENCE, LINE, PLAN, SHOP, WIDTH_CUTS
+from promotide.domain import CONFIDENCE, ITEM, LINE, PLAN, SHOP, WIDTH_CUTS
 from promotide.functions.dates import utc_month
 from promotide.operators.intervals import WidthCuts, uncertainty_class
 from promotide.plans.base_set import open_base_set
@@ -140,12 +140,14 @@ def stream_promo_progress(
         .groupBy(*LINE, "time_index")
         .agg(F.sum("order_qty").alias("day_units"))
     )
-    days = KeyedTable(spark, f"{path}/days", daily_units.schema, [*LINE, "time_index"])
+    # With the plan first, a batch of recent sales doesn't read the stored days of older plans.
+    by_plan = [PLAN, SHOP, ITEM]
+    days = KeyedTable(spark, f"{path}/days", daily_units.schema, [*by_plan, "time_index"])
     progress = KeyedTable(spark, f"{path}/table", _progress(days.read(), tables).schema, LINE)
 
     def update(changed_days: DataFrame, number: int) -> bool:
         was_read = days.upsert(changed_days, number)
-        changed_lines = days.changes(number).select(*LINE).distinct()
+        changed_lines = days.changes(number).select(*by_plan).distinct()
         progress.upsert(_progress(days.read(within=changed_lines), tables), number)
         return was_read
 

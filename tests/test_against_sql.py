@@ -1,5 +1,7 @@
 """Every job whose result SQL can state gives what DuckDB gives, on realistic, messy and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from promotide.plans import (
@@ -36,6 +38,7 @@ STATEMENTS = {
     features.training_spine: features_sql.TRAINING_SPINE,
     features.training_exclusions: features_sql.TRAINING_EXCLUSIONS,
     features.training_set_build: features_sql.TRAINING_SET,
+    features.training_set_export: baselines_sql.TRAINING_SET_WITH_BASELINES,
     features.training_set_by_level: features_sql.TRAINING_SET_BY_LEVEL,
     features.price_gaps_by_level: features_sql.PRICE_GAPS_BY_LEVEL,
     features.predict_spine: features_sql.PREDICT_SPINE,
@@ -85,19 +88,25 @@ STATEMENTS = {
     streams.stream_promo_progress: streams_sql.PROMO_PROGRESS,
 }
 
-every_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-
 
-@every_job
-def test_realistic_tables(spark, sample_dir, job):
-    assert assert_matches_sql(job(spark, sample_dir), STATEMENTS[job], sample_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Start all selected comparisons together; on tables this small each mostly waits for short Spark jobs."""
 
+    def compare(job, data_dir):
+        return assert_matches_sql(job(spark, data_dir), STATEMENTS[job], data_dir)
 
-@every_job
-def test_messy_tables(spark, messy_dir, job):
-    assert assert_matches_sql(job(spark, messy_dir), STATEMENTS[job], messy_dir) > 0
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["job"], case["tables"]): pool.submit(compare, case["job"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@every_job
-def test_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), STATEMENTS[job], empty_dir)
+@pytest.mark.parametrize("tables", ["sample_dir", "messy_dir", "empty_dir"])
+@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job, tables):
+    row_count = comparisons[job, tables].result()
+    assert row_count > 0 or tables == "empty_dir"

@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from promotide.plans import baselines, features, sales
+from promotide.domain import Backtest
+from promotide.plans import baselines, evaluation, features, sales
 from tests.support.compare import assert_same_rows, by_key, values
 from tests.support.tables import SHOPS, line, link, planned, sale, target
 
@@ -63,6 +64,12 @@ def test_predict_sets_of_other_plans_and_shops_stay_stored(spark, ladder_dir, tm
     assert spark.read.parquet(f"{tmp_path}/range_plan_cd=2001").count() == 10
 
 
+def test_backtest_reads_a_stored_training_set_instead_of_the_tables(spark, messy_dir, empty_dir, tmp_path):
+    features.training_set_export(spark, messy_dir, path=str(tmp_path))
+    from_storage = evaluation.modelling_rows(spark, empty_dir, backtest=Backtest(training_set_path=str(tmp_path)))
+    assert_same_rows(from_storage, evaluation.modelling_rows(spark, messy_dir))
+
+
 def test_exclusions_account_for_every_line(spark, messy_dir):
     lines = dict(features.training_exclusions(spark, messy_dir).groupBy("outcome").sum("n_lines").collect())
     assert len(lines) >= 4
