@@ -1,3 +1 @@
 """Promotion demand features, forecasts and forecast monitoring on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -98,15 +98,19 @@ TEST = "TEST"
 
 @dataclass(frozen=True)
 class Backtest:
-    """A split by time: earlier plans of all shops train, the test plans of ``shops`` test.
+    """Which lines a model learns from and which it is judged on.
 
-    The lines come from the training set stored at ``training_set_path``, or are built from the tables.
+    The test plans of ``shops`` test. Earlier plans train: those of all shops, or without ``pooled``
+    those of ``shops`` alone. The lines come from the training set stored at ``training_set_path``, or
+    are built from the tables. Lines in the table at ``dropped_lines_path`` are left out.
     """
 
     first_test_plan: int = 2101
     last_test_plan: int = 2110
     shops: tuple[str, ...] = FORECAST_SHOPS
+    pooled: bool = True
     training_set_path: str | None = None
+    dropped_lines_path: str | None = None
 
 
 DEFAULT_BACKTEST = Backtest()

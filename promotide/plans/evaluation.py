@@ -10,6 +10,7 @@ from promotide.domain import (
     DEFAULT_BACKTEST,
     EMBEDDINGS,
     LINE,
+    LINE_SCHEMA,
     NO_DECAY,
     PLAN,
     PROMOTION,
@@ -53,6 +54,23 @@ def _one_row_per_kind(kinds: Sequence[SalesKind], columns: Callable[[SalesKind],
     return f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
 
 
+def _backtest_lines(tables: Tables, backtest: Backtest, embeddings: bool, baselines: bool) -> DataFrame:
+    """The training features of the lines that a back-test uses, with their ``split``."""
+    reader = tables.spark.read
+    if backtest.training_set_path:
+        lines = only_shops(reader.parquet(backtest.training_set_path), tables.shops)
+    else:
+        lines = training_features(tables, embeddings, baselines)
+    if backtest.dropped_lines_path:
+        lines = lines.join(reader.schema(LINE_SCHEMA).parquet(backtest.dropped_lines_path), LINE, "left_anti")
+    trains, tested_shop = F.col(PLAN) < backtest.first_test_plan, F.col(SHOP).isin(*backtest.shops)
+    return (
+        lines.where(F.col(PLAN) <= backtest.last_test_plan)
+        .where(trains | tested_shop if backtest.pooled else tested_shop)
+        .withColumns({"split": F.when(trains, TRAIN).otherwise(TEST), "in_tested_shop": tested_shop})
+    )
+
+
 def labelled_rows(
     tables: Tables, kinds: Sequence[SalesKind], backtest: Backtest, keep: Sequence[str] = (), baselines: bool = False
 ) -> DataFrame:
@@ -60,10 +78,6 @@ def labelled_rows(
 
     With ``baselines``, the lines of the tested shops also get their rule ``baseline``.
     """
-    if backtest.training_set_path:
-        features = only_shops(tables.spark.read.parquet(backtest.training_set_path), tables.shops)
-    else:
-        features = training_features(tables, embeddings=not set(EMBEDDINGS).isdisjoint(keep), baselines=baselines)
 
     def labels(kind: SalesKind) -> dict[str, str]:
         return {
@@ -75,10 +89,8 @@ def labelled_rows(
             "manager": _MANAGER[kind.name],
         }
 
-    split = F.when(F.col(PLAN) < backtest.first_test_plan, TRAIN).otherwise(TEST)
     return (
-        features.withColumns({"split": split, "in_tested_shop": F.col(SHOP).isin(*backtest.shops)})
-        .where(f"{PLAN} <= {backtest.last_test_plan} AND ({PLAN} < {backtest.first_test_plan} OR in_tested_shop)")
+        _backtest_lines(tables, backtest, embeddings=not set(EMBEDDINGS).isdisjoint(keep), baselines=baselines)
         .selectExpr(*dict.fromkeys([*LINE, "split", *keep]), _one_row_per_kind(kinds, labels))
         .where("usable")
         .drop("usable")

@@ -54,16 +54,18 @@ class Experiment:
         columns = [*spec.inputs.names, *extra_columns]
         self.rows = checkpoint(labelled_rows(tables, [spec.kind], backtest, columns, baselines))
         self.train, self.test = (self.rows.where(F.col("split") == split) for split in (TRAIN, TEST))
-        self._sizes = dict(self.rows.groupBy("split").count().collect())
-        self.n_train, self.n_test = self._sizes.get(TRAIN, 0), self._sizes.get(TEST, 0)
+        self.lines_per_shop = {TRAIN: {}, TEST: {}}
+        for split, shop, count in self.rows.groupBy("split", SHOP).count().collect():
+            self.lines_per_shop[split][shop] = count
+        self.n_train, self.n_test = (sum(self.lines_per_shop[split].values()) for split in (TRAIN, TEST))
         self.store, self.run_id = ModelStore(self.spark, store_path), new_run_id()
-        self.tags = RunTags(backtest.shops, spec.log_target)
+        self.tags = RunTags(backtest.shops, spec.log_target, filtered=backtest.dropped_lines_path is not None)
         self._backtest = backtest
 
     def require(self, *splits: str) -> None:
         """Stop the job unless each of these splits has rows."""
         for split in splits:
-            if split not in self._sizes:
+            if not self.lines_per_shop[split]:
                 raise NotEnoughRows(f"There are no {split} rows")
 
     def fit(self, uncertainty: bool = False) -> Forecaster:
@@ -92,7 +94,8 @@ class Experiment:
         params = {
             **asdict(model.spec),
             "version": version,
-            "test_plans": [self._backtest.first_test_plan, self._backtest.last_test_plan],
+            "backtest": asdict(self._backtest),
+            "fitted_on_several_shops": len(self.lines_per_shop[TRAIN]) > 1,
         }
         name = f"concat_ws('.', {SHOP}, predictor, concat_ws('_', lower(split), metric, nullif(segment, 'all')))"
         entry = (

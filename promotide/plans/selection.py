@@ -201,7 +201,8 @@ def noisy_row_sweep(
     kept = sweep.kept(chosen.dropped_rows)
     model = chosen.model.fit_uncertainty(kept.where(F.col("split") == TRAIN))
     experiment.report("dropped_lines", sweep.dropped(chosen.dropped_rows))
-    experiment.release(model, errors_by_shop(model.with_prediction(kept)), filtered=chosen.dropped_rows > 0)
+    filtered = experiment.tags.filtered or chosen.dropped_rows > 0
+    experiment.release(model, errors_by_shop(model.with_prediction(kept)), filtered=filtered)
 
     steps = [
         {
@@ -269,7 +270,7 @@ def shop_vs_pooled_models(
 ) -> DataFrame:
     """Score each test line with a model of all shops and with its own shop's, and store the errors of both."""
     experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
-    sizes = dict(experiment.train.where(F.col(SHOP).isin(*backtest.shops)).groupBy(SHOP).count().collect())
+    sizes = {shop: count for shop, count in experiment.lines_per_shop[TRAIN].items() if shop in backtest.shops}
     shop_spec = replace(spec, inputs=spec.inputs.without(SHOP))
 
     def own(rows: DataFrame, shop: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from promotide.domain import Backtest
 from promotide.plans import baselines, evaluation, features, sales
+from promotide.sources.sinks import store_partitioned
 from tests.support.compare import assert_same_rows, by_key, values
 from tests.support.tables import SHOPS, line, link, planned, sale, target
 
@@ -70,6 +71,16 @@ def test_backtest_reads_a_stored_training_set_instead_of_the_tables(spark, messy
     assert_same_rows(from_storage, evaluation.modelling_rows(spark, messy_dir))
 
 
+def test_backtest_can_keep_to_its_shops_and_leave_lines_out(spark, messy_dir, tmp_path):
+    everything = evaluation.modelling_rows(spark, messy_dir)
+    store_partitioned(everything.where("item_ian = 3"), str(tmp_path))
+    narrowed = Backtest(shops=("PL",), pooled=False, dropped_lines_path=str(tmp_path))
+    assert_same_rows(
+        evaluation.modelling_rows(spark, messy_dir, backtest=narrowed),
+        everything.where("wshop_cd = 'PL' AND item_ian != 3"),
+    )
+
+
 def test_exclusions_account_for_every_line(spark, messy_dir):
     lines = dict(features.training_exclusions(spark, messy_dir).groupBy("outcome").sum("n_lines").collect())
     assert len(lines) >= 4
