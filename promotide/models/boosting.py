@@ -110,11 +110,11 @@ class BoostedTrees:
 
 def _add_up(spark: SparkSession, forests: list[RandomForestRegressionModel], weight: float) -> GBTRegressionModel:
     """Make one Spark ML boosted model of all the forests' trees; only the JVM API has that constructor."""
-    regression, new_array = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway.new_array
-    grown = [tree for forest in forests for tree in forest._java_obj.trees()]
-    trees = new_array(regression.DecisionTreeRegressionModel, len(grown))
-    weights = new_array(spark._jvm.double, len(grown))
-    for index, tree in enumerate(grown):
-        trees[index], weights[index] = tree, float(weight)
+    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
+    regression, sizes = jvm.org.apache.spark.ml.regression, [forest.getNumTrees for forest in forests]
+    trees, weights = new_array(regression.DecisionTreeRegressionModel, sum(sizes)), new_array(jvm.double, sum(sizes))
+    for stage, forest in enumerate(forests):
+        jvm.java.lang.System.arraycopy(forest._java_obj.trees(), 0, trees, sum(sizes[:stage]), sizes[stage])
+    jvm.java.util.Arrays.fill(weights, float(weight))
     model = GBTRegressionModel(regression.GBTRegressionModel(forests[0].uid, trees, weights, forests[0].numFeatures))
     return model.setFeaturesCol(FEATURES).setPredictionCol("_tree_total")

@@ -20,7 +20,7 @@ class Summary:
         self._is_small = self.rows.count() <= max_broadcast_rows
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join the summary onto ``rows``.
+        """Join the summary onto ``rows``; as in any equi-join, a null key matches nothing.
 
         A small summary is broadcast, so the rows aren't shuffled into a handful of keys. A large
         one takes a shuffle join, whose hot keys adaptive execution splits.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from promotide.operators.quantiles import exact_quantiles
+from promotide.sources.workspace import local_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -31,7 +32,7 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, even one without values, with its moments and exact quartiles."""
     numbers = rows.selectExpr(*[f"double({name}) AS {name}" for name in columns])
     values = numbers.unpivot([], list(columns), "feature", "value")
-    names = rows.sparkSession.range(1).select(F.explode(F.lit(list(columns))).alias("feature"))
+    names = local_table(rows.sparkSession, [{"feature": name} for name in columns], "feature string")
     return (
         values.unionByName(names, allowMissingColumns=True)
         .groupBy("feature")

@@ -6,22 +6,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promotide.domain import DECAY_RATES, PLAN
+from promotide.operators.joins import Summary
+from promotide.sources.workspace import checkpoint
+
+
+def _weigh(rows: DataFrame, within: Sequence[str]) -> DataFrame:
+    age = F.dense_rank().over(Window.partitionBy(*within).orderBy(F.desc(PLAN))) - 1
+    weights = [f"pow({rate} / 100, _age) AS weight_{rate}" for rate in DECAY_RATES]
+    return rows.withColumn("_age", age).selectExpr("*", *weights).drop("_age")
 
 
 def with_recency_weights(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``weight_<rate>`` = (rate / 100) ^ (rank - 1), ranking plans densely with the newest as 1.
 
-    By default all rows share one ranking. Only the distinct plans, which the calendar bounds, are
-    sorted for it. ``within`` ranks inside small groups instead, such as a single request.
+    By default all rows share one ranking. They are checkpointed for it, and only their distinct plans,
+    which the calendar bounds, are sorted. ``within`` ranks inside small groups instead, such as a
+    single request.
     """
-    newest_first = Window.partitionBy(*within).orderBy(F.desc(PLAN))
-    ranked = rows if within else rows.select(PLAN).distinct()
-    weighted = (
-        ranked.withColumn("_age", F.dense_rank().over(newest_first) - 1)
-        .selectExpr("*", *[f"pow({rate} / 100, _age) AS weight_{rate}" for rate in DECAY_RATES])
-        .drop("_age")
-    )
-    return weighted if within else rows.join(weighted, PLAN)
+    if within:
+        return _weigh(rows, within)
+    rows = checkpoint(rows)
+    return Summary(_weigh(rows.select(PLAN).distinct(), ()), [PLAN]).attach(rows)
 
 
 def decayed_mean(value: str, rate: int, where: str = "true", nulls_keep_weight: bool = True) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promotide.functions.hashing import seeded_hash
+from promotide.operators.joins import Summary
 from promotide.operators.ordering import with_running_total
 
 _BLOCK_SIZE = 25_000
@@ -60,7 +61,8 @@ def draw_tickets(ranges: DataFrame, keys: Sequence[str], value: str, draws: int,
         .selectExpr(*keys, "draw", "ticket", "ticket div slot_size AS slot")
     )
     return (
-        tickets.join(owners, [*keys, "slot"])
+        Summary(owners, [*keys, "slot"])
+        .attach(tickets)
         .where("ticket BETWEEN before AND before + weight - 1")
         .select(*keys, "draw", value)
     )

@@ -14,7 +14,7 @@ from promotide.functions.codes import own_brand_flag, promotion_number
 from promotide.plans.sales import LINE_TALLY_SCHEMA, add_up_tallies, store_sales_means, summarise_lines, tally_lines
 from promotide.sources import files, lookups
 from promotide.sources.batches import BatchTable
-from promotide.sources.sinks import store_partitioned
+from promotide.sources.sinks import read_partitioned, store_partitioned
 from promotide.sources.tables import Tables, only_shops
 from promotide.sources.workspace import new_folder
 
@@ -70,7 +70,7 @@ class BaseSet:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._columns = StructType.fromDDL(BASE_SET_SCHEMA).names
+        self._schema = StructType.fromDDL(BASE_SET_SCHEMA)
         self._tallies = BatchTable(spark, f"{path}/_tallies", LINE_TALLY_SCHEMA)
         self._staged = BatchTable(spark, f"{path}/_staged", BASE_SET_SCHEMA)
 
@@ -78,10 +78,10 @@ class BaseSet:
         """Read all shops or one; fails if nothing is stored for what is asked."""
         if not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"No base set is stored at {self.path}; export it first")
-        rows = only_shops(self.spark.read.schema(BASE_SET_SCHEMA).parquet(self.path), shop)
+        rows = only_shops(read_partitioned(self.spark, self.path, self._schema), shop)
         if shop is not None and rows.isEmpty():
             raise FileNotFoundError(f"No base set is stored for shop {shop!r} at {self.path}; export it first")
-        return rows.select(*self._columns)
+        return rows
 
     def export(self, tables: Tables) -> None:
         """Rebuild the shops that ``tables`` covers from all their sales, and leave the other shops."""
@@ -115,7 +115,7 @@ class BaseSet:
             .join(_web_sales(tallies, tables), LINE, "left")
             .join(only_shops(store_sales, tables.shops), [SHOP, VERSION], "left")
         )
-        store_partitioned(lookups.with_embeddings(rows, tables).select(*self._columns), self.path)
+        store_partitioned(lookups.with_embeddings(rows, tables).select(*self._schema.names), self.path)
 
     def _merged_with(self, tables: Tables, name: str) -> DataFrame:
         """The stored rows of the shops that a delivery touches, with its lines recomputed."""
@@ -126,7 +126,7 @@ class BaseSet:
             .join(touched.select(SHOP).distinct(), SHOP, "left_semi")
             .join(fresh.select(*LINE, F.struct(*_WEB_SALES).alias("fresh")), LINE, "left")
             .withColumns({name: F.expr(f"if(fresh IS NULL, {name}, fresh.{name})") for name in _WEB_SALES})
-            .select(*self._columns)
+            .select(*self._schema.names)
         )
 
     def _publish_staged(self) -> None:

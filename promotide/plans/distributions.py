@@ -22,6 +22,8 @@ SAMPLE_SEED = 42
 HISTOGRAM_BINS = 50
 
 VARIABLE = "variable"
+_POOLED_FIT = [VARIABLE, "family"]
+
 # The columns behind each variable, in the sales rows and in the planned lines.
 _SOLD = {"price": "continuous_sales_price", "quantity": "order_qty"}
 _PLANNED = {"price": "wt_price", "quantity": "promo_qty", "var_cost": "var_cost", "fix_cost": "fix_cost"}
@@ -129,6 +131,17 @@ def fitted_density_curve(spark: SparkSession, data_dir: str, *, points: int = SA
     return curves.selectExpr(VARIABLE, "point", "n", *_PEARSON3_MOMENTS, "x", "density")
 
 
+def _store_generated(fits: DataFrame, path: str, draws: int, seed: int) -> DataFrame:
+    """Store a synthetic sample and a density curve of each fit, and sum both up in one row per fit."""
+    families = [row.family for row in fits.select("family").distinct().collect()]
+    sample = sample_fits(fits, [VARIABLE], draws, seed).select(*_POOLED_FIT, "draw", "value")
+    curve = trace_fits(fits, families, draws).select(*_POOLED_FIT, "point", "x", "density")
+    moments = [F.avg("value").alias("sample_mean"), F.stddev("value").alias("sample_sd")]
+    ends = [F.min("x").alias("quantile_01"), F.max("x").alias("quantile_99")]
+    drawn = store_new(sample, f"{path}/sample").groupBy(*_POOLED_FIT).agg(*moments)
+    return drawn.join(store_new(curve, f"{path}/curve").groupBy(*_POOLED_FIT).agg(*ends), _POOLED_FIT)
+
+
 def best_fit_distribution(
     spark: SparkSession,
     data_dir: str,
@@ -148,32 +161,15 @@ def best_fit_distribution(
     """
     samples = _planned_samples(spark, data_dir, list(_PLANNED), [VARIABLE])
     fits = samples.fit(families)
-    fit_key = [VARIABLE, "family"]
     chosen = F.col("nll_position") == 1
     for variable, family in (prefer or {}).items():
         chosen = F.when(F.col(VARIABLE) == variable, F.col("family") == family).otherwise(chosen)
     ranking = checkpoint(
         samples.with_nll(fits, families)
-        .join(samples.with_rss(fits, families, bins).select(*fit_key, "rss"), fit_key)
+        .join(samples.with_rss(fits, families, bins).select(*_POOLED_FIT, "rss"), _POOLED_FIT)
         .withColumns({f"{score}_position": rank_within([VARIABLE], score, "family") for score in ("nll", "rss")})
         .withColumn("chosen", chosen)
     )
-    winners, path = ranking.where("chosen"), path or new_folder(spark, "best_fits")
-    sample, curve = run_together(
-        spark,
-        [
-            lambda: store_new(
-                sample_fits(winners, [VARIABLE], draws, seed).select(*fit_key, "draw", "value"), f"{path}/sample"
-            ),
-            lambda: store_new(
-                trace_fits(winners, families, draws).select(*fit_key, "point", "x", "density"), f"{path}/curve"
-            ),
-        ],
-    )
-    drawn = sample.groupBy(*fit_key).agg(F.avg("value").alias("sample_mean"), F.stddev("value").alias("sample_sd"))
-    traced = curve.groupBy(*fit_key).agg(F.min("x").alias("quantile_01"), F.max("x").alias("quantile_99"))
-    return (
-        ranking.select(*fit_key, "n", "loc", "scale", "shapes", "nll", "nll_position", "rss", "rss_position", "chosen")
-        .join(drawn, fit_key, "left")
-        .join(traced, fit_key, "left")
-    )
+    stored = _store_generated(ranking.where("chosen"), path or new_folder(spark, "best_fits"), draws, seed)
+    columns = ["n", "loc", "scale", "shapes", "nll", "nll_position", "rss", "rss_position", "chosen"]
+    return ranking.select(*_POOLED_FIT, *columns).join(stored, _POOLED_FIT, "left")

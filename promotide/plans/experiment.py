@@ -15,7 +15,7 @@ from promotide.models.training_data import NotEnoughRows
 from promotide.operators.errors import ERROR_METRICS, compare_predictors
 from promotide.plans.evaluation import labelled_rows
 from promotide.sources.tables import Tables
-from promotide.sources.workspace import checkpoint
+from promotide.sources.workspace import checkpoint, local_table
 from promotide.tasks import run_together
 
 Job = Callable[..., DataFrame]
@@ -27,7 +27,7 @@ def returns(schema: str) -> Callable[[Job], Job]:
     def decorate(job: Job) -> Job:
         @functools.wraps(job)
         def run(spark: SparkSession, data_dir: str, **options: object) -> DataFrame:
-            no_rows = spark.createDataFrame([], schema)
+            no_rows = local_table(spark, [], schema)
             try:
                 return job(spark, data_dir, **options).select(*no_rows.columns)
             except NotEnoughRows:

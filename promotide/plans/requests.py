@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promotide.domain import ITEM, LINE, PLAN, PROMOTION_NUMBERS, SHOP
+from promotide.domain import EMBEDDINGS, ITEM, LINE, PLAN, PROMOTION_NUMBERS, SHOP
 from promotide.functions.codes import promotion_number
 from promotide.operators.ladder import Ladder
 from promotide.operators.recency import decayed_mean, with_recency_weights
@@ -77,6 +77,7 @@ def _match(requests: DataFrame, lines: DataFrame) -> DataFrame:
     return (
         _unfold(requests)
         .withColumns({"new_item": F.col(ITEM), ITEM: F.col("item_ian_used"), PLAN: whole_plan})
+        .drop("item_ian_used", "plan_used")
         .join(lines, LINE)
     )
 
@@ -119,8 +120,9 @@ def features_of(requests: DataFrame, base_set: DataFrame, rank_per_request: bool
         "wt_pred_promo_date": _foremost_type("promo_date", "int"),
     }
     numbered = requests.withColumn("promotion_medium_type", promotion_number("promotion_medium_type"))
+    matches = _match(numbered, base_set.drop("mdm_item_name", *EMBEDDINGS))
     return (
-        with_recency_weights(_match(numbered, base_set), within=[REQUEST] if rank_per_request else [])
+        with_recency_weights(matches, within=[REQUEST] if rank_per_request else [])
         .groupBy(REQUEST, SHOP, "new_item", *_SETTINGS)
         .agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in features.items()])
         .withColumnRenamed("new_item", ITEM)
@@ -158,7 +160,7 @@ def request_promo_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, aggregate in _PER_TYPE.items()
         for suffix, condition in _TYPE_CONDITIONS.items()
     ]
-    matches = _match(tables.read_once("forecast_requests"), lines)
+    matches = _match(tables.read_once("forecast_requests"), lines).drop(*_SETTINGS)
     return with_recency_weights(matches).groupBy(REQUEST).agg(*columns)
 
 
@@ -200,6 +202,7 @@ def decayed_sales_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.read_once("plan_items", F.col("sale_promo_type_cd").isin(*PROMOTION_NUMBERS))
         .withColumn("wt_promo_type", promotion_number("sale_promo_type_cd"))
         .join(lookups.promotion_results(tables), LINE)
+        .select(*LINE, "wt_promo_type", "target_sales")
     )
     by_type = {
         f"sales_{suffix}": decayed_mean("target_sales", 50, condition)

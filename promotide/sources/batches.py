@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from promotide.sources import files
+from promotide.sources.workspace import local_table
 
 _MARKER = "_COMMITTED"
 
@@ -49,7 +50,7 @@ class BatchTable:
         stored = self.batches()
         folders = list(stored.values()) if batches is None else [stored[str(name)] for name in batches]
         if not folders:
-            return self.spark.createDataFrame([], self.schema)
+            return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 

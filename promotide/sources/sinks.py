@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from promotide.domain import SHOP
 
@@ -34,7 +35,13 @@ def _file_options(file_type: str) -> dict[str, str | bool]:
 def store_partitioned(rows: DataFrame, path: str, by: Sequence[str] = (SHOP,)) -> DataFrame:
     """Write Parquet, replacing only the partitions that ``rows`` has, and return the stored table."""
     rows.write.partitionBy(*by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_partitioned(rows.sparkSession, path, rows.schema)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``store_partitioned`` wrote, with its columns in their first order."""
+    # Spark files an empty partition value under null, and a stored row always has a shop.
+    return spark.read.schema(schema).parquet(path).select(*schema.names).fillna({SHOP: ""})
 
 
 def store_new(rows: DataFrame, path: str) -> DataFrame:

@@ -60,8 +60,8 @@ def test_partitions_are_replaced_one_by_one(spark, tmp_path):
     def store(*rows):
         return values(store_partitioned(spark.createDataFrame(rows, "wshop_cd string, x int"), str(tmp_path)))
 
-    assert store(("DE", 1), ("007", 2)) == [("007", 2), ("DE", 1)]
-    assert store(("DE", 3)) == [("007", 2), ("DE", 3)]
+    assert store(("DE", 1), ("007", 2), ("", 0)) == [("", 0), ("007", 2), ("DE", 1)]
+    assert store(("DE", 3)) == [("", 0), ("007", 2), ("DE", 3)]
 
 
 @pytest.mark.parametrize("file_type", FILE_TYPES)
