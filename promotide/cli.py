@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from promotide.plans import (
     base_set,
     baselines,
+    comparisons,
     distributions,
     evaluation,
     explanations,
     features,
     monitoring,
+    noisy_rows,
     requests,
     runs,
     sales,
-    selection,
     training,
+    tuning,
     uncertainty,
 )
 from promotide.session import build_session
@@ -37,7 +39,9 @@ _MODULES = (
     requests,
     evaluation,
     training,
-    selection,
+    tuning,
+    noisy_rows,
+    comparisons,
     explanations,
     monitoring,
     uncertainty,

@@ -26,12 +26,18 @@ _FROM_ONE = (1.0, 1e6)
 
 
 class Family(NamedTuple):
-    """The ``support`` of z, the allowed range of each shape, and the log density in two parts."""
+    """A family in standard form, whose log density is ``kernel(on, z, *shapes) + constant(*shapes)``.
+
+    ``typical(*shapes)`` is roughly the median of z, which guides the search for a fit. A likelihood
+    with several peaks needs more ``searches``. ``restrict`` enforces constraints beyond the shapes' ranges.
+    """
 
     support: tuple[float, float]
     shape_ranges: Sequence[tuple[float, float]]
     kernel: Callable
     constant: Callable
+    typical: Callable
+    searches: int = 3
     may_mirror: bool = False
     restrict: Callable = lambda *shapes: shapes
 
@@ -48,69 +54,98 @@ def _log1p_exp(on: Arithmetic, x: Values) -> Values:
     return (x + on.abs(x)) / 2 + on.log1p(on.exp(-on.abs(x)))
 
 
-_GAMMA = Family(_POSITIVE, [_FROM_ONE], lambda on, z, a: (a - 1) * on.log(z) - z, lambda a: -_log_gamma(a))
+_GAMMA = Family(
+    support=_POSITIVE,
+    shape_ranges=[_FROM_ONE],
+    kernel=lambda on, z, a: (a - 1) * on.log(z) - z,
+    constant=lambda a: -_log_gamma(a),
+    typical=lambda a: a,
+)
 
 FAMILIES = {
-    "norm": Family(_REAL, [], lambda on, z: -z * z / 2, lambda: -LOG_SQRT_2PI),
-    "expon": Family(_POSITIVE, [], lambda on, z: -z, lambda: 0.0),
-    "pareto": Family((1.0, math.inf), [(0.01, 1e5)], lambda on, z, b: -(b + 1) * on.log(z), np.log),
+    "norm": Family(_REAL, [], kernel=lambda on, z: -z * z / 2, constant=lambda: -LOG_SQRT_2PI, typical=lambda: 0.0),
+    "expon": Family(_POSITIVE, [], kernel=lambda on, z: -z, constant=lambda: 0.0, typical=lambda: 1.0),
+    "pareto": Family(
+        support=(1.0, math.inf),
+        shape_ranges=[(0.05, 1e5)],
+        kernel=lambda on, z, b: -(b + 1) * on.log(z),
+        constant=np.log,
+        typical=lambda b: 2 ** (1 / b),
+    ),
     "t": Family(
-        _REAL,
-        [(1.0, 1e6)],
-        lambda on, z, df: -(df + 1) / 2 * on.log1p(z * z / df),
-        lambda df: -_log_beta(df / 2, np.array(0.5)) - np.log(df) / 2,
+        support=_REAL,
+        shape_ranges=[_FROM_ONE],
+        kernel=lambda on, z, df: -(df + 1) / 2 * on.log1p(z * z / df),
+        constant=lambda df: -_log_beta(df / 2, np.array(0.5)) - np.log(df) / 2,
+        typical=lambda df: 0.0,
     ),
     "gamma": _GAMMA,
     "lognorm": Family(
-        _POSITIVE,
-        [(0.001, 3.0)],
-        lambda on, z, s: -((on.log(z) / s) ** 2) / 2 - on.log(z),
-        lambda s: -np.log(s) - LOG_SQRT_2PI,
+        support=_POSITIVE,
+        shape_ranges=[(0.001, 3.0)],
+        kernel=lambda on, z, s: -((on.log(z) / s) ** 2) / 2 - on.log(z),
+        constant=lambda s: -np.log(s) - LOG_SQRT_2PI,
+        typical=lambda s: 1.0,
     ),
     "beta": Family(
-        _UNIT,
-        [_FROM_ONE, _FROM_ONE],
-        lambda on, z, a, b: (a - 1) * on.log(z) + (b - 1) * on.log1p(-z),
-        lambda a, b: -_log_beta(a, b),
+        support=_UNIT,
+        shape_ranges=[_FROM_ONE, _FROM_ONE],
+        kernel=lambda on, z, a, b: (a - 1) * on.log(z) + (b - 1) * on.log1p(-z),
+        constant=lambda a, b: -_log_beta(a, b),
+        typical=lambda a, b: a / (a + b),
+        searches=4,
+    ),
+    "loggamma": Family(
+        support=_REAL,
+        shape_ranges=[(0.001, 1e4)],
+        kernel=lambda on, z, c: c * z - on.exp(z),
+        constant=lambda c: -_log_gamma(c),
+        typical=lambda c: np.log(c + 0.5) - 1 / c,
     ),
-    "loggamma": Family(_REAL, [(0.001, 1e4)], lambda on, z, c: c * z - on.exp(z), lambda c: -_log_gamma(c)),
     "exponnorm": Family(
-        _REAL,
-        [(0.01, 1e4)],
-        lambda on, z, k: normal_log_cdf(z - 1 / k, on) - z / k,
-        lambda k: 1 / (2 * k * k) - np.log(k),
+        support=_REAL,
+        shape_ranges=[(0.01, 1e4)],
+        kernel=lambda on, z, k: normal_log_cdf(z - 1 / k, on) - z / k,
+        constant=lambda k: 1 / (2 * k * k) - np.log(k),
+        typical=lambda k: k,
     ),
     "pearson3": _GAMMA._replace(may_mirror=True),
     "alpha": Family(
-        _POSITIVE,
-        [(0.001, 300.0)],
-        lambda on, z, a: -2 * on.log(z) - (a - z**-1) ** 2 / 2,
-        lambda a: -normal_log_cdf(a, NUMPY) - LOG_SQRT_2PI,
+        support=_POSITIVE,
+        shape_ranges=[(0.001, 300.0)],
+        kernel=lambda on, z, a: -2 * on.log(z) - (a - z**-1) ** 2 / 2,
+        constant=lambda a: -normal_log_cdf(a, NUMPY) - LOG_SQRT_2PI,
+        typical=lambda a: 1 / (a + 0.5),
     ),
     "burr": Family(
-        _POSITIVE,
-        [(0.05, 1e3), (0.001, 1e4)],
-        lambda on, z, c, d: -(c + 1) * on.log(z) - (d + 1) * _log1p_exp(on, -c * on.log(z)),
-        lambda c, d: np.log(c * d),
+        support=_POSITIVE,
+        shape_ranges=[(0.05, 1e5), (1e-5, 1e4)],
+        kernel=lambda on, z, c, d: -(c + 1) * on.log(z) - (d + 1) * _log1p_exp(on, -c * on.log(z)),
+        constant=lambda c, d: np.log(c * d),
+        typical=lambda c, d: 2 ** (-1 / (c * d)) * (1 - 2 ** (-1 / d)) ** (-1 / c),
+        searches=9,
         restrict=lambda c, d: (c, np.maximum(d, (1 + 1e-9) / c)),
     ),
     "betaprime": Family(
-        _POSITIVE,
-        [_FROM_ONE, (0.05, 1e6)],
-        lambda on, z, a, b: (a - 1) * on.log(z) - (a + b) * on.log1p(z),
-        lambda a, b: -_log_beta(a, b),
+        support=_POSITIVE,
+        shape_ranges=[_FROM_ONE, (0.05, 1e6)],
+        kernel=lambda on, z, a, b: (a - 1) * on.log(z) - (a + b) * on.log1p(z),
+        constant=lambda a, b: -_log_beta(a, b),
+        typical=lambda a, b: a / b,
     ),
     "chi": Family(
-        _POSITIVE,
-        [_FROM_ONE],
-        lambda on, z, df: (df - 1) * on.log(z) - z * z / 2,
-        lambda df: (1 - df / 2) * math.log(2) - _log_gamma(df / 2),
+        support=_POSITIVE,
+        shape_ranges=[_FROM_ONE],
+        kernel=lambda on, z, df: (df - 1) * on.log(z) - z * z / 2,
+        constant=lambda df: (1 - df / 2) * math.log(2) - _log_gamma(df / 2),
+        typical=np.sqrt,
     ),
     "chi2": Family(
-        _POSITIVE,
-        [(2.0, 2e6)],
-        lambda on, z, df: (df / 2 - 1) * on.log(z) - z / 2,
-        lambda df: -df / 2 * math.log(2) - _log_gamma(df / 2),
+        support=_POSITIVE,
+        shape_ranges=[(2.0, 2e6)],
+        kernel=lambda on, z, df: (df / 2 - 1) * on.log(z) - z / 2,
+        constant=lambda df: -df / 2 * math.log(2) - _log_gamma(df / 2),
+        typical=lambda df: df,
     ),
 }
 

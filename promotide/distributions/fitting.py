@@ -19,18 +19,20 @@ ship_with_tasks(__name__)
 
 MIN_DISTINCT_VALUES = 20
 
-# A cell spans 5% of its distance to the nearest of minimum, median and maximum, down to 1e-12 of
+# A cell spans 5% of its distance to the nearest of minimum, mean and maximum, down to 1e-12 of
 # the range. That is at most 4 * 20 * ln(1e12), about 2,200 cells, whatever the sample's size.
 _CELLS_PER_LOG_UNIT = 20
 _FINEST_CELL = 1e-12
 
-# Logarithmic search ranges, in standard deviations: of the scale, and from an end of the data to
-# the end of the support.
-_LOG_SCALES = (-14.0, 14.0)
-_LOG_MARGINS = (-16.0, 14.0)
+# Search ranges in standard deviations. The size is the margin from the support's start to the least
+# value or, without such a start, the scale. The shift moves the typical value away from the mean.
+_LOG_SIZES = (-16.0, 8.0)
+_SHIFTS = (-12.0, 12.0)
 
+# Successive searches start within these distances of the origin, where the ordinary shapes are.
+_START_RADII = (2.0, 5.0, math.inf)
 _POPULATION = 40
-_MAX_GENERATIONS = 1_500
+_MAX_GENERATIONS = 300
 _LOSS_TOLERANCE = 1e-8
 
 # Fits that follow from a sample's moments: loc, scale, shape, log_norm and the mean kernel.
@@ -68,12 +70,11 @@ def closed_form_fits(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _minimise(loss: Callable[[np.ndarray], np.ndarray], ranges: Sequence[tuple[float, float]]) -> np.ndarray:
+def _minimise(loss: Callable[[np.ndarray], np.ndarray], ranges: np.ndarray, search: int) -> np.ndarray:
     """Differential evolution (Storn and Price, 1997) in a box; ``loss`` takes one candidate per row."""
-    random = np.random.default_rng(0)
-    low, high = np.array(ranges).T
-    scattered = random.uniform(low, high, (20 * _POPULATION, len(ranges)))
-    population = scattered[np.argsort(loss(scattered))[:_POPULATION]]
+    random, radius = np.random.default_rng(search), _START_RADII[search % len(_START_RADII)]
+    low, high = ranges.T
+    population = random.uniform(*np.clip(ranges.T, -radius, radius), (_POPULATION, len(ranges)))
     losses = loss(population)
     for _ in range(_MAX_GENERATIONS):
         leaders = population[random.choice(np.argsort(losses)[: _POPULATION // 4], _POPULATION)]
@@ -95,13 +96,21 @@ def _fit_points(family: Family, x: np.ndarray, shares: np.ndarray) -> tuple[floa
     sd = math.sqrt(shares @ (x - mean) ** 2)
 
     def decode(candidates: np.ndarray) -> tuple[np.ndarray, np.ndarray, Sequence[np.ndarray], np.ndarray]:
-        """Map search coordinates to parameters whose support covers all points."""
-        place, size, *log_shapes = candidates.T[:, :, None]
-        edge, scale = x.min() - sd * np.exp(place), sd * np.exp(size)
-        if math.isfinite(end):
-            scale = scale + x.max() - edge
-        loc = edge - start * scale if math.isfinite(start) else mean + (sd + scale) * place
-        shapes = family.restrict(*map(np.exp, log_shapes))
+        """Map search coordinates to parameters whose support covers all points.
+
+        The family's typical value is tied to the data's mean, so that changing a shape doesn't move
+        the distribution off the data. Without that the likelihood is a narrow ridge.
+        """
+        log_size, shift, *log_shapes = candidates.T[:, :, None]
+        shapes, size = family.restrict(*map(np.exp, log_shapes)), sd * np.exp(log_size)
+        typical = family.typical(*shapes)
+        if math.isfinite(start):
+            edge = x.min() - size
+            scale = (mean - edge) / (typical - start) * np.exp(shift * np.minimum(sd / (mean - edge), 1))
+            scale = np.maximum(scale, (x.max() - edge + sd * math.exp(_LOG_SIZES[0])) / (end - start))
+            loc = edge - start * scale
+        else:
+            scale, loc = size, mean + shift * sd - typical * size
         return loc, scale, shapes, family.constant(*shapes) - np.log(scale)
 
     def loss(candidates: np.ndarray) -> np.ndarray:
@@ -109,8 +118,10 @@ def _fit_points(family: Family, x: np.ndarray, shares: np.ndarray) -> tuple[floa
         losses = -(log_norm[:, 0] + (family.kernel(NUMPY, (x - loc) / scale, *shapes) * shares).sum(axis=1))
         return np.where(np.isfinite(losses), losses, np.inf)
 
+    ranges = np.array([_LOG_SIZES, _SHIFTS, *np.log(family.shape_ranges)])
     with np.errstate(all="ignore"):
-        best = _minimise(loss, [_LOG_MARGINS, _LOG_SCALES, *np.log(family.shape_ranges)])[None]
+        found = np.array([_minimise(loss, ranges, search) for search in range(family.searches)])
+        best = found[[loss(found).argmin()]]
         loc, scale, shapes, log_norm = decode(best)
         fit = {"loc": loc.item(), "scale": scale.item(), "log_norm": log_norm.item()}
         return loss(best).item(), {**fit, "shapes": [shape.item() for shape in shapes]}

@@ -57,6 +57,8 @@ PROMOTION_MODEL = ModelSpec("promo", PROMOTION, PROMOTION_INPUTS)
 AFTER_PROMOTION_MODEL = ModelSpec(
     "after_promo", AFTER_PROMOTION, AFTER_PROMOTION_INPUTS, BoostedTrees(iterations=100, depth=5, learning_rate=0.06)
 )
+# A smaller promotion model, for comparisons that need several fits.
+COMPARISON_MODEL = PROMOTION_MODEL.with_settings(iterations=44, depth=5, learning_rate=0.1)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from promotide.operators.quantiles import exact_quantiles
-from promotide.sources.workspace import local_table
+from promotide.sources.memory import local_table
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 

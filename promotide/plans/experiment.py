@@ -2,6 +2,7 @@
 
 import functools
 import json
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 
@@ -14,12 +15,15 @@ from promotide.models.store import ModelStore, RunTags, new_run_id
 from promotide.models.training_data import NotEnoughRows
 from promotide.operators.errors import ERROR_METRICS, compare_predictors
 from promotide.plans.evaluation import labelled_rows
+from promotide.sources.memory import local_table
 from promotide.sources.tables import Tables
-from promotide.sources.workspace import checkpoint, local_table
+from promotide.sources.workspace import checkpoint
 from promotide.tasks import run_together
 
 Job = Callable[..., DataFrame]
 
+_log = logging.getLogger(__name__)
+
 
 def returns(schema: str) -> Callable[[Job], Job]:
     """Declare a model job's columns. Where there is nothing to learn from or to test on, it has no rows."""
@@ -30,7 +34,8 @@ def returns(schema: str) -> Callable[[Job], Job]:
             no_rows = local_table(spark, [], schema)
             try:
                 return job(spark, data_dir, **options).select(*no_rows.columns)
-            except NotEnoughRows:
+            except NotEnoughRows as reason:
+                _log.warning("%s fitted no model and returns no rows: %s", job.__name__, reason)
                 return no_rows
 
         return run
@@ -73,11 +78,6 @@ class Experiment:
         self.require(TRAIN)
         return Forecaster.fit(self.train, self.spec, uncertainty)
 
-    def saved_or_fitted(self) -> Forecaster:
-        """The store's latest model of this name if there is one, else a newly fitted one."""
-        self.require(TRAIN)
-        return self.store.load(self.spec.name) if self.store.versions(self.spec.name) else self.fit()
-
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table with the run, and return it as stored."""
         return self.store.write_report(self.run_id, name, rows)

@@ -3,24 +3,40 @@
 Each job explains the latest model of its name in ``store_path``, and fits one if there is none.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promotide.domain import DEFAULT_BACKTEST, LINE, LINE_SCHEMA, PROMOTION_NUMBERS, SHOP, Backtest
+from promotide.domain import DEFAULT_BACKTEST, LINE, LINE_SCHEMA, PROMOTION_NUMBERS, SHOP, TRAIN, Backtest
 from promotide.models import what_if
-from promotide.models.forecaster import PROMOTION_MODEL, ModelSpec
+from promotide.models.forecaster import PROMOTION_MODEL, Forecaster, ModelSpec
 from promotide.models.shapley import with_contributions
+from promotide.models.store import ModelStore
 from promotide.models.training_data import task_count
 from promotide.operators.ordering import rank_within, top_per_group
 from promotide.operators.significance import rank_sum_test, welch_test
 from promotide.plans.evaluation import with_segments
 from promotide.plans.experiment import Experiment, returns
+from promotide.sources.memory import local_table
 from promotide.sources.tables import Tables
-from promotide.sources.workspace import checkpoint, local_table
+from promotide.sources.workspace import checkpoint
 from promotide.tasks import run_together
 
 SHUFFLE_SEED = 42
 
+_IMPORTANCE_SCHEMA = "feature string, n_train bigint, importance double, position int"
+
+
+def _model_and_rows(
+    tables: Tables, spec: ModelSpec, backtest: Backtest, store_path: str | None, extra_columns: Sequence[str] = ()
+) -> tuple[Forecaster, Experiment]:
+    store = ModelStore(tables.spark, store_path)
+    stored = store.load(spec.name) if store.versions(spec.name) else None
+    experiment = Experiment(tables, stored.spec if stored else spec, backtest, store.path, extra_columns=extra_columns)
+    experiment.require(TRAIN)
+    return stored or experiment.fit(), experiment
+
 
 @returns(f"{LINE_SCHEMA}, target double, prediction_tv double, prediction_no_tv double, uplift double")
 def tv_ablation(
@@ -36,8 +52,7 @@ def tv_ablation(
     The run stores both forecasts' means and spreads, and one-sided Welch and Mann-Whitney tests.
     """
     selectors = ["tv_fg", "promotion_medium_type"]
-    experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path, extra_columns=selectors)
-    model = experiment.saved_or_fitted()
+    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path, extra_columns=selectors)
     advertised = experiment.test.where(f"tv_fg = 1 AND promotion_medium_type = {PROMOTION_NUMBERS['HHZ']}")
     without_tv = model.with_prediction(advertised, "prediction_tv").withColumn("tv_fg", F.lit(0))
     sides = ["prediction_tv", "prediction_no_tv"]
@@ -52,7 +67,7 @@ def tv_ablation(
     return scored.withColumn("uplift", F.expr("prediction_tv - prediction_no_tv"))
 
 
-@returns("feature string, n_train bigint, importance double, position int")
+@returns(_IMPORTANCE_SCHEMA)
 def feature_model_importance(
     spark: SparkSession,
     data_dir: str,
@@ -62,14 +77,13 @@ def feature_model_importance(
     store_path: str | None = None,
 ) -> DataFrame:
     """Give each input's share, in percent, of the squared change that the model's splits make to its output."""
-    experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
-    model = experiment.saved_or_fitted()
+    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path)
     shares = zip(model.spec.inputs.names, 100 * model.point_model.trees.featureImportances.toArray(), strict=True)
     rows = [
         {"feature": name, "n_train": experiment.n_train, "importance": share, "position": position}
         for position, (name, share) in enumerate(sorted(shares, key=lambda pair: (-pair[1], pair[0])), start=1)
     ]
-    return local_table(spark, rows, "feature string, n_train bigint, importance double, position int")
+    return local_table(spark, rows, _IMPORTANCE_SCHEMA)
 
 
 @returns("wshop_cd string, feature string, n_test bigint, base_loss double, loss_change double, position int")
@@ -83,8 +97,8 @@ def feature_loss_importance(
     store_path: str | None = None,
 ) -> DataFrame:
     """Rank the model's inputs per shop by how much the test loss grows when each is shuffled among the lines."""
-    experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
-    importance = what_if.loss_importance(experiment.saved_or_fitted(), experiment.test, seed)
+    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path)
+    importance = what_if.loss_importance(model, experiment.test, seed)
     return importance.withColumn("position", rank_within([SHOP], F.desc("loss_change"), "feature"))
 
 
@@ -101,8 +115,8 @@ def feature_interactions(
     store_path: str | None = None,
 ) -> DataFrame:
     """List per shop the pairs of inputs that interact most, or least, in the model's test forecasts."""
-    experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
-    strengths = what_if.interaction_strength(experiment.saved_or_fitted(), experiment.test, seed)
+    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path)
+    strengths = what_if.interaction_strength(model, experiment.test, seed)
     order = F.asc("strength") if weakest_first else F.desc("strength")
     return top_per_group(strengths, [SHOP], [order, "feature_a", "feature_b"], count)
 
@@ -120,8 +134,7 @@ def forecast_attributions(
 
     The run stores the mean absolute contribution by shop, segment and input.
     """
-    experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
-    model = experiment.saved_or_fitted()
+    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path)
     names = model.spec.inputs.names
     train = experiment.train.repartition(task_count(spark, experiment.n_train))
     test = experiment.test.repartition(task_count(spark, experiment.n_test * model.spec.learner.depth))
@@ -159,5 +172,5 @@ def sales_feature_response(
     store_path: str | None = None,
 ) -> DataFrame:
     """Show how training sales, forecasts and what-if forecasts vary over bins of the main sales feature."""
-    experiment = Experiment(Tables(spark, data_dir), spec, backtest, store_path)
-    return what_if.response_by_bin(experiment.saved_or_fitted(), experiment.train, feature, bins)
+    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path)
+    return what_if.response_by_bin(model, experiment.train, feature, bins)

@@ -12,10 +12,11 @@ from promotide.operators.ladder import Ladder
 from promotide.operators.recency import decayed_mean, with_recency_weights
 from promotide.plans.base_set import open_base_set, past_lines
 from promotide.sources import lookups
+from promotide.sources.memory import local_table
 from promotide.sources.schemas import SCHEMAS
 from promotide.sources.sinks import store_new
 from promotide.sources.tables import Tables
-from promotide.sources.workspace import checkpoint, local_table, new_folder
+from promotide.sources.workspace import checkpoint, new_folder
 
 REQUEST = "request_id"
 

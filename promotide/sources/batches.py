@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from promotide.sources import files
-from promotide.sources.workspace import local_table
+from promotide.sources.memory import local_table
 
 _MARKER = "_COMMITTED"
 

@@ -2,12 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -36,9 +32,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def local_table(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType | str) -> DataFrame:
-    """Make a DataFrame of a few results, such as one per trial. Columns that a row lacks are null."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

@@ -7,10 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from promotide.domain import FORECAST_SHOPS, LINE
+from promotide.cli import find_jobs
+from promotide.domain import FORECAST_SHOPS, LINE, Backtest
 from promotide.models.forecaster import PROMOTION_MODEL
 from promotide.models.store import ModelStore
-from promotide.plans import evaluation, explanations, requests, runs, selection, training
+from promotide.plans import comparisons, evaluation, explanations, noisy_rows, requests, runs, training, tuning
 from tests.support.compare import assert_same_rows, by_key, values
 from tests.support.messy import messy_rows
 
@@ -64,7 +65,7 @@ def test_promotion_model_beats_the_mean_on_later_plans(spark, sample_dir, traine
     assert log_error_ratio(rows, "prediction", rows["split"] == "TRAIN", rows["split"] == "TEST") < 0.7
 
 
-def test_training_run_is_recorded_and_can_be_searched(spark, sample_dir, store_path, trained):
+def test_training_run_is_recorded(spark, sample_dir, store_path, trained):
     metrics = report(spark, store_path, "metrics")
     yardsticks = evaluation.reference_predictor_report(spark, sample_dir).where("kind = 'wt'")
     assert_same_rows(metrics.where("split = 'TEST' AND predictor != 'model'").select(*yardsticks.columns), yardsticks)
@@ -156,6 +157,15 @@ def test_test_targets_influence_no_forecast(spark, make_tables):
     assert_same_rows(forecasts(1000), unchanged)
 
 
+def test_a_single_shops_run_is_found_by_the_run_search(spark, sample_dir, tmp_path):
+    poland = Backtest(shops=("PL",), pooled=False)
+    rows = training.promo_model_train(spark, sample_dir, spec=QUICK, backtest=poland, store_path=str(tmp_path))
+    assert set(values(rows, "wshop_cd")) == {("PL",)}
+    [found] = runs.run_search(spark, str(tmp_path), shop="PL", max_mae=1e6, max_rmse=1e6).collect()
+    [mae] = rows.where("split = 'TEST'").selectExpr("avg(abs(prediction - target))").first()
+    assert (found.run_name, found.test_mae) == ("promo", pytest.approx(mae))
+
+
 def test_after_promotion_model_beats_the_mean(spark, sample_dir, tmp_path):
     rows = training.after_promo_model_train(spark, sample_dir, store_path=str(tmp_path)).toPandas()
     assert log_error_ratio(rows, "nl_point_prediction", rows["split"] == "TRAIN", rows["split"] == "TEST") < 0.75
@@ -179,7 +189,7 @@ def test_intervals_cover_about_nine_in_ten_later_lines(spark, large_dir):
 
 
 def test_cross_validation_follows_the_time_folds(spark, sample_dir, trained):
-    folds = by_key(selection.time_cross_validation(spark, sample_dir, spec=QUICK), "fold")
+    folds = by_key(tuning.time_cross_validation(spark, sample_dir, spec=QUICK), "fold")
     lines = evaluation.time_folds(spark, sample_dir).toPandas().merge(trained.toPandas())
     assert folds.keys() == {1, 2, 3}
     for number, used in lines.groupby("fold"):
@@ -191,7 +201,7 @@ def test_cross_validation_follows_the_time_folds(spark, sample_dir, trained):
 
 def test_tuning_stores_the_best_trials_model(spark, sample_dir, tmp_path):
     ranges = {"learning_rate": (0.001, 0.2), "depth": (2, 3)}
-    result = selection.promo_model_tune(spark, sample_dir, ranges=ranges, spec=QUICK, store_path=str(tmp_path))
+    result = tuning.promo_model_tune(spark, sample_dir, ranges=ranges, spec=QUICK, store_path=str(tmp_path))
     best, other = sorted(result.collect(), key=lambda trial: trial.loss)
     assert (best.best, other.best) == (True, False)
     assert best.loss == pytest.approx(sum(best.fold_scores) / 3)
@@ -202,7 +212,7 @@ def test_tuning_stores_the_best_trials_model(spark, sample_dir, tmp_path):
 
 def test_huber_search_prefers_the_earliest_of_equal_trials(spark, messy_dir, tmp_path):
     options = {"trials": 2, "deltas": (15, 20), "store_path": str(tmp_path)}
-    first, second = sorted(selection.huber_delta_search(spark, messy_dir, **options).collect())
+    first, second = sorted(tuning.huber_delta_search(spark, messy_dir, **options).collect())
     assert first.delta != second.delta
     assert first.loss == second.loss < math.inf
     assert (first.best, second.best) == (True, False)
@@ -210,19 +220,20 @@ def test_huber_search_prefers_the_earliest_of_equal_trials(spark, messy_dir, tmp
 
 
 def test_noise_sweeps_choose_the_least_test_error(spark, sample_dir, tmp_path):
-    options = {"spec": QUICK, "max_batches": 2}
-    steps = selection.noisy_row_sweep(spark, sample_dir, batch_size=40, store_path=str(tmp_path), **options).toPandas()
+    options = {"spec": QUICK, "suspects": 120}
+    steps = noisy_rows.noisy_row_sweep(spark, sample_dir, batch_size=40, store_path=str(tmp_path), **options).toPandas()
     pooled = steps.groupby("dropped_rows")["pooled_test_rmse"].max()
     assert pooled.index.tolist() == [0, 40, 80]
     assert set(steps.loc[steps["chosen"], "dropped_rows"]) == {pooled.idxmin()} != {0}
     assert report(spark, tmp_path, "dropped_lines").count() == pooled.idxmin()
     assert logged_runs(tmp_path)["tags"][0]["filtered"] == "True"
 
-    sizes = by_key(selection.noise_batch_size_sweep(spark, sample_dir, batch_sizes=[40, 9999], **options), "batch_size")
+    compared = noisy_rows.noise_batch_size_sweep(spark, sample_dir, batch_sizes=[40, 9999], **options)
+    sizes = by_key(compared, "batch_size")
     assert sizes[40][3:] == pytest.approx((pooled.idxmin(), pooled[0], sizes[40].test_mae, pooled.min(), True))
     assert (sizes[9999].dropped_rows, sizes[9999].test_rmse, sizes[9999].best) == (0, sizes[9999].rmse_before, False)
 
-    strict = selection.noise_batch_size_sweep(spark, sample_dir, batch_sizes=[40], overfit_limit=0, **options)
+    strict = noisy_rows.noise_batch_size_sweep(spark, sample_dir, batch_sizes=[40], overfit_limit=0, **options)
     assert strict.first().dropped_rows == 0
 
 
@@ -230,8 +241,8 @@ def test_shop_models_see_only_their_own_shop(spark, make_tables, messy_dir, tmp_
     rows = messy_rows(seed=1)
     rows["plan_items"] = [row for row in rows["plan_items"] if row["wshop_cd"] == "DE" or row["range_plan_cd"] > 2100]
     spec = QUICK.with_settings(min_leaf_rows=2)
-    alone = selection.shop_vs_pooled_models(spark, make_tables(**rows), spec=spec)
-    together = selection.shop_vs_pooled_models(spark, messy_dir, spec=spec, store_path=str(tmp_path))
+    alone = comparisons.shop_vs_pooled_models(spark, make_tables(**rows), spec=spec)
+    together = comparisons.shop_vs_pooled_models(spark, messy_dir, spec=spec, store_path=str(tmp_path))
     assert_same_rows(*(result.where("wshop_cd = 'DE'").drop("pooled_prediction") for result in (alone, together)))
     assert set(values(alone.where("wshop_cd = 'PL'"), "n_shop_train", "shop_prediction")) == {(0, None)}
     assert report(spark, tmp_path, "shop_vs_pooled").dropna().count() == 2
@@ -240,12 +251,12 @@ def test_shop_models_see_only_their_own_shop(spark, make_tables, messy_dir, tmp_
 def test_lines_stay_without_predictions_if_no_shop_has_training_rows(spark, make_tables):
     rows = messy_rows(seed=1)
     rows["plan_items"] = [row for row in rows["plan_items"] if row["range_plan_cd"] > 2100]
-    scored = selection.shop_vs_pooled_models(spark, make_tables(**rows))
+    scored = comparisons.shop_vs_pooled_models(spark, make_tables(**rows))
     assert set(values(scored, "n_shop_train", "pooled_prediction", "shop_prediction")) == {(0, None, None)}
 
 
 def test_decay_sweep_ranks_and_logs_all_combinations(spark, sample_dir, tmp_path):
-    rows = selection.decay_variant_sweep(spark, sample_dir, store_path=str(tmp_path)).toPandas().sort_values("position")
+    rows = comparisons.decay_variant_sweep(spark, sample_dir, store_path=str(tmp_path)).sort("position").toPandas()
     assert len(rows.filter(like="_decay").drop_duplicates()) == rows["test_mae"].nunique() == 256
     assert (rows["test_mae"] + rows["test_rmse"]).is_monotonic_increasing
     logged = logged_runs(tmp_path)
@@ -253,9 +264,9 @@ def test_decay_sweep_ranks_and_logs_all_combinations(spark, sample_dir, tmp_path
     assert {len(json.loads(params)["inputs"]) for params in logged["params_json"]} == {15}
 
 
-@pytest.mark.parametrize(
-    "job",
-    [training.promo_model_train, training.request_forecast, selection.promo_model_tune, explanations.tv_ablation],
-)
+MODEL_MODULES = {module.__name__ for module in (training, tuning, noisy_rows, comparisons, explanations)}
+
+
+@pytest.mark.parametrize("job", [job for job in find_jobs().values() if job.__module__ in MODEL_MODULES])
 def test_nothing_to_learn_from_gives_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

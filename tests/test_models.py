@@ -167,8 +167,8 @@ def test_spoiled_lines_are_ranked_most_harmful(train, held_out):
     sweep = NoiseSweep(rows, SPEC)
     assert sweep.dropped(150).where("item_ian % 20 = 0").count() >= 145
     assert sweep.kept(150).count() == rows.count() - 150
-    assert list(sweep.steps(150, max_batches=2)) == [0, 150, 300]
-    assert list(sweep.steps(10_000, max_batches=None)) == [0]
+    assert list(sweep.steps(150, suspects=450)) == [0, 150, 300]
+    assert list(sweep.steps(10_000, suspects=None)) == [0]
 
 
 def test_a_fold_learns_nothing_from_later_lines(train):

@@ -11,10 +11,24 @@ from tests.support.tables import SHOPS, add_file, link, planned, request, sale,
 HOT_ITEM = 0
 
 
-def executed_plan(frame):
-    """Run the frame and describe the plan that adaptive execution ended with."""
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """Run a job and describe the plans that adaptive execution ended with, those of its checkpoints included."""
+    frame_type, executed = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def recording_checkpoint(frame):
+        executed.append(frame)
+        return checkpoint(frame)
+
+    def run(job, *arguments, **options):
+        result = job(*arguments, **options)
+        result.collect()
+        plans = [frame._jdf.queryExecution().executedPlan().toString() for frame in (*executed, result)]
+        return "\n".join(plan.split("== Initial Plan ==")[0] for plan in plans)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording_checkpoint)
+    return run
 
 
 @pytest.fixture(scope="module")
@@ -67,14 +81,15 @@ def skewed_dir(make_tables):
         (features.training_set_build, ["src_familygrp_cd", "mdm_item_sid"]),
         (baselines.promo_baseline, ["pre_item_ian", "src_familygrp_cd"]),
         (baselines.predecessor_history, ["pre_item_ian"]),
-        (baselines.predecessor_chain_sales, ["found"]),
+        (baselines.predecessor_chain_sales, ["next", "found"]),
         (requests.request_features, ["item_ian"]),
         (requests.request_promo_type_pivot, ["item_ian"]),
+        (requests.request_validation, ["item_ian"]),
         (sales.sales_before_cutoff, ["cutoff_time"]),
     ],
 )
-def test_joins_on_a_hot_key_are_split(cluster, skewed_dir, job, hot_keys):
-    split_keys = re.findall(r"Join\(skew=true\) \[(.*?)\]", executed_plan(job(cluster, skewed_dir)))
+def test_joins_on_a_hot_key_are_split(executed_plans, cluster, skewed_dir, job, hot_keys):
+    split_keys = re.findall(r"Join\(skew=true\) \[(.*?)\]", executed_plans(job, cluster, skewed_dir))
     for key in hot_keys:
         assert any(key in keys for keys in split_keys)
 
@@ -83,22 +98,22 @@ def test_joins_on_a_hot_key_are_split(cluster, skewed_dir, job, hot_keys):
     "job",
     [evaluation.modelling_rows, evaluation.time_folds, monitoring.relative_error_density, monitoring.tv_rank_test],
 )
-def test_nothing_pairs_all_rows_or_gathers_them_in_one_task(spark, messy_dir, job):
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", executed_plan(job(spark, messy_dir)))
+def test_nothing_pairs_all_rows_or_gathers_them_in_one_task(executed_plans, spark, messy_dir, job):
+    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition", executed_plans(job, spark, messy_dir))
 
 
-def test_filters_and_columns_reach_the_scan_of_the_sales(spark, messy_dir):
-    plan = executed_plan(features.training_spine(spark, messy_dir, shop="DE"))
+def test_filters_and_columns_reach_the_scan_of_the_sales(executed_plans, spark, messy_dir):
+    plan = executed_plans(features.training_spine, spark, messy_dir, shop="DE")
     [scan] = [step for step in plan.splitlines() if "shop_sales" in step]
     assert "EqualTo(wshop_cd,DE)" in scan
     assert re.findall(r"(\w+)#", scan.split("]")[0]) == ["item_ian", "wshop_cd", "sales_type", "continuous_sales_price"]
 
 
-def test_worst_forecasts_are_cut_down_before_their_shuffle(spark, messy_dir):
-    assert re.search(r"WindowGroupLimit .* 20, Partial", executed_plan(monitoring.worst_forecasts(spark, messy_dir)))
+def test_worst_forecasts_are_cut_down_before_their_shuffle(executed_plans, spark, messy_dir):
+    assert re.search(r"WindowGroupLimit .* 20, Partial", executed_plans(monitoring.worst_forecasts, spark, messy_dir))
 
 
-def test_member_lists_are_never_shuffled(spark, messy_dir):
-    plan = executed_plan(uncertainty.forecast_intervals(spark, messy_dir))
+def test_member_lists_are_never_shuffled(executed_plans, spark, messy_dir):
+    plan = executed_plans(uncertainty.forecast_intervals, spark, messy_dir)
     assert plan.count("Exchange") == 1
     assert "member_means" not in plan.split("Exchange")[0]
