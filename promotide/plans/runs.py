@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from promotide.domain import SHOP
 from promotide.functions.json_leaves import numeric_leaves
+from promotide.operators.joins import Summary
 from promotide.operators.ordering import with_position
 from promotide.sources.batches import BatchTable, KeyedTable
 from promotide.sources.sinks import export_by_shop, read_export
@@ -63,7 +64,8 @@ class MetricStore:
             return
         metrics = self.log.read()
         if merged >= 0:
-            metrics = metrics.join(self.log.read(pending).select("run_id").distinct(), "run_id", "left_semi")
+            touched = Summary(self.log.read(pending).select("run_id").distinct(), ["run_id"])
+            metrics = touched.attach(metrics, "left_semi")
         self.current.upsert(current_metrics(metrics), max(pending))
 
 
@@ -103,7 +105,7 @@ def run_search(
     """
     tables = Tables(spark, data_dir)
     tagged = "struct(run_name, tags.wshop_cd, tags.tuned)"
-    runs = (
+    runs = checkpoint(
         tables.read("run_logs")
         .groupBy("run_id")
         .agg(

@@ -5,8 +5,8 @@ from datetime import date
 
 import pytest
 
-from promotide.plans import baselines, evaluation, features, monitoring, requests, sales, uncertainty
-from tests.support.tables import SHOPS, add_file, link, planned, request, sale, target
+from promotide.plans import baselines, evaluation, features, monitoring, requests, runs, sales, uncertainty
+from tests.support.tables import SHOPS, add_file, link, log_entry, planned, request, sale, target
 
 HOT_ITEM = 0
 
@@ -50,7 +50,7 @@ def cluster(spark):
 
 @pytest.fixture(scope="module")
 def skewed_dir(make_tables):
-    """Half of the links, requests and lines point at one item, one family or no version at all."""
+    """Half of the rows of each table that can have a hot key share one item, family, run or null version."""
 
     def hot(item):
         return HOT_ITEM if item % 2 else item
@@ -70,8 +70,11 @@ def skewed_dir(make_tables):
     )
     # A hot key is split along the tasks that produced it, so a table joined as scanned needs several files.
     versions = [{"mdm_item_sid": item, "item_ian": hot(item), "range_plan_cd": 2101} for item in items]
+    metrics = '{"model": {"test_mae": 1, "test_rmse": 2}}'
+    entries = [log_entry(item, hot(item), metrics, tags={"wshop_cd": "DE", "tuned": "False"}) for item in items]
     for part in range(3):
         add_file(data_dir, "item_master", versions[part::3])
+        add_file(data_dir, "run_logs", entries[part::3])
     return data_dir
 
 
@@ -85,6 +88,7 @@ def skewed_dir(make_tables):
         (requests.request_features, ["item_ian"]),
         (requests.request_promo_type_pivot, ["item_ian"]),
         (requests.request_validation, ["item_ian"]),
+        (runs.run_search, ["run_id"]),
         (sales.sales_before_cutoff, ["cutoff_time"]),
     ],
 )
