@@ -23,6 +23,7 @@ MIN_DISTINCT_VALUES = 20
 # the range. That is at most 4 * 20 * ln(1e12), about 2,200 cells, whatever the sample's size.
 _CELLS_PER_LOG_UNIT = 20
 _FINEST_CELL = 1e-12
+_EXTENT = ["n", "low", "high"]
 
 # Search ranges in standard deviations. The size is the margin from the support's start to the least
 # value or, without such a start, the scale. The shift moves the typical value away from the mean.
@@ -153,28 +154,8 @@ class Samples:
         a task searches the parameters on those. Beside the fit come ``n``, ``low`` and ``high``.
         """
         check_families(families)
-        described = [*self.keys, "n", "low", "high"]
-        extents = self.counts.groupBy(*self.keys).agg(
-            F.expr("sum(weight) AS n"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) AS high"),
-            F.expr("sum(weight * value) / sum(weight) AS middle"),
-            F.expr("count(*) AS n_distinct"),
-        )
-        anchor = "CASE WHEN 2 * value < low + middle THEN low WHEN 2 * value > middle + high THEN high ELSE middle END"
-        step = f"floor({_CELLS_PER_LOG_UNIT} * ln(greatest(abs(value - anchor) / (high - low), {_FINEST_CELL})))"
-        cells = (
-            Summary(extents.where(F.col("n_distinct") >= MIN_DISTINCT_VALUES), self.keys)
-            .attach(self.counts)
-            .withColumn("anchor", F.expr(anchor))
-            .groupBy(*described, "anchor", F.expr("sign(value - anchor)"), F.expr(step))
-            .agg(
-                F.expr("sum(weight) AS weight"),
-                F.expr("least(greatest(sum(weight * value) / sum(weight), min(value)), max(value)) AS centre"),
-            )
-            .select(*described, F.explode(F.lit(list(families))).alias("family"), "centre", "weight")
-        )
-        group = [*described, "family"]
+        cells = self._cells().withColumn("family", F.explode(F.lit(list(families))))
+        group = [*self.keys, *_EXTENT, "family"]
 
         def fit_group(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
             return pd.DataFrame([{**dict(zip(group, key, strict=True)), **_fit_cells(key[-1], cells)}])
@@ -209,3 +190,28 @@ class Samples:
             .groupBy(*fits.columns)
             .agg(F.expr("sum(pow(coalesce(weight, 0) / (n * bin_width) - exp(log_density), 2)) AS rss"))
         )
+
+    def _cells(self) -> DataFrame:
+        """Pool each sample's values in cells with a ``weight`` and a ``centre``; its extremes stay apart."""
+        extents = self.counts.groupBy(*self.keys).agg(
+            F.expr("sum(weight) AS n"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+            F.expr("sum(weight * value) / sum(weight) AS mean"),
+            F.expr("count(*) AS n_distinct"),
+        )
+        anchor = "CASE WHEN 2 * value < low + mean THEN low WHEN 2 * value > mean + high THEN high ELSE mean END"
+        step = f"floor({_CELLS_PER_LOG_UNIT} * ln(greatest(abs(value - anchor) / (high - low), {_FINEST_CELL})))"
+        # Decimals add up to the same in any order, so the search sees the same cells in every run.
+        offset = "double(sum(cast(weight * (value - low) / (high - low) AS decimal(38, 18)))) / sum(weight)"
+        return (
+            Summary(extents.where(F.col("n_distinct") >= MIN_DISTINCT_VALUES), self.keys)
+            .attach(self.counts)
+            .withColumn("anchor", F.expr(anchor))
+            .groupBy(*self.keys, *_EXTENT, "anchor", F.expr("sign(value - anchor)"), F.expr(step))
+            .agg(
+                F.expr("sum(weight) AS weight"),
+                F.expr(f"least(greatest(low + (high - low) * {offset}, min(value)), max(value)) AS centre"),
+            )
+            .select(*self.keys, *_EXTENT, "centre", "weight")
+        )

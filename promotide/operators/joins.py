@@ -1,4 +1,4 @@
-"""Attaching per-group summaries to the rows they describe."""
+"""Joins with a side that is usually small, broadcast only after it has been counted."""
 
 from collections.abc import Sequence
 
@@ -26,3 +26,16 @@ class Summary:
         one takes a shuffle join, whose hot keys adaptive execution splits.
         """
         return rows.join(F.broadcast(self.rows) if self._is_small else self.rows, self.keys, how)
+
+
+class KeyFilter:
+    """The distinct keys of some changed rows, for finding what they touch in large stored tables."""
+
+    def __init__(self, changed: DataFrame, keys: Sequence[str]):
+        self._keys = Summary(changed.select(*keys).distinct(), keys)
+        leading = F.col(keys[0])
+        self._in_range = leading.between(*self._keys.rows.agg(F.min(leading), F.max(leading)).first())
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        """Keep the rows with one of the keys. The range of the first key column lets Parquet skip files."""
+        return self._keys.attach(rows.where(self._in_range), "left_semi").select(*rows.columns)

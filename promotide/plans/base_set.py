@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from promotide.domain import ITEM, LINE, LINE_SCHEMA, SHOP, VERSION
 from promotide.functions.codes import own_brand_flag, promotion_number
-from promotide.operators.joins import Summary
+from promotide.operators.joins import KeyFilter
 from promotide.plans.sales import LINE_TALLY_SCHEMA, add_up_tallies, store_sales_means, summarise_lines, tally_lines
 from promotide.sources import files, lookups
 from promotide.sources.batches import BatchTable
@@ -120,11 +120,11 @@ class BaseSet:
 
     def _merged_with(self, tables: Tables, name: str) -> DataFrame:
         """The stored rows of the shops that a delivery touches, with its lines recomputed."""
-        lines = Summary(self.delivered_rows(name).select(*LINE), LINE)
-        shops = Summary(lines.rows.select(SHOP).distinct(), [SHOP])
-        fresh = _web_sales(add_up_tallies(lines.attach(self._tallies.read(), "left_semi")), tables)
+        delivered = self._tallies.read([name])
+        fresh = _web_sales(add_up_tallies(self._tallies.read().transform(KeyFilter(delivered, LINE))), tables)
         return (
-            shops.attach(self.read(), "left_semi")
+            self.read()
+            .transform(KeyFilter(delivered, [SHOP]))
             .join(fresh.select(*LINE, F.struct(*_WEB_SALES).alias("fresh")), LINE, "left")
             .withColumns({column: F.expr(f"if(fresh IS NULL, {column}, fresh.{column})") for column in _WEB_SALES})
             .select(*self._schema.names)

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from promotide.domain import SHOP
 from promotide.functions.json_leaves import numeric_leaves
-from promotide.operators.joins import Summary
+from promotide.operators.joins import KeyFilter
 from promotide.operators.ordering import with_position
 from promotide.sources.batches import BatchTable, KeyedTable
 from promotide.sources.sinks import export_by_shop, read_export
@@ -64,8 +64,7 @@ class MetricStore:
             return
         metrics = self.log.read()
         if merged >= 0:
-            touched = Summary(self.log.read(pending).select("run_id").distinct(), ["run_id"])
-            metrics = touched.attach(metrics, "left_semi")
+            metrics = metrics.transform(KeyFilter(self.log.read(pending), ["run_id"]))
         self.current.upsert(current_metrics(metrics), max(pending))
 
 

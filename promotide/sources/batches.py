@@ -7,7 +7,7 @@ A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -54,13 +54,6 @@ class BatchTable:
         return self.spark.read.schema(self.schema).parquet(*folders)
 
 
-def _restrict(rows: DataFrame, within: DataFrame) -> DataFrame:
-    """Semi-join, after a range filter on the first column that lets Parquet skip the files outside it."""
-    leading = F.col(within.columns[0])
-    low, high = within.agg(F.min(leading), F.max(leading)).first()
-    return rows.where(leading.between(low, high)).join(within, within.columns, "left_semi").select(*rows.columns)
-
-
 class KeyedTable:
     """A table with one current row per key, changed by numbered upserts.
 
@@ -93,21 +86,21 @@ class KeyedTable:
         """Read the rows that one upsert wrote."""
         return self._changes.read([version]).drop("_version")
 
-    def read(self, within: DataFrame | None = None) -> DataFrame:
-        """Read the current rows; ``within`` holds key columns and restricts the merge to its values."""
-        return self._current(within).drop("_version")
+    def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Read the current rows; ``only`` is a filter on key columns, applied before versions are merged."""
+        return self._current(only).drop("_version")
 
     def _since_snapshot(self) -> tuple[int | None, list[int]]:
         snapshot = max(map(int, self._snapshots.batches()), default=None)
         return snapshot, [version for version in self.versions() if snapshot is None or version > snapshot]
 
-    def _current(self, within: DataFrame | None = None) -> DataFrame:
+    def _current(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         snapshot, recent = self._since_snapshot()
         rows = self._changes.read(recent)
         if snapshot is not None:
             rows = rows.unionByName(self._snapshots.read([snapshot]))
-        if within is not None:
-            rows = _restrict(rows, within)
+        if only is not None:
+            rows = only(rows)
         if len(recent) + (snapshot is not None) <= 1:
             return rows
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from promotide.domain import CONFIDENCE, ITEM, LINE, PLAN, SHOP, WIDTH_CUTS
 from promotide.functions.dates import utc_month
 from promotide.operators.intervals import WidthCuts, uncertainty_class
+from promotide.operators.joins import KeyFilter
 from promotide.plans.base_set import open_base_set
 from promotide.plans.monitoring import MODEL
 from promotide.plans.requests import REQUEST, features_of
@@ -84,7 +85,7 @@ def stream_interval_monitor(
     key = [MODEL, SHOP, "month"]
     counts = (
         logged_intervals(planned, confidence)
-        .join(actual_sales(tables), LINE, "left")
+        .join(checkpoint(actual_sales(tables)), LINE, "left")
         .withColumns({"month": utc_month(F.col("scored_at")), "class": uncertainty_class(F.col("width"), cuts)})
         .groupBy(*key)
         .agg(
@@ -107,10 +108,10 @@ def stream_run_metrics(
     return keep_current(metrics, path or new_folder(spark, "run_metrics"), RUN_METRIC)
 
 
-def _progress(days: DataFrame, tables: Tables) -> DataFrame:
+def _progress(days: DataFrame, planned: DataFrame) -> DataFrame:
     """Sum up lines from their units per day, of which a line has at most one row per calendar day."""
     return (
-        days.join(tables.read_once("plan_items").select(*LINE, "promo_qty"), LINE)
+        days.join(planned.select(*LINE, "promo_qty").distinct(), LINE)
         .withColumn("sold_so_far", F.sum("day_units").over(Window.partitionBy(*LINE).orderBy("time_index")))
         .groupBy(*LINE, "promo_qty")
         .agg(
@@ -143,12 +144,13 @@ def stream_promo_progress(
     # With the plan first, a batch of recent sales doesn't read the stored days of older plans.
     by_plan = [PLAN, SHOP, ITEM]
     days = KeyedTable(spark, f"{path}/days", daily_units.schema, [*by_plan, "time_index"])
-    progress = KeyedTable(spark, f"{path}/table", _progress(days.read(), tables).schema, LINE)
+    planned = tables.read("plan_items")
+    progress = KeyedTable(spark, f"{path}/table", _progress(days.read(), planned).schema, LINE)
 
     def update(changed_days: DataFrame, number: int) -> bool:
         was_read = days.upsert(changed_days, number)
-        changed_lines = days.changes(number).select(*by_plan).distinct()
-        progress.upsert(_progress(days.read(within=changed_lines), tables), number)
+        touched = KeyFilter(days.changes(number), by_plan)
+        progress.upsert(_progress(days.read(only=touched), touched(planned)), number)
         return was_read
 
     catch_up(daily_units, path, "update", update)

@@ -3,6 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from promotide.operators.joins import KeyFilter
 from promotide.sources import workspace
 from promotide.sources.batches import BatchTable, KeyedTable
 from promotide.sources.schemas import SCHEMAS
@@ -103,7 +104,7 @@ def test_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
         assert table.upsert(rows(version), version)
     assert not table.upsert(rows(0), 12)
     assert values(table.read()) == [(8, 8), (9, 9), (10, 10), (11, 11), (12, 12), (13, 12)]
-    assert values(table.read(within=spark.range(12, 20))) == [(12, 12), (13, 12)]
+    assert values(table.read(only=KeyFilter(spark.range(12, 20), ["id"]))) == [(12, 12), (13, 12)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
