@@ -166,7 +166,10 @@ def request_promo_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_validation(spark: SparkSession, data_dir: str, *, quarantine_path: str | None = None) -> DataFrame:
-    """Tell whether each request can be answered, and store the faulty ones whole, with the first reason."""
+    """Tell whether each request can be answered, and store the faulty ones whole, with the first reason.
+
+    Each run writes a quarantine table of its own, so ``quarantine_path`` must not exist yet.
+    """
     tables = Tables(spark, data_dir)
     requests = tables.read_once("forecast_requests")
     lines = checkpoint(past_lines(tables).select(*LINE))

@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 _SETTING = "spark.checkpoint.dir"
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Tell whether the session runs in local mode."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
@@ -16,8 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(_SETTING, None)
-        single_machine = context.master == "local" or context.master.startswith("local[")
-        if not configured and not single_machine:
+        if not configured and not is_single_machine(spark):
             raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="promotide-"))
     return context.getCheckpointDir()

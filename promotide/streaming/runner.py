@@ -1,10 +1,32 @@
 """Running a stream until it has caught up, with every micro-batch stored exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from promotide.sources.batches import KeyedTable
+from promotide.sources.workspace import is_single_machine
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
+    """In local mode, start a stream with at most one state partition per core.
+
+    Each partition commits its own files in every batch, and adaptive execution can't merge them.
+    A cluster keeps its configured number.
+    """
+    configured, cores = spark.conf.get(_PARTITIONS), spark.sparkContext.defaultParallelism
+    if not is_single_machine(spark) or int(configured) <= cores:
+        yield
+        return
+    spark.conf.set(_PARTITIONS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
 
 
 def catch_up(stream: DataFrame, path: str, output_mode: str, store: Callable[[DataFrame, int], bool]) -> None:
@@ -19,13 +41,14 @@ def catch_up(stream: DataFrame, path: str, output_mode: str, store: Callable[[Da
             # The stream's state only advances when the batch is read.
             batch.write.format("noop").mode("append").save()
 
-    query = (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{path}/checkpoint")
         .foreachBatch(handle)
         .trigger(availableNow=True)
-        .start()
     )
+    with _state_sized_for_machine(stream.sparkSession):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -104,6 +104,14 @@ def test_forecast_takes_nulls_unseen_categories_and_extra_columns(spark, model):
         model.forecast(rows.drop("price", "medium"))
 
 
+def test_a_stream_is_scored_like_a_table(spark, tmp_path, model, held_out):
+    held_out.write.parquet(f"{tmp_path}/in")
+    scored = model.forecast(spark.readStream.schema(held_out.schema).parquet(f"{tmp_path}/in"))
+    writer = scored.writeStream.option("checkpointLocation", f"{tmp_path}/state").trigger(availableNow=True)
+    writer.start(f"{tmp_path}/out").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), model.forecast(held_out))
+
+
 def test_stored_model_forecasts_as_before(spark, tmp_path, model, held_out):
     store = ModelStore(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError, match="No model 'toy'"):

@@ -46,3 +46,11 @@ def test_stream_resumes_without_losing_or_repeating_rows(spark, make_tables, tmp
 
     assert_matches_sql(run(), sql, data_dir)
     assert_matches_sql(run(), sql, data_dir)
+
+
+def test_local_state_is_sized_by_cores_and_the_session_keeps_its_setting(spark, messy_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    jobs.stream_sales_aggregates(session, messy_dir, path=str(tmp_path))
+    assert len(list((tmp_path / "checkpoint/state/0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
