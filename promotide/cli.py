@@ -6,6 +6,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass, replace
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,11 +52,11 @@ _MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """A job is a public function whose first parameters are ``spark`` and ``data_dir``."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -111,9 +112,9 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Carry out one command and return the exit status."""
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> int:
+    """Carry out one command on the jobs of ``modules`` and return the exit status."""
+    jobs = find_jobs(modules)
     parser = _parser(list(jobs))
     request = parser.parse_args(arguments)
     if request.command == "list":

@@ -4,26 +4,27 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Return the Hadoop file system that holds a path, and the path in Hadoop's form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a pattern, in name order."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
 def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file; fails if the path is taken."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
@@ -33,7 +34,7 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
