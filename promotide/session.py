@@ -15,6 +15,16 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Iterative jobs meet the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine most jobs are short, and spend their time on buffers and bookkeeping meant for a cluster.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
@@ -23,4 +33,5 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("promotide")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    local = LOCAL_SETTINGS if master and master.split("[")[0] == "local" else {}
+    return builder.config(map={**RECOMMENDED_SETTINGS, **local, **(settings or {})}).getOrCreate()
