@@ -9,15 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from promotide.domain import ITEM, LINE, LINE_SCHEMA, SHOP, VERSION
+from promotide.domain import ITEM, LINE, LINE_SCHEMA, PLAN, SHOP, VERSION
 from promotide.functions.codes import own_brand_flag, promotion_number
 from promotide.operators.joins import KeyFilter
-from promotide.plans.sales import LINE_TALLY_SCHEMA, add_up_tallies, store_sales_means, summarise_lines, tally_lines
+from promotide.plans.sales import (
+    LINE_TALLY_SCHEMA,
+    add_up_tallies,
+    missing_tallies,
+    store_sales_means,
+    summarise_lines,
+    tally_lines,
+)
 from promotide.sources import files, lookups
 from promotide.sources.batches import BatchTable
 from promotide.sources.sinks import read_partitioned, store_partitioned
-from promotide.sources.tables import Tables, only_shops
-from promotide.sources.workspace import new_folder
+from promotide.sources.tables import Shops, Tables, only_shops
+from promotide.sources.workspace import checkpoint, new_folder
 
 BASE_SET_SCHEMA = f"""
     {LINE_SCHEMA}, mdm_item_name string, brand_type_cd string, wt_promo_type int,
@@ -63,9 +70,10 @@ def _web_sales(tallies: DataFrame, tables: Tables) -> DataFrame:
 class BaseSet:
     """The stored base set: plain Parquet with one folder per shop.
 
-    A set can be rebuilt from all sales (``export``) or be kept current by deliveries of new sales
-    (``load_history``, then ``apply_delivery``). The latter keeps additive tallies of every delivery
-    beside the set, so that means and usual prices stay exact without reading old sales again.
+    A set is either rebuilt from all sales (``export``) or kept current by deliveries of new sales
+    (``load_history``, then ``apply_delivery`` or ``catch_up``). The latter keeps additive tallies of every
+    delivery beside the set, so that means and usual prices stay exact without reading old sales again,
+    and divides each shop's folder by plan, so that a delivery rewrites only the plans it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -79,7 +87,7 @@ class BaseSet:
         """Read all shops or one; fails if nothing is stored for what is asked."""
         if not files.exists(self.spark, self.path):
             raise FileNotFoundError(f"No base set is stored at {self.path}; export it first")
-        rows = only_shops(read_partitioned(self.spark, self.path, self._schema), shop)
+        rows = only_shops(read_partitioned(self.spark, self.path, self._schema, self._folders()), shop)
         if shop is not None and rows.isEmpty():
             raise FileNotFoundError(f"No base set is stored for shop {shop!r} at {self.path}; export it first")
         return rows
@@ -88,26 +96,44 @@ class BaseSet:
         """Rebuild the shops that ``tables`` covers from all their sales, and leave the other shops."""
         self._write(tables, tally_lines(tables.read("shop_sales")))
 
+    def has_history(self) -> bool:
+        """Tell whether the set is ready to take deliveries."""
+        return files.exists(self.spark, self._marker(_HISTORY))
+
     def load_history(self, tables: Tables, sales: DataFrame) -> None:
         """Write the first set from ``sales``, ready to take deliveries. Does nothing the second time."""
-        if not self._is_applied(_HISTORY):
-            self._tallies.append(tally_lines(sales), _HISTORY)
-            self._write(tables, self._tallies.read([_HISTORY]))
-            self._mark_applied(_HISTORY)
+        if self.has_history():
+            return
+        if files.glob(self.spark, f"{self.path}/{SHOP}=*") and PLAN not in self._folders():
+            raise FileExistsError(f"{self.path} holds an exported base set; one that takes deliveries needs a new path")
+        self._tallies.append(tally_lines(sales), _HISTORY)
+        self._write(tables, self._tallies.read([_HISTORY]))
+        self._mark_applied(_HISTORY)
 
     def apply_delivery(self, tables: Tables, sales: DataFrame, name: str) -> None:
         """Bring the lines that ``sales`` concerns up to date. A name is applied once, whatever stops."""
-        if not self._is_applied(_HISTORY):
-            raise FileNotFoundError(f"The base set at {self.path} has no sales history to add deliveries to")
-        self._publish_staged()
-        if not self._is_applied(name):
-            self._tallies.append(tally_lines(sales), name)
-            self._staged.append(self._merged_with(tables, name), name)
-            self._publish_staged()
+        self._apply_pending(tables)
+        self._tallies.append(tally_lines(sales), name)
+        self._apply_pending(tables)
+
+    def catch_up(self, tables: Tables) -> None:
+        """Deliver whatever the sales table holds beyond all deliveries so far, judged by contents alone.
+
+        This reads all sales, and so also takes in rows that were backdated, corrected or withdrawn.
+        """
+        self._apply_pending(tables)
+        missing = checkpoint(missing_tallies(tally_lines(tables.read("shop_sales")), self._tallies.read()))
+        if not missing.isEmpty():
+            self._tallies.append(missing, f"catch-up-{len(self._tallies.batches())}")
+            self._apply_pending(tables)
 
-    def delivered_rows(self, name: str) -> DataFrame:
-        """Count a delivery's sales rows per line, as ``new_rows``."""
-        return self._tallies.read([name]).groupBy(*LINE).agg(F.sum("n_rows").alias("new_rows"))
+    def delivered_rows(self) -> DataFrame:
+        """Count per line the sales rows that were delivered since the history, as ``new_rows``."""
+        deliveries = self._tallies.read(self._tallies.batches().keys() - {_HISTORY})
+        return deliveries.groupBy(*LINE).agg(F.sum("n_rows").alias("new_rows"))
+
+    def _folders(self) -> list[str]:
+        return [SHOP, PLAN] if files.exists(self.spark, self._tallies.path) else [SHOP]
 
     def _write(self, tables: Tables, tallies: DataFrame) -> None:
         store_sales = store_sales_means(tables.spark, tables.data_dir).withColumnRenamed("client_cd", SHOP)
@@ -116,33 +142,38 @@ class BaseSet:
             .join(_web_sales(tallies, tables), LINE, "left")
             .join(only_shops(store_sales, tables.shops), [SHOP, VERSION], "left")
         )
-        store_partitioned(lookups.with_embeddings(rows, tables).select(*self._schema.names), self.path)
+        self._store(lookups.with_embeddings(rows, tables).select(*self._schema.names), tables.shops)
+
+    def _store(self, rows: DataFrame, shops: Shops) -> None:
+        folders = self._folders()
+        store_partitioned(rows.hint("rebalance", *folders) if PLAN in folders else rows, self.path, folders, shops)
 
     def _merged_with(self, tables: Tables, name: str) -> DataFrame:
-        """The stored rows of the shops that a delivery touches, with its lines recomputed."""
+        """The stored rows of the shops and plans that a delivery touches, with its lines recomputed."""
         delivered = self._tallies.read([name])
         fresh = _web_sales(add_up_tallies(self._tallies.read().transform(KeyFilter(delivered, LINE))), tables)
         return (
             self.read()
-            .transform(KeyFilter(delivered, [SHOP]))
+            .transform(KeyFilter(delivered, [PLAN, SHOP]))
             .join(fresh.select(*LINE, F.struct(*_WEB_SALES).alias("fresh")), LINE, "left")
             .withColumns({column: F.expr(f"if(fresh IS NULL, {column}, fresh.{column})") for column in _WEB_SALES})
             .select(*self._schema.names)
         )
 
-    def _publish_staged(self) -> None:
-        """Swapping a shop's folder isn't atomic, so it is done from a staged copy and redone after a stop."""
+    def _apply_pending(self, tables: Tables) -> None:
+        """Swapping folders isn't atomic, so it is done from a staged copy and redone after a stop."""
+        if not self.has_history():
+            raise FileNotFoundError(f"The base set at {self.path} has no sales history to add deliveries to")
         applied = {marker.rsplit("/", 1)[1] for marker in files.glob(self.spark, self._marker("*"))}
-        for name in self._staged.batches().keys() - applied:
-            store_partitioned(self._staged.read([name]), self.path)
+        for name in self._tallies.batches().keys() - applied:
+            if not self._staged.batches(name):
+                self._staged.append(self._merged_with(tables, name), name)
+            self._store(self._staged.read([name]), shops=[])
             self._mark_applied(name)
 
     def _marker(self, name: str) -> str:
         return f"{self.path}/_applied/{name}"
 
-    def _is_applied(self, name: str) -> bool:
-        return files.exists(self.spark, self._marker(name))
-
     def _mark_applied(self, name: str) -> None:
         files.create_text(self.spark, self._marker(name))
 
@@ -169,12 +200,15 @@ def base_set_late_sales_upsert(
 ) -> DataFrame:
     """Store the base set from the sales loaded before a moment, then upsert all later arrivals.
 
-    The result equals a full export. ``new_rows`` counts each line's sales rows in the delivery.
+    The result equals a full export, also when a later run on the same ``path`` finds the sales changed.
+    ``new_rows`` counts each line's sales rows that came after the first load.
     """
     tables = Tables(spark, data_dir)
     sales = tables.read("shop_sales")
-    delivery = f"since-{int(first_load_end.timestamp())}"
     base_set = BaseSet(spark, path or new_folder(spark, "base_set"))
-    base_set.load_history(tables, sales.where(F.col("loaded_at") < first_load_end))
-    base_set.apply_delivery(tables, sales.where(F.col("loaded_at") >= first_load_end), delivery)
-    return base_set.read().join(base_set.delivered_rows(delivery), LINE, "left").fillna({"new_rows": 0})
+    if base_set.has_history():
+        base_set.catch_up(tables)
+    else:
+        base_set.load_history(tables, sales.where(F.col("loaded_at") < first_load_end))
+        base_set.apply_delivery(tables, sales.where(F.col("loaded_at") >= first_load_end), "first-arrivals")
+    return base_set.read().join(base_set.delivered_rows(), LINE, "left").fillna({"new_rows": 0})

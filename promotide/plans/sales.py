@@ -19,8 +19,8 @@ _TALLIES = {
     "n_rows": "count(*)",
     "units": "sum(order_qty)",
     "n_quantities": "count(order_qty)",
-    "units_nl": "sum(order_qty) FILTER (WHERE sales_type = 'nl')",
-    "n_quantities_nl": "count(order_qty) FILTER (WHERE sales_type = 'nl')",
+    "units_nl": "sum(if(sales_type = 'nl', order_qty, NULL))",
+    "n_quantities_nl": "count(if(sales_type = 'nl', order_qty, NULL))",
 }
 _MEANS = {
     "n_rows": "sum(n_rows)",
@@ -39,13 +39,13 @@ def _aggregates(definitions: dict[str, str]) -> list[Column]:
 
 def _usual_price() -> Column:
     """Aggregate over rows counted by ``price``: the most frequent non-null one, the smallest on ties."""
-    return F.expr("min_by(price, struct(-n_rows, price)) FILTER (WHERE price IS NOT NULL) AS nl_price")
+    return F.expr("min_by(price, struct(-n_rows, price)) FILTER (WHERE price IS NOT NULL AND n_rows > 0) AS nl_price")
 
 
-def tally_lines(sales: DataFrame) -> DataFrame:
-    """Reduce sales rows to tallies per line and after-promotion price, which can be stored and added up."""
+def tally_lines(sales: DataFrame, *more: Column) -> DataFrame:
+    """Reduce sales rows to additive tallies, and any ``more`` aggregates, per line and after-promotion price."""
     price = F.expr("if(sales_type = 'nl', continuous_sales_price, NULL) AS price")
-    return sales.where(F.col(PLAN).isNotNull()).groupBy(*LINE, price).agg(*_aggregates(_TALLIES))
+    return sales.where(F.col(PLAN).isNotNull()).groupBy(*LINE, price).agg(*_aggregates(_TALLIES), *more)
 
 
 def add_up_tallies(tallies: DataFrame) -> DataFrame:
@@ -53,9 +53,15 @@ def add_up_tallies(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy(*LINE, "price").agg(*[F.sum(name).alias(name) for name in _TALLIES])
 
 
-def summarise_lines(tallies: DataFrame) -> DataFrame:
+def missing_tallies(wanted: DataFrame, stored: DataFrame) -> DataFrame:
+    """The tallies that must be added to the ``stored`` ones to get the ``wanted`` ones."""
+    negated = stored.withColumns({name: -F.col(name) for name in _TALLIES})
+    return add_up_tallies(wanted.unionByName(negated)).where(" OR ".join(f"{name} != 0" for name in _TALLIES))
+
+
+def summarise_lines(tallies: DataFrame, *more: Column) -> DataFrame:
     """Give each line's ``n_rows``, ``daily_sales``, ``daily_sales_nl`` and ``nl_price`` from its tallies."""
-    return tallies.groupBy(*LINE).agg(*_aggregates(_MEANS), _usual_price())
+    return tallies.groupBy(*LINE).agg(*_aggregates(_MEANS), _usual_price(), *more)
 
 
 def usual_item_prices(tables: Tables) -> DataFrame:

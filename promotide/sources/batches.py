@@ -5,6 +5,7 @@ folders, so a half-written attempt is harmless and nothing is ever overwritten o
 A table has one writer at a time.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -28,9 +29,9 @@ class BatchTable:
     path: str
     schema: StructType | str
 
-    def batches(self) -> dict[str, str]:
-        """Map the name of each complete batch to its folder."""
-        markers = files.glob(self.spark, f"{self.path}/batch=*/attempt=*/{_MARKER}")
+    def batches(self, only: str | int = "*") -> dict[str, str]:
+        """Map the name of each complete batch, or of ``only`` one, to its folder."""
+        markers = files.glob(self.spark, f"{self.path}/batch={only}/attempt=*/{_MARKER}")
         folders = [marker.removesuffix(f"/{_MARKER}") for marker in markers]
         return {folder.split("/")[-2].removeprefix("batch="): folder for folder in folders}
 
@@ -38,7 +39,7 @@ class BatchTable:
         """Store the rows unless the table has this batch already; tell whether they were stored."""
         if not re.fullmatch(r"[\w.-]+", str(batch), re.ASCII):
             raise ValueError(f"A batch name may hold letters, digits, '_', '.' and '-', not {batch!r}")
-        if str(batch) in self.batches():
+        if self.batches(batch):
             return False
         folder = f"{self.path}/batch={batch}/attempt={uuid.uuid4().hex}"
         rows.write.parquet(folder)
@@ -47,8 +48,7 @@ class BatchTable:
 
     def read(self, batches: Iterable[str | int] | None = None) -> DataFrame:
         """Read the named batches, by default all."""
-        stored = self.batches()
-        folders = list(stored.values()) if batches is None else [stored[str(name)] for name in batches]
+        folders = self.batches().values() if batches is None else [self.batches(name)[str(name)] for name in batches]
         if not folders:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -58,50 +58,69 @@ class KeyedTable:
     """A table with one current row per key, changed by numbered upserts.
 
     An upsert writes only the changed rows and reading takes each key's newest row. After
-    ``snapshot_every`` upserts the current rows are written out, so that reads stay short.
+    ``snapshot_every`` upserts the current rows are compacted into a snapshot. Changes are filed under the
+    snapshot they follow, so older ones are never read or listed again.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], snapshot_every: int = 20
     ):
-        versioned = StructType(list(schema.fields)).add("_version", "long")
-        self._changes = BatchTable(spark, f"{path}/changes", versioned)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", versioned)
+        self._spark, self._path = spark, path
+        self._schema = StructType(list(schema.fields)).add("_version", "long")
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", self._schema)
         self._key = list(key)
         self._snapshot_every = snapshot_every
 
-    def versions(self) -> list[int]:
-        """List the upserts applied so far."""
-        return sorted(map(int, self._changes.batches()))
+    def latest_version(self) -> int:
+        """The number of the last upsert, or -1 before the first."""
+        snapshot, recent = self._since_snapshot()
+        return max(recent, default=snapshot)
 
     def upsert(self, rows: DataFrame, version: int) -> bool:
         """Apply rows that are unique in the key, unless this version is applied; tell whether it was new."""
-        applied = self._changes.append(rows.withColumn("_version", F.lit(version).cast("long")), version)
+        applied = self._changes_for(version).append(rows.withColumn("_version", F.lit(version).cast("long")), version)
         _, recent = self._since_snapshot()
         if len(recent) >= self._snapshot_every:
-            self._snapshots.append(self._current(), recent[-1])
+            # In key order, a filter on the first key column skips most of a snapshot's files.
+            self._snapshots.append(self._current().orderBy(*self._key), recent[-1])
         return applied
 
     def changes(self, version: int) -> DataFrame:
         """Read the rows that one upsert wrote."""
-        return self._changes.read([version]).drop("_version")
+        return self._changes_for(version).read([version]).drop("_version")
+
+    def superseded(self) -> list[str]:
+        """List the folders that no read or replay needs any more, for the table's owner to remove."""
+        retired = [-1, *sorted(map(int, self._snapshots.batches()))][:-2]
+        folders = [self._changes_after(snapshot).path for snapshot in retired]
+        folders += [f"{self._snapshots.path}/batch={snapshot}" for snapshot in retired]
+        return [folder for folder in folders if files.exists(self._spark, folder)]
 
     def read(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Read the current rows; ``only`` is a filter on key columns, applied before versions are merged."""
         return self._current(only).drop("_version")
 
-    def _since_snapshot(self) -> tuple[int | None, list[int]]:
-        snapshot = max(map(int, self._snapshots.batches()), default=None)
-        return snapshot, [version for version in self.versions() if snapshot is None or version > snapshot]
+    def _last_snapshot(self, before: float = math.inf) -> int:
+        return max((number for number in map(int, self._snapshots.batches()) if number < before), default=-1)
+
+    def _changes_after(self, snapshot: int) -> BatchTable:
+        return BatchTable(self._spark, f"{self._path}/changes/after-{snapshot}", self._schema)
+
+    def _changes_for(self, version: int) -> BatchTable:
+        return self._changes_after(self._last_snapshot(before=version))
+
+    def _since_snapshot(self) -> tuple[int, list[int]]:
+        snapshot = self._last_snapshot()
+        return snapshot, sorted(map(int, self._changes_after(snapshot).batches()))
 
     def _current(self, only: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         snapshot, recent = self._since_snapshot()
-        rows = self._changes.read(recent)
-        if snapshot is not None:
+        rows = self._changes_after(snapshot).read(recent)
+        if snapshot >= 0:
             rows = rows.unionByName(self._snapshots.read([snapshot]))
         if only is not None:
             rows = only(rows)
-        if len(recent) + (snapshot is not None) <= 1:
+        if len(recent) + (snapshot >= 0) <= 1:
             return rows
         newest_first = Window.partitionBy(*self._key).orderBy(F.desc("_version"))
         return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")

@@ -1,12 +1,22 @@
-"""Result tables with one folder per shop or plan, so that each can be read and replaced on its own."""
+"""Result tables with one folder per shop or plan, so that each can be read and replaced on its own.
 
-from collections.abc import Sequence
+A rerun replaces all the folders that it was asked for. Spark swaps those that have new rows. One that has
+none now keeps its files and gets the marker ``_EMPTIED``, by which the readers here skip it; other readers
+should do the same. The marker goes when the folder is next swapped.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+import uuid
+from collections.abc import Callable, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from promotide.domain import SHOP
+from promotide.domain import PLAN, SHOP
+from promotide.sources import files
+from promotide.sources.tables import Shops
 
 # Options under which any text, null and number reads back as it was written.
 _FILE_OPTIONS = {
@@ -23,6 +33,9 @@ _FILE_OPTIONS = {
 }
 FILE_TYPES = tuple(_FILE_OPTIONS)
 _SHOP_FOLDER = "shop"
+_EMPTIED = "_EMPTIED"
+# Spark's folder name for a null or empty partition value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _file_options(file_type: str) -> dict[str, str | bool]:
@@ -32,16 +45,65 @@ def _file_options(file_type: str) -> dict[str, str | bool]:
     return _FILE_OPTIONS[file_type]
 
 
-def store_partitioned(rows: DataFrame, path: str, by: Sequence[str] = (SHOP,)) -> DataFrame:
-    """Write Parquet, replacing only the partitions that ``rows`` has, and return the stored table."""
-    rows.write.partitionBy(*by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    return read_partitioned(rows.sparkSession, path, rows.schema)
+def _partition(folder: str, depth: int) -> dict[str, str]:
+    """Read the partition values, as text, from the last names of a folder's path."""
+    pairs = (name.split("=", 1) for name in folder.split("/")[-depth:])
+    return {column: "" if value == _NO_VALUE else unquote(value) for column, value in pairs}
+
+
+def _folders(spark: SparkSession, path: str, depth: int, marker: str = "") -> list[str]:
+    """List a table's partition folders, or only those with a marker."""
+    suffix = marker and f"/{marker}"
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return [found.removesuffix(suffix) for found in files.glob(spark, f"{literal}{'/[^_.]*=*' * depth}{suffix}")]
+
+
+def _replace(
+    spark: SparkSession, writer: DataFrameWriter, path: str, by: Sequence[str], asked: Callable[[dict[str, str]], bool]
+) -> None:
+    """Write the partitions that have rows, and mark the other ones that were ``asked`` for as emptied."""
+    waiting = f"_REPLACING-{uuid.uuid4().hex}"
+    for folder in set(_folders(spark, path, len(by))) - set(_folders(spark, path, len(by), _EMPTIED)):
+        if asked(_partition(folder, len(by))):
+            files.create_text(spark, f"{folder}/{waiting}")
+    writer.partitionBy(*by).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
+    for folder in _folders(spark, path, len(by), waiting):
+        files.create_text(spark, f"{folder}/{_EMPTIED}")
+
+
+def _without_emptied(rows: DataFrame, path: str, depth: int) -> DataFrame:
+    emptied = [_partition(folder, depth) for folder in _folders(rows.sparkSession, path, depth, _EMPTIED)]
+    if not emptied:
+        return rows
+    values = F.concat_ws("/", *[F.coalesce(F.col(column).cast("string"), F.lit("")) for column in emptied[0]])
+    return rows.where(~values.isin(["/".join(partition.values()) for partition in emptied]))
+
+
+def store_partitioned(
+    rows: DataFrame, path: str, by: Sequence[str] = (SHOP,), shops: Shops = None, plans: range | None = None
+) -> DataFrame:
+    """Write Parquet in place of all rows of ``shops`` and ``plans``, by default of all, and return the stored table.
+
+    With an empty list of shops, only the partitions that ``rows`` has are replaced.
+    """
+    shops = [shops] if isinstance(shops, str) else shops
+
+    def asked(partition: dict[str, str]) -> bool:
+        return (shops is None or partition[SHOP] in shops) and (plans is None or int(partition[PLAN]) in plans)
+
+    _replace(rows.sparkSession, rows.write.format("parquet"), path, by, asked)
+    return read_partitioned(rows.sparkSession, path, rows.schema, by)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what ``store_partitioned`` wrote, with its columns in their first order."""
+def read_partitioned(
+    spark: SparkSession, path: str, schema: StructType | None = None, by: Sequence[str] = (SHOP,)
+) -> DataFrame:
+    """Read what ``store_partitioned`` wrote; with its ``schema``, the columns come in their first order."""
+    if schema is None:
+        schema = spark.read.parquet(path).withColumn(SHOP, F.col(SHOP).cast("string")).schema
+    rows = _without_emptied(spark.read.schema(schema).parquet(path), path, len(by))
     # Spark files an empty partition value under null, and a stored row always has a shop.
-    return spark.read.schema(schema).parquet(path).select(*schema.names).fillna({SHOP: ""})
+    return rows.select(*schema.names).fillna({SHOP: ""})
 
 
 def store_new(rows: DataFrame, path: str) -> DataFrame:
@@ -51,21 +113,16 @@ def store_new(rows: DataFrame, path: str) -> DataFrame:
 
 
 def export_by_shop(rows: DataFrame, path: str, file_type: str) -> None:
-    """Write one folder per shop for readers outside Spark; the files keep all their columns."""
+    """Write one folder per shop, in place of all earlier ones; the files keep all their columns."""
     options = _file_options(file_type)
-    (
-        rows.withColumn(_SHOP_FOLDER, F.url_encode(SHOP))
-        .hint("rebalance", _SHOP_FOLDER)
-        .write.format(file_type)
-        .options(**options, partitionOverwriteMode="dynamic")
-        .partitionBy(_SHOP_FOLDER)
-        .mode("overwrite")
-        .save(path)
-    )
+    filed = rows.withColumn(_SHOP_FOLDER, F.url_encode(SHOP)).hint("rebalance", _SHOP_FOLDER)
+    _replace(rows.sparkSession, filed.write.format(file_type).options(**options), path, [_SHOP_FOLDER], lambda _: True)
 
 
 def read_export(spark: SparkSession, path: str, file_type: str, schema: str) -> DataFrame:
     """Read back what ``export_by_shop`` wrote."""
     # An empty CSV field is null under any null marker; a non-empty marker keeps quoted empty text apart.
     reader = spark.read.format(file_type).options(**_file_options(file_type), nullValue="\0")
-    return reader.schema(schema).load(path).drop(_SHOP_FOLDER)
+    if _folders(spark, path, 1):
+        schema = f"{schema}, {_SHOP_FOLDER} string"
+    return _without_emptied(reader.schema(schema).load(path), path, 1).drop(_SHOP_FOLDER)

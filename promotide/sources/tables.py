@@ -60,11 +60,13 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if self._in_catalog:
-            return _as_declared(reader.table(self._location(name)), name)
-        if not files.exists(self.spark, self._location(name)):
+            rows = _as_declared(reader.table(self._location(name)), name)
+        elif files.exists(self.spark, self._location(name)):
+            # The file source refuses the plain path of a single file, but takes a pattern that matches it.
+            rows = reader.schema(SCHEMAS[name]).parquet(self._location(f"{{{name}}}"))
+        else:
             raise FileNotFoundError(f"There is no table at {self._location(name)}")
-        # The file source refuses the plain path of a single file, but takes a pattern that matches it.
-        return reader.schema(SCHEMAS[name]).parquet(self._location(f"{{{name}}}"))
+        return only_shops(rows, self.shops) if SHOP in rows.columns else rows
 
     def register_views(self) -> None:
         """Make every table a temporary view under its name, for ad hoc SQL."""

@@ -1,5 +1,7 @@
 """Storing the base set, keeping it current, and answering requests from it."""
 
+from datetime import UTC, datetime
+
 import pandas as pd
 import pytest
 
@@ -50,14 +52,38 @@ def test_deliveries_add_up_to_a_full_export(spark, messy_dir, tmp_path):
     assert_same_rows(stored.read(), base_set.base_set_export(spark, messy_dir))
 
 
+def test_later_runs_take_in_changed_sales_and_rewrite_only_their_plans(spark, make_tables, tmp_path):
+    late = {"loaded_at": datetime(2023, 5, 1, tzinfo=UTC)}
+    first_sales = [sale(2, 9.0, 1), sale(2, 4.0, 3, **late)]
+
+    def upsert(*sales):
+        data_dir, before = history(make_tables, 1.0, shop_sales=sales), set(tmp_path.glob("wshop_cd=*/*/part-*"))
+        result = base_set.base_set_late_sales_upsert(spark, data_dir, path=str(tmp_path))
+        assert_same_rows(result.drop("new_rows"), base_set.base_set_export(spark, data_dir))
+        written = {file.parent.relative_to(tmp_path) for file in set(tmp_path.glob("wshop_cd=*/*/part-*")) - before}
+        return values(result.where("new_rows != 0"), "daily_sales", "nl_price", "new_rows"), set(map(str, written))
+
+    touched = {"wshop_cd=DE/range_plan_cd=2001"}
+    assert upsert(*first_sales)[0] == [(2, 4, 1)]
+    assert upsert(*first_sales) == ([(2, 4, 1)], set())
+    assert upsert(*first_sales, sale(2, 9.0, 101, **late)) == ([(35, 9, 2)], touched)
+    assert upsert(*first_sales, sale(2, 1.0, 5)) == ([(3, 1, 2)], touched)
+
+
+def test_an_exported_set_takes_no_history(spark, make_tables, tmp_path):
+    base_set.base_set_export(spark, history(make_tables, 1.0), path=str(tmp_path))
+    with pytest.raises(FileExistsError, match="needs a new path"):
+        base_set.base_set_late_sales_upsert(spark, history(make_tables, 1.0), path=str(tmp_path))
+
+
 def test_delivery_survives_a_stop_while_a_shop_is_swapped(spark, make_tables, tmp_path, monkeypatch):
     tables = Tables(spark, history(make_tables, 1.0, shop_sales=[sale(2, 9.0, 1), sale(2, 4.0, 5)]))
     sales, stored = tables.read("shop_sales"), BaseSet(spark, str(tmp_path))
     stored.load_history(tables, sales.where("order_qty = 1"))
     store = base_set.store_partitioned
 
-    def stop_halfway(rows, path):
-        store(rows.limit(1), path)
+    def stop_halfway(rows, *arguments):
+        store(rows.limit(1).withColumn("item_ian", rows.item_ian + 50), *arguments)
         raise InterruptedError
 
     with monkeypatch.context() as patched:

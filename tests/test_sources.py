@@ -4,11 +4,13 @@ from unittest.mock import Mock
 import pytest
 
 from promotide.operators.joins import KeyFilter
+from promotide.plans import base_set, evaluation, features, runs, uncertainty
 from promotide.sources import workspace
 from promotide.sources.batches import BatchTable, KeyedTable
 from promotide.sources.schemas import SCHEMAS
 from promotide.sources.sinks import FILE_TYPES, export_by_shop, read_export, store_partitioned
 from promotide.sources.tables import Tables
+from promotide.streaming.runner import keep_current
 from tests.support.compare import assert_same_rows, values
 from tests.support.tables import planned
 
@@ -57,12 +59,37 @@ def test_views_serve_ad_hoc_sql(spark, messy_dir):
     assert values(session.sql("SELECT DISTINCT client_id FROM plan_items JOIN shops ON client_cd = wshop_cd")) == [(2,)]
 
 
-def test_partitions_are_replaced_one_by_one(spark, tmp_path):
-    def store(*rows):
-        return values(store_partitioned(spark.createDataFrame(rows, "wshop_cd string, x int"), str(tmp_path)))
+def test_the_partitions_asked_for_are_replaced_even_by_nothing(spark, tmp_path):
+    def store(*rows, shops=None):
+        table = spark.createDataFrame(rows, "wshop_cd string, x int")
+        return values(store_partitioned(table, str(tmp_path), shops=shops))
 
-    assert store(("DE", 1), ("007", 2), ("", 0)) == [("", 0), ("007", 2), ("DE", 1)]
-    assert store(("DE", 3)) == [("", 0), ("007", 2), ("DE", 3)]
+    assert store(("DE", 1), ("007", 2), ("", 0), ("a/b", 9)) == [("", 0), ("007", 2), ("DE", 1), ("a/b", 9)]
+    assert store(("DE", 3), shops=["DE", "a/b"]) == [("", 0), ("007", 2), ("DE", 3)]
+    assert store(shops="DE") == store(shops="DE") == [("", 0), ("007", 2)]
+    assert store(("DE", 4)) == [("DE", 4)]
+    assert store() == []
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        base_set.base_set_export,
+        features.training_set_export,
+        features.predict_set_build,
+        evaluation.reference_predictor_report,
+        uncertainty.interval_report,
+        runs.run_metric_tables,
+    ],
+)
+def test_a_rerun_without_rows_leaves_no_old_ones(spark, messy_dir, empty_dir, tmp_path, job):
+    assert not job(spark, messy_dir, path=str(tmp_path)).isEmpty()
+    assert job(spark, empty_dir, path=str(tmp_path)).isEmpty()
+
+
+def test_the_shop_filter_applies_to_streams(spark, messy_dir, tmp_path):
+    counts = Tables(spark, messy_dir, "PL").stream("shop_sales").groupBy("wshop_cd").count()
+    assert values(keep_current(counts, str(tmp_path), ["wshop_cd"]), "wshop_cd") == [("PL",)]
 
 
 @pytest.mark.parametrize("file_type", FILE_TYPES)
@@ -106,6 +133,8 @@ def test_keyed_table_keeps_the_newest_row_across_snapshots(spark, tmp_path):
     assert values(table.read()) == [(8, 8), (9, 9), (10, 10), (11, 11), (12, 12), (13, 12)]
     assert values(table.read(only=KeyFilter(spark.range(12, 20), ["id"]))) == [(12, 12), (13, 12)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert (table.latest_version(), values(table.changes(11))) == (12, [(11, 11), (12, 11)])
+    assert table.superseded() == [f"{tmp_path}/changes/after--1"]
 
 
 def session_without_checkpoints(master, configured):
