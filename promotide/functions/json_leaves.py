@@ -1,46 +1,107 @@
 """The numeric leaves of a nested JSON object.
 
-Spark's own JSON types either fix the depth, blur numbers with numeric text or reorder keys, so
-this is done in Python, in Arrow batches.
+Ordinary documents are taken apart in the JVM as variants. A variant keeps neither the order nor repeats of
+keys, so a document in which two leaves share a name goes to Python instead, as does a very deep or broken one.
 """
 
 import json
-from collections.abc import Iterator
+import re
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from promotide.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_LEVELS_IN_JVM = 4
+_LEAVES = pa.list_(pa.struct({"name": pa.string(), "value": pa.float64()}))
+_STRING_OR_BRACKET = re.compile(r'("(?:[^"\\]++|\\.)*+"?|[\[\]{}])', re.DOTALL)
+
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
-def _walk(members: tuple, prefix: str) -> Iterator[tuple[str, float]]:
-    for key, value in members:
-        if isinstance(value, float):
-            # Escapes in JSON can spell half a surrogate pair, which no Spark string can hold.
-            yield (prefix + key).encode(errors="replace").decode(), value
-        elif isinstance(value, tuple):
-            yield from _walk(value, f"{prefix}{key}.")
+def _containers(text: str) -> list[tuple | list]:
+    """Parse each object and list on its own, the outermost last, so that no depth needs recursion.
+
+    An object becomes a tuple of its members, which keeps repeated keys. A nested container is a list of its index.
+    """
+
+    def parse(pieces: list[str]) -> tuple | list:
+        return json.loads("".join(pieces), object_pairs_hook=tuple, parse_int=float, parse_constant=_refuse)
+
+    parsed, unfinished = [], [[]]
+    for piece in _STRING_OR_BRACKET.split(text):
+        if piece in ("{", "["):
+            unfinished.append([piece])
+        elif piece in ("}", "]") and len(unfinished) > 1:
+            parsed.append(parse([*unfinished.pop(), piece]))
+            unfinished[-1].append(f"[{len(parsed) - 1}]")
+        else:
+            unfinished[-1].append(piece)
+    [outside] = unfinished
+    parse(outside)
+    return parsed
 
 
-def _leaves(text: str | None) -> tuple[list[str], list[float]]:
+def _leaves_in_text_order(text: str) -> list[tuple[str, float]]:
     try:
-        # Objects become tuples of their members, which keeps repeated keys and tells them from lists.
-        document = json.loads(text or "", object_pairs_hook=tuple, parse_int=float, parse_constant=_refuse)
-        found = dict(_walk(document, "")) if isinstance(document, tuple) else {}
-    except (ValueError, RecursionError):
-        found = {}
-    return list(found), list(found.values())
+        containers = _containers(text)
+    except ValueError:
+        return []
+    found, path = {}, []
+    walks = [iter(outermost) for outermost in containers[-1:] if isinstance(outermost, tuple)]
+    while walks:
+        for key, value in walks[-1]:
+            if isinstance(value, float):
+                # Escapes in JSON can spell half a surrogate pair, which no Spark string can hold.
+                found[".".join([*path, key]).encode(errors="replace").decode()] = value
+            elif isinstance(value, list) and isinstance(inner := containers[int(value[0])], tuple):
+                walks.append(iter(inner))
+                path.append(key)
+                break
+        else:
+            del walks[-1], path[-1:]
+    return list(found.items())
+
 
+def ordinary_leaves(text: str) -> str:
+    """SQL for the leaves of the column ``text``, or null where only its exact reading can tell them."""
+    # The parser stops after the first value. No text holds its own digest, so finding that next proves it whole.
+    wrapped = f"""try_cast(try_parse_json('[' || {text} || ',"' || md5({text}) || '"]') AS array<variant>)"""
+    is_whole = f"array_size(parts) = 2 AND try_cast(parts[1] AS string) = md5({text})"
 
-def numeric_leaves(text: Column | str) -> Column:
-    """A struct of the parallel lists ``names`` and ``values``; a name is the path of keys joined by dots.
+    def members(variant: str, prefix: str) -> str:
+        entries = f"map_entries(try_cast({variant} AS map<string, variant>))"
+        return f"transform({entries}, entry -> ({prefix} || entry.key AS name, entry.value AS value))"
+
+    nodes = members("parts[0]", "''")
+    opened = members("node.value", "node.name || '.'")
+    for _ in range(_LEVELS_IN_JVM - 1):
+        nodes = f"flatten(transform({nodes}, node -> coalesce({opened}, array(node))))"
+    relevant = f"filter({nodes}, node -> left(schema_of_variant(node.value), 3) IN ('BIG', 'DEC', 'DOU', 'OBJ'))"
+    leaves = f"transform({relevant}, node -> (node.name AS name, try_cast(node.value AS double) AS value))"
+    # An object that is still unopened has a null value. The one-element arrays only give their element a name.
+    is_plain = "forall(found, leaf -> leaf.value IS NOT NULL) AND size(array_distinct(found.name)) = size(found)"
+    return f"get(filter(transform(array({wrapped}), parts -> IF({is_whole}, {leaves}, NULL)), found -> {is_plain}), 0)"
+
+
+def with_numeric_leaves(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``leaves``, a list of ``name`` and ``value``, at any depth; a name is the path of keys joined by dots.
 
     The later of two equal names wins. Text that is not one complete JSON object has no leaves.
     """
-    return F.udf(_leaves, "names array<string>, values array<double>", useArrow=True)(text)
+
+    @F.arrow_udf("array<struct<name: string, value: double>>")
+    def read_exactly(texts: pa.Array) -> pa.Array:
+        unusual = texts.dictionary_encode()
+        found = pa.array([*map(_leaves_in_text_order, unusual.dictionary.to_pylist()), []], _LEAVES)
+        return found.take(unusual.indices.fill_null(len(found) - 1))
+
+    unusual = F.when(F.col("leaves").isNull(), F.make_valid_utf8(text))
+    return rows.withColumn("leaves", F.expr(ordinary_leaves(text))).withColumn(
+        "leaves", F.coalesce("leaves", read_exactly(unusual))
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from promotide.domain import SHOP
-from promotide.functions.json_leaves import numeric_leaves
+from promotide.functions.json_leaves import with_numeric_leaves
 from promotide.operators.joins import KeyFilter
 from promotide.operators.ordering import with_position
 from promotide.sources.batches import BatchTable, KeyedTable
@@ -26,8 +26,8 @@ _COMPARISON_SCHEMA = "run_id bigint, wshop_cd string, metric string, " + ", ".jo
 def entry_metrics(entries: DataFrame) -> DataFrame:
     """One row per log entry, of a table or a stream, and numeric leaf of its metrics."""
     return (
-        entries.withColumn("leaves", numeric_leaves("metrics_json"))
-        .selectExpr("*", "inline_outer(arrays_zip(leaves.names, leaves.values)) AS (metric, value)")
+        with_numeric_leaves(entries, "metrics_json")
+        .selectExpr("*", "inline_outer(leaves) AS (metric, value)")
         .where("metric IS NOT NULL")
         .select("entry_id", "metric", "run_id", "value", "logged_at")
     )
@@ -58,7 +58,7 @@ class MetricStore:
 
     def merge(self) -> None:
         """Bring ``current`` up to date with the log, recomputing only the runs that have new entries."""
-        merged = max(self.current.versions(), default=-1)
+        merged = self.current.latest_version()
         pending = [batch for batch in map(int, self.log.batches()) if batch > merged]
         if not pending:
             return

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from promotide.functions import arrays, dates
 from promotide.functions.codes import own_brand_flag, promotion_number
 from promotide.functions.hashing import seeded_uniform
-from promotide.functions.json_leaves import numeric_leaves
+from promotide.functions.json_leaves import ordinary_leaves, with_numeric_leaves
 from promotide.functions.normal import NUMPY, normal_cdf, normal_crps, normal_log_cdf
 from promotide.functions.student import with_student_tail
 
@@ -102,7 +102,7 @@ def test_seeded_numbers_are_uniform_and_unrelated(spark):
     assert abs(np.corrcoef(drawn[1:, 0], drawn[:-1, 0])[0, 1]) < 0.03
 
 
-def test_numeric_leaves(evaluate):
+def test_numeric_leaves(spark):
     # The broken documents are made up for the test.
     cases = {
         '{"a": {"b": {"c": {"d": 1}}}, "e": -2.5e1}': {"a.b.c.d": 1, "e": -25},
@@ -114,8 +114,23 @@ def test_numeric_leaves(evaluate):
         '{"a": 1} {"b": 2}': {},
         '{"a": 1, "b"': {},
         '[{"a": 1}]': {},
+        '{"a": 1}, "x"] junk': {},
+        '{"a": 1}}': {},
+        '{"a": [1}, "b": 2]': {},
+        '{"a": 01}': {},
+        "{'a': 1}": {},
+        ' {"big": 123456789012345678901234567890123456789012, "tiny": 1e-320}\n': {
+            "big": 1.23456789012345678901e41,
+            "tiny": 1e-320,
+        },
+        '{"x": 1, "x": 2, "q\\"{[": 0.1}': {"x": 2, 'q"{[': 0.1},
+        '{"top": 1, "a": ' + '{"a": ' * 4 + "2" + "}" * 5: {"top": 1, "a.a.a.a.a": 2},
+        '{"top": 1, "a": ' + '{"a": ' * 20_000 + "2" + "}" * 20_001: {"top": 1, ".".join("a" * 20_001): 2},
+        "7": {},
         "": {},
         None: {},
     }
-    leaves = evaluate(numeric_leaves("x"), "string", list(cases))
-    assert [dict(zip(*found, strict=True)) for found in leaves] == list(cases.values())
+    texts = spark.createDataFrame([(text,) for text in cases], "x string")
+    found = with_numeric_leaves(texts, "x").selectExpr("leaves", ordinary_leaves("x")).collect()
+    assert [sorted(map(tuple, leaves)) for leaves, _ in found] == [sorted(leaves.items()) for leaves in cases.values()]
+    assert [in_jvm is not None for _, in_jvm in found[:4]] == [True, True, False, False]
