@@ -1,8 +1,8 @@
-"""Joins with a side that is usually small, broadcast only after it has been counted."""
+"""Joins that stay even when one key is hot; a side is broadcast only after it has been counted."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from promotide.sources.workspace import checkpoint
@@ -39,3 +39,25 @@ class KeyFilter:
     def __call__(self, rows: DataFrame) -> DataFrame:
         """Keep the rows with one of the keys. The range of the first key column lets Parquet skip files."""
         return self._keys.attach(rows.where(self._in_range), "left_semi").select(*rows.columns)
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str) -> DataFrame:
+    """Join a few ``rows`` to a large ``lookup``, splitting hot keys without the help of adaptive execution.
+
+    The lookup is first cut down to the keys in use. A key with more than a quarter of a task's share of the
+    rows is then dealt over several salts by a hash of ``spread_by``, and its lookup rows are repeated for each.
+    ``rows`` is scanned twice.
+    """
+    parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    uses = checkpoint(rows.groupBy(*keys).count())
+    total = uses.agg(F.sum("count")).first()[0] or 1
+    # Fewer than ``parts`` keys can need a second salt, which bounds the broadcast.
+    salts = F.least(F.ceil(F.col("count") * parts / total), "count").alias("_salts")
+    hot = F.broadcast(uses.select(*keys, salts).where("_salts > 1"))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, list(keys), "left").fillna({"_salts": 1}).withColumn("_salt", salt).drop("_salts")
+
+    dealt = with_salt(rows, F.pmod(F.xxhash64(spread_by), "_salts"))
+    repeated = with_salt(KeyFilter(uses, keys)(lookup), F.expr("explode(sequence(0L, _salts - 1))"))
+    return dealt.join(repeated, [*keys, "_salt"]).drop("_salt")

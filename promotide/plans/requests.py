@@ -3,11 +3,12 @@
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promotide.domain import EMBEDDINGS, ITEM, LINE, PLAN, PROMOTION_NUMBERS, SHOP
 from promotide.functions.codes import promotion_number
+from promotide.operators.joins import salted_join
 from promotide.operators.ladder import Ladder
 from promotide.operators.recency import decayed_mean, with_recency_weights
 from promotide.plans.base_set import open_base_set, past_lines
@@ -31,6 +32,15 @@ _SETTINGS = [
     "price",
 ]
 
+# Model inputs that requests supply under another name.
+_MODEL_INPUTS = {
+    "num_promo": "wt_pred_num_promo",
+    "promo_date": "wt_pred_promo_date",
+    "nl_avg_weekly_sales": "avg_weekly_sales_nl",
+    "daily_sales": "avg_daily_sales",
+    "wt_price": "price",
+}
+
 # Aggregates that are taken per promotion type, as functions of the condition that selects a type.
 _PER_TYPE: dict[str, Callable[[str], str]] = {
     "num_promo": lambda of_type: f"avg(num_promo) FILTER (WHERE {of_type})",
@@ -48,23 +58,26 @@ def as_requests(spark: SparkSession, asked: pd.DataFrame) -> DataFrame:
     return local_table(spark, rows, SCHEMAS["forecast_requests"])
 
 
-def _distinct_pairs() -> Column:
-    """The complete (item, plan) pairs of both sides. Lists are zipped first, so pairs stay together."""
+def _unfold(requests: DataFrame) -> DataFrame:
+    """One row per request and distinct complete pair. A flag says that the item is on that side, under any plan.
+
+    Lists are zipped first, so pairs stay together. Requests that are partitioned by id need no shuffle here.
+    """
     sides = [
-        f"""coalesce(filter(
-                zip_with(item_ian_used_{side}, range_plan_cd_{side}, (i, p) -> named_struct('item', i, 'plan', p)),
-                pair -> pair.item IS NOT NULL AND pair.plan IS NOT NULL
+        f"""coalesce(zip_with(
+                item_ian_used_{side}, coalesce(range_plan_cd_{side}, array()),
+                (item, plan) -> (item AS item_ian_used, plan + 0D AS plan, '{side}' AS side)
             ), array())"""
         for side in _SIDES
     ]
-    return F.expr(f"array_union({', '.join(sides)})")
-
-
-def _unfold(requests: DataFrame) -> DataFrame:
-    """One row per request and pair. A flag says that the item is on that side's list, under any plan."""
-    flags = [f"int(array_contains(item_ian_used_{side}, pair.item) IS TRUE) AS {side}_flag" for side in _SIDES]
-    return requests.withColumn("pair", F.explode(_distinct_pairs())).selectExpr(
-        REQUEST, "pair.item AS item_ian_used", "pair.plan AS plan_used", SHOP, ITEM, *flags, *_SETTINGS
+    flags = [F.expr(f"int(any(side = '{side}')) AS {side}_flag") for side in _SIDES]
+    return (
+        requests.selectExpr(REQUEST, SHOP, ITEM, *_SETTINGS, f"inline(concat({', '.join(sides)}))")
+        .where("item_ian_used IS NOT NULL")
+        .groupBy(REQUEST, "item_ian_used")
+        .agg(F.first(F.struct(SHOP, ITEM, *_SETTINGS)).alias("asked"), *flags, F.collect_set("plan").alias("plans"))
+        .withColumn("plan_used", F.explode("plans"))
+        .select(REQUEST, "item_ian_used", "plan_used", "asked.*", "wt_flag", "nl_flag")
     )
 
 
@@ -72,15 +85,18 @@ def _match(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """Join each pair to the past line it names; the request's own item becomes ``new_item``.
 
     ``lines`` should be read from storage. Both sides then go through a fresh shuffle, which lets
-    adaptive execution split a line that a large share of the requests names.
+    adaptive execution split a line that a large share of the requests names. Where that is off, as in
+    the micro-batches of a stream, such lines are salted.
     """
     whole_plan = F.expr("if(plan_used % 1 = 0, try_cast(plan_used AS int), NULL)")
-    return (
+    pairs = (
         _unfold(requests)
         .withColumns({"new_item": F.col(ITEM), ITEM: F.col("item_ian_used"), PLAN: whole_plan})
         .drop("item_ian_used", "plan_used")
-        .join(lines, LINE)
     )
+    if requests.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return pairs.join(lines, LINE)
+    return salted_join(pairs, lines, LINE, REQUEST)
 
 
 def _foremost_type(aggregate: str, whole_type: str) -> str:
@@ -130,6 +146,11 @@ def features_of(requests: DataFrame, base_set: DataFrame, rank_per_request: bool
     )
 
 
+def as_model_inputs(features: DataFrame) -> DataFrame:
+    """Add to request features the names under which the training set has them."""
+    return features.withColumns({name: F.col(feature) for name, feature in _MODEL_INPUTS.items()})
+
+
 def request_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold each request's lists into the distinct past items and plans it names, flagged by their use."""
     return _unfold(Tables(spark, data_dir).read_once("forecast_requests")).drop(*_SETTINGS)
@@ -174,6 +195,7 @@ def request_validation(spark: SparkSession, data_dir: str, *, quarantine_path: s
     requests = tables.read_once("forecast_requests")
     lines = checkpoint(past_lines(tables).select(*LINE))
     matched = _match(requests, lines).groupBy(REQUEST).agg(F.expr("int(count(*)) AS n_matched"))
+    named = _unfold(requests).groupBy(REQUEST).agg(F.expr("int(count(*)) AS n_pairs"))
     unequal = " OR ".join(
         f"coalesce(array_size(item_ian_used_{side}), 0) != coalesce(array_size(range_plan_cd_{side}), 0)"
         for side in _SIDES
@@ -186,9 +208,10 @@ def request_validation(spark: SparkSession, data_dir: str, *, quarantine_path: s
         .otherwise("ok")
     )
     checked = checkpoint(
-        requests.join(matched, REQUEST, "left")
+        requests.join(named, REQUEST, "left")
+        .join(matched, REQUEST, "left")
         .join(lookups.clients(tables), SHOP, "left")
-        .withColumns({"n_pairs": F.size(_distinct_pairs()), "n_matched": F.expr("coalesce(n_matched, 0)")})
+        .fillna(0, ["n_pairs", "n_matched"])
         .select(*requests.columns, status.alias("status"), "n_pairs", "n_matched")
     )
     store_new(checked.where("status != 'ok'"), quarantine_path or new_folder(spark, "quarantine"))

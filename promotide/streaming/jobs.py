@@ -10,17 +10,25 @@ from pyspark.sql import functions as F
 from promotide.domain import CONFIDENCE, ITEM, LINE, PLAN, SHOP, WIDTH_CUTS
 from promotide.functions.dates import utc_month
 from promotide.operators.intervals import WidthCuts, uncertainty_class
-from promotide.operators.joins import KeyFilter
 from promotide.plans.base_set import open_base_set
 from promotide.plans.monitoring import MODEL
 from promotide.plans.requests import REQUEST, features_of
 from promotide.plans.runs import RUN_METRIC, current_metrics, entry_metrics
+from promotide.plans.sales import summarise_lines, tally_lines
 from promotide.plans.uncertainty import logged_intervals
-from promotide.sources.batches import BatchTable, KeyedTable
+from promotide.sources.batches import BatchTable
 from promotide.sources.lookups import actual_sales
 from promotide.sources.tables import Tables
 from promotide.sources.workspace import checkpoint, new_folder
-from promotide.streaming.runner import catch_up, keep_current
+from promotide.streaming.runner import catch_up, keep_current, keep_summed_up
+
+# With the plan first, a batch of recent sales doesn't read the stored parts of older plans.
+_BY_PLAN = [PLAN, SHOP, ITEM]
+
+
+def _line_sales(tallies: DataFrame) -> DataFrame:
+    lines = summarise_lines(tallies, F.max("last_day").alias("last_day"))
+    return lines.select(*LINE, "n_rows", "last_day", "daily_sales", "daily_sales_nl", "nl_price")
 
 
 def stream_sales_aggregates(
@@ -28,23 +36,11 @@ def stream_sales_aggregates(
 ) -> DataFrame:
     """Keep each line's mean daily sales and usual after-promotion price current as sales arrive.
 
-    A line's state is a few sums and one count per price it was sold at, however many rows it has.
+    The state is a few sums per line and price, so even a line with countless prices spreads over all tasks.
     """
-    aggregates = (
-        Tables(spark, data_dir)
-        .stream("shop_sales", files_per_batch)
-        .where(F.col(PLAN).isNotNull())
-        .groupBy(*LINE)
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("max(time_index) AS last_day"),
-            F.expr("avg(order_qty) AS daily_sales"),
-            F.expr("avg(if(sales_type = 'nl', order_qty, NULL)) AS daily_sales_nl"),
-            # Adding zero makes -0.0 and 0.0 one price.
-            F.expr("mode(if(sales_type = 'nl', continuous_sales_price + 0D, NULL), true) AS nl_price"),
-        )
-    )
-    return keep_current(aggregates, path or new_folder(spark, "sales_aggregates"), LINE)
+    sales = Tables(spark, data_dir).stream("shop_sales", files_per_batch)
+    tallies = tally_lines(sales, F.max("time_index").alias("last_day"))
+    return keep_summed_up(tallies, path or new_folder(spark, "sales_aggregates"), _BY_PLAN, "price", _line_sales)
 
 
 def stream_request_features(
@@ -141,17 +137,4 @@ def stream_promo_progress(
         .groupBy(*LINE, "time_index")
         .agg(F.sum("order_qty").alias("day_units"))
     )
-    # With the plan first, a batch of recent sales doesn't read the stored days of older plans.
-    by_plan = [PLAN, SHOP, ITEM]
-    days = KeyedTable(spark, f"{path}/days", daily_units.schema, [*by_plan, "time_index"])
-    planned = tables.read("plan_items")
-    progress = KeyedTable(spark, f"{path}/table", _progress(days.read(), planned).schema, LINE)
-
-    def update(changed_days: DataFrame, number: int) -> bool:
-        was_read = days.upsert(changed_days, number)
-        touched = KeyFilter(days.changes(number), by_plan)
-        progress.upsert(_progress(days.read(only=touched), touched(planned)), number)
-        return was_read
-
-    catch_up(daily_units, path, "update", update)
-    return progress.read()
+    return keep_summed_up(daily_units, path, _BY_PLAN, "time_index", _progress, tables.read("plan_items"))

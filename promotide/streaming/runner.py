@@ -1,32 +1,33 @@
 """Running a stream until it has caught up, with every micro-batch stored exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promotide.operators.joins import KeyFilter
 from promotide.sources.batches import KeyedTable
-from promotide.sources.workspace import is_single_machine
+from promotide.sources.workspace import is_single_machine, session_settings
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
-@contextmanager
-def _state_sized_for_machine(spark: SparkSession) -> Iterator[None]:
-    """In local mode, start a stream with at most one state partition per core.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state in RocksDB under a memory limit, as far as the session doesn't say otherwise.
 
-    Each partition commits its own files in every batch, and adaptive execution can't merge them.
-    A cluster keeps its configured number.
+    In local mode a stream gets at most one state partition per core: each commits its own files in every
+    batch, and adaptive execution can't merge them. A cluster keeps its configured number.
     """
-    configured, cores = spark.conf.get(_PARTITIONS), spark.sparkContext.defaultParallelism
-    if not is_single_machine(spark) or int(configured) <= cores:
-        yield
-        return
-    spark.conf.set(_PARTITIONS, cores)
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
+    settings = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    if is_single_machine(spark):
+        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism))
+    return settings
 
 
 def catch_up(stream: DataFrame, path: str, output_mode: str, store: Callable[[DataFrame, int], bool]) -> None:
@@ -47,7 +48,7 @@ def catch_up(stream: DataFrame, path: str, output_mode: str, store: Callable[[Da
         .foreachBatch(handle)
         .trigger(availableNow=True)
     )
-    with _state_sized_for_machine(stream.sparkSession):
+    with session_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -60,3 +61,25 @@ def keep_current(aggregates: DataFrame, path: str, key: Sequence[str]) -> DataFr
     table = KeyedTable(aggregates.sparkSession, f"{path}/table", aggregates.schema, key)
     catch_up(aggregates, path, "update", table.upsert)
     return table.read()
+
+
+def keep_summed_up(
+    parts: DataFrame, path: str, key: Sequence[str], part: str, sum_up: Callable[..., DataFrame], *lookups: DataFrame
+) -> DataFrame:
+    """Keep a table per ``key`` current from a streaming aggregation per key and ``part``, and return it.
+
+    This is for results that need all of a key's parts, which no state value should gather. The parts are
+    stored, and those of the keys that a batch touches go to ``sum_up`` with these keys' rows of the ``lookups``.
+    """
+    stored = KeyedTable(parts.sparkSession, f"{path}/parts", parts.schema, [*key, part])
+    table = KeyedTable(parts.sparkSession, f"{path}/table", sum_up(stored.read(), *lookups).schema, key)
+
+    def update(changed: DataFrame, number: int) -> bool:
+        was_read = stored.upsert(changed, number)
+        # The first batch touches every key there is.
+        touched = KeyFilter(stored.changes(number), key) if number else lambda rows: rows
+        table.upsert(sum_up(stored.read(only=touched), *map(touched, lookups)), number)
+        return was_read
+
+    catch_up(parts, path, "update", update)
+    return table.read()

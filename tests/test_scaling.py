@@ -4,8 +4,10 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from promotide.plans import baselines, evaluation, features, monitoring, requests, runs, sales, uncertainty
+from promotide.streaming import jobs as streams
 from tests.support.tables import SHOPS, add_file, link, log_entry, planned, request, sale, target
 
 HOT_ITEM = 0
@@ -98,6 +100,22 @@ def test_joins_on_a_hot_key_are_split(executed_plans, cluster, skewed_dir, job,
         assert any(key in keys for keys in split_keys)
 
 
+def test_the_stream_salts_a_hot_line_inside_its_micro_batch(cluster, skewed_dir, monkeypatch):
+    seen, salted_join = [], requests.salted_join
+
+    def recording_join(*arguments):
+        joined = salted_join(*arguments)
+        sizes = joined.groupBy(F.spark_partition_id()).count().collect()
+        seen.append((joined._jdf.queryExecution().executedPlan().toString(), [size for _, size in sizes]))
+        return joined
+
+    monkeypatch.setattr(requests, "salted_join", recording_join)
+    assert streams.stream_request_features(cluster, skewed_dir).count() == 6000
+    [(plan, rows_per_task)] = seen
+    assert re.search(r"SortMergeJoin \[[^\]]*_salt", plan)
+    assert max(rows_per_task) < 2 * 6000 / len(rows_per_task)
+
+
 @pytest.mark.parametrize(
     "job",
     [evaluation.modelling_rows, evaluation.time_folds, monitoring.relative_error_density, monitoring.tv_rank_test],
