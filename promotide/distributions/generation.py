@@ -1,9 +1,11 @@
 """Synthetic samples and density curves of fitted distributions."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ ship_with_tasks(__name__)
 _INTEGRATION_STEPS = 100_000
 # Steps with less than e^-30 of the heaviest step's mass are left out of the refined grid.
 _NEGLIGIBLE_LOG_MASS = -30
+_TABLES_PER_TASK = 64
 
 
 def _onto_support(t: np.ndarray, support: tuple[float, float]) -> np.ndarray:
@@ -28,8 +31,8 @@ def _onto_support(t: np.ndarray, support: tuple[float, float]) -> np.ndarray:
     return start + np.exp(t) if math.isfinite(start) else np.sinh(t)
 
 
-def _quantiles(name: str, loc: float, scale: float, shapes: list[float], shares: list[float]) -> list[float]:
-    """Integrate the density on a grid, again on the part that holds the mass, and invert the result."""
+def _distribution_table(name: str, *shapes: float) -> tuple[np.ndarray, np.ndarray]:
+    """Integrate the standard density on a grid, and again on the part that holds the mass."""
     family, span = FAMILIES[name], (-30.0, 30.0)
     for _ in range(2):
         t = np.linspace(*span, _INTEGRATION_STEPS + 1)
@@ -40,13 +43,22 @@ def _quantiles(name: str, loc: float, scale: float, shapes: list[float], shares:
         heavy = np.flatnonzero(log_mass > _NEGLIGIBLE_LOG_MASS)
         span = (t[max(heavy[0] - 1, 0)], t[min(heavy[-1] + 2, _INTEGRATION_STEPS)])
     cumulative = np.concatenate([[0.0], np.cumsum(np.exp(log_mass))])
-    wanted = np.asarray(shares) if scale > 0 else 1 - np.asarray(shares)
-    return (loc + scale * np.interp(wanted * cumulative[-1], cumulative, z)).tolist()
+    return cumulative / cumulative[-1], z
 
 
 def fitted_quantiles(shares: Column) -> Column:
-    """The quantiles of each row's fit at a list of probabilities."""
-    return F.udf(_quantiles, "array<double>", useArrow=True)("family", "loc", "scale", "shapes", shares)
+    """The quantiles of each row's fit at a list of probabilities. A task tabulates each fit only once."""
+
+    @F.pandas_udf("array<double>")
+    def invert(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        table = lru_cache(_TABLES_PER_TASK)(_distribution_table)
+        for columns in batches:
+            yield pd.Series(
+                loc + scale * np.interp(wanted if scale > 0 else 1 - wanted, *table(name, *shapes))
+                for name, loc, scale, shapes, wanted in zip(*columns, strict=True)
+            )
+
+    return invert("family", "loc", "scale", "shapes", shares)
 
 
 def sample_fits(fits: DataFrame, keys: Sequence[str], draws: int, seed: int) -> DataFrame:

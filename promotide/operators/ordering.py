@@ -5,17 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from promotide.operators.joins import Summary
 from promotide.sources.workspace import checkpoint
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], weight: Column | str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    weight: Column | str,
+    near_shares: Sequence[float] = (),
 ) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, that of the whole group.
 
     The rows are cut into sorted ranges of similar size, so a large group spans many tasks. Each
     range is summed on its own and shifted by the totals of the ranges before it. ``order_by``
-    must be unique within a group for the result to be repeatable.
+    must be unique within a group for the result to be repeatable. With ``near_shares``, only the ranges
+    around those shares of a group's total are summed up and returned.
     """
     # Range bounds are sampled anew by every evaluation; the checkpoint fixes them for both readers.
     ranged = checkpoint(
@@ -30,18 +36,19 @@ def with_running_total(
         .select(
             "_group",
             "_range",
+            "_weight",
             (F.sum("_weight").over(ranges.orderBy("_range")) - F.col("_weight")).alias("_offset"),
             F.sum("_weight").over(ranges).alias("total"),
         )
     )
-    earlier = (
-        Window.partitionBy("_group", "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        ranged.join(offsets, ["_group", "_range"])
-        .withColumn("before", F.col("_offset") + F.coalesce(F.sum(weight).over(earlier), F.lit(0)))
-        .drop("_group", "_range", "_offset")
-    )
+    if near_shares:
+        is_near = " OR ".join(f"{share} * total BETWEEN _offset - 2 AND _offset + _weight + 2" for share in near_shares)
+        placed = Summary(offsets.where(is_near), ["_group", "_range"]).attach(ranged)
+    else:
+        placed = ranged.join(offsets, ["_group", "_range"])
+    earlier = Window.partitionBy("_group", "_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("_offset") + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    return placed.withColumn("before", before).drop("_group", "_range", "_weight", "_offset")
 
 
 def with_position(rows: DataFrame, order_by: Sequence[Column | str], first: int = 0) -> DataFrame:

@@ -24,7 +24,7 @@ def exact_quantiles(
     Quantile p is interpolated linearly at zero-based position p * (n - 1) of the sorted values.
     Unlike ``percentile``, this never gathers a group's distinct values in one task's memory.
     """
-    ranked = with_running_total(value_counts(rows, keys, value), keys, [value], "weight")
+    ranked = with_running_total(value_counts(rows, keys, value), keys, [value], "weight", list(probabilities.values()))
 
     def value_at(index: str) -> str:
         return f"max({value}) FILTER (WHERE {index} BETWEEN before AND before + weight - 1)"

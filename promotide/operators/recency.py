@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from promotide.domain import DECAY_RATES, PLAN
 from promotide.operators.joins import Summary
-from promotide.sources.workspace import checkpoint
 
 
 def _weigh(rows: DataFrame, within: Sequence[str]) -> DataFrame:
@@ -19,13 +18,12 @@ def _weigh(rows: DataFrame, within: Sequence[str]) -> DataFrame:
 def with_recency_weights(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Add ``weight_<rate>`` = (rate / 100) ^ (rank - 1), ranking plans densely with the newest as 1.
 
-    By default all rows share one ranking. They are checkpointed for it, and only their distinct plans,
-    which the calendar bounds, are sorted. ``within`` ranks inside small groups instead, such as a
-    single request.
+    By default all rows share one ranking. A pass over their keys alone finds the distinct plans,
+    which the calendar bounds, and only those are sorted. ``within`` ranks inside small groups instead,
+    such as a single request.
     """
     if within:
         return _weigh(rows, within)
-    rows = checkpoint(rows)
     return Summary(_weigh(rows.select(PLAN).distinct(), ()), [PLAN]).attach(rows)
 
 
