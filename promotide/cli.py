@@ -10,14 +10,17 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+from promotide.models.store import ModelStore
 from promotide.plans import (
     base_set,
     baselines,
     comparisons,
     distributions,
+    drift,
     evaluation,
     explanations,
     features,
+    forecasts,
     monitoring,
     noisy_rows,
     requests,
@@ -40,11 +43,13 @@ _MODULES = (
     requests,
     evaluation,
     training,
+    forecasts,
     tuning,
     noisy_rows,
     comparisons,
     explanations,
     monitoring,
+    drift,
     uncertainty,
     distributions,
     runs,
@@ -100,6 +105,10 @@ def _parser(jobs: Sequence[str]) -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     check = commands.add_parser("check", help="compare the input tables with their declared schemas")
     check.add_argument("data_dir")
+    release = commands.add_parser("release", help="put a stored version of a model into service")
+    release.add_argument("store_path")
+    release.add_argument("model")
+    release.add_argument("version", type=int)
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("data_dir")
@@ -126,6 +135,9 @@ def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] =
         problems = [problem for name in SCHEMAS for problem in tables.schema_problems(name)]
         print("\n".join(problems) or "All tables have their declared columns")
         return 1 if problems else 0
+    if request.command == "release":
+        ModelStore(_session(), request.store_path).release(request.model, request.version)
+        return 0
     try:
         options = parse_options(jobs[request.job], request.options)
     except (AttributeError, ValueError) as error:

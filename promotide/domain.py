@@ -4,7 +4,7 @@ A *line* is one item in one shop and one plan; a *plan* is a number yyMM. Sales
 ``wt`` during the promotion and ``nl`` in the sell-off after it.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 SHOP = "wshop_cd"
 ITEM = "item_ian"
@@ -112,5 +112,9 @@ class Backtest:
     training_set_path: str | None = None
     dropped_lines_path: str | None = None
 
+    def without_test(self) -> "Backtest":
+        """The back-test in which the test plans of all shops train too."""
+        return replace(self, first_test_plan=self.last_test_plan + 1)
+
 
 DEFAULT_BACKTEST = Backtest()

@@ -1,28 +1,16 @@
-"""Gradient-boosted trees, grown by Spark ML several at a time.
+"""The point model: Spark ML's gradient-boosted trees under squared loss."""
 
-Spark ML needs one pass over the data per tree level, whether the pass grows one tree or many.
-Boosting tree by tree therefore costs thousands of cluster-wide barriers. Here each *stage* grows a
-few trees on the same residuals, made different by row and column sampling, adds each at the
-learning rate, and only then updates the residuals.
-"""
-
-import math
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promotide.models.inputs import MAX_CATEGORIES, Encoder
+from promotide.models.inputs import Encoder
 from promotide.models.training_data import FEATURES, LABEL, TreeData
-from promotide.sources.workspace import checkpoint
 
-# The learning rates of a stage add up to one step on its residuals, which converges if below 2.
-# Early trees all find the same strong effects, so the first steps are short; the last one repeats.
-_STAGE_STEPS = (0.75, 1.0, 1.25, 1.5)
-_STAGES_PER_CHECKPOINT = 10
-# Spark ML adds the partition number to a seed, so the stages' seeds must lie far apart.
-_SEED_STRIDE = 1_000_003
+# Every so many rounds the residuals are written to the shared folder, which cuts their lineage.
+_ROUNDS_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -43,9 +31,8 @@ class TreeEnsemble:
 class BoostedTrees:
     """Settings of the boosted trees; the defaults are those of the production model.
 
-    The loss is squared, or with a ``delta`` Huber's: quadratic for residuals up to it, linear beyond.
-    A stage has as many trees as the learning rate allows, up to ``max_trees_per_stage``; setting that
-    to 1 boosts strictly tree by tree.
+    Each round adds the share ``learning_rate`` of a tree fitted to the residuals. Spark ML fits its trees
+    to twice the residuals, so its step size is half of that. Its first tree always counts in full.
     """
 
     iterations: int = 311
@@ -54,67 +41,26 @@ class BoostedTrees:
     column_share: float = 0.45
     row_share: float = 1.0
     min_leaf_rows: int = 20
-    delta: float | None = None
-    max_trees_per_stage: int = 50
     seed: int = 123
 
     def __post_init__(self) -> None:
-        if min(self.iterations, self.max_trees_per_stage) < 1 or not 0 < self.learning_rate <= 1:
+        if self.iterations < 1 or not 0 < self.learning_rate <= 1:
             raise ValueError(f"Boosting needs at least one tree and a learning rate in (0, 1]: {self}")
 
-    def stage_sizes(self) -> list[int]:
-        """The number of trees in each stage."""
-        sizes = []
-        while remaining := self.iterations - sum(sizes):
-            step = _STAGE_STEPS[min(len(sizes), len(_STAGE_STEPS) - 1)]
-            sizes.append(min(max(math.floor(step / self.learning_rate), 1), self.max_trees_per_stage, remaining))
-        return sizes
-
-    def fit(self, data: TreeData) -> TreeEnsemble:
-        """Fit the trees. Residuals are cached between stages and checkpointed every few."""
-        residuals, forests, cached = data.rows, [], []
-        try:
-            for stage, size in enumerate(self.stage_sizes()):
-                if stage % _STAGES_PER_CHECKPOINT:
-                    cached.append(residuals.persist())
-                elif stage:
-                    residuals = checkpoint(residuals)
-                forests.append(self._grow(residuals, size, self.seed + stage * _SEED_STRIDE))
-                while len(cached) > 1:
-                    cached.pop(0).unpersist()
-                remainder = f"{LABEL} - {size * self.learning_rate}D * prediction AS {LABEL}"
-                residuals = forests[-1].transform(residuals).selectExpr(FEATURES, remainder)
-        finally:
-            for rows in cached:
-                rows.unpersist()
-        return TreeEnsemble(data.mean, _add_up(residuals.sparkSession, forests, self.learning_rate))
-
-    def _grow(self, residuals: DataFrame, size: int, seed: int) -> RandomForestRegressionModel:
-        """Grow one stage's trees on the negative gradient of the loss."""
-        if self.delta is not None:
-            residuals = residuals.withColumn(LABEL, F.expr(f"greatest(-{self.delta}D, least({self.delta}D, {LABEL}))"))
-        forest = RandomForestRegressor(
+    def fit(self, rows: DataFrame, encoder: Encoder, label: Column) -> TreeEnsemble:
+        """Grow one tree after another, with a pass over the rows for each level of each."""
+        data = TreeData.prepare(rows, encoder, label)
+        booster = GBTRegressor(
             featuresCol=FEATURES,
             labelCol=LABEL,
-            numTrees=size,
+            maxIter=self.iterations,
             maxDepth=self.depth,
-            maxBins=MAX_CATEGORIES + 1,
+            maxBins=encoder.bins,
+            stepSize=self.learning_rate / 2,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(float(self.column_share)),
             subsamplingRate=self.row_share,
-            bootstrap=False,
-            seed=seed,
+            checkpointInterval=_ROUNDS_PER_CHECKPOINT,
+            seed=self.seed,
         )
-        return forest.fit(residuals)
-
-
-def _add_up(spark: SparkSession, forests: list[RandomForestRegressionModel], weight: float) -> GBTRegressionModel:
-    """Make one Spark ML boosted model of all the forests' trees; only the JVM API has that constructor."""
-    jvm, new_array = spark._jvm, spark.sparkContext._gateway.new_array
-    regression, sizes = jvm.org.apache.spark.ml.regression, [forest.getNumTrees for forest in forests]
-    trees, weights = new_array(regression.DecisionTreeRegressionModel, sum(sizes)), new_array(jvm.double, sum(sizes))
-    for stage, forest in enumerate(forests):
-        jvm.java.lang.System.arraycopy(forest._java_obj.trees(), 0, trees, sum(sizes[:stage]), sizes[stage])
-    jvm.java.util.Arrays.fill(weights, float(weight))
-    model = GBTRegressionModel(regression.GBTRegressionModel(forests[0].uid, trees, weights, forests[0].numFeatures))
-    return model.setFeaturesCol(FEATURES).setPredictionCol("_tree_total")
+        return TreeEnsemble(data.mean, booster.fit(data.rows).setPredictionCol("_tree_total"))

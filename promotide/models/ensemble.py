@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml.regression import DecisionTreeRegressionModel, RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promotide.models.inputs import MAX_CATEGORIES, Encoder
+from promotide.models.inputs import Encoder
 from promotide.models.training_data import FEATURES, LABEL, TreeData
 
 
@@ -52,14 +52,15 @@ class BaggedTrees:
     min_leaf_rows: int = 25
     seed: int = 123
 
-    def fit(self, data: TreeData) -> MemberEnsemble:
+    def fit(self, rows: DataFrame, encoder: Encoder, label: Column) -> MemberEnsemble:
         """Fit all members in the same passes over the data."""
+        data = TreeData.prepare(rows, encoder, label)
         forest = RandomForestRegressor(
             featuresCol=FEATURES,
             labelCol=LABEL,
             numTrees=self.members,
             maxDepth=self.depth,
-            maxBins=MAX_CATEGORIES + 1,
+            maxBins=encoder.bins,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(float(self.column_share)),
             seed=self.seed,

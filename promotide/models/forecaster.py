@@ -6,11 +6,12 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promotide.domain import AFTER_PROMOTION, CONFIDENCE, PROMOTION, WIDTH_CUTS, SalesKind
+from promotide.domain import AFTER_PROMOTION, CONFIDENCE, PLAN, PROMOTION, WIDTH_CUTS, SalesKind
 from promotide.models.boosting import BoostedTrees, TreeEnsemble
 from promotide.models.ensemble import BaggedTrees, MemberEnsemble
 from promotide.models.inputs import AFTER_PROMOTION_INPUTS, PROMOTION_INPUTS, Encoder, Inputs
-from promotide.models.training_data import TreeData
+from promotide.models.linear import HuberRegression, LinearModel
+from promotide.models.training_data import NotEnoughRows
 from promotide.operators import intervals
 from promotide.tasks import run_together
 
@@ -22,7 +23,7 @@ class ModelSpec:
     name: str
     kind: SalesKind
     inputs: Inputs
-    learner: BoostedTrees = BoostedTrees()
+    learner: BoostedTrees | HuberRegression = BoostedTrees()
     uncertainty: BaggedTrees = BaggedTrees()
     log_target: bool = True
     confidence: float = CONFIDENCE
@@ -46,7 +47,7 @@ class ModelSpec:
             name=described["name"],
             kind=SalesKind(**described["kind"]),
             inputs=Inputs(**{group: tuple(names) for group, names in described["inputs"].items()}),
-            learner=BoostedTrees(**described["learner"]),
+            learner=(HuberRegression if "delta" in described["learner"] else BoostedTrees)(**described["learner"]),
             uncertainty=BaggedTrees(**described["uncertainty"]),
             log_target=described["log_target"],
             confidence=described["confidence"],
@@ -55,10 +56,23 @@ class ModelSpec:
 
 PROMOTION_MODEL = ModelSpec("promo", PROMOTION, PROMOTION_INPUTS)
 AFTER_PROMOTION_MODEL = ModelSpec(
-    "after_promo", AFTER_PROMOTION, AFTER_PROMOTION_INPUTS, BoostedTrees(iterations=100, depth=5, learning_rate=0.06)
+    "after_promo", AFTER_PROMOTION, AFTER_PROMOTION_INPUTS, BoostedTrees(iterations=120, depth=4, learning_rate=0.1)
 )
-# A smaller promotion model, for comparisons that need several fits.
-COMPARISON_MODEL = PROMOTION_MODEL.with_settings(iterations=44, depth=5, learning_rate=0.1)
+# Shallower trees that converge in fewer rounds, for comparisons between many fits.
+COMPARISON_MODEL = PROMOTION_MODEL.with_settings(iterations=120, depth=4, learning_rate=0.1)
+
+
+@dataclass(frozen=True)
+class Provenance:
+    """What a model has learned from: how many lines, up to which plan, and whether any were held out.
+
+    ``last_seen_plan`` is the last plan whose targets had any influence, if only on the choice of lines.
+    """
+
+    n_fit: int
+    last_fit_plan: int
+    last_seen_plan: int
+    fitted_on_all_data: bool = False
 
 
 @dataclass(frozen=True)
@@ -67,7 +81,8 @@ class Forecaster:
 
     spec: ModelSpec
     encoder: Encoder
-    point_model: TreeEnsemble
+    provenance: Provenance
+    point_model: TreeEnsemble | LinearModel
     ensemble: MemberEnsemble | None = None
 
     @classmethod
@@ -75,16 +90,17 @@ class Forecaster:
         cls, rows: DataFrame, spec: ModelSpec, uncertainty: bool = False, encoder: Encoder | None = None
     ) -> "Forecaster":
         """Fit to lines with inputs and ``target``. They are scanned repeatedly, so should be checkpointed."""
+        count, last_plan = rows.agg(F.count("*"), F.max(PLAN)).first()
+        if not count:
+            raise NotEnoughRows("There are no training rows")
         encoder = encoder or Encoder.fit(rows, spec.inputs)
-        data = TreeData.prepare(rows, encoder, spec.label())
         learners = [spec.learner, spec.uncertainty] if uncertainty else [spec.learner]
-        fits = [partial(learner.fit, data) for learner in learners]
-        return cls(spec, encoder, *run_together(rows.sparkSession, fits))
+        fits = [partial(learner.fit, rows, encoder, spec.label()) for learner in learners]
+        return cls(spec, encoder, Provenance(count, last_plan, last_plan), *run_together(rows.sparkSession, fits))
 
-    def fit_uncertainty(self, rows: DataFrame) -> "Forecaster":
-        """The same point model with an uncertainty model fitted to ``rows``."""
-        data = TreeData.prepare(rows, self.encoder, self.spec.label())
-        return replace(self, ensemble=self.spec.uncertainty.fit(data))
+    def with_provenance(self, **facts: int | bool) -> "Forecaster":
+        """The same model with more known about what it has learned from."""
+        return replace(self, provenance=replace(self.provenance, **facts))
 
     def with_output(self, rows: DataFrame, name: str = "output") -> DataFrame:
         """Add the point model's output, on the scale of the label."""

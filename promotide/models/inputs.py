@@ -1,15 +1,14 @@
 """Model inputs: which columns they are, and how they become numbers."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promotide.operators.ordering import top_per_group
-
-# Values beyond the most frequent ones share one code with the values that training never saw.
-MAX_CATEGORIES = 31
+# Trees choose the thresholds of a number among at least this many quantiles.
+_MIN_BINS = 32
 
 # Below every real value, so that one split can set the missing numbers apart.
 _MISSING_NUMBER = -1e30
@@ -61,14 +60,15 @@ PROMOTION_INPUTS = Inputs(
     ),
 )
 
+# Only features that a planner's request supplies too.
 AFTER_PROMOTION_INPUTS = Inputs(
     categorical=("wshop_cd", "promotion_medium_type", "nl_avg_based_on", "tv_fg", "brand_type_cd"),
     numeric=(
         "sell_off_horizon",
         "nl_avg_weekly_sales",
         "decay_50_nl_avg_weekly_sales",
-        "nl_single_weekly_sales",
-        "decay_50_daily_sales_nl",
+        "daily_sales_nl",
+        "decay_50_daily_sales",
         "decay_50_wt_avg_sum_sales",
         "store_sales_wt",
         "nl_diff_75_in_sales_price",
@@ -90,32 +90,40 @@ class Encoder:
 
     @classmethod
     def fit(cls, rows: DataFrame, inputs: Inputs) -> "Encoder":
-        """Learn the categories from the rows that a model is fitted on."""
+        """Learn all categories of the rows that a model is fitted on."""
         inputs.require(rows)
         categories = {name: [] for name in inputs.categorical}
         if categories:
             texts = rows.selectExpr(*[f"string({name}) AS {name}" for name in categories])
-            counts = texts.unpivot([], list(categories), "input", "value").groupBy("input", "value").count()
-            frequent = top_per_group(counts, ["input"], [F.desc("count"), "value"], MAX_CATEGORIES)
-            for row in sorted(frequent.collect(), key=lambda row: row.position):
+            seen = texts.unpivot([], list(categories), "input", "value").distinct().collect()
+            for row in sorted(seen, key=lambda row: (row.value is not None, row.value)):
                 categories[row.input].append(row.value)
         return cls(inputs, categories)
 
+    @property
+    def bins(self) -> int:
+        """How many bins per input the trees need to tell all categories apart."""
+        return max([_MIN_BINS, *map(len, self.categories.values())])
+
     def codes(self) -> Column:
-        """One number per input, for trees: a category's place from 1 (0 if unknown), or the value itself."""
+        """One number per input, for trees: a category's place from 0, or the value itself.
+
+        An unseen category is -1, which every split sends to its side with more categories.
+        """
         numbers = [F.expr(f"coalesce({_number(name)}, {_MISSING_NUMBER})") for name in self.inputs.numeric]
         return F.array(*[self._code(name).cast("double") for name in self.inputs.categorical], *numbers)
 
-    def vector(self, name: str, max_codes: int = MAX_CATEGORIES + 1) -> Column:
-        """The ``codes`` as a Spark ML vector that marks as categorical the slots with up to ``max_codes``."""
+    def vector(self, name: str) -> Column:
+        """The ``codes`` as a Spark ML vector that marks the slots with categories to choose between."""
         nominal = [
-            {"idx": index, "name": category, "num_vals": len(self.categories[category]) + 1}
+            {"idx": index, "name": category, "num_vals": len(self.categories[category])}
             for index, category in enumerate(self.inputs.categorical)
-            if len(self.categories[category]) < max_codes
+            if len(self.categories[category]) > 1
         ]
         attributes = {"attrs": {"nominal": nominal} if nominal else {}, "num_attrs": len(self.inputs.names)}
         return array_to_vector(self.codes()).alias(name, metadata={"ml_attr": attributes})
 
+    @cached_property
     def linear_terms(self) -> dict[str, list[Column]]:
         """Each input's terms in a linear model.
 
@@ -123,7 +131,7 @@ class Encoder:
         signed logarithm, which allows zero and negative values.
         """
         indicators = {
-            name: [(self._code(name) == code).cast("double") for code in range(1, len(values) + 1)]
+            name: [(self._code(name) == code).cast("double") for code in range(len(values))]
             for name, values in self.categories.items()
         }
         numbers = {
@@ -138,4 +146,4 @@ class Encoder:
     def _code(self, name: str) -> Column:
         # Real values get a prefix, which frees the empty text to stand for null.
         known = ["" if value is None else f"={value}" for value in self.categories[name]]
-        return F.array_position(F.lit(known).cast("array<string>"), F.expr(f"coalesce('=' || {name}, '')"))
+        return F.array_position(F.lit(known).cast("array<string>"), F.expr(f"coalesce('=' || {name}, '')")) - 1

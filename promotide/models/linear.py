@@ -1,10 +1,11 @@
-"""Linear stand-ins for the trees, where a question needs hundreds of fits or one per line.
+"""Linear models: under Huber loss, and as stand-ins where a question needs hundreds of fits or one per line.
 
 One pass of Spark gives the matrix of all products of the terms and the label. Its size depends on
 the terms alone, and any model on a subset of them follows from it without another pass.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from promotide.functions.arrays import dot_product
 from promotide.models.inputs import Encoder
 
 # A slight ridge penalty, which makes the equations solvable when terms are constant or collinear.
@@ -24,14 +26,20 @@ class Design:
     """The terms of a linear model: an intercept, then those of each input."""
 
     def __init__(self, encoder: Encoder):
-        by_input = encoder.linear_terms()
+        by_input = encoder.linear_terms
         self.owners = [None, *(name for name, terms in by_input.items() for _ in terms)]
         self.terms = F.array(F.lit(1.0), *(term for terms in by_input.values() for term in terms))
 
-    def products(self, rows: DataFrame, label: Column) -> np.ndarray:
-        """Sum, over the rows, the outer product of the terms followed by the label."""
-        values = F.array_append(self.terms, label)
-        vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector(values).alias("values")))
+    def products(self, rows: DataFrame, label: Column, weight: Column | None = None) -> np.ndarray:
+        """Sum, over the rows, the outer product of the terms followed by the label.
+
+        A row's ``weight`` may depend on the columns ``terms`` and ``label``.
+        """
+        rows, values = rows.select(self.terms.alias("terms"), label.alias("label")), "array_append(terms, label)"
+        if weight is not None:
+            # As a generator's output the root is computed once per row, and not once per term.
+            rows, values = rows.select("*", F.explode(F.array(F.sqrt(weight)))), f"transform({values}, x -> x * col)"
+        vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector(F.expr(values)).alias("values")))
         return RowMatrix(vectors, numCols=len(self.owners) + 1).computeGramianMatrix().toArray()
 
     def solve(
@@ -46,6 +54,44 @@ class Design:
         return solution
 
 
+@dataclass(frozen=True)
+class LinearModel:
+    """One fitted coefficient for each term of the design."""
+
+    coefficients: tuple[float, ...]
+
+    def of(self, terms: Column) -> Column:
+        """The model's output for a list of terms."""
+        return dot_product(terms, F.expr(f"array({', '.join(f'{value!r}D' for value in self.coefficients)})"))
+
+    def with_output(self, rows: DataFrame, encoder: Encoder, name: str) -> DataFrame:
+        """Add the model's output as the column ``name``."""
+        return rows.withColumn(name, self.of(Design(encoder).terms))
+
+
+@dataclass(frozen=True)
+class HuberRegression:
+    """A linear model under Huber's loss: quadratic for residuals up to ``delta``, on the label's scale, then linear."""
+
+    delta: float = 9.57
+    tolerance: float = 1e-4
+
+    def __post_init__(self) -> None:
+        if min(self.delta, self.tolerance) <= 0:
+            raise ValueError(f"The threshold and the tolerance must be positive: {self}")
+
+    def fit(self, rows: DataFrame, encoder: Encoder, label: Column) -> LinearModel:
+        """Reweigh the rows beyond the threshold and solve again, until no coefficient moves by the tolerance."""
+        design, weight, before = Design(encoder), None, np.inf
+        while True:
+            coefficients = design.solve(design.products(rows, label, weight))
+            model = LinearModel(tuple(coefficients.tolist()))
+            if not np.abs(coefficients - before).max() >= self.tolerance:
+                return model
+            residual = F.abs(F.col("label") - model.of(F.col("terms")))
+            weight, before = self.delta / F.greatest(residual, F.lit(self.delta)), coefficients
+
+
 def compare_input_sets(
     train: DataFrame, test: DataFrame, encoder: Encoder, input_sets: Sequence[Sequence[str]]
 ) -> DataFrame:
@@ -54,14 +100,12 @@ def compare_input_sets(
     The number of passes doesn't depend on the number of sets. ``input_set`` counts them from 0.
     """
     design, label = Design(encoder), F.log("target")
-    # Outputs are held to the range of the training labels, so that no input can make them absurd.
-    low, high = train.agg(F.min(label), F.max(label)).first()
     products = design.products(train, label)
     coefficients = np.column_stack([design.solve(products, inputs=names) for names in input_sets])
 
     def sum_errors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            predictions = np.exp(np.clip(np.stack(batch["terms"]) @ coefficients, low, high))
+            predictions = np.exp(np.stack(batch["terms"]) @ coefficients)
             misses = np.abs(predictions - batch[["target"]].to_numpy())
             sums = {"n": len(batch), "absolute": misses.sum(axis=0), "squared": (misses**2).sum(axis=0)}
             yield pd.DataFrame(sums).reset_index(names="input_set")

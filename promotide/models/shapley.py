@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from promotide.models.boosting import TreeEnsemble
 from promotide.models.forecaster import Forecaster
-from promotide.models.inputs import MAX_CATEGORIES
 from promotide.sources.workspace import new_folder
 from promotide.tasks import ship_with_tasks
 
@@ -29,7 +28,7 @@ _MAX_DEPTH = 8
 
 
 class _Node(NamedTuple):
-    """A leaf if ``left`` is negative. ``rule`` is a threshold, or marks the categories that go left."""
+    """A leaf if ``left`` is negative. ``rule`` is a threshold, or marks the categories that go left, unseen last."""
 
     value: float
     left: int
@@ -46,7 +45,8 @@ def _read_trees(spark: SparkSession, model: TreeEnsemble) -> list[list[_Node]]:
     trees = [[] for _ in weights]
     for node in nodes.drop("split", "impurityStats").toArrow().sort_by("id").to_pylist():
         limits, tree = node["leftCategoriesOrThreshold"], node["treeID"]
-        rule = np.isin(np.arange(MAX_CATEGORIES + 1), limits) if node["numCategories"] > 0 else sum(limits)
+        count = node["numCategories"]
+        rule = np.append(np.isin(np.arange(count), limits), len(limits) > count // 2) if count > 0 else sum(limits)
         value = node["prediction"] * weights[tree]
         trees[tree].append(_Node(value, node["leftChild"], node["rightChild"], node["featureIndex"], rule))
     return trees

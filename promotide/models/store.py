@@ -1,6 +1,7 @@
 """A folder of versioned models and of the runs that produced them.
 
     models/<name>/<version>/   the point model, the uncertainty model and a manifest
+    models/<name>/releases/    one numbered file per release, with the version that it put into service
     runs/<run_id>/<table>/     a run's reports
     run_logs.parquet/          one entry per run, in the form that the run log jobs read
 """
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from promotide.domain import SHOP
 from promotide.models.boosting import TreeEnsemble
 from promotide.models.ensemble import MemberEnsemble
-from promotide.models.forecaster import Forecaster, ModelSpec
+from promotide.models.forecaster import Forecaster, ModelSpec, Provenance
 from promotide.models.inputs import Encoder
+from promotide.models.linear import LinearModel
 from promotide.sources import files
 from promotide.sources.sinks import store_new, store_partitioned
 from promotide.sources.workspace import new_folder
@@ -66,38 +68,80 @@ class ModelStore:
         return sorted(int(manifest.split("/")[-2]) for manifest in manifests)
 
     def save(self, forecaster: Forecaster) -> int:
-        """Save a model as the next version under its name. The manifest comes last and completes it."""
-        home = f"{self.path}/models/{forecaster.spec.name}"
-        begun = [int(folder.rsplit("/", 1)[1]) for folder in files.glob(self.spark, f"{home}/[0-9]*")]
-        version = max(begun, default=0) + 1
-        folder, ensemble = f"{home}/{version}", forecaster.ensemble
-        saves = [partial(forecaster.point_model.trees.save, f"{folder}/point_model")]
-        if ensemble:
-            saves.append(partial(ensemble.forest.save, f"{folder}/ensemble"))
-        run_together(self.spark, saves)
+        """Save a model as the next version under its name, without releasing it. The manifest completes it."""
+        version = self._last_number(f"{self.path}/models/{forecaster.spec.name}") + 1
+        folder = f"{self.path}/models/{forecaster.spec.name}/{version}"
+        point_model, ensemble = forecaster.point_model, forecaster.ensemble
         manifest = {
             "spec": asdict(forecaster.spec),
+            "provenance": asdict(forecaster.provenance),
             "categories": forecaster.encoder.categories,
-            "point_intercept": forecaster.point_model.intercept,
-            "ensemble_intercept": ensemble.intercept if ensemble else None,
         }
+        saves = []
+        if isinstance(point_model, LinearModel):
+            manifest["coefficients"] = point_model.coefficients
+        else:
+            manifest["point_intercept"] = point_model.intercept
+            saves.append(partial(point_model.trees.save, f"{folder}/point_model"))
+        if ensemble:
+            manifest["ensemble_intercept"] = ensemble.intercept
+            saves.append(partial(ensemble.forest.save, f"{folder}/ensemble"))
+        run_together(self.spark, saves)
         files.create_text(self.spark, f"{folder}/{_MANIFEST}", json.dumps(manifest, indent=2))
         return version
 
     def load(self, name: str, version: int | None = None) -> Forecaster:
         """Load a version of a model, by default the latest."""
-        versions = self.versions(name)
-        if not versions or version not in (None, *versions):
-            wanted = "model" if version is None else f"version {version} of the model"
-            raise FileNotFoundError(f"No {wanted} {name!r} is stored at {self.path}")
-        folder = f"{self.path}/models/{name}/{version or versions[-1]}"
+        folder = f"{self.path}/models/{name}/{self._existing(name, version)}"
         manifest = json.loads(files.read_text(self.spark, f"{folder}/{_MANIFEST}"))
         spec, ensemble = ModelSpec.from_dict(manifest["spec"]), None
-        point_model = TreeEnsemble(manifest["point_intercept"], GBTRegressionModel.load(f"{folder}/point_model"))
-        if manifest["ensemble_intercept"] is not None:
+        if "coefficients" in manifest:
+            point_model = LinearModel(tuple(manifest["coefficients"]))
+        else:
+            point_model = TreeEnsemble(manifest["point_intercept"], GBTRegressionModel.load(f"{folder}/point_model"))
+        if "ensemble_intercept" in manifest:
             forest = RandomForestRegressionModel.load(f"{folder}/ensemble")
             ensemble = MemberEnsemble(manifest["ensemble_intercept"], forest)
-        return Forecaster(spec, Encoder(spec.inputs, manifest["categories"]), point_model, ensemble)
+        encoder = Encoder(spec.inputs, manifest["categories"])
+        return Forecaster(spec, encoder, Provenance(**manifest["provenance"]), point_model, ensemble)
+
+    def load_for_test(self, name: str, first_test_plan: int, version: int | None = None) -> Forecaster:
+        """Load a version, by default the latest, and refuse it if it has learned from the test plans."""
+        model = self.load(name, version)
+        if model.provenance.last_seen_plan >= first_test_plan:
+            raise ValueError(
+                f"Version {self._existing(name, version)} of the model {name!r} has seen targets up to plan "
+                f"{model.provenance.last_seen_plan} and cannot be tested from {first_test_plan}; choose another version"
+            )
+        return model
+
+    def release(self, name: str, version: int) -> None:
+        """Put a version into service. Releasing an earlier one rolls back, and all releases stay on record."""
+        version, releases = self._existing(name, version), f"{self.path}/models/{name}/releases"
+        files.create_text(self.spark, f"{releases}/{self._last_number(releases) + 1}-version-{version}")
+
+    def released_version(self, name: str) -> int:
+        """Tell which version is in service."""
+        releases = f"{self.path}/models/{name}/releases"
+        markers = files.glob(self.spark, f"{releases}/{self._last_number(releases)}-version-*")
+        if not markers:
+            raise FileNotFoundError(f"No version of the model {name!r} is released at {self.path}")
+        return int(markers[-1].rsplit("-", 1)[1])
+
+    def load_released(self, name: str) -> Forecaster:
+        """Load the version that is in service."""
+        return self.load(name, self.released_version(name))
+
+    def _existing(self, name: str, version: int | None) -> int:
+        versions = self.versions(name)
+        if not versions or version not in (None, *versions):
+            wanted = "model" if version is None else f"version {version} of the model"
+            raise FileNotFoundError(f"No {wanted} {name!r} is stored at {self.path}")
+        return version or versions[-1]
+
+    def _last_number(self, folder: str) -> int:
+        names = [path.rsplit("/", 1)[1] for path in files.glob(self.spark, f"{folder}/[0-9]*")]
+        return max((int(name.split("-")[0]) for name in names), default=0)
 
     def write_report(self, run_id: int, name: str, rows: DataFrame) -> DataFrame:
         """Store one of a run's tables, by shop if it has shops, and return it as stored."""

@@ -15,7 +15,7 @@ LABEL = "_label"
 
 # A task should have enough rows to outweigh its scheduling, and few enough to stay in memory.
 _MIN_ROWS_PER_TASK = 3_000
-_MAX_ROWS_PER_TASK = 500_000
+_MAX_ROWS_PER_TASK = 100_000
 
 
 class NotEnoughRows(ValueError):
@@ -23,7 +23,7 @@ class NotEnoughRows(ValueError):
 
 
 def task_count(spark: SparkSession, rows: int) -> int:
-    """The number of tasks over which to spread model work on this many rows."""
+    """The number of tasks over which to spread the scoring of this many rows."""
     worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_ROWS_PER_TASK))
     return max(worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK), 1)
 
@@ -37,14 +37,13 @@ class TreeData:
 
     @classmethod
     def prepare(cls, rows: DataFrame, encoder: Encoder, label: Column) -> "TreeData":
-        """Spread the lines evenly and sort them, so that a seeded fit doesn't depend on their arrival order."""
+        """Lay the lines out by their keys and their number alone, so that a seeded fit is the same anywhere."""
         count, mean = rows.agg(F.count("*"), F.round(F.avg(label), 6)).first()
         if not count:
             raise NotEnoughRows("There are no training rows")
         laid_out = (
-            rows.repartition(task_count(rows.sparkSession, count), *LINE)
+            rows.repartition(math.ceil(count / _MAX_ROWS_PER_TASK), *LINE)
             .sortWithinPartitions(*LINE)
-            # Spark ML refuses a category with more codes than there are rows.
-            .select(encoder.vector(FEATURES, max_codes=count), (label - mean).alias(LABEL))
+            .select(encoder.vector(FEATURES), (label - mean).alias(LABEL))
         )
         return cls(checkpoint(laid_out), mean)

@@ -85,6 +85,12 @@ def uncertainty_class(width: Column, cuts: WidthCuts = WIDTH_CUTS) -> Column:
     return F.when(width < good_below, "good").when(width < ok_below, "ok").when(width >= ok_below, "bad")
 
 
+def forecast_schema(kind: str) -> str:
+    """The names and types of the ``forecast_columns``."""
+    numbers = ("point_prediction", "lower_bound", "upper_bound", "confidence_interval")
+    return ", ".join([*(f"{kind}_{name} double" for name in numbers), f"{kind}_uncertainty_class string"])
+
+
 def forecast_columns(kind: str, point: Column, cuts: WidthCuts = WIDTH_CUTS) -> list[Column]:
     """The five columns that planners see. The lower bound is clipped at 0; the width is not."""
     return [

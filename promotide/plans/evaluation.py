@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from promotide.domain import (
     DECAY_RATES,
@@ -30,7 +31,7 @@ from promotide.operators.joins import Summary
 from promotide.operators.profile import column_profile, numeric_columns
 from promotide.operators.quantiles import estimated_quantiles, exact_quantiles
 from promotide.plans.features import training_features
-from promotide.sources.sinks import store_partitioned
+from promotide.sources.sinks import read_partitioned, store_partitioned
 from promotide.sources.tables import Tables, only_shops
 from promotide.sources.workspace import checkpoint, new_folder
 
@@ -54,15 +55,19 @@ def _one_row_per_kind(kinds: Sequence[SalesKind], columns: Callable[[SalesKind],
     return f"inline(array({', '.join(f'struct({fields})' for fields in structs)}))"
 
 
-def _backtest_lines(tables: Tables, backtest: Backtest, embeddings: bool, baselines: bool) -> DataFrame:
-    """The training features of the lines that a back-test uses, with their ``split``."""
-    reader = tables.spark.read
+def training_set(tables: Tables, backtest: Backtest, keep: Sequence[str], baselines: bool = False) -> DataFrame:
+    """Read the back-test's stored training set, or build one that has the features ``keep``."""
     if backtest.training_set_path:
-        lines = only_shops(reader.parquet(backtest.training_set_path), tables.shops)
-    else:
-        lines = training_features(tables, embeddings, baselines)
+        return only_shops(read_partitioned(tables.spark, backtest.training_set_path), tables.shops)
+    return training_features(tables, not set(EMBEDDINGS).isdisjoint(keep), baselines)
+
+
+def _backtest_lines(tables: Tables, backtest: Backtest, keep: Sequence[str], baselines: bool) -> DataFrame:
+    """The training features of the lines that a back-test uses, with their ``split``."""
+    lines = training_set(tables, backtest, keep, baselines)
     if backtest.dropped_lines_path:
-        lines = lines.join(reader.schema(LINE_SCHEMA).parquet(backtest.dropped_lines_path), LINE, "left_anti")
+        dropped = read_partitioned(tables.spark, backtest.dropped_lines_path, StructType.fromDDL(LINE_SCHEMA))
+        lines = lines.join(dropped, LINE, "left_anti")
     trains, tested_shop = F.col(PLAN) < backtest.first_test_plan, F.col(SHOP).isin(*backtest.shops)
     return (
         lines.where(F.col(PLAN) <= backtest.last_test_plan)
@@ -90,7 +95,7 @@ def labelled_rows(
         }
 
     return (
-        _backtest_lines(tables, backtest, embeddings=not set(EMBEDDINGS).isdisjoint(keep), baselines=baselines)
+        _backtest_lines(tables, backtest, keep, baselines)
         .selectExpr(*dict.fromkeys([*LINE, "split", *keep]), _one_row_per_kind(kinds, labels))
         .where("usable")
         .drop("usable")
@@ -173,7 +178,8 @@ def reference_predictor_report(
     return store_partitioned(report, path or new_folder(spark, "yardsticks"))
 
 
-def _promotion_training_rows(tables: Tables, backtest: Backtest, keep: Sequence[str] = ()) -> DataFrame:
+def promotion_training_rows(tables: Tables, backtest: Backtest, keep: Sequence[str] = ()) -> DataFrame:
+    """The lines that the promotion model learns from, with the features ``keep``."""
     rows = labelled_rows(tables, [PROMOTION], backtest, keep)
     return rows.where(F.col(PLAN) < backtest.first_test_plan)
 
@@ -181,7 +187,7 @@ def _promotion_training_rows(tables: Tables, backtest: Backtest, keep: Sequence[
 def input_profile(spark: SparkSession, data_dir: str, *, backtest: Backtest = DEFAULT_BACKTEST) -> DataFrame:
     """Describe each number-valued input of the promotion model on its training rows."""
     inputs = PROMOTION_INPUTS.names
-    rows = _promotion_training_rows(Tables(spark, data_dir), backtest, inputs).select(*inputs)
+    rows = promotion_training_rows(Tables(spark, data_dir), backtest, inputs).select(*inputs)
     numbers = numeric_columns(rows)
     return column_profile(checkpoint(rows.select(*numbers)), numbers)
 
@@ -190,7 +196,7 @@ def time_folds(
     spark: SparkSession, data_dir: str, *, folds: int = DEFAULT_FOLDS, backtest: Backtest = DEFAULT_BACKTEST
 ) -> DataFrame:
     """Cut the promotion model's training rows into expanding folds that never validate on the past."""
-    lines = checkpoint(_promotion_training_rows(Tables(spark, data_dir), backtest).select(*LINE))
+    lines = checkpoint(promotion_training_rows(Tables(spark, data_dir), backtest).select(*LINE))
     return expanding_folds(lines, folds).select("fold", *LINE, "position", "role")
 
 

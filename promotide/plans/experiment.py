@@ -82,11 +82,11 @@ class Experiment:
         """Store a table with the run, and return it as stored."""
         return self.store.write_report(self.run_id, name, rows)
 
-    def release(self, model: Forecaster, errors: DataFrame, **tags: bool) -> None:
+    def record(self, model: Forecaster, errors: DataFrame, release: bool = False, **tags: bool) -> None:
         """Save the model as a new version, store its errors, and log the run with its settings and tags.
 
         ``errors`` is keyed by shop, split, segment and predictor. In the log they are named like
-        ``DE.model.test_mae`` or ``DE.baseline.test_rmse_predecessor``.
+        ``DE.model.test_mae`` or ``DE.baseline.test_rmse_predecessor``. Only ``release`` puts the version into service.
         """
         version, stored = run_together(
             self.spark, [lambda: self.store.save(model), lambda: self.report("metrics", errors)]
@@ -103,10 +103,13 @@ class Experiment:
             .agg(F.expr(f"map_from_entries(sort_array(collect_list(struct({name}, value)))) AS metrics"))
             .withColumns({"run_id": F.lit(self.run_id).cast("long"), "params_json": F.lit(json.dumps(params))})
         )
-        self.store.log_runs(entry, model.spec.name, replace(self.tags, **tags))
+        tagged = replace(self.tags, fitted_on_all_data=model.provenance.fitted_on_all_data, **tags)
+        self.store.log_runs(entry, model.spec.name, tagged)
+        if release:
+            self.store.release(model.spec.name, version)
 
 
 def errors_by_shop(scored: DataFrame) -> DataFrame:
-    """The errors of ``prediction`` alone, without segments, in the form that ``Experiment.release`` takes."""
+    """The errors of ``prediction`` alone, without segments, in the form that ``Experiment.record`` takes."""
     rows = scored.withColumns({"segment": F.lit("all"), "model": F.col("prediction")})
     return compare_predictors(rows, [SHOP, "split", "segment"], ["model"])

@@ -1,6 +1,7 @@
 """Explaining the promotion model: which inputs matter, how they act, and what TV advertising adds.
 
-Each job explains the latest model of its name in ``store_path``, and fits one if there is none.
+Each job explains a ``version`` of the model in ``store_path``, by default the latest, and fits one if there is
+none. It refuses a version that has learned from the test plans.
 """
 
 from collections.abc import Sequence
@@ -29,10 +30,16 @@ _IMPORTANCE_SCHEMA = "feature string, n_train bigint, importance double, positio
 
 
 def _model_and_rows(
-    tables: Tables, spec: ModelSpec, backtest: Backtest, store_path: str | None, extra_columns: Sequence[str] = ()
+    tables: Tables,
+    spec: ModelSpec,
+    backtest: Backtest,
+    store_path: str | None,
+    version: int | None,
+    extra_columns: Sequence[str] = (),
 ) -> tuple[Forecaster, Experiment]:
     store = ModelStore(tables.spark, store_path)
-    stored = store.load(spec.name) if store.versions(spec.name) else None
+    is_stored = version is not None or store.versions(spec.name)
+    stored = store.load_for_test(spec.name, backtest.first_test_plan, version) if is_stored else None
     experiment = Experiment(tables, stored.spec if stored else spec, backtest, store.path, extra_columns=extra_columns)
     experiment.require(TRAIN)
     return stored or experiment.fit(), experiment
@@ -46,13 +53,14 @@ def tv_ablation(
     spec: ModelSpec = PROMOTION_MODEL,
     backtest: Backtest = DEFAULT_BACKTEST,
     store_path: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
     """Estimate what TV adds by scoring the advertised HHZ test lines with the flag on and off.
 
     The run stores both forecasts' means and spreads, and one-sided Welch and Mann-Whitney tests.
     """
     selectors = ["tv_fg", "promotion_medium_type"]
-    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path, extra_columns=selectors)
+    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path, version, selectors)
     advertised = experiment.test.where(f"tv_fg = 1 AND promotion_medium_type = {PROMOTION_NUMBERS['HHZ']}")
     without_tv = model.with_prediction(advertised, "prediction_tv").withColumn("tv_fg", F.lit(0))
     sides = ["prediction_tv", "prediction_no_tv"]
@@ -75,9 +83,10 @@ def feature_model_importance(
     spec: ModelSpec = PROMOTION_MODEL,
     backtest: Backtest = DEFAULT_BACKTEST,
     store_path: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
     """Give each input's share, in percent, of the squared change that the model's splits make to its output."""
-    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path)
+    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path, version)
     shares = zip(model.spec.inputs.names, 100 * model.point_model.trees.featureImportances.toArray(), strict=True)
     rows = [
         {"feature": name, "n_train": experiment.n_train, "importance": share, "position": position}
@@ -95,9 +104,10 @@ def feature_loss_importance(
     spec: ModelSpec = PROMOTION_MODEL,
     backtest: Backtest = DEFAULT_BACKTEST,
     store_path: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
     """Rank the model's inputs per shop by how much the test loss grows when each is shuffled among the lines."""
-    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path)
+    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path, version)
     importance = what_if.loss_importance(model, experiment.test, seed)
     return importance.withColumn("position", rank_within([SHOP], F.desc("loss_change"), "feature"))
 
@@ -113,9 +123,10 @@ def feature_interactions(
     spec: ModelSpec = PROMOTION_MODEL,
     backtest: Backtest = DEFAULT_BACKTEST,
     store_path: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
     """List per shop the pairs of inputs that interact most, or least, in the model's test forecasts."""
-    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path)
+    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path, version)
     strengths = what_if.interaction_strength(model, experiment.test, seed)
     order = F.asc("strength") if weakest_first else F.desc("strength")
     return top_per_group(strengths, [SHOP], [order, "feature_a", "feature_b"], count)
@@ -129,12 +140,13 @@ def forecast_attributions(
     spec: ModelSpec = PROMOTION_MODEL,
     backtest: Backtest = DEFAULT_BACKTEST,
     store_path: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
     """Explain every test forecast as the mean training forecast plus one Shapley value per input.
 
     The run stores the mean absolute contribution by shop, segment and input.
     """
-    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path)
+    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path, version)
     names = model.spec.inputs.names
     train = experiment.train.repartition(task_count(spark, experiment.n_train))
     test = experiment.test.repartition(task_count(spark, experiment.n_test * model.spec.learner.depth))
@@ -170,7 +182,8 @@ def sales_feature_response(
     spec: ModelSpec = PROMOTION_MODEL,
     backtest: Backtest = DEFAULT_BACKTEST,
     store_path: str | None = None,
+    version: int | None = None,
 ) -> DataFrame:
     """Show how training sales, forecasts and what-if forecasts vary over bins of the main sales feature."""
-    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path)
+    model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path, version)
     return what_if.response_by_bin(model, experiment.train, feature, bins)

@@ -28,7 +28,7 @@ from promotide.plans.baselines import with_after_promo_baseline, with_promo_base
 from promotide.plans.sales import usual_item_prices
 from promotide.sources import lookups
 from promotide.sources.schemas import SHARED_STATISTICS
-from promotide.sources.sinks import store_partitioned
+from promotide.sources.sinks import read_partitioned, store_partitioned
 from promotide.sources.tables import Tables, only_shops
 from promotide.sources.workspace import new_folder
 
@@ -57,6 +57,7 @@ _PRICE_GAPS = [
     for kind in SALES_KINDS
     for rate in DECAY_RATES
 ]
+_PREDICT_SET_FOLDERS = (PLAN, SHOP)
 _LEVEL_NUMBERS = [f"level AS {kind.based_on}" for kind in SALES_KINDS]
 
 
@@ -190,6 +191,15 @@ def training_features(tables: Tables, embeddings: bool = False, baselines: bool
     return features.selectExpr(*[name for name in features.columns if name not in rules], *_PRICE_GAPS, *rules)
 
 
+def planned_features(tables: Tables, first_plan: int = COMING_PLAN, last_plan: int | None = None) -> DataFrame:
+    """The features of each line of ``lines_to_predict``, as in training; its price stands for both kinds of sales."""
+    plans = _in_plans(first_plan, last_plan)
+    named = tables.read("item_master").where(plans).select(ITEM, PLAN).distinct()
+    facts = [*LINE, "brand_type_cd", "tv_fg", "promotion_medium_type", "sell_off_horizon", "wt_price"]
+    lines = _planned_lines(tables, plans).join(named, [ITEM, PLAN]).select(*facts, "src_familygrp_cd", "brand_sid")
+    return _with_fallback(_with_levels(lines, tables), [*facts, "wt_price AS nl_price"]).selectExpr("*", *_PRICE_GAPS)
+
+
 def training_spine(spark: SparkSession, data_dir: str, *, shop: str | None = None) -> DataFrame:
     """Select the lines fit for training, with their client, targets and usual after-promotion price.
 
@@ -239,7 +249,7 @@ def training_set_export(
     A back-test that names the ``path`` reads it, which spares every model job the pass over all sales.
     """
     features = training_features(Tables(spark, data_dir, shop), embeddings=True, baselines=True)
-    return only_shops(store_partitioned(features, path or new_folder(spark, "training_set")), shop)
+    return only_shops(store_partitioned(features, path or new_folder(spark, "training_set"), shops=shop), shop)
 
 
 def training_set_by_level(spark: SparkSession, data_dir: str, *, shop: str | None = None) -> DataFrame:
@@ -296,10 +306,19 @@ def predict_set_build(
     tables = Tables(spark, data_dir, shop)
     versions = _orderable_versions(tables, _in_plans(first_plan, last_plan))
     features = _with_fallback(_with_levels(versions, tables), [*LINE, VERSION, "brand_type_cd", *EMBEDDINGS])
-    stored = store_partitioned(features, path or new_folder(spark, "predict_set"), by=[PLAN, SHOP])
+    plans = range(first_plan, (last_plan or first_plan) + 1)
+    stored = store_partitioned(features, path or new_folder(spark, "predict_set"), _PREDICT_SET_FOLDERS, shop, plans)
     return only_shops(stored.where(_in_plans(first_plan, last_plan)), shop)
 
 
+def open_predict_set(tables: Tables, plan: int, path: str | None) -> DataFrame:
+    """Read a plan's prediction set from ``path``; without a path, build one in the shared folder first."""
+    if path is None:
+        return predict_set_build(tables.spark, tables.data_dir, first_plan=plan, shop=tables.shops)
+    stored = read_partitioned(tables.spark, path, by=_PREDICT_SET_FOLDERS)
+    return only_shops(stored.where(F.col(PLAN) == plan), tables.shops)
+
+
 def predict_set_by_level(
     spark: SparkSession,
     data_dir: str,

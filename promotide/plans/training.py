@@ -1,35 +1,22 @@
-"""Training the sales models, releasing them to a model store, and scoring with what is stored."""
-
-from dataclasses import replace
+"""Training the sales models and saving them to a model store. Only ``release`` puts a new version into service."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promotide.domain import DEFAULT_BACKTEST, LINE_SCHEMA, PLAN, SHOP, TEST, WIDTH_CUTS, Backtest
+from promotide.domain import DEFAULT_BACKTEST, LINE_SCHEMA, SHOP, TEST, WIDTH_CUTS, Backtest
 from promotide.models.forecaster import AFTER_PROMOTION_MODEL, PROMOTION_MODEL, Forecaster, ModelSpec
 from promotide.models.inputs import Encoder
-from promotide.models.store import ModelStore
-from promotide.models.training_data import TreeData
 from promotide.operators import intervals
 from promotide.operators.errors import relative_error
-from promotide.operators.intervals import WidthCuts
+from promotide.operators.intervals import WidthCuts, forecast_schema
 from promotide.operators.profile import column_profile, numeric_columns
 from promotide.plans.evaluation import labelled_rows, predictor_errors
 from promotide.plans.experiment import Experiment, errors_by_shop, returns
 from promotide.plans.monitoring import bias_densities
-from promotide.plans.requests import request_features
 from promotide.sources.tables import Tables
 from promotide.sources.workspace import checkpoint
 from promotide.tasks import run_together
 
-# Request features whose model input has another name.
-_REQUEST_INPUTS = {"wt_pred_num_promo": "num_promo", "wt_pred_promo_date": "promo_date"}
-
-
-def _forecast_schema(kind: str) -> str:
-    numbers = ("point_prediction", "lower_bound", "upper_bound", "confidence_interval")
-    return ", ".join([*(f"{kind}_{name} double" for name in numbers), f"{kind}_uncertainty_class string"])
-
 
 def _fit_with_profile(experiment: Experiment) -> Forecaster:
     """Fit point and uncertainty model, and meanwhile store a profile of what they are fitted on."""
@@ -44,15 +31,17 @@ def _fit_with_profile(experiment: Experiment) -> Forecaster:
     return model
 
 
-def _train_and_test(tables: Tables, spec: ModelSpec, backtest: Backtest, store_path: str | None) -> DataFrame:
-    """Fit and release a model with all its reports; return the rows with ``prediction`` and interval."""
+def _train_and_test(
+    tables: Tables, spec: ModelSpec, backtest: Backtest, store_path: str | None, release: bool
+) -> DataFrame:
+    """Fit and save a model with all its reports; return the rows with ``prediction`` and interval."""
     experiment = Experiment(tables, spec, backtest, store_path, baselines=True)
     model = _fit_with_profile(experiment)
     scored = checkpoint(model.with_interval(model.with_prediction(experiment.rows)))
     tested = scored.where(F.col("split") == TEST)
 
-    def release() -> None:
-        experiment.release(model, predictor_errors(scored.withColumnRenamed("prediction", "model"), ["model"]))
+    def record() -> None:
+        experiment.record(model, predictor_errors(scored.withColumnRenamed("prediction", "model"), ["model"]), release)
 
     def report_intervals() -> None:
         scores = intervals.distribution_scores(tested, [SHOP]).drop("n")
@@ -62,7 +51,7 @@ def _train_and_test(tables: Tables, spec: ModelSpec, backtest: Backtest, store_p
         errors = {"model_bias": relative_error("prediction"), "baseline_bias": relative_error("baseline")}
         experiment.report("bias_density", bias_densities(tested.withColumns(errors)))
 
-    run_together(tables.spark, [release, report_intervals, report_bias])
+    run_together(tables.spark, [record, report_intervals, report_bias])
     return scored
 
 
@@ -74,16 +63,17 @@ def promo_model_train(
     spec: ModelSpec = PROMOTION_MODEL,
     backtest: Backtest = DEFAULT_BACKTEST,
     store_path: str | None = None,
+    release: bool = False,
 ) -> DataFrame:
     """Train the promotion sales model on all shops, test it on later plans, and store it with its reports.
 
     The run holds a profile of the inputs, errors by shop and segment beside those of the
     yardsticks, the quality of the intervals and the densities of the relative errors.
     """
-    return _train_and_test(Tables(spark, data_dir), spec, backtest, store_path)
+    return _train_and_test(Tables(spark, data_dir), spec, backtest, store_path, release)
 
 
-@returns(f"{LINE_SCHEMA}, split string, target double, {_forecast_schema('nl')}")
+@returns(f"{LINE_SCHEMA}, split string, target double, {forecast_schema('nl')}")
 def after_promo_model_train(
     spark: SparkSession,
     data_dir: str,
@@ -92,9 +82,10 @@ def after_promo_model_train(
     backtest: Backtest = DEFAULT_BACKTEST,
     cuts: WidthCuts = WIDTH_CUTS,
     store_path: str | None = None,
+    release: bool = False,
 ) -> DataFrame:
     """Train, test and store the model of weekly after-promotion sales, and give its forecasts with intervals."""
-    scored = _train_and_test(Tables(spark, data_dir), spec, backtest, store_path)
+    scored = _train_and_test(Tables(spark, data_dir), spec, backtest, store_path, release)
     return scored.select("*", *intervals.forecast_columns("nl", F.col("prediction"), cuts))
 
 
@@ -106,13 +97,13 @@ def final_model_on_all_data(
     spec: ModelSpec = PROMOTION_MODEL,
     backtest: Backtest = DEFAULT_BACKTEST,
     store_path: str | None = None,
+    release: bool = False,
 ) -> DataFrame:
     """Refit a model for release on the training and test plans of all shops; nothing is held out."""
-    nothing_held_out = replace(backtest, first_test_plan=backtest.last_test_plan + 1)
-    experiment = Experiment(Tables(spark, data_dir), spec, nothing_held_out, store_path)
-    model = _fit_with_profile(experiment)
+    experiment = Experiment(Tables(spark, data_dir), spec, backtest.without_test(), store_path)
+    model = _fit_with_profile(experiment).with_provenance(fitted_on_all_data=True)
     scored = checkpoint(model.with_prediction(experiment.rows))
-    experiment.release(model, errors_by_shop(scored), fitted_on_all_data=True)
+    experiment.record(model, errors_by_shop(scored), release)
     return scored
 
 
@@ -123,61 +114,6 @@ def uncertainty_model(
     """Learn how uncertain the logarithm of each test line's sales is: from lack of knowledge, and from noise."""
     experiment = Experiment(Tables(spark, data_dir), spec, backtest)
     encoder = Encoder.fit(experiment.train, spec.inputs)
-    ensemble = spec.uncertainty.fit(TreeData.prepare(experiment.train, encoder, F.log("target")))
+    ensemble = spec.uncertainty.fit(experiment.train, encoder, F.log("target"))
     moments = intervals.with_ensemble_moments(ensemble.with_members(experiment.test, encoder))
     return moments.withColumns({"log_mean": F.col("output_mean"), "total_sd": F.sqrt("total_var")})
-
-
-def _stored_model(tables: Tables, spec: ModelSpec, backtest: Backtest, store_path: str | None) -> Forecaster:
-    """Load the latest model of this name. Without a store, one is trained and saved first."""
-    store = ModelStore(tables.spark, store_path)
-    if store_path is None:
-        store.save(Experiment(tables, spec, backtest).fit(uncertainty=True))
-    return store.load(spec.name)
-
-
-@returns(f"{LINE_SCHEMA}, target double, {_forecast_schema('wt')}")
-def saved_model_scoring(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    spec: ModelSpec = PROMOTION_MODEL,
-    backtest: Backtest = DEFAULT_BACKTEST,
-    cuts: WidthCuts = WIDTH_CUTS,
-    store_path: str | None = None,
-) -> DataFrame:
-    """Score the test lines with the stored promotion model: point forecast, interval and uncertainty class."""
-    model = _stored_model(Tables(spark, data_dir), spec, backtest, store_path)
-    rows = labelled_rows(Tables(spark, data_dir, backtest.shops), [spec.kind], backtest, model.spec.inputs.names)
-    return model.forecast(rows.where(F.col(PLAN) >= backtest.first_test_plan), cuts)
-
-
-def forecast_requests(model: Forecaster, features: DataFrame, cuts: WidthCuts = WIDTH_CUTS) -> DataFrame:
-    """Add a model's forecasts to request features."""
-    return model.forecast(features.withColumnsRenamed(_REQUEST_INPUTS), cuts)
-
-
-@returns(f"request_id bigint, wshop_cd string, item_ian bigint, range_plan_cd_predict int, {_forecast_schema('wt')}")
-def request_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    shop: str | None = None,
-    base_set_path: str | None = None,
-    spec: ModelSpec = PROMOTION_MODEL,
-    backtest: Backtest = DEFAULT_BACKTEST,
-    cuts: WidthCuts = WIDTH_CUTS,
-    store_path: str | None = None,
-) -> DataFrame:
-    """Answer planners' requests from the stored base set and the stored promotion model.
-
-    Whichever of the two is given no path is built first.
-    """
-    model, features = run_together(
-        spark,
-        [
-            lambda: _stored_model(Tables(spark, data_dir), spec, backtest, store_path),
-            lambda: request_features(spark, data_dir, shop=shop, base_set_path=base_set_path),
-        ],
-    )
-    return forecast_requests(model, features, cuts)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 12
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -6,13 +6,29 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from promotide.cli import find_jobs
 from promotide.domain import FORECAST_SHOPS, LINE, Backtest
 from promotide.models.forecaster import PROMOTION_MODEL
+from promotide.models.noise import NoiseSweep
 from promotide.models.store import ModelStore
-from promotide.plans import comparisons, evaluation, explanations, noisy_rows, requests, runs, training, tuning
+from promotide.plans import (
+    comparisons,
+    evaluation,
+    explanations,
+    forecasts,
+    noisy_rows,
+    requests,
+    runs,
+    training,
+    tuning,
+)
+from promotide.plans.experiment import Experiment
+from promotide.plans.features import training_set_build
+from promotide.sources.tables import Tables
 from tests.support.compare import assert_same_rows, by_key, values
+from tests.support.forecasts import assert_sound_forecasts, log_error_ratio
 from tests.support.messy import messy_rows
 
 QUICK = PROMOTION_MODEL.with_settings(iterations=5, depth=3, learning_rate=0.2)
@@ -27,22 +43,6 @@ def logged_runs(store_path):
     return pd.read_parquet(store_path / "run_logs.parquet")
 
 
-def log_error_ratio(rows, prediction, fitted, judged):
-    """The model's RMSE in logarithms as a share of that of the fitted rows' mean."""
-    label = np.log(rows["target"])
-    model, constant = (label - np.log(rows[prediction]))[judged], (label - label[fitted].mean())[judged]
-    return math.sqrt((model**2).mean() / (constant**2).mean())
-
-
-def assert_sound_forecasts(rows, kind):
-    lower, upper, width = (rows[f"{kind}_{name}"] for name in ("lower_bound", "upper_bound", "confidence_interval"))
-    assert rows[f"{kind}_point_prediction"].between(0, 1e7, inclusive="neither").all()
-    assert ((lower >= 0) & (lower < upper)).all()
-    assert np.allclose(np.maximum(upper - width, 0), lower)
-    classes = np.select([width < 1199.038356, width < 2240.164473], ["good", "ok"], "bad")
-    assert (rows[f"{kind}_uncertainty_class"] == classes).all()
-
-
 @pytest.fixture(scope="module")
 def store_path(tmp_path_factory):
     return tmp_path_factory.mktemp("store")
@@ -50,7 +50,7 @@ def store_path(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def trained(spark, sample_dir, store_path):
-    return training.promo_model_train(spark, sample_dir, store_path=str(store_path))
+    return training.promo_model_train(spark, sample_dir, store_path=str(store_path), release=True)
 
 
 @pytest.fixture
@@ -76,6 +76,8 @@ def test_training_run_is_recorded(spark, sample_dir, store_path, trained):
 
     [params] = logged_runs(store_path)["params_json"].map(json.loads)
     assert [params["learner"][name] for name in ("iterations", "depth", "learning_rate")] == [311, 6, 0.0872]
+    fitted = ModelStore(spark, str(store_path)).load("promo").point_model.trees
+    assert (fitted.treeWeights, fitted.getMaxDepth(), fitted.getLossType()) == ([1] + [0.0436] * 310, 6, "squared")
     logged = by_key(runs.run_metrics_merge(spark, str(store_path)), "metric")
     misses = trained.where("wshop_cd = 'DE' AND split = 'TEST'").selectExpr("avg(abs(prediction - target))")
     assert logged["DE.model.test_mae"].value == pytest.approx(misses.first()[0])
@@ -83,7 +85,7 @@ def test_training_run_is_recorded(spark, sample_dir, store_path, trained):
 
 
 def test_stored_model_scores_as_it_did_in_training(with_stored_model, trained):
-    scored = with_stored_model(training.saved_model_scoring)
+    scored = with_stored_model(forecasts.saved_model_scoring)
     assert_same_rows(
         scored.selectExpr(*LINE, "target", "wt_point_prediction AS prediction"),
         trained.where("split = 'TEST'").drop("split"),
@@ -92,9 +94,9 @@ def test_stored_model_scores_as_it_did_in_training(with_stored_model, trained):
 
 
 def test_every_matched_request_gets_a_forecast(spark, sample_dir, with_stored_model):
-    forecasts = with_stored_model(training.request_forecast).toPandas()
-    assert sorted(forecasts["request_id"]) == sorted(by_key(requests.request_features(spark, sample_dir), "request_id"))
-    assert_sound_forecasts(forecasts, "wt")
+    answers = with_stored_model(forecasts.request_forecast).toPandas()
+    assert sorted(answers["request_id"]) == sorted(by_key(requests.request_features(spark, sample_dir), "request_id"))
+    assert_sound_forecasts(answers, "wt")
 
 
 def test_tv_raises_forecasts(spark, store_path, with_stored_model, trained):
@@ -143,18 +145,18 @@ def test_forecasts_rise_with_the_sales_feature(with_stored_model, trained):
 
 
 def test_test_targets_influence_no_forecast(spark, make_tables):
-    def forecasts(factor):
+    def scored(factor):
         rows = messy_rows(seed=3)
         rows["sales_targets"] = [
             row | {"target_sales": factor * row["target_sales"]} if row["range_plan_cd"] > 2100 else row
             for row in rows["sales_targets"]
             if row["target_sales"] is not None
         ]
-        return training.saved_model_scoring(spark, make_tables(**rows), spec=QUICK).drop("target")
+        return forecasts.saved_model_scoring(spark, make_tables(**rows), spec=QUICK).drop("target")
 
-    unchanged = forecasts(1)
+    unchanged = scored(1)
     assert not unchanged.isEmpty()
-    assert_same_rows(forecasts(1000), unchanged)
+    assert_same_rows(scored(1000), unchanged)
 
 
 def test_a_single_shops_run_is_found_by_the_run_search(spark, sample_dir, tmp_path):
@@ -166,25 +168,21 @@ def test_a_single_shops_run_is_found_by_the_run_search(spark, sample_dir, tmp_pa
     assert (found.run_name, found.test_mae) == ("promo", pytest.approx(mae))
 
 
-def test_after_promotion_model_beats_the_mean(spark, sample_dir, tmp_path):
-    rows = training.after_promo_model_train(spark, sample_dir, store_path=str(tmp_path)).toPandas()
-    assert log_error_ratio(rows, "nl_point_prediction", rows["split"] == "TRAIN", rows["split"] == "TEST") < 0.75
-    assert_sound_forecasts(rows, "nl")
-    assert ModelStore(spark, str(tmp_path)).versions("after_promo") == [1]
-
-
 def test_final_model_holds_nothing_out(spark, sample_dir, tmp_path):
     rows = training.final_model_on_all_data(spark, sample_dir, spec=QUICK, store_path=str(tmp_path)).toPandas()
     assert rows.loc[rows["wshop_cd"] == "SK", "range_plan_cd"].max() == rows["range_plan_cd"].max() == 2110
     assert set(values(report(spark, tmp_path, "metrics"), "split")) == {("TRAIN",)}
     assert logged_runs(tmp_path)["tags"][0]["fitted_on_all_data"] == "True"
+    assert log_error_ratio(rows, "prediction", rows.index, rows.index) < 0.8
+    reloaded = ModelStore(spark, str(tmp_path)).load("promo").with_prediction(training_set_build(spark, sample_dir))
+    assert len(rows.merge(reloaded.select(*LINE, "prediction").toPandas())) == len(rows)
 
 
 def test_intervals_cover_about_nine_in_ten_later_lines(spark, large_dir):
     rows = training.uncertainty_model(spark, large_dir).toPandas()
     assert 0.85 < ((np.log(rows["target"]) - rows["log_mean"]).abs() <= 1.644854 * rows["total_sd"]).mean() < 0.96
     assert np.allclose(rows["total_sd"] ** 2, rows["knowledge_var"] + rows["data_var"])
-    rows = training.saved_model_scoring(spark, large_dir, spec=QUICK).toPandas()
+    rows = forecasts.saved_model_scoring(spark, large_dir, spec=QUICK).toPandas()
     assert 0.85 < rows["target"].between(rows["wt_lower_bound"], rows["wt_upper_bound"]).mean() < 0.97
 
 
@@ -200,14 +198,18 @@ def test_cross_validation_follows_the_time_folds(spark, sample_dir, trained):
 
 
 def test_tuning_stores_the_best_trials_model(spark, sample_dir, tmp_path):
-    ranges = {"learning_rate": (0.001, 0.2), "depth": (2, 3)}
-    result = tuning.promo_model_tune(spark, sample_dir, ranges=ranges, spec=QUICK, store_path=str(tmp_path))
+    ranges = {"learning_rate": (0.001, 0.2), "depth": (3, 3)}
+    result = tuning.promo_model_tune(spark, sample_dir, trials=2, ranges=ranges, spec=QUICK, store_path=str(tmp_path))
     best, other = sorted(result.collect(), key=lambda trial: trial.loss)
     assert (best.best, other.best) == (True, False)
     assert best.loss == pytest.approx(sum(best.fold_scores) / 3)
     assert ModelStore(spark, str(tmp_path)).load("promo").spec.learner.learning_rate == best.learning_rate
     assert logged_runs(tmp_path)["tags"][0]["tuned"] == "True"
     assert report(spark, tmp_path, "trials").count() == 2
+    # Five rounds are too few for any of these rates, so the faster one must win.
+    assert best.learning_rate > other.learning_rate
+    with pytest.raises(FileNotFoundError, match="No version of the model 'promo' is released"):
+        forecasts.promo_scenario_forecast(spark, sample_dir, store_path=str(tmp_path))
 
 
 def test_huber_search_prefers_the_earliest_of_equal_trials(spark, messy_dir, tmp_path):
@@ -219,11 +221,20 @@ def test_huber_search_prefers_the_earliest_of_equal_trials(spark, messy_dir, tmp
     assert ModelStore(spark, str(tmp_path)).load("promo_huber").spec.learner.delta == first.delta
 
 
+def test_huber_search_finds_the_low_threshold_that_planted_outliers_call_for(spark, sample_dir, tmp_path):
+    spoiled = "if(range_plan_cd < 1807 AND item_ian % 4 = 0, 1e6 * target_wt, target_wt)"
+    training_set_build(spark, sample_dir).withColumn("target_wt", F.expr(spoiled)).write.parquet(f"{tmp_path}/set")
+    backtest = Backtest(training_set_path=f"{tmp_path}/set")
+    trials = tuning.huber_delta_search(spark, sample_dir, trials=3, backtest=backtest).sort("delta").collect()
+    assert trials[0].best and trials[0].loss < trials[1].loss < trials[2].loss
+
+
 def test_noise_sweeps_choose_the_least_test_error(spark, sample_dir, tmp_path):
-    options = {"spec": QUICK, "suspects": 120}
+    options = {"spec": QUICK, "significance": 0.2}
     steps = noisy_rows.noisy_row_sweep(spark, sample_dir, batch_size=40, store_path=str(tmp_path), **options).toPandas()
     pooled = steps.groupby("dropped_rows")["pooled_test_rmse"].max()
-    assert pooled.index.tolist() == [0, 40, 80]
+    harmful = NoiseSweep(Experiment(Tables(spark, sample_dir), QUICK, Backtest()).rows, **options).n_harmful
+    assert pooled.index.tolist() == list(range(0, harmful, 40))
     assert set(steps.loc[steps["chosen"], "dropped_rows"]) == {pooled.idxmin()} != {0}
     assert report(spark, tmp_path, "dropped_lines").count() == pooled.idxmin()
     assert logged_runs(tmp_path)["tags"][0]["filtered"] == "True"
@@ -264,7 +275,7 @@ def test_decay_sweep_ranks_and_logs_all_combinations(spark, sample_dir, tmp_path
     assert {len(json.loads(params)["inputs"]) for params in logged["params_json"]} == {15}
 
 
-MODEL_MODULES = {module.__name__ for module in (training, tuning, noisy_rows, comparisons, explanations)}
+MODEL_MODULES = {module.__name__ for module in (training, forecasts, tuning, noisy_rows, comparisons, explanations)}
 
 
 @pytest.mark.parametrize("job", [job for job in find_jobs().values() if job.__module__ in MODEL_MODULES])

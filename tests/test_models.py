@@ -7,19 +7,18 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import GBTRegressor
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from promotide.domain import PROMOTION
 from promotide.models import what_if
-from promotide.models.boosting import BoostedTrees, TreeEnsemble
+from promotide.models.boosting import BoostedTrees
 from promotide.models.forecaster import Forecaster, ModelSpec
-from promotide.models.inputs import MAX_CATEGORIES, Encoder, Inputs
-from promotide.models.linear import Design, compare_input_sets
+from promotide.models.inputs import Encoder, Inputs
+from promotide.models.linear import Design, HuberRegression, compare_input_sets
 from promotide.models.noise import NoiseSweep
 from promotide.models.shapley import with_contributions
 from promotide.models.store import ModelStore
-from promotide.models.training_data import FEATURES, LABEL, TreeData
 from promotide.models.validation import CrossValidation, propose_settings
 from promotide.sources.workspace import checkpoint
 from tests.support.compare import assert_same_rows, by_key, values
@@ -59,24 +58,22 @@ def log_rmse(model, rows):
     return model.with_output(rows).selectExpr("sqrt(avg(pow(output - ln(target), 2)))").first()[0]
 
 
-def test_stages_hold_exactly_the_trees_asked_for(model):
-    assert model.point_model.trees.treeWeights == [0.3] * 16
-    assert sum(BoostedTrees().stage_sizes()) == 311
-    for rate in (0.001, 0.0872, 1.0):
-        assert max(BoostedTrees(learning_rate=rate).stage_sizes()) * rate <= 1.5
+def test_boosting_comes_close_to_the_noise(model, held_out):
+    assert model.point_model.trees.treeWeights == [1] + [0.15] * 15
+    assert log_rmse(model, held_out) < 1.35 * math.sqrt(0.2 * 0.6**2 + 0.8 * 0.15**2)
 
 
-def test_staged_boosting_is_as_accurate_as_tree_by_tree(model, train, held_out):
-    data = TreeData.prepare(train, model.encoder, SPEC.label())
-    # The gradient of Spark ML's squared loss is twice the residual, hence half the learning rate.
-    booster = GBTRegressor(maxIter=16, maxDepth=3, stepSize=0.15, minInstancesPerNode=20, featureSubsetStrategy="0.75")
-    trees = booster.setFeaturesCol(FEATURES).setLabelCol(LABEL).setSeed(123).fit(data.rows)
-    one_by_one = replace(model, point_model=TreeEnsemble(data.mean, trees))
-    noise = math.sqrt(0.2 * 0.6**2 + 0.8 * 0.15**2)
-    assert log_rmse(model, held_out) < min(1.35 * noise, 1.1 * log_rmse(one_by_one, held_out))
+def test_a_round_adds_the_learning_rates_share_of_the_residuals(train):
+    levels = {"past": "item_ian % 2", "price": "item_ian div 2 % 2", "target": "exp(8 * past + 2 * price)"}
+    for name, value in levels.items():
+        train = train.withColumn(name, F.expr(value))
+    stumps = Forecaster.fit(train, SPEC.with_settings(iterations=3, depth=1, column_share=1))
+    # The first stump takes all of the larger effect; each later one takes 30% of what is left of the other.
+    assert log_rmse(stumps, train) == pytest.approx(0.7**2)
 
 
-def test_fit_does_not_depend_on_row_order(model, train, held_out):
+def test_fit_depends_neither_on_row_order_nor_on_cores(model, train, held_out, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     shuffled = Forecaster.fit(train.repartition(5, "price"), SPEC)
     assert_same_rows(shuffled.with_prediction(held_out), model.with_prediction(held_out))
 
@@ -127,6 +124,15 @@ def test_stored_model_forecasts_as_before(spark, tmp_path, model, held_out):
     with pytest.raises(ValueError, match="without an uncertainty model"):
         store.load("toy").forecast(held_out)
 
+    with pytest.raises(FileNotFoundError, match="is released"):
+        store.load_released("toy")
+    with pytest.raises(FileNotFoundError, match="No version 2"):
+        store.release("toy", 2)
+    for version in (3, 1):
+        store.release("toy", version)
+    assert store.save(model) == 4
+    assert ModelStore(spark, str(tmp_path)).released_version("toy") == 1
+
 
 def test_a_single_line_is_enough_to_fit(train, held_out):
     one = train.where("item_ian = 0")
@@ -141,18 +147,23 @@ def test_model_in_units_gives_symmetric_intervals(train, held_out):
     assert np.allclose(rows["width"], 2 * 1.644853627 * np.sqrt(rows["total_var"]))
 
 
-def test_rare_categories_share_the_code_of_unseen_ones(spark):
-    rows = spark.range(200).selectExpr("CASE WHEN id < 50 THEN NULL WHEN id < 90 THEN '' ELSE string(id) END AS name")
-    encoder = Encoder.fit(rows, Inputs(("name",), ()))
-    assert len(encoder.categories["name"]) == MAX_CATEGORIES
-    codes = dict(rows.select("name", encoder.codes()[0]).collect())
-    assert (codes[None], codes[""], codes["99"]) == (1, 2, 0)
+def test_every_category_keeps_a_code_of_its_own_even_with_one_row_each(train):
+    names = "CASE item_ian WHEN 0 THEN NULL WHEN 1 THEN '' ELSE string(item_ian) END"
+    rows = train.where("item_ian < 40").withColumns({"wshop_cd": F.expr(names), "target": F.expr("1 + item_ian % 2")})
+    spec = replace(SPEC.with_settings(iterations=1, depth=1, min_leaf_rows=1), inputs=Inputs(("wshop_cd",), ()))
+    stump = Forecaster.fit(rows, spec, uncertainty=True)
+    assert values(rows.select(stump.encoder.codes()[0])) == [(code,) for code in range(40)]
+    assert log_rmse(stump, rows) == pytest.approx(0, abs=1e-9)
 
 
-def test_huber_loss_withstands_outliers(train, held_out):
+def test_huber_loss_is_minimised_and_withstands_outliers(spark, tmp_path, train, held_out):
     spoiled = train.withColumn("target", F.expr("if(item_ian % 10 = 0, target * 1e6, target)"))
-    robust, squared = (Forecaster.fit(spoiled, SPEC.with_settings(delta=delta)) for delta in (1.0, None))
+    robust, squared = (Forecaster.fit(spoiled, replace(SPEC, learner=HuberRegression(delta))) for delta in (1.0, 20.0))
     assert log_rmse(robust, held_out) < 0.5 < 1.3 < log_rmse(squared, held_out)
+    slope = robust.with_output(spoiled).selectExpr("avg(greatest(-1, least(1, ln(target) - output)))")
+    assert slope.first()[0] == pytest.approx(0, abs=1e-4)
+    store = ModelStore(spark, str(tmp_path))
+    assert store.load("toy", store.save(robust)) == robust
 
 
 def test_input_sets_are_judged_as_separate_ridge_fits_would_be(train, held_out):
@@ -165,7 +176,7 @@ def test_input_sets_are_judged_as_separate_ridge_fits_would_be(train, held_out):
         x, y = np.stack(fit["terms"])[:, used], np.log(fit["target"])
         penalty = np.eye(x.shape[1])[1:]
         coefficients = np.linalg.lstsq(np.vstack([x, penalty]), np.append(y, np.zeros(len(penalty))))[0]
-        misses = np.exp(np.clip(np.stack(test["terms"])[:, used] @ coefficients, y.min(), y.max())) - test["target"]
+        misses = np.exp(np.stack(test["terms"])[:, used] @ coefficients) - test["target"]
         assert (mae, rmse) == pytest.approx((misses.abs().mean(), math.sqrt((misses**2).mean())))
 
 
@@ -175,8 +186,18 @@ def test_spoiled_lines_are_ranked_most_harmful(train, held_out):
     sweep = NoiseSweep(rows, SPEC)
     assert sweep.dropped(150).where("item_ian % 20 = 0").count() >= 145
     assert sweep.kept(150).count() == rows.count() - 150
-    assert list(sweep.steps(150, suspects=450)) == [0, 150, 300]
-    assert list(sweep.steps(10_000, suspects=None)) == [0]
+    assert list(sweep.steps(150)) == [0, 150]
+    assert list(sweep.steps(10_000)) == [0]
+
+
+def test_a_sweep_reaches_the_end_of_a_long_list_of_harmful_lines(spark, held_out):
+    spoiled = toy_lines(spark, 13_000, seed=0).withColumn("target", F.expr("if(item_ian % 10 = 0, 500, 1) * target"))
+    rows = spoiled.withColumn("split", F.lit("TRAIN")).unionByName(held_out.withColumn("split", F.lit("TEST")))
+    sweep = NoiseSweep(rows, SPEC.with_settings(iterations=2))
+    assert 1250 < sweep.n_harmful <= 1300
+    assert sweep.steps(20)[-1] >= sweep.n_harmful - 20
+    cuts = sweep.refit(sweep.steps(250))
+    assert [cut.train_errors["DE"].n for cut in cuts.values()] == list(range(13_000, 11_700, -250))
 
 
 def test_a_fold_learns_nothing_from_later_lines(train):
@@ -197,13 +218,16 @@ def test_proposals_cover_their_ranges_and_repeat():
     assert sorted(int(settings["rate"] * 70) for settings in proposals) == list(range(70))
     assert {settings["depth"] for settings in proposals} == {6, 7, 8}
     assert propose_settings(ranges, 70, seed=123) == proposals != propose_settings(ranges, 70, seed=1)
+    deltas = [settings["delta"] for settings in propose_settings({"delta": (1, 16)}, 4, 123, logarithmic=["delta"])]
+    assert sorted(int(math.log2(delta)) for delta in deltas) == [0, 1, 2, 3]
     with pytest.raises(ValueError, match="two trials"):
         propose_settings(ranges, 1, seed=123)
 
 
 def test_contributions_equal_shapley_values_by_enumeration(spark, model, train, held_out):
     names = INPUTS.names
-    background, explained = train.where("item_ian < 60"), held_out.where("item_ian < 8")
+    background = train.where("item_ian < 60")
+    explained = held_out.where("item_ian < 8").withColumn("medium", F.expr("if(item_ian < 3, 'unseen', medium)"))
     coalitions = [frozenset(members) for size in range(5) for members in combinations(names, size)]
     others = background.toPandas()
     mixes = [
