@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from promotide.functions.hashing import seeded_hash
+from promotide.functions.hashing import seeded_uniform
 from promotide.llm.monotone_trees import Boosting, FlatTrees, fit_trees
 from promotide.llm.text import Texts, chunks
 from promotide.llm.text_statistics import COUNTS, FEATURES, count_texts, feature_matrix
@@ -61,14 +61,15 @@ def fit_quality_model(
     """
     if unknown := {name: sign for name, sign in directions.items() if name not in FEATURES or sign not in (-1, 0, 1)}:
         raise ValueError(f"Directions must be -1, 0 or 1 for features among {', '.join(FEATURES)}, not {unknown}")
-    chosen = (
+    labelled = (
         labels.where("quality IS NOT NULL")
         .groupBy("doc_id")
         .agg((F.min("quality").cast("int") > 0).alias("is_good"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(seeded_hash(seed, "doc_id"))
-        .limit(max_examples)
     )
+    # Thinning to twice the sample first spares the one task that merges all tasks' lowest draws.
+    draw = seeded_uniform(seed, "doc_id")
+    chosen = labelled.where(draw * labelled.count() < 2 * max_examples).orderBy(draw).limit(max_examples)
     examples = (
         docs.select("doc_id", "text")
         .where("text IS NOT NULL")
