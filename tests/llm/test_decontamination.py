@@ -41,7 +41,8 @@ def test_matches_equal_a_plain_scan_over_many_segments_and_blocks(
     phrases = [rng.choices(terms, weights, k=rng.randint(1, 6)) for _ in range(40)] + [["the", "absent"]]
     index = build_index(frame(spark, numbered(*map(" ".join, texts))), f"{tmp_path}/index", segment_bytes=700)
     asked = [{"query_id": number, "words": words} for number, words in enumerate([*phrases, [], None])]
-    found = index.search(local_table(spark, asked * 2, "query_id int, words array<string>"), slop=slop, block_bytes=4000)
+    twice = local_table(spark, asked * 2, "query_id int, words array<string>")
+    found = index.search(twice, slop=slop, block_bytes=4000)
     frequencies = Counter(word for words in texts for word in words)
     expected = [
         (doc_id, str(number), *match)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from promotide.llm import queries
 from promotide.llm.corpus import read_table
 from promotide.llm.ftrl import Ftrl, fit_temperature, softmax
-from promotide.llm.language import Ngrams, fit_language_model, identify_language
+from promotide.llm.language import LanguageModel, Ngrams, fit_language_model, identify_language
+from promotide.llm.model_files import load_model, save_model
 from tests.llm.corpora import collected, frame, identities, numbered, odd_rows, prose, same_rows
 from tests.support.compare import assert_same_rows
 
@@ -46,13 +47,14 @@ def test_the_temperature_of_overconfident_logits_is_recovered():
     assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.06)
 
 
-def test_odd_rows_get_a_language_or_und(spark):
+def test_odd_rows_get_a_language_or_und(spark, tmp_path):
     greek = [row | {"lang": "el"} for row in numbered(*(prose(40, seed).translate(TO_GREEK) for seed in range(12)))]
     # Only the whole of this text shows that it is mostly Greek.
     late = {"doc_id": 99, "text": f"{prose(300, 1)[:20] * 200} {prose(5000, 2).translate(TO_GREEK)}", "lang": None}
     rows = [*odd_rows(), *greek, *numbered(*(prose(40, seed) for seed in range(12)), "12 34", first=50), late]
     docs = frame(spark, rows, "score", "position")
-    predicted = collected(identify_language(docs, fit_language_model(docs.where("lang != ''"), per_language=10)))
+    save_model(spark, fit_language_model(docs.where("lang != ''"), per_language=10), f"{tmp_path}/model")
+    predicted = collected(identify_language(docs, load_model(spark, LanguageModel, f"{tmp_path}/model")))
     assert same_rows(identities(predicted), identities(rows))
     for row in predicted:
         if not any(map(str.isalpha, row["text"] or "")):

@@ -66,7 +66,8 @@ def test_copies_and_near_copies_go_and_the_rest_stays(spark):
         f"{prose(60, 9)} {prose(60, 9)}",
     )
     result = by_key(remove_repeated_passages(frame(spark, rows)), "doc_id")
-    assert [result[doc_id].kept_text for doc_id in (1, 2, 3)] == ["Before: . After", f"{prose(20, 5)}  {prose(20, 6)}", ""]
+    remains = [result[doc_id].kept_text for doc_id in (1, 2, 3)]
+    assert remains == ["Before: . After", f"{prose(20, 5)}  {prose(20, 6)}", ""]
     assert result[2].source_doc_ids == [0]
     assert all(result[doc_id].kept_text == rows[doc_id]["text"] for doc_id in (0, 4, 5, 6))
 

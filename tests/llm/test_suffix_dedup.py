@@ -71,7 +71,8 @@ def test_removals_equal_a_plain_scan_for_any_block_size(spark, length, block_byt
     parts = [prose(rng.randint(2, 40), seed) for seed in range(12)] + ["ab" * 70, "é" * 55]
     line = "0123456789" + prose(30, 77).replace("é", "e")
     edges = [line[:99], f"<{line[:99]}>", f"[{line[:100]}]", f"({line[:100]})", line[100:160], line[160:], line[100:]]
-    rows = numbered(*edges, "z" * 100, "y" * 101, *("".join(rng.choices(parts, k=rng.randint(1, 6))) for _ in range(60)))
+    mixed = ["".join(rng.choices(parts, k=rng.randint(1, 6))) for _ in range(60)]
+    rows = numbered(*edges, "z" * 100, "y" * 101, *mixed)
     cut = remove_repeated_spans(frame(spark, rows), min_bytes=length, block_bytes=block_bytes)
     assert_equals_plain_scan(collected(cut), rows, length)
 
