@@ -21,7 +21,7 @@ DIRECTIONS = {
     "dup_line_share": -1,
     "symbol_share": -1,
     "capital_share": -1,
-    "distinct_word_share": 1,
+    "word_variety": 1,
     "sentence_line_share": 1,
 }
 

@@ -31,12 +31,10 @@ COUNTS = (
     *_CHARACTERS,
 )
 
-# The model's inputs: a count, and the count it is divided by.
-FEATURES = {
-    "n_words": ("n_words", None),
+# Most of the model's inputs are a count divided by another.
+_RATIOS = {
     "mean_word_length": ("word_chars", "n_words"),
     "words_per_line": ("n_words", "n_lines"),
-    "distinct_word_share": ("n_distinct_words", "n_words"),
     "repeat_word_share": ("n_repeat_words", "n_words"),
     "dup_line_share": ("n_dup_lines", "n_lines"),
     "sentence_line_share": ("n_sentence_lines", "n_lines"),
@@ -45,6 +43,7 @@ FEATURES = {
     "digit_share": ("n_digits", "word_chars"),
     "punctuation_share": ("n_punctuation", "word_chars"),
 }
+FEATURES = ("n_words", "word_variety", *_RATIOS)
 
 
 def _total(values: np.ndarray, tokens: Tokens) -> np.ndarray:
@@ -101,6 +100,7 @@ def count_texts(texts: Texts) -> dict[str, np.ndarray]:
 
 def feature_matrix(counts: Mapping[str, np.ndarray]) -> np.ndarray:
     """Derive one column for each of the ``FEATURES``; a share of nothing is zero."""
-    return np.column_stack(
-        [counts[count] / (np.maximum(counts[per], 1) if per else 1) for count, per in FEATURES.values()]
-    )
+    # Herdan's measure; the plain share of distinct words would make every very long text look repetitive.
+    variety = np.log(counts["n_distinct_words"] + 1) / np.log(counts["n_words"] + 2)
+    ratios = [counts[count] / np.maximum(counts[per], 1) for count, per in _RATIOS.values()]
+    return np.column_stack([counts["n_words"], variety, *ratios])

@@ -10,7 +10,8 @@ import pytest
 
 from promotide.llm import queries
 from promotide.llm.corpus import read_table
-from promotide.llm.monotone_trees import Boosting, fit_trees
+from promotide.llm.model_files import load_model, save_model
+from promotide.llm.monotone_trees import Boosting, FlatTrees, fit_trees
 from promotide.llm.quality import drop_low_quality, fit_quality_model, score_quality
 from promotide.llm.text import Texts
 from promotide.llm.text_statistics import count_texts
@@ -84,7 +85,8 @@ def test_odd_rows_get_their_counts_and_verdicts(spark):
     half_repeated = f"{prose(26, 1)} {prose(13, 2)} {prose(13, 2)}"
     rows = [*odd_rows(), *numbered(prose(49, 0), prose(50, 0), half_repeated, half_repeated.split(" ", 1)[1])]
     docs = frame(spark, rows, "kept", "n_words")
-    model = fit_quality_model(docs, labels_of(spark, [(1008, 1), (1008, 1), (1009, None), (1000, 0), (None, 0), (7, 0)]))
+    labels = labels_of(spark, [(1008, 1), (1008, 1), (1009, None), (1000, 0), (None, 0), (7, 0)])
+    model = fit_quality_model(docs, labels)
     scored = collected(score_quality(docs, model))
     assert same_rows(identities(scored), identities(rows))
     for row in scored:
@@ -106,15 +108,21 @@ def test_without_rows_or_labels_only_the_base_rules_apply(spark):
         fit_quality_model(frame(spark, []), labels_of(spark, []), directions={"colour": 1})
 
 
-def test_held_out_labels_are_predicted(spark, large_dir):
+def test_a_saved_model_predicts_held_out_labels(spark, large_dir, tmp_path):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
-    model = fit_quality_model(docs, labels.where("doc_id % 2 = 0"), max_examples=1500)
+    save_model(spark, fit_quality_model(docs, labels.where("doc_id % 2 = 0"), max_examples=900), f"{tmp_path}/model")
+    model = load_model(spark, FlatTrees, f"{tmp_path}/model")
     judged = score_quality(docs, model).join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed")
     shares = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert shares[1] > 0.99
     assert shares[0] < 0.02
 
 
+def test_a_text_far_longer_than_any_labelled_one_is_kept(spark, large_dir):
+    longest = queries.quality_verdicts(spark, large_dir).orderBy("n_words", ascending=False).first()
+    assert longest.n_words > 20_000 and longest.kept
+
+
 def test_the_job_counts_every_sample_document(spark, sample_dir):
     texts = dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     rows = queries.quality_verdicts(spark, sample_dir).collect()
