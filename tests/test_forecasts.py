@@ -45,7 +45,8 @@ def test_answers_change_only_with_a_release(spark, sample_dir, rollout):
     usable = features.training_set_build(spark, sample_dir).where("target_wt > 0 AND wt_avg_promo_type IS NOT NULL")
     tested, final = usable.selectExpr("count_if(range_plan_cd < 2101)", "count_if(range_plan_cd <= 2110)").first()
     facts = rollout[["stage", "served_version", "latest_version", "n_fit", "last_fit_plan"]].drop_duplicates()
-    assert sorted(facts.to_numpy().tolist()) == [[1, 1, 1, tested, 2010], [2, 1, 2, tested, 2010], [3, 2, 2, final, 2110]]
+    expected = [[1, 1, 1, tested, 2010], [2, 1, 2, tested, 2010], [3, 2, 2, final, 2110]]
+    assert sorted(facts.to_numpy().tolist()) == expected
 
 
 def test_a_release_is_rolled_back_from_the_command_line(spark, sample_dir, paths, rollout):

@@ -221,30 +221,38 @@ def test_huber_search_prefers_the_earliest_of_equal_trials(spark, messy_dir, tmp
     assert ModelStore(spark, str(tmp_path)).load("promo_huber").spec.learner.delta == first.delta
 
 
-def test_huber_search_finds_the_low_threshold_that_planted_outliers_call_for(spark, sample_dir, tmp_path):
-    spoiled = "if(range_plan_cd < 1807 AND item_ian % 4 = 0, 1e6 * target_wt, target_wt)"
-    training_set_build(spark, sample_dir).withColumn("target_wt", F.expr(spoiled)).write.parquet(f"{tmp_path}/set")
-    backtest = Backtest(training_set_path=f"{tmp_path}/set")
-    trials = tuning.huber_delta_search(spark, sample_dir, trials=3, backtest=backtest).sort("delta").collect()
+@pytest.fixture(scope="module")
+def spoiled(spark, sample_dir, tmp_path_factory):
+    """A back-test in which a few dozen early targets are made a million times too large."""
+    path = str(tmp_path_factory.mktemp("spoiled") / "training_set")
+    targets = F.expr("if(range_plan_cd < 1807 AND item_ian % 4 = 0, 1e6 * target_wt, target_wt)")
+    training_set_build(spark, sample_dir).withColumn("target_wt", targets).write.parquet(path)
+    return Backtest(training_set_path=path)
+
+
+def test_huber_search_finds_the_low_threshold_that_planted_outliers_call_for(spark, sample_dir, spoiled):
+    trials = tuning.huber_delta_search(spark, sample_dir, trials=3, backtest=spoiled).sort("delta").collect()
     assert trials[0].best and trials[0].loss < trials[1].loss < trials[2].loss
 
 
-def test_noise_sweeps_choose_the_least_test_error(spark, sample_dir, tmp_path):
-    options = {"spec": QUICK, "significance": 0.2}
-    steps = noisy_rows.noisy_row_sweep(spark, sample_dir, batch_size=40, store_path=str(tmp_path), **options).toPandas()
+def test_noise_sweeps_choose_the_least_test_error(spark, sample_dir, spoiled, tmp_path):
+    options = {"spec": QUICK, "backtest": spoiled}
+    steps = noisy_rows.noisy_row_sweep(spark, sample_dir, batch_size=12, store_path=str(tmp_path), **options).toPandas()
     pooled = steps.groupby("dropped_rows")["pooled_test_rmse"].max()
-    harmful = NoiseSweep(Experiment(Tables(spark, sample_dir), QUICK, Backtest()).rows, **options).n_harmful
-    assert pooled.index.tolist() == list(range(0, harmful, 40))
+    harmful = NoiseSweep(Experiment(Tables(spark, sample_dir), QUICK, spoiled).rows, QUICK).n_harmful
+    assert pooled.index.tolist() == [0, 12, 24, *range(36, harmful, 12)]
     assert set(steps.loc[steps["chosen"], "dropped_rows"]) == {pooled.idxmin()} != {0}
     assert report(spark, tmp_path, "dropped_lines").count() == pooled.idxmin()
     assert logged_runs(tmp_path)["tags"][0]["filtered"] == "True"
+    with pytest.raises(ValueError, match="has seen targets up to plan 2110"):
+        ModelStore(spark, str(tmp_path)).load_for_test("promo", 2101)
 
-    compared = noisy_rows.noise_batch_size_sweep(spark, sample_dir, batch_sizes=[40, 9999], **options)
+    compared = noisy_rows.noise_batch_size_sweep(spark, sample_dir, batch_sizes=[12, 9999], **options)
     sizes = by_key(compared, "batch_size")
-    assert sizes[40][3:] == pytest.approx((pooled.idxmin(), pooled[0], sizes[40].test_mae, pooled.min(), True))
+    assert sizes[12][3:] == pytest.approx((pooled.idxmin(), pooled[0], sizes[12].test_mae, pooled.min(), True))
     assert (sizes[9999].dropped_rows, sizes[9999].test_rmse, sizes[9999].best) == (0, sizes[9999].rmse_before, False)
 
-    strict = noisy_rows.noise_batch_size_sweep(spark, sample_dir, batch_sizes=[40], overfit_limit=0, **options)
+    strict = noisy_rows.noise_batch_size_sweep(spark, sample_dir, batch_sizes=[12], overfit_limit=0, **options)
     assert strict.first().dropped_rows == 0
 
 

@@ -77,7 +77,8 @@ def arriving(spark, make_tables, tmp_path):
 
 def test_late_sales_change_the_usual_price(arriving):
     feed, last_day = arriving(jobs.stream_sales_aggregates, "shop_sales"), date(2020, 3, 1)
-    first = feed(sale(1, 5.0, 2), sale(1, 5.0, 4), sale(1, 0.0, None), sale(1, 9.0, 9, sales_type="wt", time_index=last_day))
+    promoted = sale(1, 9.0, 9, sales_type="wt", time_index=last_day)
+    first = feed(sale(1, 5.0, 2), sale(1, 5.0, 4), sale(1, 0.0, None), promoted)
     assert values(first) == [("DE", 1, 2001, 4, last_day, 5, 3, 5)]
     assert values(feed(sale(1, -0.0, -3), sale(1, plan=None))) == [("DE", 1, 2001, 5, last_day, 3, 1, 0)]
 
@@ -104,6 +105,7 @@ def test_a_resent_request_is_answered_once_and_on_its_own(arriving):
         "plan_items": [planned(*line) for line in lines],
         "sales_targets": [target(item, 100.0 * item, plan) for item, plan in lines],
     }
-    feed, first = arriving(jobs.stream_request_features, "forecast_requests", shops=SHOPS, **past), request(1, lines[::2])
+    feed = arriving(jobs.stream_request_features, "forecast_requests", shops=SHOPS, **past)
+    first = request(1, lines[::2])
     feed(first, request(2, lines[1:2]))
     assert values(feed(first, request(3)), "request_id", "decay_50_wt_avg_sum_sales") == [(1, 233), (2, 200)]

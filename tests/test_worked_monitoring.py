@@ -29,7 +29,7 @@ def output(item, units, scenario="planned", **columns):
 @pytest.fixture(scope="module")
 def logged_dir(make_tables):
     """The three items, logged twice, and a fourth without members that sold nothing."""
-    outputs = [output(item, row[side], name) for item, row in ITEMS.items() for side, name in enumerate(["planned", "no_tv"])]
+    outputs = [output(item, *scored) for item, row in ITEMS.items() for scored in zip(row, ["planned", "no_tv"])]
     family = {"wshop_cd": "DE", "range_plan_cd": 2101, "src_familygrp_cd": "F"}
     return make_tables(
         shops=SHOPS,
@@ -85,7 +85,8 @@ def test_probabilistic_scores(spark, logged_dir):
     # The score by its definition: the integral of the squared gap between the forecast's and the outcome's CDF.
     gaps = [sum((normal.cdf(x + 0.5) - (x >= sold)) ** 2 for x in range(-5000, 6000)) for normal, sold in forecasts]
     [row] = uncertainty.probabilistic_scores(spark, logged_dir).collect()
-    assert row[2:] == approx((3, fmean(-math.log(normal.pdf(sold)) for normal, sold in forecasts), fmean(gaps)), rel=1e-5)
+    surprises = [-math.log(normal.pdf(sold)) for normal, sold in forecasts]
+    assert row[2:] == approx((3, fmean(surprises), fmean(gaps)), rel=1e-5)
 
 
 def test_classes_are_judged_apart(spark, logged_dir):
@@ -96,7 +97,8 @@ def test_classes_are_judged_apart(spark, logged_dir):
 
 
 def test_the_stream_counts_each_forecast_once_in_its_utc_month(spark, logged_dir):
-    assert values(stream_interval_monitor(spark, logged_dir)) == [("production", "DE", date(2021, 1, 1), 4, 2, 1, 0, 1, 3, 2)]
+    counts = stream_interval_monitor(spark, logged_dir)
+    assert values(counts) == [("production", "DE", date(2021, 1, 1), 4, 2, 1, 0, 1, 3, 2)]
 
 
 @pytest.fixture(scope="module")
