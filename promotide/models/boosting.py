@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from promotide.models.inputs import Encoder
 from promotide.models.training_data import FEATURES, LABEL, TreeData
 
-# Every so many rounds the residuals are written to the shared folder, which cuts their lineage.
-_ROUNDS_PER_CHECKPOINT = 10
+# Every so many trees the residuals are written to the shared folder, which cuts their lineage.
+_TREES_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -31,8 +31,8 @@ class TreeEnsemble:
 class BoostedTrees:
     """Settings of the boosted trees; the defaults are those of the production model.
 
-    Each round adds the share ``learning_rate`` of a tree fitted to the residuals. Spark ML fits its trees
-    to twice the residuals, so its step size is half of that. Its first tree always counts in full.
+    Each iteration adds the share ``learning_rate`` of a tree fitted to the residuals. Spark ML fits its
+    trees to twice the residuals, so its step size is half of that. Its first tree always counts in full.
     """
 
     iterations: int = 311
@@ -60,7 +60,7 @@ class BoostedTrees:
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy=str(float(self.column_share)),
             subsamplingRate=self.row_share,
-            checkpointInterval=_ROUNDS_PER_CHECKPOINT,
+            checkpointInterval=_TREES_PER_CHECKPOINT,
             seed=self.seed,
         )
         return TreeEnsemble(data.mean, booster.fit(data.rows).setPredictionCol("_tree_total"))

@@ -58,7 +58,7 @@ PROMOTION_MODEL = ModelSpec("promo", PROMOTION, PROMOTION_INPUTS)
 AFTER_PROMOTION_MODEL = ModelSpec(
     "after_promo", AFTER_PROMOTION, AFTER_PROMOTION_INPUTS, BoostedTrees(iterations=120, depth=4, learning_rate=0.1)
 )
-# Shallower trees that converge in fewer rounds, for comparisons between many fits.
+# Shallower trees that converge in fewer iterations, for comparisons between many fits.
 COMPARISON_MODEL = PROMOTION_MODEL.with_settings(iterations=120, depth=4, learning_rate=0.1)
 
 

@@ -206,7 +206,7 @@ def test_tuning_stores_the_best_trials_model(spark, sample_dir, tmp_path):
     assert ModelStore(spark, str(tmp_path)).load("promo").spec.learner.learning_rate == best.learning_rate
     assert logged_runs(tmp_path)["tags"][0]["tuned"] == "True"
     assert report(spark, tmp_path, "trials").count() == 2
-    # Five rounds are too few for any of these rates, so the faster one must win.
+    # Five trees are too few for any of these rates, so the faster one must win.
     assert best.learning_rate > other.learning_rate
     with pytest.raises(FileNotFoundError, match="No version of the model 'promo' is released"):
         forecasts.promo_scenario_forecast(spark, sample_dir, store_path=str(tmp_path))

@@ -63,7 +63,7 @@ def test_boosting_comes_close_to_the_noise(model, held_out):
     assert log_rmse(model, held_out) < 1.35 * math.sqrt(0.2 * 0.6**2 + 0.8 * 0.15**2)
 
 
-def test_a_round_adds_the_learning_rates_share_of_the_residuals(train):
+def test_a_tree_adds_the_learning_rates_share_of_the_residuals(train):
     levels = {"past": "item_ian % 2", "price": "item_ian div 2 % 2", "target": "exp(8 * past + 2 * price)"}
     for name, value in levels.items():
         train = train.withColumn(name, F.expr(value))
