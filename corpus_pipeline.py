@@ -1,9 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Every stage takes the session, what the stage before it kept, and the folder of the tables. All but the last
-return the documents' own columns unchanged, whatever they are called. A null, empty or very short text goes
-in the first stage, a long one is processed whole, and repeated rows become one in the second. Nulls in other
-columns pass through, and an empty table stays empty.
+return the documents' own columns unchanged, whatever they are called. In every stage a long text is processed
+whole, nulls in the columns it doesn't use pass through, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -25,27 +24,43 @@ from promotide.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the base rules or the trees, fitted on ``labels``, reject."""
+    """Drop the documents that the base rules or the trees, fitted on ``labels``, reject.
+
+    Null and empty texts go. Repeated rows and rows without an id are each judged by their text.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of exact and near copies."""
+    """Keep the first document of each class of exact and near copies.
+
+    Repeated rows become one, as do empty texts. Rows with a null text or id resemble no others and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have 5% or more of their words from ``benchmark`` items."""
+    """Drop the documents that have 5% or more of their words from ``benchmark`` items.
+
+    Null and empty texts stay. Repeated rows and rows without an id are each judged by their text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring each source to a share that follows the root of its size. Copies keep their ``doc_id``."""
+    """Bring each source to a share that follows the root of its size. Copies keep their ``doc_id``.
+
+    Null is a source like any other, a null or empty text has size 1, and repeated rows get the same count each.
+    """
     return replicate(docs, source_rates(docs), annotate=False)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``size``, ``shard`` and ``slot``, cutting the mix's shuffled order into shards of equal bytes."""
+    """Add ``size``, ``shard`` and ``slot``, cutting the mix's shuffled order into shards of equal bytes.
+
+    Every row gets a slot of its own, repeated or not, with or without an id. A null or empty text has size 1,
+    and input columns with the new names are replaced.
+    """
     # Files don't keep that order; numbering the copies of each document again restores it.
     copy = F.row_number().over(Window.partitionBy("ticket").orderBy("size")) - 1
     copies = docs.select("doc_id", ticket().alias("ticket"), stored_size().alias("size"), F.struct("*").alias("row"))
