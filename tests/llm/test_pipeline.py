@@ -53,6 +53,19 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert identities(in_order) == identities(mixed)
 
 
+def test_each_later_stage_takes_odd_rows_on_its_own(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, odd_rows(), [], [{"item_id": None, "text": "One"}, {"item_id": 1}])
+    docs, everything = spark.read.parquet(f"{folder}/documents.parquet"), identities(odd_rows())
+    distinct, decontaminated, mixed, sharded = (
+        collected(stage(spark, docs, folder)) for _, stage in corpus_pipeline.STAGES[1:]
+    )
+    assert same_rows(identities(distinct), [pair for pair in everything if pair[0] not in (1003, 1009)])
+    assert same_rows(identities(decontaminated), [pair for pair in everything if pair[1] != "one"])
+    assert (None, None) in identities(mixed) and set(identities(mixed)) <= set(everything)
+    assert same_rows(identities(sharded), everything)
+    assert len({(row["shard"], row["slot"]) for row in sharded}) == len(everything)
+
+
 def test_an_empty_corpus_gives_no_shards(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).collect() == []
 
