@@ -4,15 +4,15 @@ A *document* is a row with a ``doc_id`` and a ``text``. Operators know it by its
 text, so a repeated row is one document and rows that merely share an id don't get each other's results.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DOCUMENT = ["doc_id", "text_hash"]
 DOCUMENT_SCHEMA = "doc_id bigint, text_hash int"
 
 MAX_BROADCAST_BYTES = 32 << 20
+_DOCUMENT_KEY_BYTES = 64
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,26 +34,35 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*_identity(), F.col("text").cast("binary").alias("text"))
 
 
-def _join(docs: DataFrame, results: DataFrame, added: Sequence[str], how: str) -> DataFrame:
-    """Join with each row packed into the struct ``row``, so that none of its column names can clash."""
-    packed = docs.select(F.struct(*_identity()).alias("document"), F.struct("*").alias("row"))
-    return packed.join(results.select(F.struct(*DOCUMENT).alias("document"), *added), "document", how)
+def _join(docs: DataFrame, results: DataFrame) -> DataFrame:
+    """Left join with each row packed into the struct ``row``, so that none of its column names can clash."""
+    # Keys that differ in nullability would be cast inside the join, which hides its partitioning from later steps.
+    key_type = StructType.fromDDL(DOCUMENT_SCHEMA)
+    packed = docs.select(F.struct(*_identity()).cast(key_type).alias("document"), F.struct("*").alias("row"))
+    keyed = results.withColumn("document", F.struct(*DOCUMENT).cast(key_type)).drop(*DOCUMENT)
+    return packed.join(keyed, "document", "left")
+
+
+def _unlisted(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    return _join(docs, listed.select(*DOCUMENT, F.lit(True).alias("is_listed"))).where("is_listed IS NULL")
 
 
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Add the columns of at most one result per document, in place of columns with the same names."""
     added = [name for name in results.columns if name not in DOCUMENT]
-    return _join(docs.drop(*added), results, added, "left").select("row.*", *added)
+    return _join(docs.drop(*added), results).select("row.*", *added)
+
+
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Leave out the documents of a stored list. No text is shuffled unless the list is too long to broadcast."""
+    return _unlisted(docs, broadcast_if_small(unwanted, _DOCUMENT_KEY_BYTES * unwanted.count())).select("row.*")
 
 
-def without(docs: DataFrame, unwanted: DataFrame, drop_repeats: bool = False) -> DataFrame:
-    """Leave out the listed documents and, with ``drop_repeats``, all but one row of each of the others."""
-    kept = _join(docs, unwanted, (), "left_anti")
-    if drop_repeats:
-        # The rows may differ beyond id and text, and in types that have no order; their JSON has one.
-        others = F.to_json(F.col("row").withField("text", F.lit(0)))
-        kept = kept.withColumn("n", F.row_number().over(Window.partitionBy("document").orderBy(others))).where("n = 1")
-    return kept.select("row.*")
+def distinct_without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Leave out the listed documents and all but one row of each of the others, in one shuffle."""
+    # The rows may differ beyond id and text, and in types that have no order; their JSON has one.
+    alike = Window.partitionBy("document").orderBy(F.to_json(F.col("row").withField("text", F.lit(0))))
+    return _unlisted(docs, unwanted).withColumn("n", F.row_number().over(alike)).where("n = 1").select("row.*")
 
 
 def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:

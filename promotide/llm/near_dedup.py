@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from promotide.llm.arrays import bounds_of, mix, owners_of, salted
 from promotide.llm.components import connected_components
-from promotide.llm.corpus import DOCUMENT, attach, identified_texts, without
+from promotide.llm.corpus import DOCUMENT, attach, distinct_without, identified_texts
 from promotide.llm.prob_minhash import ROUNDING, Bags, ceiling
 from promotide.llm.staging import Store, scratch_tables, stage
 from promotide.llm.text import Texts, chunks, text_chunks
@@ -213,4 +213,4 @@ def classify_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDupl
 
 def drop_near_duplicates(docs: DataFrame, rule: NearDuplicateRule = NearDuplicateRule()) -> DataFrame:
     """Keep, unchanged, the representative of each class, and only one row of it if it is repeated."""
-    return without(docs, find_duplicate_classes(docs, rule).where("NOT is_representative"), drop_repeats=True)
+    return distinct_without(docs, find_duplicate_classes(docs, rule).where("NOT is_representative"))

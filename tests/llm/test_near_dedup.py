@@ -10,7 +10,7 @@ import pytest
 
 from promotide.llm import queries
 from promotide.llm.components import connected_components
-from promotide.llm.corpus import read_table
+from promotide.llm.corpus import distinct_without, read_table
 from promotide.llm.near_dedup import NearDuplicateRule, classify_near_duplicates, drop_near_duplicates
 from promotide.llm.prob_minhash import Bags, ceiling
 from promotide.llm.staging import scratch_tables
@@ -105,6 +105,14 @@ def test_odd_rows(spark):
     assert classify_near_duplicates(frame(spark, [])).collect() == []
 
 
+def test_dropping_shuffles_the_texts_once(spark, sample_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = read_table(session, sample_dir, "documents")
+    kept = distinct_without(docs, docs.selectExpr("doc_id", "int(n_chars) AS text_hash"))
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_the_job_equals_all_pairs_of_the_sample_documents(spark, sample_dir):
     classes = dict(queries.near_duplicate_classes(spark, sample_dir).select("doc_id", "class_id").collect())
     assert classes == classes_by_all_pairs(read_table(spark, sample_dir, "documents").collect())
