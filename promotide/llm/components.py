@@ -6,31 +6,31 @@ from pyspark.sql import functions as F
 from promotide.llm.staging import Store
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Tell whether every node has one link, and that to a root which has none."""
+    ends = edges.selectExpr("inline(array((node AS id, 1 AS leaving), (root AS id, 0 AS leaving)))")
+    degrees = ends.groupBy("id").agg(F.max("leaving").alias("leaving"), F.count("*").alias("links"))
+    return degrees.where("leaving = 1 AND links > 1").count() == 0
+
+
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """Give every ``node`` but the smallest of its component that smallest node as its ``root``.
 
-    ``links`` has two bigint columns. In each pass every node takes its smallest smaller neighbour as its parent.
-    The link to it jumps on to the grandparent, and every other link moves to the parents of its ends. The
-    links never multiply, and a chain of n takes about log2(n) passes.
+    ``links`` is a stored table of two bigint columns. In each pass every node takes its smallest smaller neighbour
+    as its parent. The link to it jumps on to the grandparent, and every other link moves to the parents of its
+    ends. The links never multiply, and a chain of n takes about log2(n) passes.
     """
     ordered = ["greatest(a, b) AS node", "least(a, b) AS root"]
     edges = links.toDF("a", "b").where("a != b").selectExpr(*ordered)
-    while True:
+    while not _are_stars(edges):
         # Stored parents are shuffled afresh, which lets adaptive execution split the join on a hub.
         parents = store(edges.groupBy("node").agg(F.min("root").alias("parent")))
         edges = store(
             edges.join(parents, "node")
             .join(parents.toDF("root", "grandparent"), "root", "left")
-            .selectExpr(
-                "IF(root = parent, node, parent) AS a",
-                "coalesce(grandparent, root) AS b",
-                "root != parent OR grandparent IS NOT NULL AS moved",
-            )
+            .selectExpr("IF(root = parent, node, parent) AS a", "coalesce(grandparent, root) AS b")
             .where("a != b")
-            .selectExpr(*ordered, "moved")
-            .groupBy("node", "root")
-            .agg(F.expr("any(moved) AS moved"))
+            .selectExpr(*ordered)
+            .distinct()
         )
-        settled, edges = edges.where("moved").isEmpty(), edges.drop("moved")
-        if settled:
-            return edges
+    return edges

@@ -158,7 +158,7 @@ def _bridges(members: DataFrame, contents: DataFrame, rule: NearDuplicateRule, s
 
 def _roots(nodes: DataFrame, texts: DataFrame, rule: NearDuplicateRule, store: Store) -> DataFrame:
     """Give each linked ``node`` the ``root`` of its class."""
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     pivots = store(
         entries.groupBy("bucket")
         .agg(F.min("node").alias("pivot"), F.count("*").alias("nodes"))
@@ -171,8 +171,7 @@ def _roots(nodes: DataFrame, texts: DataFrame, rule: NearDuplicateRule, store: S
     followers = members.where(F.col("node") != F.col("pivot"))
     links = store(_verified(followers.select("node", "pivot").distinct(), contents, rule))
     roots = connected_components(links, store)
-    classed = store(_with_root(followers.drop("pivot").join(nodes.select("node", "size"), "node"), roots))
-    bridges = store(_bridges(classed, contents, rule, store))
+    bridges = store(_bridges(_with_root(followers.drop("pivot"), roots), contents, rule, store))
     return roots if bridges.isEmpty() else connected_components(roots.union(bridges), store)
 
 
