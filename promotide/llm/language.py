@@ -1,5 +1,6 @@
 """Language identification from TF-IDF weights of the character n-grams of whole texts."""
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -24,6 +25,8 @@ _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _NO_NGRAM = np.iinfo(np.uint32).max
+# Each language is sampled in this many random strata, so the largest one spreads over many tasks.
+_STRATA = 250
 
 
 @dataclass(frozen=True)
@@ -116,7 +119,9 @@ def _sample_examples(labelled: DataFrame, per_language: int, max_examples: int,
         return pa.concat_arrays([as_lists(Ngrams.of(texts[rows])) for rows in chunks(texts)])
 
     drawn = labelled.select("lang", "text", seeded_hash(seed, "text").alias("draw"))
-    candidates = drawn.where(_lettered_text().isNotNull()).select("lang", "draw").distinct()
+    draws = drawn.where(_lettered_text().isNotNull()).select("lang", "draw").distinct()
+    strata = draws.withColumn("stratum", F.pmod("draw", F.lit(_STRATA)))
+    candidates = top_per_group(strata, ["lang", "stratum"], ["draw"], math.ceil(per_language / _STRATA))
     chosen = top_per_group(candidates, ["lang"], ["draw"], per_language).orderBy("position", "lang").limit(max_examples)
     return (
         drawn.join(F.broadcast(chosen), ["lang", "draw"])
