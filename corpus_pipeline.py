@@ -9,12 +9,12 @@ whole, nulls in the columns it doesn't use pass through, and an empty table stay
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promotide.llm.corpus import read_table, stored_size
+from promotide.llm.corpus import read_table
 from promotide.llm.decontamination import drop_contaminated
-from promotide.llm.mixing import replicate, shuffle_key, source_rates, ticket
+from promotide.llm.mixing import replicate, restore_shuffle_keys, source_rates
 from promotide.llm.near_dedup import drop_near_duplicates
 from promotide.llm.quality import drop_low_quality, fit_quality_model
 from promotide.llm.queries import SHARDS
@@ -61,10 +61,7 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row gets a slot of its own, repeated or not, with or without an id. A null or empty text has size 1,
     and input columns with the new names are replaced.
     """
-    # Files don't keep that order; numbering the copies of each document again restores it.
-    copy = F.row_number().over(Window.partitionBy("ticket").orderBy("size")) - 1
-    copies = docs.select("doc_id", ticket().alias("ticket"), stored_size().alias("size"), F.struct("*").alias("row"))
-    sharded = assign_shards(copies, SHARDS, key=shuffle_key(F.col("ticket"), copy), size=F.col("size"))
+    sharded = assign_shards(restore_shuffle_keys(docs), SHARDS, key=F.col("shuffle_key"), size=F.col("size"))
     added = ["size", "shard", "slot"]
     return sharded.select(*(F.col("row")[name].alias(name) for name in docs.drop(*added).columns), *added)
 

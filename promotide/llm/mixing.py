@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 from promotide.functions.hashing import seeded_hash, seeded_uniform
 from promotide.llm.corpus import broadcast_if_small, stored_size
 from promotide.llm.staging import stage
+from promotide.operators.joins import Summary
+from promotide.operators.ordering import with_running_total
 
 # One row is exploded into at most this many copies at a time.
 _COPIES_PER_BATCH = 1000
 _ADDED = ("rate", "n_copies", "copy", "shuffle_key")
+# What a row takes up in a task besides its text.
+_ROW_BYTES = 64
 
 
 def source_rates(
@@ -111,3 +115,24 @@ def replicate(docs: DataFrame, rates: DataFrame, *, seed: int = 0, annotate: boo
         .orderBy("shuffle_key")
         .select("row.*", *(_ADDED if annotate else ()))
     )
+
+
+def restore_shuffle_keys(mix: DataFrame, *, seed: int = 0, task_bytes: int = 64 << 20) -> DataFrame:
+    """Find again the order of a mix that was stored without its annotations, by numbering each document's copies.
+
+    Returns ``doc_id``, ``size``, ``shuffle_key`` and the whole input ``row`` as a struct. Copies that together
+    exceed ``task_bytes`` are numbered across several tasks, which has no effect on the keys. Rows without an
+    id are known by their text, rows that share an id are numbered by size, and an empty table stays empty.
+    """
+    copies = mix.select("doc_id", ticket().alias("ticket"), stored_size().alias("size"), F.struct("*").alias("row"))
+    loads = copies.groupBy("ticket").agg(F.sum(F.col("size") + _ROW_BYTES).alias("bytes"))
+    hot = Summary(loads.where(F.col("bytes") > task_bytes).drop("bytes"), ["ticket"])
+    copy = F.row_number().over(Window.partitionBy("ticket").orderBy("size")) - 1
+    numbered = hot.attach(copies, "left_anti").withColumn("before", copy)
+    if not hot.rows.isEmpty():
+        # Equal rows need something to be divided by; the write fixes these arbitrary numbers.
+        told_apart = stage(hot.attach(copies).withColumn("arrival", F.monotonically_increasing_id()), "hot-copies")
+        spread = with_running_total(told_apart, ["ticket"], ["size", "arrival"], F.lit(1))
+        numbered = numbered.unionByName(spread.select(*numbered.columns))
+    key = shuffle_key(F.col("ticket"), F.col("before"), seed)
+    return numbered.select("doc_id", "size", key.alias("shuffle_key"), "row")
