@@ -14,14 +14,21 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from promotide.functions.hashing import seeded_hash, seeded_uniform
-from promotide.llm.corpus import stored_size
+from promotide.llm.corpus import broadcast_if_small, stored_size
 from promotide.llm.staging import scratch_tables
 from promotide.sources.memory import local_table
 
 _SAMPLES_PER_RANGE = 8
+_BYTES_PER_RANGE = 64
 _SIGN = 2**63
 
 
+def _with_range_facts(located: DataFrame, facts: Sequence[dict], columns: str, how: str = "inner") -> DataFrame:
+    """Join one row per range onto the records; the ranges grow with the data, so their number is checked."""
+    table = local_table(located.sparkSession, facts, f"range bigint, {columns}")
+    return located.join(broadcast_if_small(table, _BYTES_PER_RANGE * len(facts)), "range", how)
+
+
 def _range_number(splitters: Sequence[int]) -> Column:
     """Count the splitters at or before the record."""
     boundaries = np.array([splitter.to_bytes(16, "big") for splitter in splitters], "S16")
@@ -47,7 +54,7 @@ def _quantile_splitters(located: DataFrame, overfull: Sequence[Row], aim: float,
     stride = aim / _SAMPLES_PER_RANGE
     wanted = [{"range": part["range"], "one_key": part.first_key == part.last_key} for part in overfull]
     sample = (
-        located.join(F.broadcast(local_table(located.sparkSession, wanted, "range bigint, one_key boolean")), "range")
+        _with_range_facts(located, wanted, "one_key boolean")
         .where(seeded_uniform(seed, "key", "tie") * stride < F.col("size"))
         .groupBy("range", "key", F.when(F.col("one_key"), F.col("tie")).alias("tie"))
         .agg(F.sum(F.greatest("size", F.lit(stride).cast("long"))).alias("weight"))
@@ -142,15 +149,11 @@ def assign_shards(
         splitters, ranges = _plan_ranges(
             store(records.drop("row")), tolerance / shards, max_group_share / shards, max_range_bytes
         )
-    places = local_table(spark, list(_deal(ranges, shards)), "range bigint, shard int, first_slot bigint")
     earlier = F.row_number().over(Window.partitionBy("range").orderBy("key", "tie")) - 1
     passed_on = [F.col("row")[name].alias(name) for name in docs.drop("size", "shard", "slot").columns]
-    return (
-        records.withColumn("range", _range_number(splitters))
-        .withColumn("earlier", earlier)
-        .join(F.broadcast(places), "range", "left")
-        .select(*passed_on, "size", "shard", F.expr("first_slot + earlier AS slot"))
-    )
+    located = records.withColumn("range", _range_number(splitters)).withColumn("earlier", earlier)
+    placed = _with_range_facts(located, list(_deal(ranges, shards)), "shard int, first_slot bigint", "left")
+    return placed.select(*passed_on, "size", "shard", F.expr("first_slot + earlier AS slot"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
