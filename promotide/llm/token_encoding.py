@@ -1,15 +1,45 @@
 """Token ids of many texts, asking the tokenizer only about words that it has not seen lately."""
 
+from itertools import product
+from string import ascii_letters
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from promotide.llm.arrays import bounds_of
+from promotide.llm.text import Texts, binary_array, byte_set, chunks
 
 _ID_LISTS = pa.list_(pa.uint32())
 _WORDS_PER_CALL = 512
 _PROBE = " A probe's  words,\twith\n\n12 3 kinds\r\nof\x0bwhite\x0cspace . ́é\n"
+_MARKS = ".,;:!?"
+_MARK = byte_set(f"[{_MARKS}]".encode())
+_LETTER = byte_set(rb"[A-Za-z]")
+
+
+def _splits_off_marks(tokenizer: Tokenizer) -> bool:
+    splitter, pairs = tokenizer.pre_tokenizer, map("".join, product(ascii_letters, _MARKS))
+    return splitter is not None and all(len(splitter.pre_tokenize_str(pair)) == 2 for pair in pairs)
+
+
+def _with_marks_apart(texts: Texts) -> pa.Array:
+    """Put a space between a letter and the punctuation after it, so that "end" and "end." are one cached word."""
+    gaps = np.flatnonzero(texts.mask(_LETTER)[:-1] & texts.mask(_MARK)[1:]) + 1
+    spaced = np.insert(np.frombuffer(texts.raw, np.uint8), gaps, ord(" "))
+    return binary_array(spaced, texts.bounds + np.searchsorted(gaps, texts.bounds)).view(pa.string())
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Mark the ids that end a word, if the vocabulary has one for whatever byte a word may end in."""
+    suffix, vocabulary = getattr(tokenizer.model, "end_of_word_suffix", None), tokenizer.get_vocab()
+    if not suffix or any(byte + suffix not in vocabulary for byte in ByteLevel.alphabet()):
+        return None
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends
 
 
 class Encoder:
@@ -26,16 +56,21 @@ class Encoder:
         self._capacity = cached_words
         self._words, self._ids, self._uses = pa.array([], pa.string()), pa.array([], _ID_LISTS), np.zeros(0, np.int64)
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([_PROBE, *added])
-        whole = self._encode_texts(pa.array([probe])).flatten()
-        self._by_word = whole.equals(self._encode_words(pa.array(probe.split())).flatten())
+        self._marks_apart, self._word_ends = _splits_off_marks(self._tokenizer), _word_ends(self._tokenizer)
+        probe = pa.array([" ".join([_PROBE, *added])])
+        self._by_word = np.array_equal(self._encode_texts(probe).flatten(), self._encode_by_word(probe)[0])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and their bounds. Null is the empty text."""
         texts = texts.cast(pa.string()).fill_null("")
-        if not self._by_word:
-            ids = self._encode_texts(texts)
-            return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())
+        if self._by_word:
+            return self._encode_by_word(texts)
+        ids = self._encode_texts(texts)
+        return ids.flatten().to_numpy(), bounds_of(ids.value_lengths().to_numpy())
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._marks_apart and len(texts):
+            texts = pa.concat_arrays([_with_marks_apart(Texts.of(texts[rows])) for rows in chunks(texts)])
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
         ids = self._look_up(coded.dictionary, np.bincount(coded.indices.to_numpy())).take(coded.indices)
@@ -65,10 +100,25 @@ class Encoder:
         return pa.array([np.array(encoding.ids, np.uint32) for encoding in encodings], _ID_LISTS)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids, counts = [np.zeros(0, np.uint32)], np.zeros(len(words), np.int64)
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            counts[first : first + len(some)] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-        return pa.ListArray.from_arrays(bounds_of(counts), np.concatenate(ids))
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & (self._word_ends is not None)
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        ids = [pa.array([], _ID_LISTS)]
+        for places, encode in ((plain, self._encode_joined), (others, self._encode_tracked)):
+            some = words.take(places).to_numpy(zero_copy_only=False).tolist()
+            ids += [encode(some[first : first + _WORDS_PER_CALL]) for first in range(0, len(some), _WORDS_PER_CALL)]
+        return pa.concat_arrays(ids).take(np.argsort(np.append(plain, others)))
+
+    def _encode_joined(self, words: list[str]) -> pa.Array:
+        """Encode the words as one text without offsets, and cut at the word ends unless some word has several."""
+        [encoding] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(self._word_ends[ids]) + 1
+        if len(ends) != len(words):
+            return self._encode_tracked(words)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+    def _encode_tracked(self, words: list[str]) -> pa.Array:
+        """Let the tokenizer keep track of the word that each id comes from."""
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return pa.ListArray.from_arrays(bounds_of(counts), np.array(encoding.ids, np.uint32))

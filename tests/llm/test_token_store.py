@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from promotide.llm import queries
 from promotide.llm.bit_planes import compress_block, decompress_block
@@ -64,6 +65,22 @@ def test_the_encoder_equals_the_tokenizer_while_its_cache_overflows(name):
             assert got.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
+@pytest.mark.parametrize("variant", ["as it is", "marks stay on words", "a mark inside an added token"])
+def test_the_shortcuts_for_plain_words_never_change_the_ids(variant):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    if variant == "marks stay on words":
+        tokenizer.pre_tokenizer = WhitespaceSplit()
+    if variant == "a mark inside an added token":
+        tokenizer.add_tokens(["etc."])
+    encoder = Encoder(tokenizer.to_str())
+    usual = ["The end", ". Ends, ends... etc. it's!?'s a.b,c", prose(1500, 1).replace("a ", "a, "), "é. 1."]
+    # Lower case turns this word, which is all letters, into three.
+    for texts in (usual, ["new İstanbul words"]):
+        ids, bounds = encoder.encode(pa.array(texts))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert [got.tolist() for got in np.split(ids, bounds[1:-1])] == expected
+
+
 @pytest.mark.parametrize("planes, block_ids", [("byte", 1 << 16), ("bit", 1001)])
 def test_odd_rows_come_back_in_order(spark, tmp_path, planes, block_ids):
     rows = [*odd_rows(), *numbered(*(prose(seed * 7, seed) for seed in range(40)))]
