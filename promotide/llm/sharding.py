@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from promotide.functions.hashing import seeded_hash, seeded_uniform
 from promotide.llm.corpus import broadcast_if_small, stored_size
-from promotide.llm.staging import scratch_tables
+from promotide.llm.staging import scratch_tables, stage
 from promotide.sources.memory import local_table
 
 _SAMPLES_PER_RANGE = 8
@@ -77,8 +77,11 @@ def _quantile_splitters(located: DataFrame, overfull: Sequence[Row], aim: float,
 
 def _plan_ranges(
     records: DataFrame, range_share: float, group_share: float, max_range_bytes: int
-) -> tuple[list[int], list[Row]]:
-    """Add splitters until no range that can be divided is overfull; return them and the ranges in order."""
+) -> tuple[list[int], list[Row], set[int]]:
+    """Add splitters until no range that can be divided is overfull.
+
+    Returns them, the ranges in order, and the keys of the ranges that one repeated record keeps overfull.
+    """
     measures = [
         "sum(size) AS bytes",
         "count(*) AS records",
@@ -100,7 +103,7 @@ def _plan_ranges(
             or (part.first_tie != part.last_tie and part.bytes > group_limit)
         ]
         if not overfull:
-            return splitters, ranges
+            return splitters, ranges, {part.first_key for part in ranges if part.bytes > group_limit}
         splitters = sorted({*splitters, *_quantile_splitters(located, overfull, limit / 3, attempt)})
 
 
@@ -133,8 +136,9 @@ def assign_shards(
     range of several keys is larger than that.
 
     Null texts form one group of rows of size 1, null keys come first, and sizes below 1 count as 1. Rows
-    with the same key and id, null or not, get neighbouring slots. A text is never cut, so few or very long
-    texts leave shards empty. Input columns with the new names are replaced, and an empty table stays empty.
+    with the same key and id, null or not, get neighbouring slots; if they alone exceed ``max_group_share``, their
+    key is divided in the order of the input. A text is never cut, so few or very long texts leave shards
+    empty. Input columns with the new names are replaced, and an empty table stays empty.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("There must be at least one shard and a tolerance above zero")
@@ -145,10 +149,15 @@ def assign_shards(
         F.greatest(stored_size() if size is None else size.cast("long"), F.lit(1)).alias("size"),
         F.struct("*").alias("row"),
     )
+    limits = (tolerance / shards, max_group_share / shards, max_range_bytes)
     with scratch_tables(spark, "shard-keys") as store:
-        splitters, ranges = _plan_ranges(
-            store(records.drop("row")), tolerance / shards, max_group_share / shards, max_range_bytes
-        )
+        splitters, ranges, repeated_keys = _plan_ranges(store(records.drop("row")), *limits)
+        if repeated_keys:
+            # No splitter falls between equal records, so they get numbers, which the write fixes.
+            is_repeated = F.col("key").isin(repeated_keys)
+            numbered = records.where(is_repeated).withColumn("tie", F.monotonically_increasing_id())
+            records = records.where(~is_repeated).unionByName(stage(numbered, "repeated-records"))
+            splitters, ranges, _ = _plan_ranges(store(records.drop("row")), *limits)
     earlier = F.row_number().over(Window.partitionBy("range").orderBy("key", "tie")) - 1
     passed_on = [F.col("row")[name].alias(name) for name in docs.drop("size", "shard", "slot").columns]
     located = records.withColumn("range", _range_number(splitters)).withColumn("earlier", earlier)
