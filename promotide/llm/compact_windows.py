@@ -91,6 +91,15 @@ class Passages:
         """Hash all the words of each passage."""
         return sequence_hashes(self._hashes, passages, passages + self._rule.words)
 
+    def following(self, passages: np.ndarray) -> np.ndarray:
+        """Step one word on from each passage, unless it is the last of its text."""
+        return np.minimum(passages + 1, self._words.bounds[self.owners[passages] + 1] - self._rule.words)
+
+    def frames(self, passages: np.ndarray, shortened_by: int = 0) -> np.ndarray:
+        """Hash the first and the last shingle of each passage, after taking so many words off its end."""
+        last = passages + max(self._rule.shingles - 1 - shortened_by, 0)
+        return mix(self._shingles[passages]) + self._shingles[last]
+
     def byte_range(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tell where in its text each run of passages begins and ends."""
         origins = self._texts.bounds[self.owners[first]]

@@ -5,6 +5,8 @@
 3. Linked runs are joined up into stretches, whose passages are verified against the source's words.
 4. The first run may resemble a passage without holding it. So whatever turned out not to be a plain copy of
    it is also looked up by fingerprint among its like, which makes sure that no exact repeat is missed.
+5. What still has no match is verified against the first of its like with the same *frame*, the shingles it
+   begins and ends with. This finds the near repeats whose signatures belong to a partial quote or a stock phrase.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,7 +28,8 @@ _SOURCE_PLACE = [f"source_{name}" for name in _PLACE]
 _PAIR = [*DOCUMENT, *_SOURCE_PLACE[:2]]
 _FINDINGS = (
     f"{DOCUMENT_SCHEMA}, source_doc_id bigint, source_text_hash int, "
-    "start int, end int, source_start int, source_end int, similarity double, signature bigint"
+    "start int, end int, source_start int, source_end int, similarity double, "
+    "signature bigint, frame bigint, short_frame bigint, next_end int, is_matched boolean"
 )
 
 
@@ -86,7 +89,7 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verify_chunk(stretches: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
-    """Give each run of matching passages its similarity, and each passage that is no plain copy its fingerprint."""
+    """Give each run of matching passages its similarity, and each that is no plain copy its hashes."""
     own, sources = (Passages(Texts.of(stretches[name]), rule) for name in ("excerpt", "source_excerpt"))
     passages, counterparts, similarities, is_copy = own.compare(sources)
     unsettled = passages[~is_copy]
@@ -104,13 +107,23 @@ def _verify_chunk(stretches: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatc
         for offsets in sources.byte_range(counterparts[first], counterparts[last])
     ]
     similarity = pa.array(np.pad(np.minimum.reduceat(similarities, first), padding), mask=~is_match)
-    signature = pa.array(own.fingerprints(firsts).view(np.int64), mask=is_match)
+    hashes = {"signature": own.fingerprints(firsts), "frame": own.frames(firsts), "short_frame": own.frames(firsts, 1)}
+    keys = [pa.array(values.view(np.int64), mask=is_match) for values in hashes.values()]
+    _, next_ends = own.byte_range(firsts, own.following(lasts))
     return pa.record_batch(
-        [*found.select(_PAIR).columns, *places, *source_places, similarity, signature],
-        [*_PAIR, "start", "end", "source_start", "source_end", "similarity", "signature"],
+        [*found.select(_PAIR).columns, *places, *source_places, similarity, *keys, next_ends, np.isin(firsts, passages)],
+        [*_PAIR, "start", "end", "source_start", "source_end", "similarity", *hashes, "next_end", "is_matched"],
     )
 
 
+def _link_by_frame(passages: DataFrame, store: Store) -> DataFrame:
+    """Link each unmatched passage to the first that begins and ends alike, be it with a word more or less between."""
+    # A passage that leaves out a word of its source ends one word later in it.
+    widened = passages.withColumn("end", F.col("next_end"))
+    framed = widened.selectExpr(*_PLACE, "is_matched", "explode(array(frame, short_frame)) AS signature")
+    return _link_to_first(framed, store).where("NOT is_matched AND source_doc_id < doc_id")
+
+
 def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """List the stretches of each document whose passages nearly duplicate those of one with a smaller id.
 
@@ -125,16 +138,20 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
             for rows in chunks(batch["excerpt"], batch["source_excerpt"]):
                 yield _verify_chunk(batch[rows], rule)
 
+    def verified(links: DataFrame) -> DataFrame:
+        return store(_with_excerpts(store(_join_up(links)), texts).mapInArrow(verify, _FINDINGS))
+
     texts = identified_texts(docs).where("doc_id IS NOT NULL")
     runs = _signature_runs(texts, rule)
     with scratch_tables(docs.sparkSession, "passage-candidates") as store:
         # Most signatures are unique. Counting them first, and signing twice, keeps all later tables small.
         shared = store(runs.groupBy("signature").count().where("count > 1").drop("count"))
-        stretches = store(_join_up(_link_to_first(store(runs.join(shared, "signature")), store)))
-        findings = store(_with_excerpts(stretches, texts).mapInArrow(verify, _FINDINGS))
-        unsettled = findings.where("signature IS NOT NULL").select(*_PLACE, "signature")
-        copies = _link_to_first(unsettled, store).where("source_doc_id < doc_id").withColumn("similarity", F.lit(1.0))
-        matches = findings.where("signature IS NULL").drop("signature").unionByName(copies)
+        findings = verified(_link_to_first(store(runs.join(shared, "signature")), store))
+        unsettled = findings.where("signature IS NOT NULL")
+        copies = store(_link_to_first(unsettled.select(*_PLACE, "signature"), store).where("source_doc_id < doc_id"))
+        findings = findings.union(verified(_link_by_frame(unsettled.join(copies, _PLACE, "left_anti"), store)))
+        matches = findings.where("signature IS NULL").select(*copies.columns, "similarity")
+        matches = matches.unionByName(copies.withColumn("similarity", F.lit(1.0)))
         passages = _join_up(matches, F.min("similarity").alias("similarity"))
         return stage(passages.select(*_PLACE, *_SOURCE_PLACE, "similarity"), "repeated-passages")
 

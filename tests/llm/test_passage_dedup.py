@@ -87,6 +87,22 @@ def test_no_exact_repeat_hides_behind_a_partial_quote(spark):
     assert not any(result[doc_id].removed_spans for doc_id in range(120))
 
 
+def test_near_repeats_behind_a_partial_quote_are_found_as_without_it(spark):
+    passages = [prose(51, seed).split() for seed in range(90)]
+    # In turn, a word is replaced, put in and left out.
+    changes = [(["edit"], 26), (["edit"], 25), ([], 26)] * 30
+    repeats = [" ".join([*words[:25], *new, *words[rest:]]) for words, (new, rest) in zip(passages, changes)]
+    plain = numbered(*map(" ".join, passages), *repeats, first=100)
+    quotes = numbered(*(f"{' '.join(words[:44])} {prose(9, 100 + seed)}" for seed, words in enumerate(passages)))
+
+    def links(rows):
+        return {(row.doc_id, row.source_doc_id) for row in find_repeated_passages(frame(spark, rows)).collect()}
+
+    expected = links(plain)
+    assert len(expected) > 80
+    assert expected <= links([*quotes, *plain]) <= {(190 + seed, 100 + seed) for seed in range(90)}
+
+
 def test_odd_rows(spark):
     ending = " ".join(prose(120_000, 901).split()[-70:])
     rows = [*odd_rows(), *numbered(ending, "again and " * 40, first=2000)]
