@@ -58,6 +58,11 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return _unlisted(docs, broadcast_if_small(unwanted, _DOCUMENT_KEY_BYTES * unwanted.count())).select("row.*")
 
 
+def only_listed(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Keep the identified texts of a stored list. No text is shuffled unless the list is too long to broadcast."""
+    return texts.join(broadcast_if_small(listed, _DOCUMENT_KEY_BYTES * listed.count()), DOCUMENT, "left_semi")
+
+
 def distinct_without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """Leave out the listed documents and all but one row of each of the others, in one shuffle."""
     # The rows may differ beyond id and text, and in types that have no order; their JSON has one.

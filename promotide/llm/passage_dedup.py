@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from promotide.llm.arrays import run_bounds, run_heads
 from promotide.llm.compact_windows import PassageRule, Passages
-from promotide.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, identified_texts
+from promotide.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, identified_texts, only_listed
 from promotide.llm.spans import covered_spans, cut_spans, span_lists
 from promotide.llm.staging import Store, scratch_tables, stage
 from promotide.llm.text import Texts, chunks, text_chunks
@@ -26,6 +26,7 @@ from promotide.llm.text import Texts, chunks, text_chunks
 _PLACE = [*DOCUMENT, "start", "end"]
 _SOURCE_PLACE = [f"source_{name}" for name in _PLACE]
 _PAIR = [*DOCUMENT, *_SOURCE_PLACE[:2]]
+_FRAMED = [*_PLACE, "frame", "short_frame", "next_end", "is_matched"]
 _FINDINGS = (
     f"{DOCUMENT_SCHEMA}, source_doc_id bigint, source_text_hash int, "
     "start int, end int, source_start int, source_end int, similarity double, "
@@ -44,6 +45,12 @@ def _signature_runs(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return texts.mapInArrow(sign, f"{DOCUMENT_SCHEMA}, start int, end int, signature bigint")
 
 
+def _shared(places: DataFrame, store: Store) -> DataFrame:
+    """Keep the places whose signature recurs. Most are unique, so reading them twice keeps all later tables small."""
+    recurring = store(places.groupBy("signature").count().where("count > 1").drop("count"))
+    return store(places.join(recurring, "signature"))
+
+
 def _link_to_first(places: DataFrame, store: Store) -> DataFrame:
     """Link each place whose signature occurs in several documents to the first place that has it."""
     first = F.min(F.struct(*(F.col(name).alias(f"source_{name}") for name in _PLACE)))
@@ -109,19 +116,34 @@ def _verify_chunk(stretches: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatc
     similarity = pa.array(np.pad(np.minimum.reduceat(similarities, first), padding), mask=~is_match)
     hashes = {"signature": own.fingerprints(firsts), "frame": own.frames(firsts), "short_frame": own.frames(firsts, 1)}
     keys = [pa.array(values.view(np.int64), mask=is_match) for values in hashes.values()]
-    _, next_ends = own.byte_range(firsts, own.following(lasts))
+    next_ends = found["start"].to_numpy() + own.byte_range(firsts, own.following(lasts))[1]
+    is_matched = np.isin(firsts, passages, kind="table")
     return pa.record_batch(
-        [*found.select(_PAIR).columns, *places, *source_places, similarity, *keys, next_ends, np.isin(firsts, passages)],
+        [*found.select(_PAIR).columns, *places, *source_places, similarity, *keys, next_ends, is_matched],
         [*_PAIR, "start", "end", "source_start", "source_end", "similarity", *hashes, "next_end", "is_matched"],
     )
 
 
+def _split_off_copies(passages: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+    """Link the passages that an earlier document has word for word to their first place, and list the others."""
+    distinct = store(
+        passages.groupBy("signature")
+        .agg(F.min(F.struct(*_FRAMED)).alias("first"), F.count("*").alias("uses"))
+        .selectExpr("IF(uses > 1, signature, NULL) AS recurring", "first.*")
+    )
+    sources = distinct.select("recurring", *_PLACE).toDF("signature", *_SOURCE_PLACE)
+    linked = store(passages.select(*_FRAMED, "signature").join(sources, "signature").drop("signature"))
+    copies = linked.where("source_doc_id < doc_id").select(*_PLACE, *_SOURCE_PLACE, F.lit(1.0).alias("similarity"))
+    unique = distinct.where("recurring IS NULL").select(*_FRAMED)
+    return copies, unique.union(linked.where("source_doc_id = doc_id").select(*_FRAMED))
+
+
 def _link_by_frame(passages: DataFrame, store: Store) -> DataFrame:
     """Link each unmatched passage to the first that begins and ends alike, be it with a word more or less between."""
     # A passage that leaves out a word of its source ends one word later in it.
     widened = passages.withColumn("end", F.col("next_end"))
     framed = widened.selectExpr(*_PLACE, "is_matched", "explode(array(frame, short_frame)) AS signature")
-    return _link_to_first(framed, store).where("NOT is_matched AND source_doc_id < doc_id")
+    return _link_to_first(_shared(framed, store), store).where("NOT is_matched AND source_doc_id < doc_id")
 
 
 def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -138,20 +160,19 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
             for rows in chunks(batch["excerpt"], batch["source_excerpt"]):
                 yield _verify_chunk(batch[rows], rule)
 
-    def verified(links: DataFrame) -> DataFrame:
-        return store(_with_excerpts(store(_join_up(links)), texts).mapInArrow(verify, _FINDINGS))
+    def verified(stretches: DataFrame, texts: DataFrame) -> DataFrame:
+        return _with_excerpts(stretches, texts).mapInArrow(verify, _FINDINGS)
 
     texts = identified_texts(docs).where("doc_id IS NOT NULL")
     runs = _signature_runs(texts, rule)
     with scratch_tables(docs.sparkSession, "passage-candidates") as store:
-        # Most signatures are unique. Counting them first, and signing twice, keeps all later tables small.
-        shared = store(runs.groupBy("signature").count().where("count > 1").drop("count"))
-        findings = verified(_link_to_first(store(runs.join(shared, "signature")), store))
-        unsettled = findings.where("signature IS NOT NULL")
-        copies = store(_link_to_first(unsettled.select(*_PLACE, "signature"), store).where("source_doc_id < doc_id"))
-        findings = findings.union(verified(_link_by_frame(unsettled.join(copies, _PLACE, "left_anti"), store)))
-        matches = findings.where("signature IS NULL").select(*copies.columns, "similarity")
-        matches = matches.unionByName(copies.withColumn("similarity", F.lit(1.0)))
+        stretches = store(_join_up(_link_to_first(_shared(runs, store), store)))
+        findings = store(verified(stretches, texts))
+        copies, originals = _split_off_copies(findings.where("signature IS NOT NULL"), store)
+        framed = store(_join_up(_link_by_frame(originals, store)))
+        involved = store(framed.select(*DOCUMENT).union(framed.select(*_SOURCE_PLACE[:2])).distinct())
+        findings = findings.union(verified(framed, store(only_listed(texts, involved))))
+        matches = findings.where("signature IS NULL").select(*copies.columns).union(copies)
         passages = _join_up(matches, F.min("similarity").alias("similarity"))
         return stage(passages.select(*_PLACE, *_SOURCE_PLACE, "similarity"), "repeated-passages")
 

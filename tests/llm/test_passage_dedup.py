@@ -103,6 +103,17 @@ def test_near_repeats_behind_a_partial_quote_are_found_as_without_it(spark):
     assert expected <= links([*quotes, *plain]) <= {(190 + seed, 100 + seed) for seed in range(90)}
 
 
+def test_a_hidden_near_repeat_is_cut_wherever_it_stands_in_a_long_text(spark):
+    passages = [prose(50, seed) for seed in range(40)]
+    quotes = [f"{passage.rsplit(' ', 6)[0]} {prose(9, 100 + seed)}" for seed, passage in enumerate(passages)]
+    sources = [f"{prose(300, 200 + seed)} {passage}" for seed, passage in enumerate(passages)]
+    fillers = [(prose(200, 300 + seed), prose(200, 400 + seed)) for seed in range(40)]
+    repeats = [f"{a} {edited(passage, 25)} {b} {edited(passage, 25)}" for passage, (a, b) in zip(passages, fillers)]
+    result = by_key(remove_repeated_passages(frame(spark, numbered(*quotes, *sources, *repeats))), "doc_id")
+    assert not any(result[doc_id].removed_spans for doc_id in range(80))
+    assert sum(result[80 + seed].kept_text == f"{a}  {b} " for seed, (a, b) in enumerate(fillers)) >= 38
+
+
 def test_odd_rows(spark):
     ending = " ".join(prose(120_000, 901).split()[-70:])
     rows = [*odd_rows(), *numbered(ending, "again and " * 40, first=2000)]
