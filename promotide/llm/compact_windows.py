@@ -8,18 +8,23 @@ as a passage matter, of which there are about two in every passage length.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from promotide.llm.arrays import mix, owners_of, ragged_range, run_heads, salted, sequence_hashes
+from promotide.llm.arrays import mix, owners_of, ragged_range, run_heads, salted, sequence_hashes, slices_of
 from promotide.llm.text import Texts
 
 # Multiplying by these two numbers, modulo 2^32, scatters positions and brings them back.
 _SCATTER = np.uint32(0x9E3779B1)
 _GATHER = np.uint32(pow(0x9E3779B1, -1, 2**32))
 _COMPARED_AT_ONCE = 4096
+_ROUNDING = 1e-9
+
+# Two passages side by side. The ``words`` are the first and the last that match, on either side.
+_COMPARISON = np.dtype([("similarity", float), ("words", int, 2), ("source_words", int, 2), ("is_quote", bool)])
 
 
 @dataclass(frozen=True)
@@ -27,7 +32,9 @@ class PassageRule:
     """When two passages of ``words`` words are near duplicates, and how hard to look for them.
 
     They are compared if all ``hashes_per_band`` min-hashes of one of the ``bands`` agree, and match if the
-    Jaccard similarity of their sets of ``shingle_words``-word shingles is at least ``similarity``.
+    Jaccard similarity of their sets of ``shingle_words``-word shingles is at least ``similarity``. A match
+    reaches from its first to its last matching word. If that leaves a word-for-word quote of fewer than ``words``
+    words, it is too short to be a repeat by itself, and only counts where it continues one.
     """
 
     words: int = 50
@@ -73,6 +80,43 @@ def _distinct_per_row(values: np.ndarray) -> np.ndarray:
     return 1 + np.count_nonzero(np.diff(np.sort(values, axis=1), axis=1), axis=1)
 
 
+def _depths(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Count the ranges ``[start, end)`` that hold each position."""
+    return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1))[:-1]
+
+
+def _unmatched_head(own: np.ndarray, theirs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the words before the first matching one, on both sides of pairs given by their shingles and words.
+
+    Before the first shared shingle, words match if they stand equally far from it, or if they go on right
+    behind a word that was put in or left out. Also returns where the other side has the own first matching word.
+    """
+    heads, rows = np.zeros((2, len(own)), np.int64), np.flatnonzero(own[:, 0] != theirs[:, 0])
+    equal, width = own[rows, :, None] == theirs[rows, None, :], own.shape[1]
+    anchors = np.stack(np.divmod(equal.reshape(len(rows), width**2).argmax(axis=1), width))
+    heads[:, rows], words = anchors, words[:, rows]
+    steps = np.arange(1, anchors.max(initial=0) + 1)
+    for skipped in ([[0], [0]], [[0], [1]], [[1], [0]]):
+        places = (anchors - skipped)[:, :, None] - steps
+        before = np.take_along_axis(words, np.maximum(places, 0), axis=2)
+        matching = (before[0] == before[1]) & (places >= 0).all(axis=0)
+        if np.any(skipped):
+            matching = np.logical_and.accumulate(matching, axis=1)
+        reach = (matching * steps).max(axis=1, initial=0)
+        reached = anchors - skipped - reach
+        heads[:, rows] = np.where((reach > 0) & (reached[0] < heads[0, rows]), reached, heads[:, rows])
+    aligned = heads[1].copy()
+    heads[1, rows] = np.minimum(aligned[rows], equal.any(axis=1).argmax(axis=1))
+    return heads, aligned
+
+
+def _repeats(passages: np.ndarray, found: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Mark the similar passages, except for runs of them that hold nothing but a short quote."""
+    similar = found["similarity"] >= rule.similarity
+    heads = run_heads(passages - np.arange(len(passages)), similar)
+    return similar & np.logical_or.reduceat(~found["is_quote"], np.flatnonzero(heads))[np.cumsum(heads) - 1]
+
+
 class Passages:
     """All passages of some texts. A passage, like a shingle, is known by the number of its first word."""
 
@@ -102,8 +146,12 @@ class Passages:
 
     def byte_range(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tell where in its text each run of passages begins and ends."""
+        return self.word_range(first, last + self._rule.words - 1)
+
+    def word_range(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tell at which bytes of its text each run of words begins and ends."""
         origins = self._texts.bounds[self.owners[first]]
-        starts, ends = self._words.starts[first], self._words.ends[last + self._rule.words - 1]
+        starts, ends = self._words.starts[first], self._words.ends[last]
         return (starts - origins).astype(np.int32), (ends - origins).astype(np.int32)
 
     def signature_runs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -131,31 +179,110 @@ class Passages:
             yield signatures.view(np.int64), firsts, lasts
 
     def compare(self, sources: "Passages") -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Look for each passage in the source text with the same number as its own.
+        """Look for each passage in the source text with the same number as its own; no match there is missed.
 
-        Returns the passages, their counterparts (-1 for none), the similarities and which are word for word
-        copies. Any other passage must begin and end with shingles of the source, and is compared with the
-        source passage that begins alike.
+        Returns the passages, their comparisons, which have a match and which are word for word copies. A passage
+        is first aligned by a shingle that it shares, and if that fails, tried against all that could match it.
         """
         rule = self._rule
         passages, offered = self.firsts(rule.words), sources.firsts(rule.words)
-        counterparts = _find(self._keyed_passages(passages), sources._keyed_passages(offered), offered)
-        is_copy = counterparts >= 0
-        offered = sources.firsts(rule.shingle_words)
-        keyed = salted(sources._shingles, sources.owners)[offered]
-        shingle_places = _find(salted(self._shingles, self.owners), keyed, offered)
-        framed = (shingle_places[passages] >= 0) & (shingle_places[passages + rule.shingles - 1] >= 0)
-        near = np.flatnonzero(~is_copy & framed & (sources._words.counts >= rule.words)[self.owners[passages]])
-        last_offered = sources._words.bounds[self.owners[passages[near]] + 1] - rule.words
-        counterparts[near] = np.minimum(shingle_places[passages[near]], last_offered)
-        similarities = is_copy.astype(float)
-        for done in range(0, len(near), _COMPARED_AT_ONCE):
-            some = near[done : done + _COMPARED_AT_ONCE]
+        copied = _find(self._keyed_passages(passages), sources._keyed_passages(offered), offered)
+        is_copy, ends = copied >= 0, [0, rule.words - 1]
+        found = np.zeros(len(passages), _COMPARISON)
+        found["similarity"] = is_copy
+        found["words"], found["source_words"] = passages[:, None] + ends, copied[:, None] + ends
+
+        shingles = sources.firsts(rule.shingle_words)
+        places = _find(self._keyed_shingles(), sources._keyed_shingles()[shingles], shingles)
+        near = np.flatnonzero(~is_copy & (sources._words.counts >= rule.words)[self.owners[passages]])
+        smallest = np.full(len(self._words.counts), rule.shingles)
+        np.minimum.at(smallest, sources.owners[offered], sources._sizes[offered])
+        near = near[self._within_reach(passages[near], places >= 0, smallest[self.owners[passages[near]]])]
+        shared, owners = np.flatnonzero(places >= 0), self.owners[passages[near]]
+        anchors, bounds = shared[np.searchsorted(shared, passages[near])], sources._words.bounds
+        aligned = np.clip(places[anchors] - anchors + passages[near], bounds[owners], bounds[owners + 1] - rule.words)
+        found[near] = self._side_by_side(passages[near], sources, aligned)
+
+        left = near[~_repeats(passages, found, rule)[near]]
+        for rows, comparisons in self._best_matches(passages[left], sources, offered):
+            found[left[rows]] = comparisons
+        return passages, found, _repeats(passages, found, rule), is_copy
+
+    def _best_matches(
+        self, passages: np.ndarray, sources: "Passages", offered: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Try every alignment, and give the rows of the passages that are similar in one, with the best."""
+        if not len(passages):
+            return
+        wanted = self.shingles_in(passages)
+        is_wanted = _find(sources._keyed_shingles(), self._keyed_shingles()[wanted], wanted) >= 0
+        offered = offered[sources._within_reach(offered, is_wanted)]
+        offered = np.sort(offered[np.unique(sources._keyed_passages(offered), return_index=True)[1]])
+        first, end = (sources.owners[offered].searchsorted(self.owners[passages], side) for side in ("left", "right"))
+        counts = end - first
+        for some in slices_of(counts, _COMPARED_AT_ONCE):
+            rows = some.start + owners_of(counts[some])
+            found = self._side_by_side(passages[rows], sources, offered[ragged_range(first[some], counts[some])])
+            order = np.lexsort((-found["similarity"], found["is_quote"], rows))
+            order = order[found["similarity"][order] >= self._rule.similarity]
+            best = order[run_heads(rows[order])]
+            yield rows[best], found[best]
+
+    def _side_by_side(self, passages: np.ndarray, sources: "Passages", counterparts: np.ndarray) -> np.ndarray:
+        """Compare each passage with one of the sources, and trim the similar ones to their matching words."""
+        rule, found = self._rule, np.zeros(len(passages), _COMPARISON)
+        for done in range(0, len(passages), _COMPARED_AT_ONCE):
+            some = slice(done, done + _COMPARED_AT_ONCE)
             own = self._shingles[passages[some, None] + np.arange(rule.shingles)]
             theirs = sources._shingles[counterparts[some, None] + np.arange(rule.shingles)]
             union = _distinct_per_row(np.hstack([own, theirs]))
-            similarities[some] = (_distinct_per_row(own) + _distinct_per_row(theirs) - union) / union
-        return passages, counterparts, similarities, is_copy
+            similarities = (self._sizes[passages[some]] + sources._sizes[counterparts[some]] - union) / union
+            found["similarity"][some] = similarities
+
+            similar = np.flatnonzero(similarities >= rule.similarity)
+            rows, own, theirs = done + similar, own[similar], theirs[similar]
+            starts, steps = np.stack([passages[rows], counterparts[rows]]), np.arange(rule.words)
+            words = np.stack([self._hashes[starts[0, :, None] + steps], sources._hashes[starts[1, :, None] + steps]])
+            heads, aligned = _unmatched_head(own, theirs, words)
+            lengths = rule.words - heads - _unmatched_head(own[:, ::-1], theirs[:, ::-1], words[:, :, ::-1])[0]
+            onwards = np.stack([heads[0], aligned])[:, :, None] + steps
+            trimmed = np.take_along_axis(words, np.minimum(onwards, rule.words - 1), axis=2)
+            is_verbatim = ((trimmed[0] == trimmed[1]) | (steps >= lengths[0, :, None])).all(axis=1)
+            found["is_quote"][rows] = is_verbatim & (lengths[0] < rule.words)
+            outermost = np.stack([starts + heads, starts + heads + lengths - 1], axis=2)
+            found["words"][rows], found["source_words"][rows] = outermost
+        return found
+
+    def shingles_in(self, passages: np.ndarray) -> np.ndarray:
+        """List the shingles that lie in any of the passages."""
+        return np.flatnonzero(_depths(passages, passages + self._rule.shingles, len(self._shingles)))
+
+    def _within_reach(self, passages: np.ndarray, is_shared: np.ndarray, smallest: np.ndarray | int = 0) -> np.ndarray:
+        """Mark the passages with enough shared shingles to match one of at least ``smallest`` distinct ones."""
+        shared = self._count_distinct(is_shared)[passages]
+        union = self._sizes[passages] + np.maximum(smallest - shared, 0)
+        return (shared > 0) & (shared >= self._rule.similarity * union - _ROUNDING)
+
+    def _count_distinct(self, marked: np.ndarray) -> np.ndarray:
+        """Count the distinct marked shingles of the passage at each word."""
+        shingles = np.flatnonzero(marked)
+        return _depths(self._new_from[shingles], shingles + 1, len(marked))
+
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        return self._count_distinct(np.ones(len(self._shingles), bool))
+
+    @cached_property
+    def _new_from(self) -> np.ndarray:
+        """For each shingle, the first passage that holds it and no equal one before it."""
+        firsts = np.maximum(np.arange(len(self._shingles)) - self._rule.shingles + 1, 0)
+        for gap in range(self._rule.shingles - 1, 0, -1):
+            earlier = np.flatnonzero(self._shingles[:-gap] == self._shingles[gap:])
+            firsts[earlier + gap] = earlier + 1
+        return firsts
+
+    def _keyed_shingles(self) -> np.ndarray:
+        return salted(self._shingles, self.owners)
 
     def _keyed_passages(self, passages: np.ndarray) -> np.ndarray:
         return salted(self.fingerprints(passages), self.owners[passages])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promotide.llm.arrays import run_bounds, run_heads
+from promotide.llm.arrays import run_heads
 from promotide.llm.compact_windows import PassageRule, Passages
 from promotide.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, identified_texts, only_listed
 from promotide.llm.spans import covered_spans, cut_spans, span_lists
@@ -98,26 +98,29 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame) -> DataFrame:
 def _verify_chunk(stretches: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
     """Give each run of matching passages its similarity, and each that is no plain copy its hashes."""
     own, sources = (Passages(Texts.of(stretches[name]), rule) for name in ("excerpt", "source_excerpt"))
-    passages, counterparts, similarities, is_copy = own.compare(sources)
-    unsettled = passages[~is_copy]
-    matching = (counterparts >= 0) & (similarities >= rule.similarity)
-    passages, counterparts, similarities = passages[matching], counterparts[matching], similarities[matching]
-    runs = run_bounds(run_heads(passages - np.arange(len(passages)), passages - counterparts, own.owners[passages]))
-    first, last = runs[:-1], runs[1:] - 1
-
-    firsts, lasts = np.append(passages[first], unsettled), np.append(passages[last], unsettled)
+    passages, compared, is_matched, is_copy = own.compare(sources)
+    unsettled, matched, compared = passages[~is_copy], passages[is_matched], compared[is_matched]
+    words, source_words = compared["words"], compared["source_words"]
+    shifts = words[:, 0] - source_words[:, 0]
+    first = np.flatnonzero(run_heads(matched - np.arange(len(matched)), shifts, own.owners[matched]))
+
+    def outermost(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return np.minimum.reduceat(words[:, 0], first), np.maximum.reduceat(words[:, 1], first)
+
+    firsts = np.append(matched[first], unsettled)
     found = stretches.select([*_PAIR, "start", "source_start"]).take(own.owners[firsts])
     is_match, padding = np.arange(len(firsts)) < len(first), (0, len(unsettled))
-    places = [found["start"].to_numpy() + offsets for offsets in own.byte_range(firsts, lasts)]
+    extents = np.hstack([own.word_range(*outermost(words)), own.byte_range(unsettled, unsettled)])
+    places = found["start"].to_numpy() + extents
     source_places = [
         pa.array(found["source_start"].to_numpy() + np.pad(offsets, padding), mask=~is_match)
-        for offsets in sources.byte_range(counterparts[first], counterparts[last])
+        for offsets in sources.word_range(*outermost(source_words))
     ]
-    similarity = pa.array(np.pad(np.minimum.reduceat(similarities, first), padding), mask=~is_match)
+    similarity = pa.array(np.pad(np.minimum.reduceat(compared["similarity"], first), padding), mask=~is_match)
     hashes = {"signature": own.fingerprints(firsts), "frame": own.frames(firsts), "short_frame": own.frames(firsts, 1)}
     keys = [pa.array(values.view(np.int64), mask=is_match) for values in hashes.values()]
-    next_ends = found["start"].to_numpy() + own.byte_range(firsts, own.following(lasts))[1]
-    is_matched = np.isin(firsts, passages, kind="table")
+    next_ends = found["start"].to_numpy() + own.byte_range(firsts, own.following(firsts))[1]
+    is_matched = np.append(np.ones(len(first), bool), is_matched[~is_copy])
     return pa.record_batch(
         [*found.select(_PAIR).columns, *places, *source_places, similarity, *keys, next_ends, is_matched],
         [*_PAIR, "start", "end", "source_start", "source_end", "similarity", *hashes, "next_end", "is_matched"],

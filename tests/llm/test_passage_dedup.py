@@ -26,6 +26,17 @@ def exact_repeats(rows):
                 yield doc_id, places[start][0], places[start + 49][1]
 
 
+def shingle_sets(text):
+    """The set of shingles of every passage of 50 words."""
+    words = plain_words(text)
+    shingles = [hash(tuple(words[start : start + 5])) for start in range(len(words) - 4)]
+    return [set(shingles[start : start + 46]) for start in range(len(words) - 49)]
+
+
+def are_similar(one, other):
+    return len(one & other) / len(one | other) >= 0.8
+
+
 def assert_covers(result, repeats):
     assert repeats
     for doc_id, start, end in repeats:
@@ -114,6 +125,51 @@ def test_a_hidden_near_repeat_is_cut_wherever_it_stands_in_a_long_text(spark):
     assert sum(result[80 + seed].kept_text == f"{a}  {b} " for seed, (a, b) in enumerate(fillers)) >= 38
 
 
+def test_an_edit_is_found_at_every_place_of_a_short_passage(spark):
+    cases = [(length, [place]) for length in range(51, 61) for place in range(length)] + [(58, [4, 53])]
+    sources = [prose(length, seed) for seed, (length, _) in enumerate(cases)]
+    repeats = [f"left side {edited(source, *places)} right side" for source, (_, places) in zip(sources, cases)]
+    result = by_key(remove_repeated_passages(frame(spark, numbered(*sources, *repeats))), "doc_id")
+    passages, signatures = Passages(Texts.of(pa.array(sources + repeats)), PassageRule()), [set() for _ in result]
+    for band, first, _ in passages.signature_runs():
+        for owner, signature in zip(passages.owners[first], band):
+            signatures[owner].add(signature)
+    cut_whole = 0
+    for source, (length, places) in enumerate(cases):
+        row = result[len(cases) + source]
+        assert row.source_doc_ids == ([source] if signatures[source] & signatures[row.doc_id] else [])
+        assert row.kept_text.startswith("left side ") and row.kept_text.endswith(" right side")
+        outer_edits = [f"edit{place}" for place in places if place in (0, length - 1)]
+        cut_whole += row.kept_text.split()[2:-2] == outer_edits
+    assert cut_whole > 0.92 * len(cases)
+
+
+def test_a_passage_with_its_halves_swapped_points_at_all_of_its_source():
+    first, second = prose(25, 1), prose(25, 2)
+    texts = (f"{first} {second}", f"{second} {first}")
+    own, source = (Passages(Texts.of(pa.array([text])), PassageRule()) for text in texts)
+    found = own.compare(source)[1]
+    assert found["words"].tolist() == found["source_words"].tolist() == [[0, 49]]
+
+
+def test_passages_are_aligned_with_the_source_wherever_they_match():
+    passage = prose(52, 1)
+    words = passage.split()
+    pairs = [
+        (edited(passage, 3), passage),
+        (" ".join([*words[:3], "edit", *words[3:]]), passage),
+        (" ".join([*words[:3], *words[4:]]), passage),
+        (edited(passage, 25), f"{' '.join(words[:12])} {prose(60, 2)} {passage}"),
+    ]
+    own, sources = (Passages(Texts.of(pa.array(texts)), PassageRule()) for texts in zip(*pairs))
+    expected = [
+        any(are_similar(one, other) for other in shingle_sets(source))
+        for text, source in pairs
+        for one in shingle_sets(text)
+    ]
+    assert own.compare(sources)[2].tolist() == expected
+
+
 def test_odd_rows(spark):
     ending = " ".join(prose(120_000, 901).split()[-70:])
     rows = [*odd_rows(), *numbered(ending, "again and " * 40, first=2000)]
