@@ -14,7 +14,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from promotide.llm.arrays import mix, owners_of, ragged_range, run_heads, salted, sequence_hashes, slices_of
+from promotide.llm.arrays import (
+    bounds_of,
+    mix,
+    owners_of,
+    ragged_range,
+    run_bounds,
+    run_heads,
+    salted,
+    sequence_hashes,
+    slices_of,
+)
 from promotide.llm.text import Texts
 
 # Multiplying by these two numbers, modulo 2^32, scatters positions and brings them back.
@@ -26,6 +36,9 @@ _ROUNDING = 1e-9
 # Two passages side by side. The ``words`` are the first and the last that match, on either side.
 _COMPARISON = np.dtype([("similarity", float), ("words", int, 2), ("source_words", int, 2), ("is_quote", bool)])
 
+# Shingles, whether each stands for passages that repeat a shingle, and the first and last passage of its run.
+ShingleRuns = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class PassageRule:
@@ -34,7 +47,8 @@ class PassageRule:
     They are compared if all ``hashes_per_band`` min-hashes of one of the ``bands`` agree, and match if the
     Jaccard similarity of their sets of ``shingle_words``-word shingles is at least ``similarity``. A match
     reaches from its first to its last matching word. If that leaves a word-for-word quote of fewer than ``words``
-    words, it is too short to be a repeat by itself, and only counts where it continues one.
+    words, it is too short to be a repeat by itself, and only counts where it continues one. One task searches about
+    ``tile_bytes`` of unmatched passages in as many bytes of earlier ones.
     """
 
     words: int = 50
@@ -42,6 +56,7 @@ class PassageRule:
     similarity: float = 0.8
     bands: int = 3
     hashes_per_band: int = 2
+    tile_bytes: int = 1 << 18
 
     def __post_init__(self) -> None:
         if not 1 <= self.shingle_words <= self.words or min(self.bands, self.hashes_per_band) < 1:
@@ -135,14 +150,43 @@ class Passages:
         """Hash all the words of each passage."""
         return sequence_hashes(self._hashes, passages, passages + self._rule.words)
 
-    def following(self, passages: np.ndarray) -> np.ndarray:
-        """Step one word on from each passage, unless it is the last of its text."""
-        return np.minimum(passages + 1, self._words.bounds[self.owners[passages] + 1] - self._rule.words)
+    def starting_at(self, starts: pa.ListArray) -> np.ndarray:
+        """List, in order, the passages that begin at the given bytes of each text."""
+        origins = self._texts.bounds[owners_of(starts.value_lengths().to_numpy())]
+        return np.searchsorted(self._words.starts, np.sort(origins + starts.flatten().to_numpy()))
+
+    def shingle_runs(self, passages: np.ndarray) -> ShingleRuns:
+        """Give each shingle of the passages with the run of those that hold it."""
+        shingles = self._shingles_in(passages)
+        first, end = passages.searchsorted(shingles - self._rule.shingles + 1), passages.searchsorted(shingles, "right")
+        repetitive = bounds_of(self._sizes[passages] < self._rule.shingles)
+        return self._shingles[shingles], repetitive[end] > repetitive[first], passages[first], passages[end - 1]
+
+    def probe_runs(self, passages: np.ndarray, known: pa.ListArray) -> Iterator[ShingleRuns]:
+        """Give so many of each passage's rarest shingles that any match of it must hold one of them.
 
-    def frames(self, passages: np.ndarray, shortened_by: int = 0) -> np.ndarray:
-        """Hash the first and the last shingle of each passage, after taking so many words off its end."""
-        last = passages + max(self._rule.shingles - 1 - shortened_by, 0)
-        return mix(self._shingles[passages]) + self._shingles[last]
+        ``known`` lists for each text the ``shingle`` values that a match could hold, with their ``uses``. A match
+        that repeats a shingle can do with fewer in common, so such matches get probes of their own.
+        """
+        rule, entries = self._rule, known.flatten()
+        keys = salted(entries.field("shingle").to_numpy().view(np.uint64), owners_of(known.value_lengths().to_numpy()))
+        uses = _find(self._keyed_shingles(), keys, entries.field("uses").to_numpy())
+        passages = passages[self._within_reach(passages, uses > 0)]
+        for done in range(0, len(passages), _COMPARED_AT_ONCE):
+            some = passages[done : done + _COMPARED_AT_ONCE, None]
+            held = some + np.arange(rule.shingles)
+            held = some + np.lexsort((self._shingles[held], uses[held]))
+            is_new, sizes = self._new_from[held] <= some, self._sizes[some]
+            # The most that can be shared with a passage that lacks all the rarer shingles.
+            shared = sizes - np.cumsum(is_new, axis=1) + 1
+            for is_repetitive, union in ((False, sizes + rule.shingles - shared), (True, sizes)):
+                rows, columns = np.nonzero(is_new & (uses[held] > 0) & (shared >= rule.similarity * union - _ROUNDING))
+                probes = self._shingles[held[rows, columns]]
+                order = np.argsort(probes, kind="stable")
+                probes, asking = probes[order], some[rows[order], 0]
+                runs = run_bounds(run_heads(probes, asking - np.arange(len(asking)), self.owners[asking]))
+                first, last = runs[:-1], runs[1:] - 1
+                yield probes[first], np.full(len(first), is_repetitive), asking[first], asking[last]
 
     def byte_range(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Tell where in its text each run of passages begins and ends."""
@@ -214,7 +258,7 @@ class Passages:
         """Try every alignment, and give the rows of the passages that are similar in one, with the best."""
         if not len(passages):
             return
-        wanted = self.shingles_in(passages)
+        wanted = self._shingles_in(passages)
         is_wanted = _find(sources._keyed_shingles(), self._keyed_shingles()[wanted], wanted) >= 0
         offered = offered[sources._within_reach(offered, is_wanted)]
         offered = np.sort(offered[np.unique(sources._keyed_passages(offered), return_index=True)[1]])
@@ -253,7 +297,7 @@ class Passages:
             found["words"][rows], found["source_words"][rows] = outermost
         return found
 
-    def shingles_in(self, passages: np.ndarray) -> np.ndarray:
+    def _shingles_in(self, passages: np.ndarray) -> np.ndarray:
         """List the shingles that lie in any of the passages."""
         return np.flatnonzero(_depths(passages, passages + self._rule.shingles, len(self._shingles)))
 

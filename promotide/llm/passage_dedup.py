@@ -5,8 +5,8 @@
 3. Linked runs are joined up into stretches, whose passages are verified against the source's words.
 4. The first run may resemble a passage without holding it. So whatever turned out not to be a plain copy of
    it is also looked up by fingerprint among its like, which makes sure that no exact repeat is missed.
-5. What still has no match is verified against the first of its like with the same *frame*, the shingles it
-   begins and ends with. This finds the near repeats whose signatures belong to a partial quote or a stock phrase.
+5. What still has no match is searched among all earlier distinct passages of step 4, tile by tile, up to the first
+   match. Only those that hold none of its rarest shingles are passed over, and they cannot reach the threshold.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,22 +16,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from promotide.llm.arrays import run_heads
-from promotide.llm.compact_windows import PassageRule, Passages
+from promotide.llm.arrays import bounds_of, owners_of, ragged_range, run_heads, slices_of
+from promotide.llm.compact_windows import PassageRule, Passages, ShingleRuns
 from promotide.llm.corpus import DOCUMENT, DOCUMENT_SCHEMA, identified_texts, only_listed
 from promotide.llm.spans import covered_spans, cut_spans, span_lists
 from promotide.llm.staging import Store, scratch_tables, stage
-from promotide.llm.text import Texts, chunks, text_chunks
+from promotide.llm.text import CHUNK_BYTES, Texts, chunks, text_chunks
 
 _PLACE = [*DOCUMENT, "start", "end"]
 _SOURCE_PLACE = [f"source_{name}" for name in _PLACE]
 _PAIR = [*DOCUMENT, *_SOURCE_PLACE[:2]]
-_FRAMED = [*_PLACE, "frame", "short_frame", "next_end", "is_matched"]
-_FINDINGS = (
+_LINKS = (
     f"{DOCUMENT_SCHEMA}, source_doc_id bigint, source_text_hash int, "
-    "start int, end int, source_start int, source_end int, similarity double, "
-    "signature bigint, frame bigint, short_frame bigint, next_end int, is_matched boolean"
+    "start int, end int, source_start int, source_end int"
 )
+_FINDINGS = f"{_LINKS}, similarity double, signature bigint, is_matched boolean"
+_BUCKET = ["shingle", "is_repetitive"]
+_SHINGLE_RUNS = f"{DOCUMENT_SCHEMA}, start int, end int, passages int, shingle bigint, is_repetitive boolean"
 
 
 def _signature_runs(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -96,7 +97,7 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verify_chunk(stretches: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
-    """Give each run of matching passages its similarity, and each that is no plain copy its hashes."""
+    """Give each run of matching passages its similarity, and each that is no plain copy its fingerprint."""
     own, sources = (Passages(Texts.of(stretches[name]), rule) for name in ("excerpt", "source_excerpt"))
     passages, compared, is_matched, is_copy = own.compare(sources)
     unsettled, matched, compared = passages[~is_copy], passages[is_matched], compared[is_matched]
@@ -117,36 +118,144 @@ def _verify_chunk(stretches: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatc
         for offsets in sources.word_range(*outermost(source_words))
     ]
     similarity = pa.array(np.pad(np.minimum.reduceat(compared["similarity"], first), padding), mask=~is_match)
-    hashes = {"signature": own.fingerprints(firsts), "frame": own.frames(firsts), "short_frame": own.frames(firsts, 1)}
-    keys = [pa.array(values.view(np.int64), mask=is_match) for values in hashes.values()]
-    next_ends = found["start"].to_numpy() + own.byte_range(firsts, own.following(firsts))[1]
+    fingerprints = pa.array(own.fingerprints(firsts).view(np.int64), mask=is_match)
     is_matched = np.append(np.ones(len(first), bool), is_matched[~is_copy])
     return pa.record_batch(
-        [*found.select(_PAIR).columns, *places, *source_places, similarity, *keys, next_ends, is_matched],
-        [*_PAIR, "start", "end", "source_start", "source_end", "similarity", *hashes, "next_end", "is_matched"],
+        [*found.select(_PAIR).columns, *places, *source_places, similarity, fingerprints, is_matched],
+        [*_PAIR, "start", "end", "source_start", "source_end", "similarity", "signature", "is_matched"],
     )
 
 
 def _split_off_copies(passages: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-    """Link the passages that an earlier document has word for word to their first place, and list the others."""
+    """Link the passages that an earlier document has word for word to their first place, and list the others.
+
+    The list has a row per document, with the starts of its ``distinct`` and of its ``unmatched`` passages.
+    """
     distinct = store(
         passages.groupBy("signature")
-        .agg(F.min(F.struct(*_FRAMED)).alias("first"), F.count("*").alias("uses"))
+        .agg(F.min(F.struct(*_PLACE, "is_matched")).alias("first"), F.count("*").alias("uses"))
         .selectExpr("IF(uses > 1, signature, NULL) AS recurring", "first.*")
     )
     sources = distinct.select("recurring", *_PLACE).toDF("signature", *_SOURCE_PLACE)
-    linked = store(passages.select(*_FRAMED, "signature").join(sources, "signature").drop("signature"))
+    linked = store(passages.select(*_PLACE, "is_matched", "signature").join(sources, "signature").drop("signature"))
     copies = linked.where("source_doc_id < doc_id").select(*_PLACE, *_SOURCE_PLACE, F.lit(1.0).alias("similarity"))
-    unique = distinct.where("recurring IS NULL").select(*_FRAMED)
-    return copies, unique.union(linked.where("source_doc_id = doc_id").select(*_FRAMED))
+    columns = [*DOCUMENT, "start", "is_matched"]
+    is_again = "source_text_hash = text_hash AND source_start < start AS is_again"
+    originals = (
+        distinct.where("recurring IS NULL")
+        .selectExpr(*columns, "false AS is_again")
+        .union(linked.where("source_doc_id = doc_id").selectExpr(*columns, is_again))
+        .groupBy(*DOCUMENT)
+        .agg(
+            F.expr("collect_set(start) FILTER (WHERE NOT is_again)").alias("distinct"),
+            F.expr("array_except(collect_list(start), collect_list(start) FILTER (WHERE is_matched)) AS unmatched"),
+        )
+    )
+    return copies, store(originals)
+
+
+def _bucket_members(originals: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
+    """File the unmatched passages, which ask, under their rarest shingles, and the distinct ones that hold these."""
+
+    def rows_of(documents: pa.RecordBatch, passages: Passages, runs: ShingleRuns) -> pa.RecordBatch:
+        shingles, is_repetitive, first, last = runs
+        places = [*documents.select(DOCUMENT).take(passages.owners[first]).columns, *passages.byte_range(first, last)]
+        columns = [*places, (last - first + 1).astype(np.int32), shingles.view(np.int64), is_repetitive]
+        return pa.record_batch(columns, [*_PLACE, "passages", *_BUCKET])
+
+    def offer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents, chunk in text_chunks(batches):
+            passages = Passages(chunk, rule)
+            yield rows_of(documents, passages, passages.shingle_runs(passages.starting_at(documents["distinct"])))
+
+    def probe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents, chunk in text_chunks(batches):
+            passages = Passages(chunk, rule)
+            for runs in passages.probe_runs(passages.starting_at(documents["unmatched"]), documents["known"]):
+                yield rows_of(documents, passages, runs)
+
+    offers = store(originals.drop("unmatched").mapInArrow(offer, _SHINGLE_RUNS))
+    crossing = store(
+        offers.groupBy("shingle")
+        .agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"), F.count("*").alias("uses"))
+        .where("first_doc_id < last_doc_id")
+        .drop("last_doc_id")
+    )
+    known = store(
+        offers.join(crossing, "shingle")
+        .where("first_doc_id < doc_id")
+        .groupBy(*DOCUMENT)
+        .agg(F.collect_list(F.struct("shingle", "uses")).alias("known"))
+    )
+    probes = store(originals.drop("distinct").join(known, DOCUMENT).mapInArrow(probe, _SHINGLE_RUNS))
+    asked = store(probes.groupBy(*_BUCKET).agg(F.max("doc_id").alias("last_doc_id")))
+    answers = store(offers.join(asked, _BUCKET).where("doc_id < last_doc_id").drop("last_doc_id"))
+    return probes.withColumn("asks", F.lit(True)).unionByName(answers.withColumn("asks", F.lit(False)))
+
+
+def _first_matches(tiles: pa.Table, rule: PassageRule) -> pa.Table:
+    """Try each asking run against the earlier runs of its tile in turn, until all its passages have a match."""
+    order = [("tile", "ascending"), ("doc_id", "ascending"), ("asks", "descending")]
+    tiles = tiles.sort_by([*order, *((name, "ascending") for name in _PLACE[1:])])
+    tile, asks, counts, sizes = (tiles[name].to_numpy() for name in ("tile", "asks", "passages", "size"))
+    runs, askers, offers = tiles.select([*_PLACE, "excerpt"]), np.flatnonzero(asks), np.flatnonzero(~asks)
+
+    def paired(rows: np.ndarray, source_rows: np.ndarray) -> pa.Table:
+        columns = [*runs.take(rows).columns, *runs.take(source_rows).columns]
+        return pa.table(columns, [*_PLACE, "excerpt", *_SOURCE_PLACE, "source_excerpt"])
+
+    untried, ends = np.searchsorted(tile[offers], tile[askers]), np.searchsorted(offers, askers)
+    bounds = bounds_of(counts[askers])
+    is_open, step, found = np.ones(bounds[-1], bool), 1, [paired(askers[:0], offers[:0])]
+    while (tries := np.minimum(ends - untried, step) * np.logical_or.reduceat(is_open, bounds[:-1])).any():
+        asking, partners = owners_of(tries), offers[ragged_range(untried, tries)]
+        rows = askers[asking]
+        for some in slices_of(sizes[rows] + sizes[partners], CHUNK_BYTES):
+            pairs = paired(rows[some], partners[some])
+            own, sources = (Passages(Texts.of(pairs[name]), rule) for name in ("excerpt", "source_excerpt"))
+            passages, _, is_matched, _ = own.compare(sources)
+            slots = ragged_range(bounds[asking[some]], counts[rows[some]])
+            new = np.flatnonzero(is_matched & is_open[slots])
+            closed, first = np.unique(slots[new], return_index=True)
+            is_open[closed] = False
+            found.append(pairs.take(np.unique(own.owners[passages[new[first]]])))
+        untried, step = untried + tries, 2 * step
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _search_unmatched(originals: DataFrame, rule: PassageRule, store: Store) -> DataFrame:
+    """Pair unmatched passages with earlier ones that they match, with the bytes of both sides.
+
+    A grid of tiles lies over each bucket: its ``height`` divides the runs that ask, and its ``width`` the others.
+    """
 
+    def search(tiles: pa.Table) -> pa.Table:
+        return _first_matches(tiles, rule)
 
-def _link_by_frame(passages: DataFrame, store: Store) -> DataFrame:
-    """Link each unmatched passage to the first that begins and ends alike, be it with a word more or less between."""
-    # A passage that leaves out a word of its source ends one word later in it.
-    widened = passages.withColumn("end", F.col("next_end"))
-    framed = widened.selectExpr(*_PLACE, "is_matched", "explode(array(frame, short_frame)) AS signature")
-    return _link_to_first(_shared(framed, store), store).where("NOT is_matched AND source_doc_id < doc_id")
+    members = _bucket_members(originals, rule, store).withColumn("size", F.expr("end - start"))
+    buckets = store(
+        members.groupBy(*_BUCKET)
+        .agg(F.expr("sum(IF(asks, size, 0)) AS asking"), F.expr("sum(IF(asks, 0, size)) AS offered"))
+        .where("offered > 0")
+        .selectExpr("*", f"ceil(asking / {rule.tile_bytes}) AS height", f"ceil(offered / {rule.tile_bytes}) AS width")
+    )
+    # Most tiles are tiny, so they are searched in packs of about the size of a full one.
+    packs = (buckets.agg(F.expr("sum(asking * width + offered * height)")).first()[0] or 0) // rule.tile_bytes + 1
+    own_row = "transform(sequence(0L, width - 1), j -> (pmod(lot, height) AS i, j AS j))"
+    own_column = "transform(sequence(0L, height - 1), i -> (i AS i, pmod(lot, width) AS j))"
+    excerpts = store(
+        members.join(buckets, _BUCKET)
+        .join(originals.select(*DOCUMENT, "text"), DOCUMENT)
+        .selectExpr(*members.columns, "height", "width", "substring(text, start + 1, size) AS excerpt")
+    )
+    return (
+        excerpts.withColumn("lot", F.xxhash64(*_PLACE))
+        .selectExpr("*", f"inline(IF(asks, {own_row}, {own_column}))")
+        .select(*_PLACE, "excerpt", "asks", "passages", "size", F.xxhash64(*_BUCKET, "i", "j").alias("tile"))
+        .withColumn("pack", F.pmod("tile", F.lit(packs)))
+        .groupBy("pack")
+        .applyInArrow(search, f"{_LINKS}, excerpt binary, source_excerpt binary")
+    )
 
 
 def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -154,8 +263,9 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
 
     A row has ``doc_id``, ``text_hash`` and the bytes ``[start, end)``, the same four with the prefix ``source_``,
     and the least ``similarity`` of its passages. Case of A-Z, ASCII punctuation and spacing don't count.
-    Every passage that an earlier document has word for word is listed. Two with the similarity s share a
-    signature with the probability 1 - (1 - s^hashes_per_band)^bands, which is 95% at the defaults' threshold.
+    Every passage that matches one of an earlier document and shares a signature with it is listed, as copies
+    always do. Two with the similarity s share a signature with the probability 1 - (1 - s^hashes_per_band)^bands,
+    which is 95% at the defaults' threshold.
     """
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,18 +273,14 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
             for rows in chunks(batch["excerpt"], batch["source_excerpt"]):
                 yield _verify_chunk(batch[rows], rule)
 
-    def verified(stretches: DataFrame, texts: DataFrame) -> DataFrame:
-        return _with_excerpts(stretches, texts).mapInArrow(verify, _FINDINGS)
-
     texts = identified_texts(docs).where("doc_id IS NOT NULL")
     runs = _signature_runs(texts, rule)
     with scratch_tables(docs.sparkSession, "passage-candidates") as store:
         stretches = store(_join_up(_link_to_first(_shared(runs, store), store)))
-        findings = store(verified(stretches, texts))
+        findings = store(_with_excerpts(stretches, texts).mapInArrow(verify, _FINDINGS))
         copies, originals = _split_off_copies(findings.where("signature IS NOT NULL"), store)
-        framed = store(_join_up(_link_by_frame(originals, store)))
-        involved = store(framed.select(*DOCUMENT).union(framed.select(*_SOURCE_PLACE[:2])).distinct())
-        findings = findings.union(verified(framed, store(only_listed(texts, involved))))
+        originals = store(only_listed(texts, originals.select(*DOCUMENT)).join(originals, DOCUMENT))
+        findings = findings.union(store(_search_unmatched(originals, rule, store).mapInArrow(verify, _FINDINGS)))
         matches = findings.where("signature IS NULL").select(*copies.columns).union(copies)
         passages = _join_up(matches, F.min("similarity").alias("similarity"))
         return stage(passages.select(*_PLACE, *_SOURCE_PLACE, "similarity"), "repeated-passages")

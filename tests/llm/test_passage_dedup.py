@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from promotide.llm import queries
 from promotide.llm.compact_windows import PassageRule, Passages, compact_windows
@@ -33,6 +34,12 @@ def shingle_sets(text):
     return [set(shingles[start : start + 46]) for start in range(len(words) - 49)]
 
 
+def signature_sets(text):
+    """The set of signatures of every passage of 50 words."""
+    runs = Passages(Texts.of(pa.array([text])), PassageRule()).signature_runs()
+    return [set(bands) for bands in zip(*(np.repeat(band, last - first + 1) for band, first, last in runs))]
+
+
 def are_similar(one, other):
     return len(one & other) / len(one | other) >= 0.8
 
@@ -170,6 +177,29 @@ def test_passages_are_aligned_with_the_source_wherever_they_match():
     assert own.compare(sources)[2].tolist() == expected
 
 
+@pytest.mark.parametrize("settings", [{}, {"tile_bytes": 2000}])
+def test_variants_of_a_template_are_cut_as_comparing_all_pairs_would(spark, settings):
+    rng, texts, possible, certain = random.Random(0), [], set(), set()
+    for seed in range(12):
+        words, earlier = prose(60, seed).split(), []
+        for variant in range(40):
+            slot = [f"slot{place}x{100 + variant if variant < 10 else rng.randrange(5)}" for place in range(3)]
+            doc_id, text = len(texts), " ".join([*words[:28], *slot, *words[31:]])
+            passages = list(zip(shingle_sets(text), signature_sets(text)))
+            for shingles, signatures in passages:
+                for source, source_shingles, source_signatures in earlier:
+                    if are_similar(shingles, source_shingles):
+                        possible.add((doc_id, source))
+                        if signatures & source_signatures:
+                            certain.add(doc_id)
+            earlier += [(doc_id, *passage) for passage in passages]
+            texts.append(text)
+    found = find_repeated_passages(frame(spark, numbered(*texts)), PassageRule(**settings)).collect()
+    assert len(certain) > 200
+    assert len(certain - {row.doc_id for row in found}) == 0
+    assert {(row.doc_id, row.source_doc_id) for row in found} <= possible
+
+
 def test_odd_rows(spark):
     ending = " ".join(prose(120_000, 901).split()[-70:])
     rows = [*odd_rows(), *numbered(ending, "again and " * 40, first=2000)]
