@@ -24,17 +24,27 @@ def _defused(text: Column) -> Column:
 
 
 def _dialogues(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Gather each conversation's distinct turns in order, in parts of at most ``max_turns``."""
+    """Gather each conversation's distinct turns in order, in parts of at most ``max_turns``.
+
+    The parts of a long conversation get its ``n_participants``, which is null for the others.
+    """
     sizes = turns.groupBy("conversation").count()
     long = Summary(sizes.where(F.col("count") > max_turns).drop("count"), ["conversation"])
-    numbered = with_running_total(long.attach(turns, "left_semi").distinct(), ["conversation"], _TURN_ORDER, F.lit(1))
-    return (
+    long_turns = long.attach(turns, "left_semi")
+    numbered = with_running_total(long_turns.distinct(), ["conversation"], _TURN_ORDER, F.lit(1))
+    headcounts = (
+        long_turns.where(F.col("speaker") != SYSTEM)
+        .groupBy("conversation")
+        .agg(F.count_distinct("speaker").alias("n_participants"))
+    )
+    parts = (
         long.attach(turns, "left_anti")
         .withColumn("part", F.lit(0).cast("long"))
         .unionByName(numbered.select(*turns.columns, F.expr(f"before DIV {max_turns} AS part")))
         .groupBy("conversation", "part")
         .agg(F.sort_array(F.collect_set(F.struct(*_TURN_ORDER))).alias("turns"))
     )
+    return Summary(headcounts, ["conversation"]).attach(parts, "left")
 
 
 def _message(turn: Column, perspective: Column) -> Column:
@@ -71,10 +81,11 @@ def rotate_perspectives(conversations: DataFrame, *, speaker: str = "role", max_
     ``loss_spans``: the code points ``[start, end)`` of each assistant message with its end marker.
 
     A conversation of more than ``max_turns`` turns goes on in further parts, each rendered for those who
-    speak in it; no turn or text is cut. ``system`` turns and turns with a null speaker, shown as the user
-    ``unknown``, are context only, so a part with nothing else gives no row. A null text is empty, and null ids
-    form one conversation. Repeated rows count once, null turn numbers come last, and ties go by speaker and
-    text. Other columns are ignored, and an empty table gives no rows.
+    speak in it; no turn or text is cut. A part in which any participant is silent also gives one context row, with
+    a null ``speaker`` and an all-false mask, which is that part as all the silent ones see it. ``system`` turns and
+    turns with a null speaker, shown as the user ``unknown``, are context only, so a conversation with nothing else
+    gives no row. A null text is empty, and null ids form one conversation. Repeated rows count once, null turn
+    numbers come last, and ties go by speaker and text. Other columns are ignored, and an empty table gives no rows.
     """
     if max_turns < 1:
         raise ValueError("A part needs at least one turn")
@@ -86,10 +97,12 @@ def rotate_perspectives(conversations: DataFrame, *, speaker: str = "role", max_
         _defused(F.coalesce("text", F.lit(""))).alias("content"),
     )
     participants = F.array_distinct(F.filter("turns.speaker", lambda name: name != SYSTEM))
+    has_silent = F.size(participants) < F.col("n_participants")
+    perspectives = F.when(has_silent, F.array_append(participants, F.lit(None).cast("string"))).otherwise(participants)
     messages = F.transform("turns", lambda turn: _message(turn, F.col("speaker")))
     return (
         _dialogues(turns, max_turns)
-        .withColumn("speaker", F.explode(participants))
+        .withColumn("speaker", F.explode(perspectives))
         .select("conversation.conv_id", "part", "speaker", messages.alias("messages"))
         .withColumn("loss_mask", F.transform("messages", lambda message: message.role == "assistant"))
         .withColumn("text", F.array_join(F.transform("messages", _rendered), ""))

@@ -73,6 +73,21 @@ def test_a_very_long_conversation_goes_on_in_parts(spark):
     assert sum(len(row.loss_spans) for row in rows) == 251
 
 
+def test_context_rows_complete_the_dialogue_of_silent_participants(spark):
+    speakers = ["a", "b", "c", "a", "a", "a", "system", None, "system", "b", "c"]
+    spoken = [(conv_id, n, speaker, f"turn {n}") for conv_id in (1, None) for n, speaker in enumerate(speakers)]
+    turns = turns_of(spark, *spoken)
+    rows = rotate_perspectives(turns, max_turns=3).collect()
+    context = [row for row in rows if row.speaker is None]
+    assert sorted(row.part for row in context) == [1, 1, 2, 2, 3, 3]
+    assert all(row.loss_mask == [False] * len(row.messages) and row.loss_spans == [] for row in context)
+    parts = {(row.conv_id, row.speaker, row.part): row for row in rows}
+    for whole in rotate_perspectives(turns).collect():
+        own = [parts.get((whole.conv_id, whole.speaker, part)) or parts[whole.conv_id, None, part] for part in range(4)]
+        assert "".join(row.text for row in own) == whole.text
+        assert [text for row in own for text in trained_texts(row)] == trained_texts(whole)
+
+
 def test_the_job_trains_on_every_spoken_turn_once_and_without_python(spark, sample_dir):
     views = queries.chat_perspectives(spark, sample_dir)
     spoken = read_table(spark, sample_dir, "conversations").where("role != 'system'").collect()
