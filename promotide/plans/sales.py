@@ -100,7 +100,8 @@ def daily_sales_means(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("avg(order_qty) AS daily_sales"),
             F.expr("avg(order_qty) FILTER (WHERE sales_type = 'nl') AS daily_sales_nl"),
         )
-        .join(known_items(tables), ITEM, "left_semi")
+        # Spark would move a semi join below the aggregation, where it can shuffle and sort every sales row.
+        .join(known_items(tables), ITEM)
         .select(*LINE, *_MEANS)
     )
 

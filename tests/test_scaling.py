@@ -131,6 +131,16 @@ def test_filters_and_columns_reach_the_scan_of_the_sales(executed_plans, spark,
     assert re.findall(r"(\w+)#", scan.split("]")[0]) == ["item_ian", "wshop_cd", "sales_type", "continuous_sales_price"]
 
 
+def test_sales_are_averaged_before_they_meet_an_item_master_that_only_looks_small(executed_plans, spark, messy_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    steps = executed_plans(sales.daily_sales_means, session, messy_dir).splitlines()
+    [summing] = [number for number, step in enumerate(steps) if "partial_avg" in step]
+    [scan] = [number for number, step in enumerate(steps) if "FileScan" in step and "order_qty" in step]
+    assert summing < scan
+    assert not re.search("Join|Exchange|Sort", "\n".join(steps[summing:scan]))
+
+
 def test_worst_forecasts_are_cut_down_before_their_shuffle(executed_plans, spark, messy_dir):
     assert re.search(r"WindowGroupLimit .* 20, Partial", executed_plans(monitoring.worst_forecasts, spark, messy_dir))
 
