@@ -11,7 +11,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from promotide.domain import PROMOTION
-from promotide.models import what_if
+from promotide.models import linear, what_if
 from promotide.models.boosting import BoostedTrees
 from promotide.models.forecaster import Forecaster, ModelSpec
 from promotide.models.inputs import Encoder, Inputs
@@ -166,6 +166,46 @@ def test_huber_loss_is_minimised_and_withstands_outliers(spark, tmp_path, train,
     assert store.load("toy", store.save(robust)) == robust
 
 
+@pytest.mark.parametrize("products_per_pass", [300, 1_000_000])
+def test_thresholds_fitted_together_equal_separate_reweighted_fits(train, monkeypatch, products_per_pass):
+    monkeypatch.setattr(linear, "_PRODUCTS_PER_PASS", products_per_pass)
+    # The outliers are made up for the test.
+    spoiled = train.withColumn("target", F.expr("if(item_ian % 10 = 0, target * 1e3, target)"))
+    encoder, learners = Encoder.fit(train, INPUTS), [HuberRegression(delta) for delta in (1.0, 50.0, 4.0)]
+    models = linear.fit_together(learners, spoiled, encoder, SPEC.label())
+    rows = spoiled.select(Design(encoder).terms.alias("terms"), "target").toPandas()
+    x, y = np.stack(rows["terms"]), np.log(rows["target"].to_numpy())
+    penalty = np.diag([0] + [1] * (x.shape[1] - 1))
+    for learner, fitted in zip(learners, models, strict=True):
+        before, expected = np.inf, np.linalg.solve(x.T @ x + penalty, x.T @ y)
+        while np.abs(expected - before).max() >= learner.tolerance:
+            weighted = x.T * learner.delta / np.maximum(np.abs(y - x @ expected), learner.delta)
+            before, expected = expected, np.linalg.solve(weighted @ x + penalty, weighted @ y)
+        assert fitted.coefficients == pytest.approx(expected, abs=1e-8)
+
+
+def test_more_thresholds_cost_a_search_no_more_passes(spark, train):
+    validation = CrossValidation(train, replace(SPEC, learner=HuberRegression()), folds=1)
+
+    def errors_and_jobs(group, deltas):
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            errors = validation.errors([{"delta": delta} for delta in deltas], score=F.max("prediction"))
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return [fold for [fold] in errors], len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    [alone], jobs_for_one = errors_and_jobs("one threshold", [1.0])
+    together, jobs_for_six = errors_and_jobs("six thresholds", [30.0, 1.2, 1.0, 1.1, 1.3, 40.0])
+    assert 0 < jobs_for_six < 2 * jobs_for_one
+    assert together[2] == pytest.approx(alone)
+    assert together[0] == together[5] != together[2]
+    fitted = Forecaster.fit(train.where("item_ian < 1750"), replace(SPEC, learner=HuberRegression(1.0)))
+    scored = fitted.with_prediction(train.where("item_ian >= 1750"))
+    expected = scored.selectExpr("count(*)", "avg(abs(prediction - target))", "max(prediction)").first()
+    assert (alone.n, alone.mae, alone.score) == pytest.approx(tuple(expected))
+
+
 def test_input_sets_are_judged_as_separate_ridge_fits_would_be(train, held_out):
     encoder, input_sets = Encoder.fit(train, INPUTS), [["past"], ["medium", "price"], INPUTS.names]
     errors = values(compare_input_sets(train, held_out, encoder, input_sets))
