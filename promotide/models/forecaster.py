@@ -3,13 +3,14 @@
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promotide.domain import AFTER_PROMOTION, CONFIDENCE, PLAN, PROMOTION, WIDTH_CUTS, SalesKind
 from promotide.models.boosting import BoostedTrees, TreeEnsemble
 from promotide.models.ensemble import BaggedTrees, MemberEnsemble
 from promotide.models.inputs import AFTER_PROMOTION_INPUTS, PROMOTION_INPUTS, Encoder, Inputs
+from promotide.models.leaves import MAX_DEPTH, LeafTable
 from promotide.models.linear import HuberRegression, LinearModel
 from promotide.models.training_data import NotEnoughRows
 from promotide.operators import intervals
@@ -82,7 +83,7 @@ class Forecaster:
     spec: ModelSpec
     encoder: Encoder
     provenance: Provenance
-    point_model: TreeEnsemble | LinearModel
+    point_model: TreeEnsemble | LeafTable | LinearModel
     ensemble: MemberEnsemble | None = None
 
     @classmethod
@@ -102,6 +103,12 @@ class Forecaster:
         """The same model with more known about what it has learned from."""
         return replace(self, provenance=replace(self.provenance, **facts))
 
+    def for_rescoring(self, spark: SparkSession) -> "Forecaster":
+        """The same model in the form that scores many variants of each row fastest. That form is not for saving."""
+        if not isinstance(self.point_model, TreeEnsemble) or self.spec.learner.depth > MAX_DEPTH:
+            return self
+        return replace(self, point_model=LeafTable.of(spark, self.point_model, self.encoder))
+
     def with_output(self, rows: DataFrame, name: str = "output") -> DataFrame:
         """Add the point model's output, on the scale of the label."""
         self.spec.inputs.require(rows)

@@ -7,65 +7,20 @@ and a second pass looks up every explained row's own pattern; rows are never pai
 
 from collections.abc import Iterator
 from math import comb
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from promotide.models.boosting import TreeEnsemble
 from promotide.models.forecaster import Forecaster
-from promotide.sources.workspace import new_folder
+from promotide.models.leaves import MAX_DEPTH, Node, as_columns, read_trees, walk_leaves
 from promotide.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A pattern is one byte, and a tree's pattern counts have at most 4 ^ depth entries.
-_MAX_DEPTH = 8
-
-
-class _Node(NamedTuple):
-    """A leaf if ``left`` is negative. ``rule`` is a threshold, or marks the categories that go left, unseen last."""
-
-    value: float
-    left: int
-    right: int
-    feature: int
-    rule: float | np.ndarray
-
-
-def _read_trees(spark: SparkSession, model: TreeEnsemble) -> list[list[_Node]]:
-    """Spark ML shows its nodes only in a saved model."""
-    path, weights = new_folder(spark, "trees"), model.trees.treeWeights
-    model.trees.save(path)
-    nodes = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").select("*", "split.*")
-    trees = [[] for _ in weights]
-    for node in nodes.drop("split", "impurityStats").toArrow().sort_by("id").to_pylist():
-        limits, tree = node["leftCategoriesOrThreshold"], node["treeID"]
-        count = node["numCategories"]
-        rule = np.append(np.isin(np.arange(count), limits), len(limits) > count // 2) if count > 0 else sum(limits)
-        value = node["prediction"] * weights[tree]
-        trees[tree].append(_Node(value, node["leftChild"], node["rightChild"], node["featureIndex"], rule))
-    return trees
-
-
-def _leaves(tree: list[_Node], columns: np.ndarray) -> Iterator[tuple[float, tuple[int, ...], np.ndarray]]:
-    """Yield each leaf's value, the inputs tested on the way, and per row one bit for each that it fails."""
-    pending = [(tree[0], (), np.zeros(columns.shape[1], np.uint8))]
-    while pending:
-        node, tested, failed = pending.pop()
-        if node.left < 0:
-            yield node.value, tested, failed
-            continue
-        tested = tested if node.feature in tested else (*tested, node.feature)
-        bit, values = np.uint8(1 << tested.index(node.feature)), columns[node.feature]
-        goes_left = node.rule[values.astype(int)] if isinstance(node.rule, np.ndarray) else values <= node.rule
-        pending.append((tree[node.left], tested, failed | ~goes_left * bit))
-        pending.append((tree[node.right], tested, failed | goes_left * bit))
-
 
 def _leaf_shares(inputs: int) -> np.ndarray:
     """Shapley value of reaching a leaf, by input, pattern of the explained row and pattern of the other.
@@ -82,19 +37,15 @@ def _leaf_shares(inputs: int) -> np.ndarray:
     return shares
 
 
-def _as_columns(codes: pd.Series) -> np.ndarray:
-    return np.ascontiguousarray(np.stack(codes).T)
-
-
-def _pattern_counts(trees: list[list[_Node]], background: DataFrame) -> list[np.ndarray]:
+def _pattern_counts(trees: list[list[Node]], background: DataFrame) -> list[np.ndarray]:
     """Per tree, the number of background rows with each pattern, leaf after leaf."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = {}
         for batch in batches:
-            columns = _as_columns(batch["codes"])
+            columns = as_columns(batch["codes"])
             for index, tree in enumerate(trees):
-                leaves = _leaves(tree, columns)
+                leaves = walk_leaves(tree, columns)
                 counts = [np.bincount(failed, minlength=2 ** len(tested)) for _, tested, failed in leaves]
                 totals[index] = totals.get(index, 0.0) + np.concatenate(counts)
         if totals:
@@ -114,18 +65,18 @@ def with_contributions(model: Forecaster, rows: DataFrame, background: DataFrame
     What travels to the tasks is the model and its pattern counts, whose size the settings bound.
     """
     depth, encoder = model.spec.learner.depth, model.encoder
-    if depth > _MAX_DEPTH:
-        raise ValueError(f"Attributions need trees of depth {_MAX_DEPTH} at most, not {depth}")
-    trees = _read_trees(rows.sparkSession, model.point_model)
+    if depth > MAX_DEPTH:
+        raise ValueError(f"Attributions need trees of depth {MAX_DEPTH} at most, not {depth}")
+    trees = read_trees(rows.sparkSession, model.point_model)
     counts = _pattern_counts(trees, background.select(encoder.codes().alias("codes")))
     shares = [_leaf_shares(inputs) for inputs in range(depth + 1)]
 
     @F.pandas_udf("array<double>")
     def explain(codes: pd.Series) -> pd.Series:
-        columns = _as_columns(codes)
+        columns = as_columns(codes)
         contributions = np.zeros_like(columns)
         for tree, remaining in zip(trees, counts, strict=True):
-            for value, tested, failed in _leaves(tree, columns):
+            for value, tested, failed in walk_leaves(tree, columns):
                 seen, remaining = remaining[: 2 ** len(tested)], remaining[2 ** len(tested) :]
                 by_pattern = shares[len(tested)] @ (seen * (value / seen.sum()))
                 contributions[list(tested)] += by_pattern.take(failed, axis=1)

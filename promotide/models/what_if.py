@@ -24,7 +24,7 @@ def _score_with_swaps(model: Forecaster, rows: DataFrame, swaps: Sequence[Sequen
 
     A line takes all its swapped values from the same random other line. ``swap`` indexes ``swaps``.
     """
-    names, count = model.spec.inputs.names, rows.count()
+    model, names, count = model.for_rescoring(rows.sparkSession), model.spec.inputs.names, rows.count()
     ring = Window.partitionBy("swap_group").orderBy(seeded_hash(seed + 1, *LINE), *LINE)
     inputs = F.struct(*names)
     lines = (

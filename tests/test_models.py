@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from promotide.domain import PROMOTION
 from promotide.models import linear, what_if
-from promotide.models.boosting import BoostedTrees
+from promotide.models.boosting import BoostedTrees, TreeEnsemble
 from promotide.models.forecaster import Forecaster, ModelSpec
 from promotide.models.inputs import Encoder, Inputs
 from promotide.models.linear import Design, HuberRegression, compare_input_sets
@@ -317,3 +317,22 @@ def test_response_bins_match_a_direct_computation(model, train):
         varied = model.with_output(train.withColumn("past", F.lit(row.mean_x).cast("double")))
         means = [np.log(group["target"]).mean(), group["output"].mean(), varied.agg(F.avg("output")).first()[0]]
         assert (row.n, *row[-3:]) == pytest.approx((len(group), *np.exp(means)))
+
+
+@pytest.mark.parametrize("depth", [0, 3, 8, 9])
+def test_rescoring_gives_the_outputs_of_the_trees(spark, train, held_out, depth):
+    # Whole prices in training put the thresholds on halves, which the scored rows then hit exactly.
+    spec = SPEC.with_settings(iterations=3, depth=depth, min_leaf_rows=1)
+    fitted = Forecaster.fit(train.withColumn("price", F.expr("round(10 * price)")), spec)
+    odd = {
+        "price": F.expr("round(20 * price) / 2"),
+        "medium": F.expr("if(item_ian % 7 = 0, 'unseen', medium)"),
+        "past": F.expr("CASE item_ian % 9 WHEN 0 THEN double('inf') WHEN 1 THEN double('nan') ELSE past END"),
+    }
+    rows = fitted.for_rescoring(spark).with_output(fitted.with_output(held_out.withColumns(odd)), "again").toPandas()
+    assert np.allclose(rows["again"], rows["output"], rtol=0, atol=1e-12)
+
+
+def test_shuffled_inputs_are_scored_without_walking_the_trees_row_by_row(model, held_out, monkeypatch):
+    monkeypatch.delattr(TreeEnsemble, "with_output")
+    assert len(what_if.loss_importance(model, held_out, seed=1).collect()) == 4
