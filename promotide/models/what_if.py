@@ -101,6 +101,7 @@ def response_by_bin(model: Forecaster, rows: DataFrame, feature: str, bins: int)
     the label's scale, so they are geometric means for a logarithmic model.
     """
     spec, spark = model.spec, rows.sparkSession
+    model = model.for_rescoring(spark)
     binned_values = with_running_total(value_counts(rows, [], feature), [], [feature], "weight").selectExpr(
         feature, f"int({bins} * before div total) AS bin"
     )

@@ -336,3 +336,8 @@ def test_rescoring_gives_the_outputs_of_the_trees(spark, train, held_out, depth)
 def test_shuffled_inputs_are_scored_without_walking_the_trees_row_by_row(model, held_out, monkeypatch):
     monkeypatch.delattr(TreeEnsemble, "with_output")
     assert len(what_if.loss_importance(model, held_out, seed=1).collect()) == 4
+
+
+def test_response_bins_are_scored_without_walking_the_trees_row_by_row(model, train, monkeypatch):
+    monkeypatch.delattr(TreeEnsemble, "with_output")
+    assert len(what_if.response_by_bin(model, train, "past", bins=4).collect()) == 5
