@@ -2,12 +2,13 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from promotide.models.boosting import TreeEnsemble
@@ -82,6 +83,20 @@ def _range_ends(trees: list[list[Node]], encoder: Encoder) -> np.ndarray:
     return np.array([np.pad(sorted(codes), (0, width - len(codes)), "edge") for codes in ends], float)
 
 
+def _totals(ends: np.ndarray, allowed: np.ndarray, values: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Sum, for each row, the values of the leaves that all its inputs allow."""
+    ranges, totals = np.array(list(map(np.searchsorted, ends, columns))), np.empty(columns.shape[1])
+    offsets = np.arange(0, values.size, values.shape[1])
+    for start in range(0, len(totals), _ROWS_PER_LOOKUP):
+        part = slice(start, start + _ROWS_PER_LOOKUP)
+        reached = allowed[0][ranges[0, part]]
+        for by_range, own in zip(allowed[1:], ranges[1:, part], strict=True):
+            reached &= by_range[own]
+        # A word without a bit gives the place after its leaves, whose value is 0.
+        totals[part] = values.take(offsets + np.bitwise_count(reached - np.uint64(1))).sum(axis=1)
+    return totals
+
+
 @dataclass(frozen=True, eq=False)
 class LeafTable:
     """Boosted trees as a table of the leaves that each range of each input allows, one bit per leaf.
@@ -113,20 +128,22 @@ class LeafTable:
 
     def with_output(self, rows: DataFrame, encoder: Encoder, name: str) -> DataFrame:
         """Add the trees' output as the column ``name``."""
-        ends, allowed, values = self.ends, self.allowed, self.values
-        offsets = np.arange(0, values.size, values.shape[1])
+        totals = partial(_totals, self.ends, self.allowed, self.values)
 
         @F.pandas_udf("double")
         def total(codes: pd.Series) -> pd.Series:
-            ranges = np.array(list(map(np.searchsorted, ends, as_columns(codes))))
-            totals = np.empty(len(codes))
-            for start in range(0, len(codes), _ROWS_PER_LOOKUP):
-                part = slice(start, start + _ROWS_PER_LOOKUP)
-                reached = allowed[0][ranges[0, part]]
-                for by_range, own in zip(allowed[1:], ranges[1:, part], strict=True):
-                    reached &= by_range[own]
-                # A word without a bit gives the place after its leaves, whose value is 0.
-                totals[part] = values.take(offsets + np.bitwise_count(reached - np.uint64(1))).sum(axis=1)
-            return pd.Series(totals)
+            return pd.Series(totals(as_columns(codes)))
 
         return rows.withColumn(name, total(encoder.codes()) + self.intercept)
+
+    def swap_effects(self, own: Column, other: Column, swaps: np.ndarray) -> Column:
+        """List how the output changes when the inputs that each row of ``swaps`` marks take the ``other`` codes."""
+        totals = partial(_totals, self.ends, self.allowed, self.values)
+
+        @F.pandas_udf("array<double>")
+        def effects(own_codes: pd.Series, other_codes: pd.Series) -> pd.Series:
+            kept, taken = as_columns(own_codes), as_columns(other_codes)
+            swapped = np.array([totals(np.where(swap[:, None], taken, kept)) for swap in swaps])
+            return pd.Series(list((swapped - totals(kept)).T))
+
+        return effects(own, other)

@@ -4,12 +4,14 @@ import math
 from collections.abc import Sequence
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from promotide.domain import LINE, SHOP
 from promotide.functions.hashing import seeded_hash
 from promotide.models.forecaster import Forecaster
+from promotide.models.leaves import LeafTable
 from promotide.models.training_data import task_count
 from promotide.operators.ordering import with_running_total
 from promotide.operators.quantiles import value_counts
@@ -19,21 +21,27 @@ from promotide.sources.workspace import checkpoint
 _LINES_PER_SWAP_GROUP = 100
 
 
-def _score_with_swaps(model: Forecaster, rows: DataFrame, swaps: Sequence[Sequence[str]], seed: int) -> DataFrame:
-    """Score each line as it is (``output``) and once per ``swap`` with another line's values (``swapped``).
-
-    A line takes all its swapped values from the same random other line. ``swap`` indexes ``swaps``.
-    """
-    model, names, count = model.for_rescoring(rows.sparkSession), model.spec.inputs.names, rows.count()
+def _with_donors(rows: DataFrame, names: Sequence[str], variants: int, seed: int) -> DataFrame:
+    """Add a random other line's inputs as ``donor``, in tasks sized for scoring this many variants of each line."""
+    count = rows.count()
     ring = Window.partitionBy("swap_group").orderBy(seeded_hash(seed + 1, *LINE), *LINE)
     inputs = F.struct(*names)
-    lines = (
+    return (
         rows.withColumn("swap_group", F.pmod(seeded_hash(seed, *LINE), math.ceil(count / _LINES_PER_SWAP_GROUP) or 1))
-        .repartition(task_count(rows.sparkSession, count * len(swaps)), "swap_group")
+        .repartition(task_count(rows.sparkSession, count * variants), "swap_group")
         .withColumn("donor", F.coalesce(F.lead(inputs).over(ring), F.first(inputs).over(ring)))
         .withColumn("line", F.struct(*LINE))
     )
 
+
+def _score_with_swaps(model: Forecaster, rows: DataFrame, swaps: Sequence[Sequence[str]], seed: int) -> DataFrame:
+    """Score each line as it is (``output``) and once per ``swap`` with another line's values (``swapped``).
+
+    A line takes all its swapped values from the same random other line. ``swap`` indexes ``swaps``.
+    """
+    model, names = model.for_rescoring(rows.sparkSession), model.spec.inputs.names
+    lines = _with_donors(rows, names, len(swaps), seed)
+
     def swapped_value(name: str) -> str:
         indices = ", ".join(str(index) for index, swapped in enumerate(swaps) if name in swapped)
         return f"if(swap IN ({indices}), donor.{name}, {name}) AS {name}"
@@ -46,6 +54,18 @@ def _score_with_swaps(model: Forecaster, rows: DataFrame, swaps: Sequence[Sequen
     return model.with_output(variants, "swapped").drop(*names)
 
 
+def _effects_by_line(model: Forecaster, rows: DataFrame, swaps: Sequence[Sequence[str]], seed: int) -> DataFrame:
+    """List as ``effects`` by how much each swap changes the output of each ``line``."""
+    model, names = model.for_rescoring(rows.sparkSession), model.spec.inputs.names
+    if not isinstance(model.point_model, LeafTable):
+        effects = F.expr("sort_array(collect_list(struct(swap, swapped - output AS effect))).effect AS effects")
+        return _score_with_swaps(model, rows, swaps, seed).groupBy("swap_group", "line").agg(effects)
+    # Spark forgets the rows' layout after a Python function, so a row per swap would need a shuffle to regroup.
+    codes, marked = model.encoder.codes(), np.array([np.isin(names, swap) for swap in swaps])
+    lines = _with_donors(rows, names, len(swaps), seed).select("line", codes.alias("_own"), "donor.*")
+    return lines.select("line", model.point_model.swap_effects(F.col("_own"), codes, marked).alias("effects"))
+
+
 def loss_importance(model: Forecaster, rows: DataFrame, seed: int) -> DataFrame:
     """Permutation importance per shop: the growth of the label's RMSE when one input is shuffled."""
     names, label = model.spec.inputs.names, model.spec.label()
@@ -82,9 +102,7 @@ def interaction_strength(model: Forecaster, rows: DataFrame, seed: int) -> DataF
         for both, (a, b) in enumerate(pairs, start=len(names))
     )
     return (
-        _score_with_swaps(model, rows, swaps, seed)
-        .groupBy("swap_group", "line")
-        .agg(F.expr("sort_array(collect_list(struct(swap, swapped - output AS effect))).effect AS effects"))
+        _effects_by_line(model, rows, swaps, seed)
         .selectExpr(f"line.{SHOP}", "effects", f"inline(array({pair_table}))")
         .groupBy(SHOP, "feature_a", "feature_b")
         .agg(

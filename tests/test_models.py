@@ -341,3 +341,11 @@ def test_shuffled_inputs_are_scored_without_walking_the_trees_row_by_row(model,
 def test_response_bins_are_scored_without_walking_the_trees_row_by_row(model, train, monkeypatch):
     monkeypatch.delattr(TreeEnsemble, "with_output")
     assert len(what_if.response_by_bin(model, train, "past", bins=4).collect()) == 5
+
+
+def test_interactions_need_no_row_per_swap_and_equal_those_of_the_trees(model, held_out, monkeypatch):
+    with monkeypatch.context() as row_by_row:
+        row_by_row.setattr(Forecaster, "for_rescoring", lambda self, spark: self)
+        expected = what_if.interaction_strength(model, held_out, seed=1)
+    monkeypatch.delattr(what_if, "_score_with_swaps")
+    assert_same_rows(what_if.interaction_strength(model, held_out, seed=1), expected)
