@@ -29,6 +29,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def calls_of(monkeypatch: pytest.MonkeyPatch) -> Callable[[object, str], list[tuple]]:
+    """Watch a function of a module or class; the list that is returned gets the arguments of each call."""
+
+    def watch(owner: object, name: str) -> list[tuple]:
+        calls, original = [], getattr(owner, name)
+
+        def watched(*arguments: object, **options: object) -> object:
+            calls.append(arguments)
+            return original(*arguments, **options)
+
+        monkeypatch.setattr(owner, name, watched)
+        return calls
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with about 2,600 lines."""

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from promotide.cli import find_jobs
 from promotide.domain import FORECAST_SHOPS, LINE, Backtest
-from promotide.models.forecaster import PROMOTION_MODEL
+from promotide.models.boosting import BoostedTrees
+from promotide.models.forecaster import PROMOTION_MODEL, Forecaster
 from promotide.models.noise import NoiseSweep
 from promotide.models.store import ModelStore
 from promotide.plans import (
@@ -256,6 +257,20 @@ def test_noise_sweeps_choose_the_least_test_error(spark, sample_dir, spoiled, tm
     assert strict.first().dropped_rows == 0
 
 
+def test_the_sweep_saves_the_chosen_steps_model_without_fitting_it_again(
+    spark, sample_dir, spoiled, tmp_path, calls_of
+):
+    fits, options = calls_of(BoostedTrees, "fit"), {"spec": QUICK, "backtest": spoiled, "store_path": str(tmp_path)}
+    steps = noisy_rows.noisy_row_sweep(spark, sample_dir, batch_size=12, **options).toPandas()
+    assert len(fits) == steps["step"].nunique()
+    [dropped] = set(steps.loc[steps["chosen"], "dropped_rows"])
+    lines = Experiment(Tables(spark, sample_dir), QUICK, spoiled)
+    kept = lines.train.join(report(spark, tmp_path, "dropped_lines"), LINE, "left_anti")
+    saved, refitted = ModelStore(spark, str(tmp_path)).load("promo"), Forecaster.fit(kept, QUICK, uncertainty=True)
+    assert saved.provenance.n_fit == lines.n_train - dropped < lines.n_train
+    assert_same_rows(saved.forecast(lines.test), refitted.forecast(lines.test))
+
+
 def test_shop_models_see_only_their_own_shop(spark, make_tables, messy_dir, tmp_path):
     rows = messy_rows(seed=1)
     rows["plan_items"] = [row for row in rows["plan_items"] if row["wshop_cd"] == "DE" or row["range_plan_cd"] > 2100]
