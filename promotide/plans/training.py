@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from promotide.domain import DEFAULT_BACKTEST, LINE_SCHEMA, SHOP, TEST, WIDTH_CUTS, Backtest
+from promotide.domain import DEFAULT_BACKTEST, LINE_SCHEMA, SHOP, TEST, TRAIN, WIDTH_CUTS, Backtest
 from promotide.models.forecaster import AFTER_PROMOTION_MODEL, PROMOTION_MODEL, Forecaster, ModelSpec
 from promotide.models.inputs import Encoder
 from promotide.operators import intervals
@@ -34,11 +34,14 @@ def _fit_with_profile(experiment: Experiment) -> Forecaster:
 def _train_and_test(
     tables: Tables, spec: ModelSpec, backtest: Backtest, store_path: str | None, release: bool
 ) -> DataFrame:
-    """Fit and save a model with all its reports; return the rows with ``prediction`` and interval."""
+    """Fit and save a model with all its reports; return the rows with ``prediction`` and interval.
+
+    No report needs the intervals of training rows, so those are computed only for a caller that selects them.
+    """
     experiment = Experiment(tables, spec, backtest, store_path, baselines=True)
     model = _fit_with_profile(experiment)
-    scored = checkpoint(model.with_interval(model.with_prediction(experiment.rows)))
-    tested = scored.where(F.col("split") == TEST)
+    scored = checkpoint(model.with_prediction(experiment.rows))
+    tested = checkpoint(model.with_interval(scored.where(F.col("split") == TEST)))
 
     def record() -> None:
         experiment.record(model, predictor_errors(scored.withColumnRenamed("prediction", "model"), ["model"]), release)
@@ -52,7 +55,7 @@ def _train_and_test(
         experiment.report("bias_density", bias_densities(tested.withColumns(errors)))
 
     run_together(tables.spark, [record, report_intervals, report_bias])
-    return scored
+    return model.with_interval(scored.where(F.col("split") == TRAIN)).unionByName(tested)
 
 
 @returns(f"{LINE_SCHEMA}, split string, target double, prediction double")

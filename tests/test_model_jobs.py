@@ -169,6 +169,15 @@ def test_a_single_shops_run_is_found_by_the_run_search(spark, sample_dir, tmp_pa
     assert (found.run_name, found.test_mae) == ("promo", pytest.approx(mae))
 
 
+def test_training_computes_no_intervals_that_nothing_reads(spark, messy_dir, tmp_path, monkeypatch):
+    with_interval = Forecaster.with_interval
+    test_only = F.expr("if(split = 'TEST', width, raise_error('The interval of a training line was computed'))")
+    monkeypatch.setattr(Forecaster, "with_interval", lambda *call: with_interval(*call).withColumn("width", test_only))
+    rows = training.promo_model_train(spark, messy_dir, spec=QUICK, store_path=str(tmp_path)).toPandas()
+    assert set(rows["split"]) == {"TRAIN", "TEST"}
+    assert report(spark, tmp_path, "intervals").toPandas()["n"].sum() == (rows["split"] == "TEST").sum()
+
+
 def test_final_model_holds_nothing_out(spark, sample_dir, tmp_path):
     rows = training.final_model_on_all_data(spark, sample_dir, spec=QUICK, store_path=str(tmp_path)).toPandas()
     assert rows.loc[rows["wshop_cd"] == "SK", "range_plan_cd"].max() == rows["range_plan_cd"].max() == 2110
