@@ -134,13 +134,14 @@ def released_model_serving(
     Stage 1 releases the back-tested fit, stage 2 only saves the fit on all data, and stage 3 releases that.
     """
     tables, store = Tables(spark, data_dir), ModelStore(spark, store_path)
-    tested, final, features = run_together(
-        spark,
-        [
-            lambda: Experiment(tables, spec, backtest).fit(uncertainty=True),
-            lambda: Experiment(tables, spec, backtest.without_test()).fit(uncertainty=True),
-            lambda: checkpoint(request_features(spark, data_dir, base_set_path=base_set_path)),
-        ],
+
+    def fit_versions() -> list[Forecaster]:
+        lines = Experiment(tables, spec, backtest.without_test()).train
+        earlier = lines.where(F.col(PLAN) < backtest.first_test_plan)
+        return run_together(spark, [partial(Forecaster.fit, rows, spec, uncertainty=True) for rows in (earlier, lines)])
+
+    (tested, final), features = run_together(
+        spark, [fit_versions, lambda: checkpoint(request_features(spark, data_dir, base_set_path=base_set_path))]
     )
 
     def serve(stage: int) -> DataFrame:

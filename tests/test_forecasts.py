@@ -5,11 +5,12 @@ import pandas as pd
 import pytest
 
 from promotide.cli import main
-from promotide.domain import LINE
+from promotide.domain import DEFAULT_BACKTEST, LINE
 from promotide.models.forecaster import AFTER_PROMOTION_MODEL, PROMOTION_MODEL
 from promotide.models.inputs import Inputs
 from promotide.models.store import ModelStore
 from promotide.plans import base_set, drift, evaluation, explanations, features, forecasts, requests, training
+from promotide.plans.experiment import Experiment
 from promotide.sources.tables import Tables
 from tests.support.compare import assert_same_rows, by_key, values
 from tests.support.forecasts import assert_sound_forecasts, log_error_ratio
@@ -49,6 +50,16 @@ def test_answers_change_only_with_a_release(spark, sample_dir, rollout):
     assert sorted(facts.to_numpy().tolist()) == expected
 
 
+def test_both_versions_learn_from_one_build_of_the_training_set(spark, messy_dir, tmp_path, calls_of):
+    builds, spec = calls_of(evaluation, "training_features"), QUICK.with_settings(iterations=2, min_leaf_rows=2)
+    forecasts.released_model_serving(spark, messy_dir, spec=spec, store_path=str(tmp_path))
+    assert len(builds) == 1
+    alone = Experiment(Tables(spark, messy_dir), spec, DEFAULT_BACKTEST)
+    saved, expected = ModelStore(spark, str(tmp_path)).load("promo", 1), alone.fit()
+    assert saved.provenance == expected.provenance
+    assert_same_rows(saved.with_prediction(alone.rows), expected.with_prediction(alone.rows))
+
+
 def test_a_release_is_rolled_back_from_the_command_line(spark, sample_dir, paths, rollout):
     assert main(["release", paths["store_path"], "promo", "1"]) == 0
     answers = forecasts.request_forecast(spark.newSession(), sample_dir, **paths).toPandas()
