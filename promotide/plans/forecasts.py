@@ -4,6 +4,7 @@ Planners are always answered by the released version of a model; bulk scoring of
 that has not seen them. A job that is given no ``store_path`` first trains, saves and releases its own models.
 """
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,25 @@ def _released(tables: Tables, spec: ModelSpec, backtest: Backtest, store_path: s
     return _open_store(tables, spec, backtest, store_path).load_released(spec.name)
 
 
+def _all_released(
+    tables: Tables, specs: Sequence[ModelSpec], backtest: Backtest, store_path: str | None
+) -> list[Forecaster]:
+    """Load several released models. If they must be trained first, they share one build of the training set."""
+    spark = tables.spark
+    if store_path is not None:
+        return run_together(spark, [partial(_released, tables, spec, backtest, store_path) for spec in specs])
+    kinds = list(dict.fromkeys(spec.kind for spec in specs))
+    inputs = [name for spec in specs for name in spec.inputs.names]
+    train = checkpoint(labelled_rows(tables, kinds, backtest, inputs).where(F.col(PLAN) < backtest.first_test_plan))
+
+    def release_and_load(spec: ModelSpec) -> Forecaster:
+        store, rows = ModelStore(spark), train.where(F.col("kind") == spec.kind.name)
+        store.release(spec.name, store.save(Forecaster.fit(rows, spec, uncertainty=True)))
+        return store.load_released(spec.name)
+
+    return run_together(spark, [partial(release_and_load, spec) for spec in specs])
+
+
 @returns(f"{LINE_SCHEMA}, target double, {forecast_schema('wt')}")
 def saved_model_scoring(
     spark: SparkSession,
@@ -184,8 +204,7 @@ def coming_plan_forecast(
     store_path: str | None = None,
 ) -> DataFrame:
     """Forecast promotion and weekly after-promotion sales for every planned line, with both released models."""
-    load = partial(_released, Tables(spark, data_dir), backtest=backtest, store_path=store_path)
-    promo, after_promo = run_together(spark, [partial(load, spec) for spec in (promo_spec, after_promo_spec)])
+    promo, after_promo = _all_released(Tables(spark, data_dir), [promo_spec, after_promo_spec], backtest, store_path)
     lines = planned_features(Tables(spark, data_dir, shop), first_plan, last_plan)
     return after_promo.forecast(promo.forecast(lines, promo_cuts), after_promo_cuts)
 

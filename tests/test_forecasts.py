@@ -106,6 +106,19 @@ def test_every_planned_line_gets_both_forecasts(spark, sample_dir, paths, after_
         assert rank_correlation(rows, past, f"{kind}_point_prediction") > 0.6
 
 
+def test_both_kinds_learn_from_one_build_of_the_training_set(spark, messy_dir, calls_of):
+    tables, builds = Tables(spark, messy_dir), calls_of(evaluation, "training_features")
+    specs = [spec.with_settings(iterations=2, min_leaf_rows=2) for spec in (QUICK, AFTER_PROMOTION_MODEL)]
+    options = {"first_plan": 2101, "last_plan": 2310, "promo_spec": specs[0], "after_promo_spec": specs[1]}
+    rows = forecasts.coming_plan_forecast(spark, messy_dir, **options)
+    assert len(builds) == 1
+    expected = features.planned_features(tables, 2101, 2310)
+    assert not expected.isEmpty()
+    for spec in specs:
+        expected = Experiment(tables, spec, DEFAULT_BACKTEST).fit(uncertainty=True).forecast(expected)
+    assert_same_rows(rows, expected.select(*rows.columns))
+
+
 def test_planned_lines_get_the_features_of_training_lines(spark, messy_dir):
     columns = list(dict.fromkeys([*LINE, *PROMOTION_MODEL.inputs.names, *AFTER_PROMOTION_MODEL.inputs.categorical]))
     planned = features.planned_features(Tables(spark, messy_dir), 1801, 2310).select(*columns)
