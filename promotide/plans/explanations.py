@@ -147,17 +147,17 @@ def forecast_attributions(
     The run stores the mean absolute contribution by shop, segment and input.
     """
     model, experiment = _model_and_rows(Tables(spark, data_dir), spec, backtest, store_path, version)
-    names = model.spec.inputs.names
+    names, tabulated = model.spec.inputs.names, model.for_rescoring(spark)
     train = experiment.train.repartition(task_count(spark, experiment.n_train))
     test = experiment.test.repartition(task_count(spark, experiment.n_test * model.spec.learner.depth))
     base_value, explained = run_together(
         spark,
         [
-            lambda: model.with_output(train).agg(F.avg("output")).first()[0],
+            lambda: tabulated.with_output(train).agg(F.avg("output")).first()[0],
             lambda: with_contributions(model, test, train),
         ],
     )
-    explained = checkpoint(model.with_output(explained, "log_prediction"))
+    explained = checkpoint(tabulated.with_output(explained, "log_prediction"))
     per_input = F.explode(F.map_from_arrays(F.lit(names), "contributions")).alias("feature", "contribution")
     summary = (
         with_segments(explained)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from promotide.cli import find_jobs
 from promotide.domain import FORECAST_SHOPS, LINE, Backtest
-from promotide.models.boosting import BoostedTrees
+from promotide.models.boosting import BoostedTrees, TreeEnsemble
 from promotide.models.forecaster import PROMOTION_MODEL, Forecaster
 from promotide.models.noise import NoiseSweep
 from promotide.models.store import ModelStore
@@ -139,6 +139,14 @@ def test_attributions_add_up_to_each_forecast(spark, store_path, with_stored_mod
     assert report(spark, store_path, "attributions").where("wshop_cd = 'DE'").count() == 5 * 14
 
 
+def test_attributions_are_scored_without_walking_the_trees_row_by_row(spark, messy_dir, monkeypatch):
+    monkeypatch.delattr(TreeEnsemble, "with_output")
+    rows = explanations.forecast_attributions(spark, messy_dir, spec=QUICK.with_settings(min_leaf_rows=2)).toPandas()
+    lines = rows.groupby(LINE).agg({"base_value": "max", "contribution": "sum", "log_prediction": "max"})
+    assert lines["log_prediction"].nunique() > 1
+    assert np.allclose(lines["base_value"] + lines["contribution"], lines["log_prediction"], rtol=0, atol=1e-9)
+
+
 def test_forecasts_rise_with_the_sales_feature(with_stored_model, trained):
     bins = by_key(with_stored_model(explanations.sales_feature_response), "bin")
     assert sum(row.n for row in bins.values()) == trained.where("split = 'TRAIN'").count()
