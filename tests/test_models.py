@@ -20,7 +20,8 @@ from promotide.models.noise import NoiseSweep
 from promotide.models.shapley import with_contributions
 from promotide.models.store import ModelStore
 from promotide.models.validation import CrossValidation, propose_settings
-from promotide.sources.workspace import checkpoint
+from promotide.sources import files
+from promotide.sources.workspace import checkpoint, shared_folder
 from tests.support.compare import assert_same_rows, by_key, values
 
 INPUTS = Inputs(categorical=("medium",), numeric=("past", "price", "constant"))
@@ -240,6 +241,18 @@ def test_a_sweep_reaches_the_end_of_a_long_list_of_harmful_lines(spark, held_out
     assert [cut.train_errors["DE"].n for cut in cuts.values()] == list(range(13_000, 11_700, -250))
 
 
+def test_a_sweep_over_many_lines_looks_its_leaves_up_and_keeps_no_saved_trees(spark, train, held_out, calls_of):
+    rows = train.withColumn("split", F.lit("TRAIN")).unionByName(held_out.withColumn("split", F.lit("TEST")))
+    spec, saved_trees = SPEC.with_settings(iterations=3, depth=2), f"{shared_folder(spark)}/trees-*"
+    walks, folders = calls_of(TreeEnsemble, "with_output"), files.glob(spark, saved_trees)
+    cut = NoiseSweep(rows, spec).refit([0])[0]
+    assert not walks
+    assert files.glob(spark, saved_trees) == folders
+    misses = Forecaster.fit(train, spec).with_prediction(held_out).selectExpr("abs(prediction - target) AS miss")
+    expected = misses.selectExpr("avg(miss)", "sqrt(avg(miss * miss))").first()
+    assert (cut.test_mae, cut.test_rmse) == pytest.approx(tuple(expected), rel=1e-12)
+
+
 def test_a_fold_learns_nothing_from_later_lines(train):
     def first_fold(rows):
         [[fold, _]] = CrossValidation(rows, SPEC, folds=2).errors([{"iterations": 4}], score=F.max("prediction"))
