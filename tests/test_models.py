@@ -19,6 +19,7 @@ from promotide.models.linear import Design, HuberRegression, compare_input_sets
 from promotide.models.noise import NoiseSweep
 from promotide.models.shapley import with_contributions
 from promotide.models.store import ModelStore
+from promotide.models.training_data import TreeData
 from promotide.models.validation import CrossValidation, propose_settings
 from promotide.sources import files
 from promotide.sources.workspace import checkpoint, shared_folder
@@ -265,6 +266,17 @@ def test_a_fold_learns_nothing_from_later_lines(train):
     assert first_fold(changed) == pytest.approx(first_fold(train))
 
 
+def test_trials_share_a_folds_prepared_rows_and_equal_separate_fits(train, calls_of):
+    trials = [{"iterations": 2, "row_share": 0.5}, {"iterations": 3, "depth": 2}]
+    preparations = calls_of(TreeData, "prepare")
+    errors = CrossValidation(train, SPEC, folds=1).errors(trials)
+    assert len(preparations) == 1
+    for settings, [fold] in zip(trials, errors, strict=True):
+        alone = Forecaster.fit(train.where("item_ian < 1750"), SPEC.with_settings(**settings))
+        scored = alone.with_prediction(train.where("item_ian >= 1750"))
+        assert fold.mae == pytest.approx(scored.selectExpr("avg(abs(prediction - target))").first()[0], rel=1e-12)
+
+
 def test_proposals_cover_their_ranges_and_repeat():
     ranges = {"rate": (0.0, 1.0), "depth": (6, 8)}
     proposals = propose_settings(ranges, trials=70, seed=123)
