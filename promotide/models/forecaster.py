@@ -1,7 +1,7 @@
 """A sales model as a whole: its inputs, its point model and its uncertainty model."""
 
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,13 +81,17 @@ class Provenance:
 
 @dataclass(frozen=True)
 class Forecaster:
-    """A fitted model. Scoring is row by row in the JVM, so it takes tables and streams alike."""
+    """A fitted model. Each row is scored on its own, so it takes tables and streams alike.
+
+    With ``in_bulk``, boosted trees are tabulated when they first score, and no row is walked through them.
+    """
 
     spec: ModelSpec
     encoder: Encoder
     provenance: Provenance
     point_model: TreeEnsemble | LeafTable | LinearModel
     ensemble: MemberEnsemble | None = None
+    in_bulk: bool = field(default=False, compare=False)
 
     @classmethod
     def fit(
@@ -122,10 +126,14 @@ class Forecaster:
             return self
         return self.for_rescoring(spark) if count >= _MIN_ROWS_PER_TABULATED_LEAF * 2**self.spec.learner.depth else self
 
+    @cached_property
+    def _scorer(self) -> TreeEnsemble | LeafTable | LinearModel:
+        return self.for_rescoring(SparkSession.active()).point_model if self.in_bulk else self.point_model
+
     def with_output(self, rows: DataFrame, name: str = "output") -> DataFrame:
         """Add the point model's output, on the scale of the label."""
         self.spec.inputs.require(rows)
-        return self.point_model.with_output(rows, self.encoder, name)
+        return self._scorer.with_output(rows, self.encoder, name)
 
     def with_prediction(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the point forecast in units."""

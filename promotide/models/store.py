@@ -103,7 +103,7 @@ class ModelStore:
             forest = RandomForestRegressionModel.load(f"{folder}/ensemble")
             ensemble = MemberEnsemble(manifest["ensemble_intercept"], forest)
         encoder = Encoder(spec.inputs, manifest["categories"])
-        return Forecaster(spec, encoder, Provenance(**manifest["provenance"]), point_model, ensemble)
+        return Forecaster(spec, encoder, Provenance(**manifest["provenance"]), point_model, ensemble, in_bulk=True)
 
     def load_for_test(self, name: str, first_test_plan: int, version: int | None = None) -> Forecaster:
         """Load a version, by default the latest, and refuse it if it has learned from the test plans."""

@@ -74,9 +74,9 @@ class Experiment:
                 raise NotEnoughRows(f"There are no {split} rows")
 
     def fit(self, uncertainty: bool = False) -> Forecaster:
-        """Fit the model to the training rows."""
+        """Fit the model to the training rows. It scores exactly as it will after being saved and loaded."""
         self.require(TRAIN)
-        return Forecaster.fit(self.train, self.spec, uncertainty)
+        return replace(Forecaster.fit(self.train, self.spec, uncertainty), in_bulk=True)
 
     def report(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a table with the run, and return it as stored."""

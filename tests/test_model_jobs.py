@@ -196,6 +196,19 @@ def test_final_model_holds_nothing_out(spark, sample_dir, tmp_path):
     assert len(rows.merge(reloaded.select(*LINE, "prediction").toPandas())) == len(rows)
 
 
+def test_final_model_looks_up_the_predictions_of_its_trees(spark, messy_dir, tmp_path, calls_of):
+    spec, walks = QUICK.with_settings(min_leaf_rows=2), calls_of(TreeEnsemble, "with_output")
+    scored = training.final_model_on_all_data(spark, messy_dir, spec=spec, store_path=str(tmp_path))
+    saved = ModelStore(spark, str(tmp_path)).load("promo")
+    lines = saved.with_prediction(training_set_build(spark, messy_dir).join(scored, LINE), "reloaded")
+    assert not walks
+    walked = saved.point_model.with_output(lines, saved.encoder, "walked")
+    rows = walked.select("prediction", "reloaded", "walked").toPandas()
+    assert len(rows) == scored.count() and rows["prediction"].nunique() > 5
+    assert rows["prediction"].equals(rows["reloaded"])
+    assert np.allclose(np.log(rows["prediction"]), rows["walked"], rtol=0, atol=1e-12)
+
+
 def test_intervals_cover_about_nine_in_ten_later_lines(spark, large_dir):
     rows = training.uncertainty_model(spark, large_dir).toPandas()
     assert 0.85 < ((np.log(rows["target"]) - rows["log_mean"]).abs() <= 1.644854 * rows["total_sd"]).mean() < 0.96
