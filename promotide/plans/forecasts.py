@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from promotide.domain import COMING_PLAN, DEFAULT_BACKTEST, LINE_SCHEMA, PLAN, PROMOTION_NUMBERS, WIDTH_CUTS, Backtest
 from promotide.models.forecaster import AFTER_PROMOTION_MODEL, PROMOTION_MODEL, Forecaster, ModelSpec
 from promotide.models.store import ModelStore
+from promotide.models.training_data import task_count
 from promotide.operators.intervals import WidthCuts, forecast_schema
 from promotide.plans.evaluation import labelled_rows, training_set
 from promotide.plans.experiment import Experiment, returns
@@ -234,8 +235,10 @@ def promo_scenario_forecast(
             partial(open_predict_set, Tables(spark, data_dir, shop), plan, predict_set_path),
         ],
     )
+    # The set is stored by shop, so its files would leave the largest shop's scenarios to a few tasks.
     scenarios = (
-        versions.withColumn("sell_off_horizon", F.lit(sell_off_horizon))
+        versions.repartition(task_count(spark, versions.count()))
+        .withColumn("sell_off_horizon", F.lit(sell_off_horizon))
         .withColumn("wt_diff_in_sales_price", F.expr("avg_wt_price - avg_wt_price"))
         .withColumn("promotion_medium_type", F.explode(F.lit(list(PROMOTION_NUMBERS.values()))))
         .withColumn("tv_fg", F.explode(F.lit([0, 1])))

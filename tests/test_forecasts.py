@@ -3,10 +3,13 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from promotide.cli import main
 from promotide.domain import DEFAULT_BACKTEST, LINE
-from promotide.models.forecaster import AFTER_PROMOTION_MODEL, PROMOTION_MODEL
+from promotide.models.boosting import TreeEnsemble
+from promotide.models.forecaster import AFTER_PROMOTION_MODEL, PROMOTION_MODEL, Forecaster
 from promotide.models.inputs import Inputs
 from promotide.models.store import ModelStore
 from promotide.plans import base_set, drift, evaluation, explanations, features, forecasts, requests, training
@@ -140,6 +143,29 @@ def test_each_stored_version_is_scored_in_ten_scenarios(spark, sample_dir, empty
     assert_sound_forecasts(rows, "wt")
 
 
+def test_scenarios_look_up_the_forecasts_of_the_released_trees(spark, messy_dir, tmp_path, monkeypatch):
+    spec, stored = QUICK.with_settings(iterations=3, min_leaf_rows=2), {"store_path": str(tmp_path)}
+    training.final_model_on_all_data(spark, messy_dir, spec=spec, release=True, **stored)
+    with monkeypatch.context() as row_by_row:
+        row_by_row.setattr(Forecaster, "for_rescoring", lambda self, spark: self)
+        expected = forecasts.promo_scenario_forecast(spark, messy_dir, **stored)
+    assert expected.select("wt_point_prediction").distinct().count() > 1
+    monkeypatch.delattr(TreeEnsemble, "with_output")
+    assert_same_rows(forecasts.promo_scenario_forecast(spark, messy_dir, **stored), expected)
+
+
+def test_scenarios_of_one_large_shop_are_spread_evenly(spark, messy_dir, tmp_path, monkeypatch):
+    stored = {"store_path": f"{tmp_path}/store", "predict_set_path": f"{tmp_path}/versions"}
+    spec = QUICK.with_settings(iterations=1)
+    training.final_model_on_all_data(spark, messy_dir, spec=spec, release=True, store_path=stored["store_path"])
+    one = features.predict_set_build(spark, messy_dir).limit(1)
+    versions = one.withColumn("mdm_item_sid", F.expr("explode(sequence(1L, 6000L))"))
+    versions.write.partitionBy("range_plan_cd", "wshop_cd").parquet(stored["predict_set_path"])
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    scenarios = forecasts.promo_scenario_forecast(spark, messy_dir, **stored)
+    assert values(scenarios.groupBy(F.spark_partition_id()).count(), "count") == [(30_000,), (30_000,)]
+
+
 def test_drift_of_numbers_and_categories_by_hand(spark):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "kind string, size double")
