@@ -277,6 +277,17 @@ def test_trials_share_a_folds_prepared_rows_and_equal_separate_fits(train, calls
         assert fold.mae == pytest.approx(scored.selectExpr("avg(abs(prediction - target))").first()[0], rel=1e-12)
 
 
+@pytest.mark.parametrize(("block", "expected_walks"), [(500, 1), (4000, 0)])
+def test_large_folds_look_their_leaves_up_and_get_the_errors_of_the_trees(spark, calls_of, block, expected_walks):
+    rows, spec = toy_lines(spark, 2 * block, seed=0), SPEC.with_settings(iterations=3, depth=2)
+    walks = calls_of(TreeEnsemble, "with_output")
+    [[fold]] = CrossValidation(rows, spec, folds=1).errors([{}])
+    assert len(walks) == expected_walks
+    scored = Forecaster.fit(rows.where(f"item_ian < {block}"), spec).with_prediction(rows.where(f"item_ian >= {block}"))
+    expected = scored.selectExpr("count(*)", "avg(abs(prediction - target))").first()
+    assert (fold.n, fold.mae) == pytest.approx(tuple(expected), rel=1e-12)
+
+
 def test_proposals_cover_their_ranges_and_repeat():
     ranges = {"rate": (0.0, 1.0), "depth": (6, 8)}
     proposals = propose_settings(ranges, trials=70, seed=123)
