@@ -72,31 +72,29 @@ def _unfold(requests: DataFrame) -> DataFrame:
     ]
     flags = [F.expr(f"int(any(side = '{side}')) AS {side}_flag") for side in _SIDES]
     return (
-        requests.selectExpr(REQUEST, SHOP, ITEM, *_SETTINGS, f"inline(concat({', '.join(sides)}))")
+        requests.repartition(REQUEST)
+        .selectExpr(REQUEST, SHOP, ITEM, f"inline(concat({', '.join(sides)}))")
         .where("item_ian_used IS NOT NULL")
         .groupBy(REQUEST, "item_ian_used")
-        .agg(F.first(F.struct(SHOP, ITEM, *_SETTINGS)).alias("asked"), *flags, F.collect_set("plan").alias("plans"))
+        .agg(F.first(SHOP).alias(SHOP), F.first(ITEM).alias(ITEM), *flags, F.collect_set("plan").alias("plans"))
         .withColumn("plan_used", F.explode("plans"))
-        .select(REQUEST, "item_ian_used", "plan_used", "asked.*", "wt_flag", "nl_flag")
+        .select(REQUEST, "item_ian_used", "plan_used", SHOP, ITEM, "wt_flag", "nl_flag")
     )
 
 
-def _match(requests: DataFrame, lines: DataFrame) -> DataFrame:
-    """Join each pair to the past line it names; the request's own item becomes ``new_item``.
+def _match(requests: DataFrame, lines: DataFrame, scanned_twice: bool = False) -> DataFrame:
+    """Join each pair to the past line it names; of the request, a match holds only the id and the flags.
 
     ``lines`` should be read from storage. Both sides then go through a fresh shuffle, which lets
     adaptive execution split a line that a large share of the requests names. Where that is off, as in
-    the micro-batches of a stream, such lines are salted.
+    the micro-batches of a stream, such lines are salted. For the salting, and for a result that will be
+    ``scanned_twice``, the pairs are checkpointed, so that requests are unfolded only once.
     """
-    whole_plan = F.expr("if(plan_used % 1 = 0, try_cast(plan_used AS int), NULL)")
-    pairs = (
-        _unfold(requests)
-        .withColumns({"new_item": F.col(ITEM), ITEM: F.col("item_ian_used"), PLAN: whole_plan})
-        .drop("item_ian_used", "plan_used")
-    )
+    whole_plan = f"if(plan_used % 1 = 0, try_cast(plan_used AS int), NULL) AS {PLAN}"
+    pairs = _unfold(requests).selectExpr(REQUEST, SHOP, f"item_ian_used AS {ITEM}", whole_plan, "wt_flag", "nl_flag")
     if requests.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
-        return pairs.join(lines, LINE)
-    return salted_join(pairs, lines, LINE, REQUEST)
+        return (checkpoint(pairs) if scanned_twice else pairs).join(lines, LINE)
+    return salted_join(checkpoint(pairs), lines, LINE, REQUEST)
 
 
 def _foremost_type(aggregate: str, whole_type: str) -> str:
@@ -137,11 +135,21 @@ def features_of(requests: DataFrame, base_set: DataFrame, rank_per_request: bool
         "wt_pred_promo_date": _foremost_type("promo_date", "int"),
     }
     numbered = requests.withColumn("promotion_medium_type", promotion_number("promotion_medium_type"))
-    matches = _match(numbered, base_set.drop("mdm_item_name", *EMBEDDINGS))
+    # Inside a struct, a missing id joins like any other.
+    key = F.struct(REQUEST).alias("_request")
+    settings = numbered.select(key, REQUEST, SHOP, F.col(ITEM).alias("new_item"), *_SETTINGS)
+    matches = (
+        _match(requests, base_set.drop("mdm_item_name", *EMBEDDINGS), scanned_twice=not rank_per_request)
+        .select(key, "*")
+        .drop(REQUEST, SHOP)
+    )
     return (
-        with_recency_weights(matches, within=[REQUEST] if rank_per_request else [])
-        .groupBy(REQUEST, SHOP, "new_item", *_SETTINGS)
+        with_recency_weights(matches, within=["_request"] if rank_per_request else [])
+        # This join also gathers each request's matches, so the far wider partial aggregates are never shuffled.
+        .join(settings, "_request")
+        .groupBy(*settings.columns)
         .agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in features.items()])
+        .drop("_request")
         .withColumnRenamed("new_item", ITEM)
     )
 
@@ -153,7 +161,7 @@ def as_model_inputs(features: DataFrame) -> DataFrame:
 
 def request_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unfold each request's lists into the distinct past items and plans it names, flagged by their use."""
-    return _unfold(Tables(spark, data_dir).read_once("forecast_requests")).drop(*_SETTINGS)
+    return _unfold(Tables(spark, data_dir).read_once("forecast_requests"))
 
 
 def request_features(
@@ -182,7 +190,7 @@ def request_promo_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, aggregate in _PER_TYPE.items()
         for suffix, condition in _TYPE_CONDITIONS.items()
     ]
-    matches = _match(tables.read_once("forecast_requests"), lines).drop(*_SETTINGS)
+    matches = _match(tables.read_once("forecast_requests"), lines)
     return with_recency_weights(matches).groupBy(REQUEST).agg(*columns)
 
 

@@ -117,6 +117,28 @@ def test_recency_is_ranked_across_or_within_requests(spark, make_tables, rank_pe
     assert answers[2].decay_50_wt_avg_sum_sales is None
 
 
+@pytest.mark.parametrize("rank_per_request", [False, True])
+def test_odd_requests_keep_their_own_settings(spark, make_tables, rank_per_request):
+    resent = request(0, wt=[(1, 1901), (1, 1901)], item_ian=7, price=5.0, promotion_medium_type="OHZ")
+    asked = [
+        resent,
+        resent,
+        request(None, wt=[(2, 2001)], item_ian=8, price=6.0, promotion_medium_type=""),
+        request(2, wt=[(3, 2101), (None, 2101)], wshop_cd="PL"),
+        request(3, wt=[(3, 2101)], wshop_cd=None),
+        request(4, price=9.0),
+    ]
+    data_dir = history(make_tables, 100.0, forecast_requests=asked)
+    stored = base_set.base_set_export(spark, data_dir)
+    answers = requests.features_of(Tables(spark, data_dir).read("forecast_requests"), stored, rank_per_request)
+    columns = ["request_id", "wshop_cd", "item_ian", "price", "promotion_medium_type", "decay_50_wt_avg_sum_sales"]
+    assert values(answers, *columns) == [
+        (None, "DE", 8, 6, None, 200),
+        (0, "DE", 7, 5, 2, 100),
+        (2, "PL", None, None, None, 300),
+    ]
+
+
 def test_requests_can_come_from_memory(spark, make_tables):
     asked = pd.DataFrame(
         {

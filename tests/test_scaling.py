@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from promotide.plans import baselines, evaluation, features, monitoring, requests, runs, sales, uncertainty
+from promotide.sources.batches import BatchTable
 from promotide.streaming import jobs as streams
 from tests.support.tables import SHOPS, add_file, link, log_entry, planned, request, sale, target
 
@@ -116,6 +117,16 @@ def test_the_stream_salts_a_hot_line_inside_its_micro_batch(cluster, skewed_dir,
     assert max(rows_per_task) < 2 * 6000 / len(rows_per_task)
 
 
+@pytest.mark.parametrize("job", [requests.request_features, streams.stream_request_features])
+def test_requests_are_unfolded_once_and_without_their_settings(executed_plans, cluster, messy_dir, calls_of, job):
+    stored = calls_of(BatchTable, "append")
+    plan = executed_plans(job, cluster, messy_dir)
+    plan += "".join(answers._jdf.queryExecution().executedPlan().toString() for _, answers, _ in stored)
+    [unfolding] = [step for step in plan.splitlines() if "Generate inline" in step]
+    assert "sell_off_horizon" not in unfolding
+    assert not re.search(r"Exchange .*(item_ian_used|sell_off_horizon)", plan)
+
+
 @pytest.mark.parametrize(
     "job",
     [evaluation.modelling_rows, evaluation.time_folds, monitoring.relative_error_density, monitoring.tv_rank_test],
