request_features: shuffle past lines by item version only once

Symptom: Exporting the base set made two thirds of the query's shuffle.
Evidence: On 0.045 GB of input the export wrote 127 of 197 MB. The finished lines were shuffled by shop and version for store sales (18 MB), and again by version for embeddings (19 MB).
Fix: Gather both facts per version and join them to the lines once; a hot version is still split. As this reorders the stored lines, each request's matches are summed in item order, before its settings are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 906 -> 802 s, shuffle 1.67 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.49 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3200 -> 2467 s, shuffle 12.63 -> 10.18 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.83 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 394 -> 369 MB; with hot keys, at 1 GB of input CPU 936 -> 676 s, shuffle 1.66 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.49 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -67,6 +67,18 @@ def _web_sales(tallies: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def _version_facts(tables: Tables) -> DataFrame:
+    """Each item version's name embeddings and its ``store_sales``, a list with at most one mean per client."""
+    store_sales = store_sales_means(tables.spark, tables.data_dir).withColumnRenamed("client_cd", SHOP)
+    sold = (
+        only_shops(store_sales, tables.shops)
+        .groupBy(VERSION)
+        .agg(F.collect_list(F.struct(SHOP, "store_sales_wt")).alias("store_sales"))
+    )
+    listed = lookups.with_embeddings(tables.read("item_master").select(VERSION).distinct(), tables)
+    return listed.join(sold, VERSION, "full")
+
+
 class BaseSet:
     """The stored base set: plain Parquet with one folder per shop.
 
@@ -136,13 +148,15 @@ class BaseSet:
         return [SHOP, PLAN] if files.exists(self.spark, self._tallies.path) else [SHOP]
 
     def _write(self, tables: Tables, tallies: DataFrame) -> None:
-        store_sales = store_sales_means(tables.spark, tables.data_dir).withColumnRenamed("client_cd", SHOP)
+        in_own_shop = F.filter("store_sales", lambda mean: mean[SHOP] == F.col(SHOP))
         rows = (
             past_lines(tables)
             .join(_web_sales(tallies, tables), LINE, "left")
-            .join(only_shops(store_sales, tables.shops), [SHOP, VERSION], "left")
+            # The lines are wide by now, so all that depends on their version comes in one shuffle.
+            .join(_version_facts(tables), VERSION, "left")
+            .withColumn("store_sales_wt", F.explode_outer(in_own_shop["store_sales_wt"]))
         )
-        self._store(lookups.with_embeddings(rows, tables).select(*self._schema.names), tables.shops)
+        self._store(rows.select(*self._schema.names), tables.shops)
 
     def _store(self, rows: DataFrame, shops: Shops) -> None:
         folders = self._folders()

@@ -114,6 +114,8 @@ def features_of(requests: DataFrame, base_set: DataFrame, rank_per_request: bool
     """
     wt, nl = "wt_flag = 1", "nl_flag = 1"
     wt_price, nl_price = f"avg(wt_price) FILTER (WHERE {wt})", decayed_mean("nl_price", 75, nl)
+    # These are subtracted from the request's own price once it has been joined.
+    past_prices = {"wt_diff_in_sales_price": wt_price, "nl_diff_75_in_sales_price": nl_price}
     features = {
         "brand_type_cd": "max_by(brand_type_cd, struct(range_plan_cd, item_ian))",
         "item_ian_used_wt": f"sort_array(collect_set(item_ian) FILTER (WHERE {wt}))",
@@ -127,8 +129,7 @@ def features_of(requests: DataFrame, base_set: DataFrame, rank_per_request: bool
         "decay_75_avg_nl_price": nl_price,
         "store_sales_wt": f"avg(store_sales_wt) FILTER (WHERE {wt})",
         "avg_wt_price": wt_price,
-        "wt_diff_in_sales_price": f"price - {wt_price}",
-        "nl_diff_75_in_sales_price": f"price - {nl_price}",
+        **past_prices,
         "decay_25_wt_avg_sum_sales": _foremost_type("decay_25_wt_avg_sum_sales", "bigint"),
         "decay_50_wt_avg_sum_sales": _foremost_type("decay_50_wt_avg_sum_sales", "bigint"),
         "wt_pred_num_promo": _foremost_type("num_promo", "int"),
@@ -137,21 +138,18 @@ def features_of(requests: DataFrame, base_set: DataFrame, rank_per_request: bool
     numbered = requests.withColumn("promotion_medium_type", promotion_number("promotion_medium_type"))
     # Inside a struct, a missing id joins like any other.
     key = F.struct(REQUEST).alias("_request")
-    settings = numbered.select(key, REQUEST, SHOP, F.col(ITEM).alias("new_item"), *_SETTINGS)
-    matches = (
-        _match(requests, base_set.drop("mdm_item_name", *EMBEDDINGS), scanned_twice=not rank_per_request)
-        .select(key, "*")
-        .drop(REQUEST, SHOP)
-    )
-    return (
-        with_recency_weights(matches, within=["_request"] if rank_per_request else [])
-        # This join also gathers each request's matches, so the far wider partial aggregates are never shuffled.
-        .join(settings, "_request")
-        .groupBy(*settings.columns)
-        .agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in features.items()])
-        .drop("_request")
-        .withColumnRenamed("new_item", ITEM)
-    )
+    settings = numbered.select(key, REQUEST, SHOP, ITEM, *_SETTINGS).dropDuplicates(["_request"])
+    lines = base_set.drop("mdm_item_name", *EMBEDDINGS)
+    matches = _match(requests, lines, scanned_twice=not rank_per_request).select(key, "*")
+    # Either way the matches are gathered by request, so the far wider partial aggregates are never shuffled.
+    if rank_per_request:
+        matches = with_recency_weights(matches, within=["_request"])
+    else:
+        # Sorted, so that the last digits of a sum don't depend on the order of the base set's rows.
+        matches = with_recency_weights(matches).repartition("_request").sortWithinPartitions(ITEM, PLAN)
+    answers = matches.groupBy("_request").agg(*[F.expr(f"{value} AS {name}") for name, value in features.items()])
+    gaps = {name: F.col("price") - F.col(name) for name in past_prices}
+    return settings.join(answers, "_request").withColumns(gaps).drop("_request")
 
 
 def as_model_inputs(features: DataFrame) -> DataFrame:

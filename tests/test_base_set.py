@@ -31,6 +31,32 @@ def test_rerun_for_one_shop_leaves_the_others(spark, make_tables, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/wshop_cd=PL").count() == 3
 
 
+def test_store_sales_and_embeddings_reach_a_line_without_each_other(spark, make_tables):
+    versions = {1: 10, 2: 20, 3: 30, 4: 40, 5: None}
+    lines = [planned(item, shop=shop, mdm_item_sid=versions[item]) for item in versions for shop in ("DE", "PL")]
+    sold = [(10, 1, 2.0), (10, 1, 2.0), (10, 1, 8.0), (10, 3, 9.0), (30, 1, None), (30, 2, 7.0), (40, 77, 1.0)]
+    data_dir = make_tables(
+        shops=SHOPS,
+        plan_items=lines * 2,
+        sales_targets=[target(item, 1.0, shop=shop) for item in versions for shop in ("DE", "PL")],
+        item_master=[{"mdm_item_sid": version, "item_name_embeddings_0": version / 40} for version in (10, 20)],
+        store_item_sales=[
+            {"mdm_item_sid": version, "client_id": client, "d7_qty_sales_sum": units}
+            for version, client, units in [*sold, (None, 1, 5.0)]
+        ],
+    )
+    stored = base_set.base_set_export(spark, data_dir)
+    assert values(stored, "item_ian", "wshop_cd", "store_sales_wt", "item_name_embeddings_0") == [
+        (1, "DE", 4, 0.25),
+        (1, "PL", None, 0.25),
+        (2, "DE", None, 0.5),
+        (2, "PL", None, 0.5),
+        (3, "DE", None, None),
+        (3, "PL", 7, None),
+        *[(item, shop, None, None) for item in (4, 5) for shop in ("DE", "PL")],
+    ]
+
+
 def test_requests_for_a_shop_without_base_set_fail_clearly(spark, make_tables, tmp_path):
     data_dir, path = history(make_tables, 1.0), str(tmp_path / "base")
     with pytest.raises(FileNotFoundError, match="No base set"):

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from promotide.plans import baselines, evaluation, features, monitoring, requests, runs, sales, uncertainty
+from promotide.plans import base_set, baselines, evaluation, features, monitoring, requests, runs, sales, uncertainty
 from promotide.sources.batches import BatchTable
 from promotide.streaming import jobs as streams
 from tests.support.tables import SHOPS, add_file, link, log_entry, planned, request, sale, target
@@ -127,6 +127,15 @@ def test_requests_are_unfolded_once_and_without_their_settings(executed_plans, c
     assert not re.search(r"Exchange .*(item_ian_used|sell_off_horizon)", plan)
 
 
+def test_past_lines_are_shuffled_by_version_once_and_a_hot_one_is_split(executed_plans, cluster, skewed_dir, calls_of):
+    stored = calls_of(base_set, "store_partitioned")
+    base_set.base_set_export(cluster, skewed_dir)
+    [(rows, *_)] = stored
+    after_line_joins = re.split(r"Join.* \[wshop_cd#\d+, item_ian#", executed_plans(lambda: rows))[0]
+    assert after_line_joins.count("Exchange") == 1
+    assert "Join(skew=true) [mdm_item_sid" in after_line_joins
+
+
 @pytest.mark.parametrize(
     "job",
     [evaluation.modelling_rows, evaluation.time_folds, monitoring.relative_error_density, monitoring.tv_rank_test],
