@@ -46,7 +46,7 @@ def predecessor_history(spark: SparkSession, data_dir: str, *, shops: Shops = No
     )
 
 
-def _candidates(tables: Tables) -> DataFrame:
+def _candidates(tables: Tables, items: DataFrame | None) -> DataFrame:
     """Reduce each item's links to ``candidates``: the best ``result`` per rank and day it became known.
 
     The least ``result`` is the best: latest start, then greatest plan, then smallest item. However
@@ -55,8 +55,9 @@ def _candidates(tables: Tables) -> DataFrame:
     links = (
         tables.read("predecessors")
         .selectExpr(ITEM, *_PREDECESSOR, f"if(predecessor_x IN {_RANKS}, predecessor_x, NULL) AS rank")
-        .distinct()
     )
+    # Copies change no minimum, and removing them after the semi join would keep a hot item from being split.
+    links = links.distinct() if items is None else links.join(items, [SHOP, ITEM], "left_semi")
     results = _dated_results(tables).where("target_sales IS NOT NULL")
     result = "struct(-unix_date(promo_sale_start_dt), -bigint(pre_range_plan_cd), pre_item_ian, target_sales)"
     return (
@@ -71,15 +72,18 @@ def _candidates(tables: Tables) -> DataFrame:
     )
 
 
-def with_promo_baseline(lines: DataFrame, tables: Tables) -> DataFrame:
-    """Add ``baseline_wt`` and its predecessors to lines that have a cutoff and family statistics."""
+def with_promo_baseline(lines: DataFrame, tables: Tables, items: DataFrame | None = None) -> DataFrame:
+    """Add ``baseline_wt`` and its predecessors to lines that have a cutoff and family statistics.
+
+    With ``items``, only the links of its shops and items are followed; other lines count as having none.
+    """
     best = {
         f"best_{rank}": F.expr(f"array_min(filter(candidates, c -> c.rank = {rank} AND c.known <= cutoff_time)).result")
         for rank in _RANKS
     }
     rules = [*(f"{result}.target_sales" for result in best), "brand.wt_all_sum_sales", "family.wt_all_sum_sales"]
     return (
-        lines.join(_candidates(tables), [SHOP, ITEM], "left")
+        lines.join(_candidates(tables, items), [SHOP, ITEM], "left")
         .withColumns(best)
         .selectExpr(
             "*",

@@ -19,6 +19,7 @@ from promotide.domain import (
     SHOP,
     VERSION,
     WEB_CLIENTS,
+    Backtest,
     decay_variants,
 )
 from promotide.functions.arrays import array_difference
@@ -177,14 +178,29 @@ def _orderable_versions(tables: Tables, plans: Column) -> DataFrame:
     )
 
 
-def training_features(tables: Tables, embeddings: bool = False, baselines: bool = False) -> DataFrame:
-    """The training set. Name embeddings and the rule baselines cost further joins, so they come on request."""
+def _with_baselines(lines: DataFrame, tables: Tables, tested_by: Backtest | None) -> DataFrame:
+    if tested_by is None:
+        return with_after_promo_baseline(with_promo_baseline(lines, tables), tables)
+    tables = Tables(tables.spark, tables.data_dir, tested_by.shops)
+    tested = _in_plans(tested_by.first_test_plan, tested_by.last_test_plan) & F.col(SHOP).isin(*tested_by.shops)
+    items = tables.read("plan_items").where(tested)
+    rows = with_after_promo_baseline(with_promo_baseline(lines, tables, items), tables)
+    return rows.withColumns({kind.baseline: F.when(tested, F.col(kind.baseline)) for kind in SALES_KINDS})
+
+
+def training_features(
+    tables: Tables, embeddings: bool = False, baselines: bool = False, tested_by: Backtest | None = None
+) -> DataFrame:
+    """The training set. Name embeddings and the rule baselines cost further joins, so they come on request.
+
+    With ``tested_by``, baselines are worked out only for the test lines of that back-test, and are null elsewhere.
+    """
     rows = _training_lines(tables)
     if embeddings:
         rows = lookups.with_embeddings(rows, tables)
     rows = lookups.with_family_statistics(rows, tables)
     if baselines:
-        rows = with_after_promo_baseline(with_promo_baseline(rows, tables), tables)
+        rows = _with_baselines(rows, tables, tested_by)
     facts = [*LINE, *_LINE_FACTS, *(EMBEDDINGS if embeddings else [])]
     rules = [kind.baseline for kind in SALES_KINDS] if baselines else []
     features = _with_fallback(lookups.with_item_statistics(rows, tables), [*facts, *rules])

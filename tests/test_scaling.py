@@ -136,6 +136,12 @@ def test_past_lines_are_shuffled_by_version_once_and_a_hot_one_is_split(executed
     assert "Join(skew=true) [mdm_item_sid" in after_line_joins
 
 
+def test_yardsticks_follow_only_the_links_of_tested_items(executed_plans, cluster, messy_dir):
+    plan = executed_plans(evaluation.reference_predictor_report, cluster, messy_dir)
+    [_, below_results] = re.split(r"Join.* \[wshop_cd#\d+, pre_item_ian#", plan)
+    assert re.search(r"Join.*LeftSemi", below_results.split("predecessors.parquet")[0])
+
+
 @pytest.mark.parametrize(
     "job",
     [evaluation.modelling_rows, evaluation.time_folds, monitoring.relative_error_density, monitoring.tv_rank_test],
