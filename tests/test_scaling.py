@@ -136,6 +136,14 @@ def test_past_lines_are_shuffled_by_version_once_and_a_hot_one_is_split(executed
     assert "Join(skew=true) [mdm_item_sid" in after_line_joins
 
 
+def test_store_sales_and_embeddings_share_a_shuffle_of_the_past_lines(executed_plans, cluster, messy_dir, calls_of):
+    stored = calls_of(base_set, "store_partitioned")
+    base_set.base_set_export(cluster, messy_dir)
+    [(rows, *_)] = stored
+    after_line_joins = re.split(r"Join.* \[wshop_cd#\d+, item_ian#", executed_plans(lambda: rows))[0]
+    assert after_line_joins.count("Exchange") == 1
+
+
 def test_yardsticks_follow_only_the_links_of_tested_items(executed_plans, cluster, messy_dir):
     plan = executed_plans(evaluation.reference_predictor_report, cluster, messy_dir)
     [_, below_results] = re.split(r"Join.* \[wshop_cd#\d+, pre_item_ian#", plan)
